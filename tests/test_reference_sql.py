@@ -1,0 +1,53 @@
+"""Each job against its reference SQL, on the shared scale tables and the odd-rows copy."""
+
+from __future__ import annotations
+
+import pytest
+
+from caseflow.operators import regions_sql as R
+from caseflow.operators import supplies_sql as S
+from caseflow.plans import jobs
+from tests.compare import assert_same
+from tests.conftest import duck_for, scale_dir
+
+CASES = {
+    "decode_regions": (jobs.decode_regions, R.DECODE_REGIONS_SQL),
+    "region_rejects": (jobs.region_rejects, R.REGION_REJECTS_SQL),
+    "province_records": (jobs.province_records, R.PROVINCE_RECORDS_SQL),
+    "city_records": (jobs.city_records, R.CITY_RECORDS_SQL),
+    "explode_history": (jobs.explode_history, R.EXPLODE_HISTORY_SQL),
+    "latest_province_rows": (jobs.latest_province_rows, R.LATEST_PROVINCE_ROWS_SQL),
+    "latest_city_rows": (jobs.latest_city_rows, R.LATEST_CITY_ROWS_SQL),
+    "latest_history_days": (jobs.latest_history_days, R.LATEST_HISTORY_DAYS_SQL),
+    "national_summary": (jobs.national_summary, R.NATIONAL_SUMMARY_SQL),
+    "national_summary_additive": (jobs.national_summary_additive, R.NATIONAL_SUMMARY_ADDITIVE_SQL),
+    "national_trend": (jobs.national_trend, R.NATIONAL_TREND_SQL),
+    "national_trend_additive": (jobs.national_trend_additive, R.NATIONAL_TREND_ADDITIVE_SQL),
+    "imported_cases": (jobs.imported_cases, R.IMPORTED_CASES_SQL),
+    "imported_cases_additive": (jobs.imported_cases_additive, R.IMPORTED_CASES_ADDITIVE_SQL),
+    "rank_imports": (jobs.rank_imports, R.RANK_IMPORTS_SQL),
+    "province_snapshot": (jobs.province_snapshot, R.PROVINCE_SNAPSHOT_SQL),
+    "beijing_city_snapshot": (jobs.beijing_city_snapshot, R.BEIJING_CITY_SNAPSHOT_SQL),
+    "top_imports": (jobs.top_imports, R.TOP_IMPORTS_SQL),
+    "import_share_report": (jobs.import_share_report, R.IMPORT_SHARE_REPORT_SQL),
+    "summary_report": (jobs.summary_report, R.SUMMARY_REPORT_SQL),
+    "province_map_report": (jobs.province_map_report, R.PROVINCE_MAP_REPORT_SQL),
+    "top_provinces": (jobs.top_provinces, R.TOP_PROVINCES_SQL),
+    "region_feed_progress": (jobs.region_feed_progress, R.REGION_FEED_PROGRESS_SQL),
+    "decode_supplies": (jobs.decode_supplies, S.DECODE_SUPPLIES_SQL),
+    "supply_rejects": (jobs.supply_rejects, S.SUPPLY_REJECTS_SQL),
+    "signed_movements": (jobs.signed_movements, S.SIGNED_MOVEMENTS_SQL),
+    "supply_ledger": (jobs.supply_ledger, S.SUPPLY_LEDGER_SQL),
+    "stock_alerts": (jobs.stock_alerts, S.STOCK_ALERTS_SQL),
+    "supply_daily_ledger": (jobs.supply_daily_ledger, S.SUPPLY_DAILY_LEDGER_SQL),
+    "approx_item_heavy_hitters": (jobs.approx_item_heavy_hitters, S.APPROX_ITEM_HEAVY_HITTERS_SQL),
+    "supply_feed_progress": (jobs.supply_feed_progress, S.SUPPLY_FEED_PROGRESS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, folder, name):
+    path = scale_dir(folder)
+    job, sql = CASES[name]
+    assert_same(job(spark, path), duck_for(path), sql, name)
