@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import cases, monitoring, regions, reports, supplies
+from caseflow.operators import cases, ingest, monitoring, regions, reports, supplies
 from caseflow.sources.tables import read_input
 
 
@@ -201,3 +201,63 @@ def supply_feed_progress(spark: SparkSession, base: str) -> DataFrame:
 def region_feed_progress(spark: SparkSession, base: str) -> DataFrame:
     """Next offset to read per region-feed partition."""
     return monitoring.feed_progress(_region(spark, base))
+
+
+# Crawl ingest -----------------------------------------------------------------
+
+def _pages(spark: SparkSession, base: str) -> DataFrame:
+    return read_input(spark, base, "crawl_pages")
+
+
+def _docs(spark: SparkSession, base: str) -> DataFrame:
+    return read_input(spark, base, "history_docs")
+
+
+def extract_area_json(spark: SparkSession, base: str) -> DataFrame:
+    """Embedded area-array text of every fetched landing page."""
+    return ingest.extract_area_json(_pages(spark, base))
+
+
+def page_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Fetched pages without usable province data, with reasons."""
+    return ingest.page_rejects(_pages(spark, base))
+
+
+def parse_provinces(spark: SparkSession, base: str) -> DataFrame:
+    """Province rows of every fetched page, stamped with the crawl date."""
+    return ingest.parse_provinces(_pages(spark, base))
+
+
+def flatten_cities(spark: SparkSession, base: str) -> DataFrame:
+    """City rows of every fetched page."""
+    return ingest.flatten_cities(_pages(spark, base))
+
+
+def attach_history(spark: SparkSession, base: str) -> DataFrame:
+    """Province rows with their fetched daily history attached."""
+    return ingest.attach_history(_pages(spark, base), _docs(spark, base))
+
+
+def history_fetch_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Provinces whose history document was missing or unusable."""
+    return ingest.history_fetch_failures(_pages(spark, base), _docs(spark, base))
+
+
+def encode_region_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Crawled records as keyed JSON messages."""
+    return ingest.encode_region_messages(_pages(spark, base), _docs(spark, base))
+
+
+def route_crawl_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Crawled messages with their region-topic partition."""
+    return ingest.route_messages(ingest.encode_region_messages(_pages(spark, base), _docs(spark, base)))
+
+
+def crawl_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The whole crawl: pages and history documents to region messages (key, level, value)."""
+    return ingest.encode_region_messages(_pages(spark, base), _docs(spark, base))
+
+
+def crawl_national_summary(spark: SparkSession, base: str) -> DataFrame:
+    """National totals per crawl date straight from fetched pages."""
+    return ingest.crawl_national_summary(_pages(spark, base))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from caseflow.operators import regions_sql as R
+from caseflow.operators import ingest_sql as I
 from caseflow.operators import supplies_sql as S
 from caseflow.plans import jobs
 from tests.compare import assert_same
@@ -42,6 +43,13 @@ CASES = {
     "supply_daily_ledger": (jobs.supply_daily_ledger, S.SUPPLY_DAILY_LEDGER_SQL),
     "approx_item_heavy_hitters": (jobs.approx_item_heavy_hitters, S.APPROX_ITEM_HEAVY_HITTERS_SQL),
     "supply_feed_progress": (jobs.supply_feed_progress, S.SUPPLY_FEED_PROGRESS_SQL),
+    "extract_area_json": (jobs.extract_area_json, I.EXTRACT_AREA_JSON_SQL),
+    "page_rejects": (jobs.page_rejects, I.PAGE_REJECTS_SQL),
+    "parse_provinces": (jobs.parse_provinces, I.PARSE_PROVINCES_SQL),
+    "flatten_cities": (jobs.flatten_cities, I.FLATTEN_CITIES_SQL),
+    "attach_history": (jobs.attach_history, I.ATTACH_HISTORY_SQL),
+    "history_fetch_failures": (jobs.history_fetch_failures, I.HISTORY_FETCH_FAILURES_SQL),
+    "crawl_national_summary": (jobs.crawl_national_summary, I.CRAWL_NATIONAL_SUMMARY_SQL),
 }
 
 
