@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import cases, ingest, monitoring, regions, reports, supplies
+from caseflow.operators import analytics, cases, ingest, monitoring, regions, reports, supplies
 from caseflow.sources.tables import read_input
 
 
@@ -261,3 +261,79 @@ def crawl_ingest(spark: SparkSession, base: str) -> DataFrame:
 def crawl_national_summary(spark: SparkSession, base: str) -> DataFrame:
     """National totals per crawl date straight from fetched pages."""
     return ingest.crawl_national_summary(_pages(spark, base))
+
+
+# Analytics --------------------------------------------------------------------
+
+def history_gap_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Gap-free daily series per province, missing days carrying the last levels."""
+    return analytics.history_gap_fill(regions.latest_history_days(_region(spark, base)))
+
+
+def history_consistency_check(spark: SparkSession, base: str) -> DataFrame:
+    """History days whose increment disagrees with the change in the cumulative count."""
+    return analytics.history_consistency_check(regions.latest_history_days(_region(spark, base)))
+
+
+def province_daily_series(spark: SparkSession, base: str) -> DataFrame:
+    """Newest history days with day-over-day changes derived from the levels."""
+    return analytics.province_daily_series(regions.latest_history_days(_region(spark, base)))
+
+
+def city_province_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Province counts reconciled with the sum of their newest city rows."""
+    feed = _region(spark, base)
+    return analytics.city_province_gap(regions.latest_province_rows(feed), regions.latest_city_rows(feed))
+
+
+def history_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """History days revised by later crawls, with the number of versions."""
+    return analytics.history_revisions(regions.explode_history(_region(spark, base)))
+
+
+def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl date, provinces, deliveries, city rows and empty histories."""
+    return analytics.crawl_coverage(_region(spark, base))
+
+
+def late_crawl_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Province deliveries that arrived after a newer crawl of the same province."""
+    return analytics.late_crawl_arrivals(regions.province_records(_region(spark, base)))
+
+
+def national_trend_7day(spark: SparkSession, base: str) -> DataFrame:
+    """Seven-day trailing mean of national new confirmed cases."""
+    return analytics.national_trend_7day(cases.national_trend(_region(spark, base), "latest"))
+
+
+def province_incr_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Provinces ranked by new confirmed cases per day."""
+    return analytics.province_incr_rank(regions.latest_history_days(_region(spark, base)))
+
+
+def weekly_national_trend(spark: SparkSession, base: str) -> DataFrame:
+    """National new confirmed cases per calendar week."""
+    return analytics.weekly_national_trend(cases.national_trend(_region(spark, base), "latest"))
+
+
+def doubling_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per province, days for cumulative confirmed cases to double up to the newest day."""
+    return analytics.doubling_time(regions.latest_history_days(_region(spark, base)))
+
+
+def import_share_of_province(spark: SparkSession, base: str) -> DataFrame:
+    """Imported cases as a share of the province's confirmed cases, per crawl date."""
+    feed = _region(spark, base)
+    return analytics.import_share_of_province(cases.imported_cases(feed, "latest"), cases.province_snapshot(feed))
+
+
+def approx_distinct_cities(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct city names per province."""
+    parsed = regions.parse_region_messages(_region(spark, base))
+    cities = parsed.where(parsed.reason.isNull() & parsed.statisticsData.isNull())
+    return analytics.approx_distinct_cities(cities)
+
+
+def approx_incr_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate percentiles of daily new confirmed cases per province."""
+    return analytics.approx_incr_quantiles(regions.latest_history_days(_region(spark, base)))

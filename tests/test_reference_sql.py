@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from caseflow.operators import regions_sql as R
+from caseflow.operators import analytics_sql as A
 from caseflow.operators import ingest_sql as I
 from caseflow.operators import supplies_sql as S
 from caseflow.plans import jobs
@@ -50,6 +51,18 @@ CASES = {
     "attach_history": (jobs.attach_history, I.ATTACH_HISTORY_SQL),
     "history_fetch_failures": (jobs.history_fetch_failures, I.HISTORY_FETCH_FAILURES_SQL),
     "crawl_national_summary": (jobs.crawl_national_summary, I.CRAWL_NATIONAL_SUMMARY_SQL),
+    "history_gap_fill": (jobs.history_gap_fill, A.HISTORY_GAP_FILL_SQL),
+    "history_consistency_check": (jobs.history_consistency_check, A.HISTORY_CONSISTENCY_CHECK_SQL),
+    "province_daily_series": (jobs.province_daily_series, A.PROVINCE_DAILY_SERIES_SQL),
+    "city_province_gap": (jobs.city_province_gap, A.CITY_PROVINCE_GAP_SQL),
+    "history_revisions": (jobs.history_revisions, A.HISTORY_REVISIONS_SQL),
+    "crawl_coverage": (jobs.crawl_coverage, A.CRAWL_COVERAGE_SQL),
+    "late_crawl_arrivals": (jobs.late_crawl_arrivals, A.LATE_CRAWL_ARRIVALS_SQL),
+    "national_trend_7day": (jobs.national_trend_7day, A.NATIONAL_TREND_7DAY_SQL),
+    "province_incr_rank": (jobs.province_incr_rank, A.PROVINCE_INCR_RANK_SQL),
+    "weekly_national_trend": (jobs.weekly_national_trend, A.WEEKLY_NATIONAL_TREND_SQL),
+    "doubling_time": (jobs.doubling_time, A.DOUBLING_TIME_SQL),
+    "import_share_of_province": (jobs.import_share_of_province, A.IMPORT_SHARE_OF_PROVINCE_SQL),
 }
 
 
