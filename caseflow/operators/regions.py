@@ -114,7 +114,7 @@ def city_records(feed: DataFrame) -> DataFrame:
     return decode_regions(feed).where(F.col("statisticsData").isNull())
 
 
-def _history_rows(provinces: DataFrame) -> DataFrame:
+def history_rows(provinces: DataFrame) -> DataFrame:
     """Explode province rows (with envelope columns) into one row per history element."""
     text = F.col("statisticsData")
     arr = F.when(F.ltrim(text).startswith("["), F.from_json(text, HISTORY_ARRAY_JSON))
@@ -142,7 +142,7 @@ def explode_history(feed: DataFrame) -> DataFrame:
     elements inside one array stay.
     """
     parsed = _records(parse_region_messages(feed)).where(F.col("statisticsData").isNotNull())
-    rows = _history_rows(parsed.select(*DELIVERY_KEY, "datetime", "locationId", "provinceShortName",
+    rows = history_rows(parsed.select(*DELIVERY_KEY, "datetime", "locationId", "provinceShortName",
                                        "statisticsData"))
     rows = rows.dropDuplicates(DELIVERY_KEY + ["_pos"])
     return rows.select(*HISTORY_COLUMNS)
@@ -150,7 +150,7 @@ def explode_history(feed: DataFrame) -> DataFrame:
 
 def _history_rows_all_copies(feed: DataFrame) -> DataFrame:
     parsed = _records(parse_region_messages(feed)).where(F.col("statisticsData").isNotNull())
-    rows = _history_rows(parsed.select(*DELIVERY_KEY, "datetime", "locationId", "provinceShortName",
+    rows = history_rows(parsed.select(*DELIVERY_KEY, "datetime", "locationId", "provinceShortName",
                                        "statisticsData"))
     return rows.select(*HISTORY_COLUMNS)
 

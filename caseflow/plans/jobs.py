@@ -337,3 +337,4 @@ def approx_distinct_cities(spark: SparkSession, base: str) -> DataFrame:
 def approx_incr_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate percentiles of daily new confirmed cases per province."""
     return analytics.approx_incr_quantiles(regions.latest_history_days(_region(spark, base)))
+
