@@ -51,3 +51,15 @@ def parse_day(text: Column) -> Column:
 def day_id(day: Column) -> Column:
     """A DATE back to its ``yyyyMMdd`` text."""
     return F.date_format(day, "yyyyMMdd")
+
+
+def evaluate_once(expr: Column) -> Column:
+    """Wrap an expensive per-row expression so Spark evaluates it exactly once per row.
+
+    Catalyst pushes filters below projections by substituting column aliases
+    with their expressions, so a filter on fields of a parsed JSON struct
+    would re-parse the message once per reference. A generator output is
+    never substituted: selecting ``evaluate_once(expr).alias(name)`` (an
+    explode of a one-element array) pins the evaluation to one place.
+    """
+    return F.explode(F.array(expr))

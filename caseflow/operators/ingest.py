@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import integer_text, lenient_count, local_date
+from caseflow.functions.columns import evaluate_once, integer_text, lenient_count, local_date
 from caseflow.functions.pages import bracketed, has_script, script_content
 from caseflow.operators.latest import latest_per_key
 from caseflow.schemas import AREA_ARRAY_JSON, CORRUPT, HISTORY_DOC_JSON, LEVELS
@@ -35,16 +35,24 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
 def _page_payloads(pages: DataFrame) -> DataFrame:
     body = F.col("body")
-    payload = F.when(body.isNull(), F.lit("")).otherwise(bracketed(script_content(body)))
-    parsed = F.when(payload != "", F.from_json(payload, AREA_ARRAY_JSON))
+    found = F.struct(
+        body.isNull().alias("null_body"),
+        has_script(body).alias("has_script"),
+        F.when(body.isNull(), F.lit("")).otherwise(bracketed(script_content(body))).alias("payload"),
+    )
+    scanned = pages.select("url", "fetched_at", evaluate_once(found).alias("_s"))
+    payload = F.col("_s.payload")
+    parsed = scanned.select(
+        "url", "fetched_at", "_s",
+        evaluate_once(F.when(payload != "", F.from_json(payload, AREA_ARRAY_JSON))).alias("_provinces"),
+    )
     reason = (
-        F.when(body.isNull(), F.lit("null_body"))
-        .when(~has_script(body), F.lit("no_script"))
+        F.when(F.col("_s.null_body"), F.lit("null_body"))
+        .when(~F.col("_s.has_script"), F.lit("no_script"))
         .when(payload == "", F.lit("no_array"))
-        .when(parsed.isNull(), F.lit("bad_json"))
+        .when(F.col("_provinces").isNull(), F.lit("bad_json"))
     )
-    return pages.select("url", "fetched_at", payload.alias("payload"), parsed.alias("_provinces"),
-                        reason.alias("reason"))
+    return parsed.select("url", "fetched_at", payload.alias("payload"), "_provinces", reason.alias("reason"))
 
 
 def extract_area_json(pages: DataFrame) -> DataFrame:
@@ -113,9 +121,10 @@ def newest_documents(docs: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
     dated = docs.select("url", local_date(F.col("fetched_at"), tz).alias("doc_date"), "fetched_at", "body")
     newest = latest_per_key(dated, ["url", "doc_date"], ["fetched_at"])
     body = F.col("body")
-    doc = F.from_json(body, HISTORY_DOC_JSON, _JSON_OPTIONS)
-    arr = F.from_json(body, _DOC_ARRAY, _JSON_OPTIONS)
-    parsed = newest.select("url", "doc_date", "body", doc.alias("_doc"), arr.alias("_arr"))
+    both = F.struct(F.from_json(body, HISTORY_DOC_JSON, _JSON_OPTIONS).alias("doc"),
+                    F.from_json(body, _DOC_ARRAY, _JSON_OPTIONS).alias("arr"))
+    parsed = newest.select("url", "doc_date", "body", evaluate_once(both).alias("_p")).select(
+        "url", "doc_date", "body", F.col("_p.doc").alias("_doc"), F.col("_p.arr").alias("_arr"))
     is_array = F.col("_arr.data").isNotNull()
     reason = (
         F.when(body.isNull(), F.lit("null_body"))

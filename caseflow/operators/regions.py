@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import integer_text, lenient_count, valid_integer
+from caseflow.functions.columns import evaluate_once, integer_text, lenient_count, valid_integer
 from caseflow.operators.latest import latest_per_key
 from caseflow.schemas import (
     CORRUPT,
@@ -32,7 +32,7 @@ from caseflow.schemas import (
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
 
-def _reject_reason(v: Column, j: Column) -> Column:
+def _reject_reason(is_null: Column, j: Column) -> Column:
     """First failing check of a region message, or NULL when it decodes."""
     numbers_ok = valid_integer(j["locationId"], "int") & valid_integer(j["pid"], "int")
     for m in LEVELS:
@@ -43,7 +43,7 @@ def _reject_reason(v: Column, j: Column) -> Column:
         province, j["locationId"].isNull() | j["datetime"].isNull()
     ).otherwise(j["datetime"].isNull() | j["provinceShortName"].isNull())
     return (
-        F.when(v.isNull(), F.lit("null_value"))
+        F.when(is_null, F.lit("null_value"))
         .when(j[CORRUPT].isNotNull(), F.lit("malformed"))
         .when(~numbers_ok, F.lit("bad_number"))
         .when(~province & ~city, F.lit("no_level"))
@@ -60,13 +60,14 @@ def parse_region_messages(feed: DataFrame) -> DataFrame:
     a delivery are identical.
     """
     j = F.from_json(F.col("value"), REGION_JSON, _JSON_OPTIONS)
-    parsed = feed.select(*DELIVERY_KEY, "key", "timestamp", "value", j.alias("_j"))
+    parsed = feed.select(*DELIVERY_KEY, "key", "timestamp", F.col("value").isNull().alias("_null"),
+                         evaluate_once(j).alias("_j"))
     j = F.col("_j")
     return parsed.select(
         *DELIVERY_KEY,
         "key",
         "timestamp",
-        _reject_reason(F.col("value"), j).alias("reason"),
+        _reject_reason(F.col("_null"), j).alias("reason"),
         j["provinceName"].alias("provinceName"),
         j["provinceShortName"].alias("provinceShortName"),
         j["cityName"].alias("cityName"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import integer_text, local_date
+from caseflow.functions.columns import evaluate_once, integer_text, local_date
 from caseflow.operators.ranking import global_rank
 from caseflow.operators.scalars import with_scalars
 from caseflow.schemas import CORRUPT, DELIVERY_KEY, LEDGER_COLUMNS, SUPPLY_JSON
@@ -34,12 +34,13 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 def parse_supply_messages(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded movement and a reject ``reason`` (NULL if booked)."""
     j = F.from_json(F.col("value"), SUPPLY_JSON, _JSON_OPTIONS)
-    parsed = feed.select(*DELIVERY_KEY, "timestamp", "value", j.alias("_j"))
+    parsed = feed.select(*DELIVERY_KEY, "timestamp", F.col("value").isNull().alias("_null"),
+                         evaluate_once(j).alias("_j"))
     j = F.col("_j")
     count = integer_text(j["count"])
     kind_ok = j["from"].isin(list(MOVEMENT_KINDS))
     reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
+        F.when(F.col("_null"), F.lit("null_value"))
         .when(j[CORRUPT].isNotNull(), F.lit("malformed"))
         .when(j["name"].isNull(), F.lit("missing_name"))
         .when(count.isNull(), F.lit("bad_count"))

@@ -11,7 +11,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.schemas import FEED_SCHEMA
+from caseflow.schemas import FEED_SCHEMA, FETCH_SCHEMA
+
+# Known input layouts; reading with a declared schema skips footer inference.
+INPUT_SCHEMAS = {
+    "region_feed": FEED_SCHEMA,
+    "supply_feed": FEED_SCHEMA,
+    "crawl_pages": FETCH_SCHEMA,
+    "history_docs": FETCH_SCHEMA,
+}
 
 
 def table_path(base: str, name: str) -> str:
@@ -21,7 +29,9 @@ def table_path(base: str, name: str) -> str:
 
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read input table ``name`` (``region_feed``, ``supply_feed``, ``crawl_pages``, ``history_docs``)."""
-    return spark.read.parquet(table_path(base, name))
+    schema = INPUT_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", topic: str | None = None,
