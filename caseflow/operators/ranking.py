@@ -40,6 +40,12 @@ def value_ranks(df: DataFrame, value: str, descending: bool = True, partitions:
 
 
 def global_rank(df: DataFrame, value: str, descending: bool = True, name: str = "rank") -> DataFrame:
-    """``df`` with a competition rank over all rows by ``value`` (ties share a rank)."""
-    ranks = value_ranks(df, value, descending).withColumnRenamed("rank", name)
-    return df.join(ranks, on=value, how="left")
+    """``df`` with a competition rank over all rows by ``value`` (ties share a rank).
+
+    ``df`` is materialized once in the checkpoint folder first, so the
+    range-boundary sampling, the value counts and the final join all read
+    stored rows instead of recomputing the upstream plan three times.
+    """
+    rows = lineage_cut(df)
+    ranks = value_ranks(rows, value, descending).withColumnRenamed("rank", name)
+    return rows.join(ranks, on=value, how="left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.operators import analytics, cases, ingest, monitoring, regions, reports, supplies
+from caseflow.operators import analytics, cases, forecast, ingest, monitoring, regions, reports, supplies
 from caseflow.sources.tables import read_input
 
 
@@ -338,3 +338,24 @@ def approx_incr_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate percentiles of daily new confirmed cases per province."""
     return analytics.approx_incr_quantiles(regions.latest_history_days(_region(spark, base)))
 
+
+
+# Forecasts --------------------------------------------------------------------
+
+def province_incr_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next seven days of new confirmed cases per province from a trailing linear trend."""
+    filled = analytics.history_gap_fill(regions.latest_history_days(_region(spark, base)))
+    return forecast.province_incr_forecast(filled)
+
+
+def supply_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next seven days of consumption and demand per relief item from a trailing linear trend."""
+    parsed = supplies.parse_supply_messages(_supply(spark, base))
+    booked = parsed.where(parsed.reason.isNull()).dropDuplicates(["topic", "partition", "offset"])
+    signed = supplies.signed_movements(booked.select("name", "kind", "count", "timestamp"))
+    return forecast.supply_demand_forecast(signed)
+
+
+def growth_curve_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Logistic growth curve per province: final size, growth rate and peak day."""
+    return forecast.growth_curve_fit(regions.latest_history_days(_region(spark, base)))

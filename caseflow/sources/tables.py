@@ -27,11 +27,26 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into fewer partitions than the session can run at once.
+
+    Parquet splits no finer than a row group, so a small file written as one
+    row group is parsed by a single task. Below the default parallelism the
+    rows are dealt round-robin to that many partitions before the per-row
+    JSON and regex work; an input that already has enough splits (any large
+    table) is left as it is, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read input table ``name`` (``region_feed``, ``supply_feed``, ``crawl_pages``, ``history_docs``)."""
     schema = INPUT_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(base, name))
+    return spread(reader.parquet(table_path(base, name)))
 
 
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", topic: str | None = None,
