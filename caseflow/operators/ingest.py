@@ -205,9 +205,20 @@ def route_messages(messages: DataFrame, partitions: int = REGION_PARTITIONS) ->
 
 
 def publish_messages(messages: DataFrame, target: str, partitions: int = REGION_PARTITIONS,
-                     mode: str = "append") -> None:
-    """Write routed messages to a feed folder, one sub-folder per topic partition."""
+                     mode: str = "append", topic: str | None = None) -> None:
+    """Publish routed messages.
+
+    With ``topic`` set, ``target`` names the Kafka brokers and each message
+    goes to its computed partition with its key as a 4-byte big-endian
+    integer; otherwise the messages are written to the feed folder
+    ``target``, one sub-folder per topic partition.
+    """
     routed = route_messages(messages, partitions)
+    if topic is not None:
+        key = F.unhex(F.lpad(F.hex(F.col("key").cast("bigint").bitwiseAND(F.lit(4294967295))), 8, "0"))
+        (routed.select(key.alias("key"), "value", "partition", F.lit(topic).alias("topic"))
+         .write.format("kafka").option("kafka.bootstrap.servers", target).save())
+        return
     routed.write.mode(mode).partitionBy("partition").parquet(target)
 
 

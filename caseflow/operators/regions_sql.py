@@ -196,3 +196,7 @@ REGION_FEED_PROGRESS_SQL = (
     "SELECT topic, \"partition\", 'SparkKafka' AS groupid, max(\"offset\") + 1 AS \"offset\" "
     "FROM region_feed GROUP BY topic, \"partition\""
 )
+TREND_REPORT_SQL = _with(
+    'SELECT dateId, confirmedIncr AS "新增确诊", confirmedCount AS "累计确诊", suspectedCount AS "疑似病例", '
+    'curedCount AS "累计治愈", deadCount AS "累计死亡" FROM trend ORDER BY dateId'
+)

@@ -83,3 +83,27 @@ def top_provinces(snapshot: DataFrame, n: int = 10) -> DataFrame:
         "datetime", F.col("position").cast("int").alias("position"), "locationId", "provinceShortName",
         F.col("confirmedCount").cast("bigint").alias("confirmedCount"),
     )
+
+
+# Dashboard labels of the trend chart series, in column order: new confirmed,
+# cumulative confirmed, suspected, cumulative cured, cumulative dead.
+TREND_LABELS_ZH = ["新增确诊", "累计确诊", "疑似病例", "累计治愈", "累计死亡"]
+
+# Dashboard labels of the supply table, in column order: purchased, allocated,
+# donated, consumed, demanded, stock.
+SUPPLY_LABELS_ZH = ["采购", "下拨", "捐赠", "消耗", "需求", "库存"]
+
+_TREND_COLUMNS = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
+_SUPPLY_COLUMNS = ["buy", "assign", "donate", "consume", "needs", "storage"]
+
+
+def trend_report(trend: DataFrame, labels: str | None = None) -> DataFrame:
+    """Every day of the national trend in day order; ``labels="zh"`` gives the chart's column names."""
+    names = TREND_LABELS_ZH if labels == "zh" else _TREND_COLUMNS
+    return trend.select("dateId", *[F.col(c).alias(n) for c, n in zip(_TREND_COLUMNS, names)]).orderBy("dateId")
+
+
+def supply_report(ledger: DataFrame, labels: str | None = None) -> DataFrame:
+    """Every item with its six ledger totals; ``labels="zh"`` gives the dashboard's column names."""
+    names = SUPPLY_LABELS_ZH if labels == "zh" else _SUPPLY_COLUMNS
+    return ledger.select("name", *[F.col(c).alias(n) for c, n in zip(_SUPPLY_COLUMNS, names)])

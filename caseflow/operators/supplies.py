@@ -30,11 +30,16 @@ LEDGER_TIME_ZONE = "Asia/Shanghai"
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
+# The ``name`` member's value opens with a quote, i.e. it is a JSON string.
+# Movements are flat objects, so the member's first occurrence is the one parsed.
+_NAME_IS_TEXT = r'"name"\s*:\s*"'
+
 
 def parse_supply_messages(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded movement and a reject ``reason`` (NULL if booked)."""
     j = F.from_json(F.col("value"), SUPPLY_JSON, _JSON_OPTIONS)
     parsed = feed.select(*DELIVERY_KEY, "timestamp", F.col("value").isNull().alias("_null"),
+                         F.col("value").rlike(_NAME_IS_TEXT).alias("_name_text"),
                          evaluate_once(j).alias("_j"))
     j = F.col("_j")
     count = integer_text(j["count"])
@@ -42,7 +47,7 @@ def parse_supply_messages(feed: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_null"), F.lit("null_value"))
         .when(j[CORRUPT].isNotNull(), F.lit("malformed"))
-        .when(j["name"].isNull(), F.lit("missing_name"))
+        .when(j["name"].isNull() | ~F.col("_name_text"), F.lit("missing_name"))
         .when(count.isNull(), F.lit("bad_count"))
         .when(~kind_ok | j["from"].isNull(), F.lit("unknown_kind"))
     )

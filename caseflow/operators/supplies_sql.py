@@ -25,7 +25,7 @@ parsed AS (
     CASE
       WHEN value IS NULL THEN 'null_value'
       WHEN j IS NULL THEN 'malformed'
-      WHEN json_extract_string(j, '$.name') IS NULL THEN 'missing_name'
+      WHEN json_extract_string(j, '$.name') IS NULL OR json_type(j, '$.name') <> 'VARCHAR' THEN 'missing_name'
       WHEN {_COUNT} IS NULL THEN 'bad_count'
       WHEN NOT COALESCE({_KIND_OK}, false) THEN 'unknown_kind'
     END AS reason,
@@ -82,3 +82,7 @@ SUPPLY_FEED_PROGRESS_SQL = (
     "SELECT topic, \"partition\", 'SparkKafka' AS groupid, max(\"offset\") + 1 AS \"offset\" "
     "FROM supply_feed GROUP BY topic, \"partition\""
 )
+SUPPLY_REPORT_SQL = _with(
+    'SELECT name, buy AS "采购", assign AS "下拨", donate AS "捐赠", consume AS "消耗", needs AS "需求", '
+    'storage AS "库存" FROM ledger'
+)

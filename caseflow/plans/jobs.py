@@ -258,6 +258,24 @@ def crawl_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ingest.encode_region_messages(_pages(spark, base), _docs(spark, base))
 
 
+def run_crawl(spark: SparkSession, base: str, feed_target: str, rejects_target: str,
+              topic: str | None = None) -> None:
+    """The crawl job with its outputs: publish the region messages and store the page rejects."""
+    pages, docs = _pages(spark, base), _docs(spark, base)
+    ingest.publish_messages(ingest.encode_region_messages(pages, docs), feed_target, topic=topic)
+    ingest.page_rejects(pages).write.mode("append").parquet(rejects_target)
+
+
+def trend_report(spark: SparkSession, base: str) -> DataFrame:
+    """The national daily trend in day order with the dashboard's Chinese column names."""
+    return reports.trend_report(cases.national_trend(_region(spark, base), "latest"), labels="zh")
+
+
+def supply_report(spark: SparkSession, base: str) -> DataFrame:
+    """The item ledger with the dashboard's Chinese column names."""
+    return reports.supply_report(supply_ledger(spark, base), labels="zh")
+
+
 def crawl_national_summary(spark: SparkSession, base: str) -> DataFrame:
     """National totals per crawl date straight from fetched pages."""
     return ingest.crawl_national_summary(_pages(spark, base))

@@ -95,11 +95,12 @@ def test_supply_reject_reasons_and_big_totals(spark):
         '{"count":5,"from":"采购","na',
         None,
         '{"from":"采购","name":"a"}',
+        '{"count":5,"from":"采购","name":7}',
     ]
     f = feed(spark, msgs, topic="supply_moves")
     reasons = {r.offset: r.reason for r in supplies.supply_rejects(f).collect()}
     assert reasons == {2: "bad_count", 3: "unknown_kind", 4: "missing_name", 5: "malformed", 6: "null_value",
-                       7: "bad_count"}
+                       7: "bad_count", 8: "missing_name"}
     ledger = supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(f))).collect()
     assert [(r.name, r.buy, r.storage) for r in ledger] == [("a", 4000000005, 4000000005)]
 

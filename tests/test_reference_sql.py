@@ -44,6 +44,8 @@ CASES = {
     "supply_daily_ledger": (jobs.supply_daily_ledger, S.SUPPLY_DAILY_LEDGER_SQL),
     "approx_item_heavy_hitters": (jobs.approx_item_heavy_hitters, S.APPROX_ITEM_HEAVY_HITTERS_SQL),
     "supply_feed_progress": (jobs.supply_feed_progress, S.SUPPLY_FEED_PROGRESS_SQL),
+    "trend_report": (jobs.trend_report, R.TREND_REPORT_SQL),
+    "supply_report": (jobs.supply_report, S.SUPPLY_REPORT_SQL),
     "extract_area_json": (jobs.extract_area_json, I.EXTRACT_AREA_JSON_SQL),
     "page_rejects": (jobs.page_rejects, I.PAGE_REJECTS_SQL),
     "parse_provinces": (jobs.parse_provinces, I.PARSE_PROVINCES_SQL),
