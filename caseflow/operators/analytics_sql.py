@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics over the region feed.
+"""Check SQL (DuckDB dialect) for the analytics over the region feed.
 
 Built on the decoding CTE of :mod:`caseflow.operators.regions_sql`; run by the
 test suite and compared with the Spark operators.

@@ -3,7 +3,7 @@
 Each result has two modes. ``latest`` counts each province's (or city's, or
 history day's) newest record once, which is what a keyed table upserted by
 every crawl ends up holding. ``additive`` sums every distinct delivery, so a
-recrawl adds up again; it is kept as the literal arithmetic of a streaming
+recrawl adds up again; it is the plain arithmetic of a streaming
 job that never deduplicates. Both agree on a date crawled once.
 """
 

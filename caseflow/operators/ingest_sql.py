@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the crawl ingest results.
+"""Check SQL (DuckDB dialect) for the crawl ingest results.
 
 Run by the test suite over the ``crawl_pages`` and ``history_docs`` views and
 compared with the Spark operators; an independent restatement, not a library

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for feed monitoring results.
+"""Check SQL (DuckDB dialect) for feed monitoring results.
 
 Run by the test suite over the ``region_feed`` and ``supply_feed`` views and
 compared with the Spark operators; an independent restatement.

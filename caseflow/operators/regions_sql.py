@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the region feed results.
+"""Check SQL (DuckDB dialect) for the region feed results.
 
 These statements restate what the region operators return in plain SQL over
 the input tables registered as views (``region_feed``). The test suite runs

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the supply ledger results.
+"""Check SQL (DuckDB dialect) for the supply ledger results.
 
 Run by the test suite over the ``supply_feed`` view and compared with the
 Spark operators; an independent restatement, not a library code path.

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the shared scale tables and the odd-rows copy."""
+"""Each job against its check SQL in DuckDB, on the shared scale tables and the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_check_sql(spark, folder, name):
     path = scale_dir(folder)
     job, sql = CASES[name]
     assert_same(job(spark, path), duck_for(path), sql, name)
