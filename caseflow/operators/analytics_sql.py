@@ -97,7 +97,7 @@ LATE_CRAWL_ARRIVALS_SQL = _with(
 
 NATIONAL_TREND_7DAY_SQL = _with(
     _TREND_DAYS,
-    """SELECT t.dateId, t.confirmedIncr, avg(w.confirmedIncr) AS avg7, CAST(count(*) AS INTEGER) AS days_in_window
+    """SELECT t.dateId, t.confirmedIncr, CAST(avg(w.confirmedIncr) AS DOUBLE) AS avg7, CAST(count(*) AS INTEGER) AS days_in_window
 FROM trend_days t JOIN trend_days w ON w.day BETWEEN t.day - INTERVAL 6 DAY AND t.day
 GROUP BY t.dateId, t.confirmedIncr""",
 )
@@ -132,6 +132,7 @@ FROM newest n LEFT JOIN halves h ON h.locationId = n.locationId""",
 IMPORT_SHARE_OF_PROVINCE_SQL = _with(
     "",
     """SELECT i.datetime, i.pid, i.confirmedCount AS imported, s.confirmedCount AS total,
-  CASE WHEN s.confirmedCount = 0 THEN NULL ELSE 100.0 * i.confirmedCount / s.confirmedCount END AS share
+  CASE WHEN s.confirmedCount = 0 THEN NULL
+       ELSE CAST(100 * i.confirmedCount AS DOUBLE) / CAST(s.confirmedCount AS DOUBLE) END AS share
 FROM imports_latest i JOIN snapshot s ON s.datetime = i.datetime AND s.locationId = i.pid""",
 )

@@ -180,7 +180,8 @@ top_rows AS (
 TOP_IMPORTS_SQL = _with(f", {_TOP_IMPORTS}\nSELECT * FROM top_rows")
 IMPORT_SHARE_REPORT_SQL = _with(
     f", {_TOP_IMPORTS}\nSELECT position, name, value, "
-    "CASE WHEN SUM(value) OVER () = 0 THEN NULL ELSE 100.0 * value / SUM(value) OVER () END AS share FROM top_rows"
+    "CASE WHEN SUM(value) OVER () = 0 THEN NULL "
+    "ELSE CAST(100 * value AS DOUBLE) / CAST(SUM(value) OVER () AS DOUBLE) END AS share FROM top_rows"
 )
 SUMMARY_REPORT_SQL = _with("SELECT * FROM summary WHERE datetime = (SELECT max(datetime) FROM summary)")
 PROVINCE_MAP_REPORT_SQL = _with(
