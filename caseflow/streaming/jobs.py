@@ -24,6 +24,7 @@ set: every crawl may revise days far in the past, and late messages count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -95,13 +96,26 @@ class Store:
         return self.table("t_offset", PROGRESS_SCHEMA)
 
 
+def _all(*writes: Callable[[], object]) -> None:
+    """Run independent table writes as concurrent Spark jobs and wait for all of them.
+
+    Each write is a separate small job; submitting them together lets their
+    tasks share the executors instead of paying each job's latency in turn.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+
+
 def _fresh(batch: DataFrame, store: Store, version: int, group: str) -> tuple[DataFrame, DataFrame]:
+    """The batch's unread messages (kept for the job's several passes) and the stored positions."""
     progress = store.progress.read(before=version)
-    return unread(batch, progress, group), progress
+    return unread(batch, progress, group).persist(), progress
 
 
 def _finish(store: Store, progress: DataFrame, fresh: DataFrame, version: int, group: str) -> None:
     store.progress.write(advance(progress, fresh, group), version)
+    fresh.unpersist()
 
 
 # Supply ledger ----------------------------------------------------------------
@@ -119,9 +133,10 @@ def apply_supply_ledger(batch: DataFrame, root: str, version: int, group: str =
         booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
         totals = supplies.supply_ledger(supplies.signed_movements(booked.select("name", "kind", "count")))
         ledger = store.table("covid_material", LEDGER_SCHEMA)
-        ledger.write(add_totals(ledger.read(before=version), totals, ["name"], LEDGER_COLUMNS), version)
+        merged = add_totals(ledger.read(before=version), totals, ["name"], LEDGER_COLUMNS)
         rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
-        store.table("supply_rejects", REJECTS_SCHEMA).write(rejects, version)
+        _all(lambda: ledger.write(merged, version),
+             lambda: store.table("supply_rejects", REJECTS_SCHEMA).write(rejects, version))
         _finish(store, progress, fresh, version, group)
     finally:
         parsed.unpersist()
@@ -195,11 +210,14 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
         prov = _province_rows(records)
         city = _city_rows(records)
         hist = _history_batch(records)
-        provinces_t.write(upsert_newest(provinces_t.read(before=version), prov, PROVINCE_KEY, ARRIVAL_ORDER), version)
-        cities_t.write(upsert_newest(cities_t.read(before=version), city, CITY_KEY, ARRIVAL_ORDER), version)
-        history_t.write(upsert_newest(history_t.read(before=version), hist, HISTORY_KEY, CRAWL_ORDER), version)
-        bj = city.where(F.col("provinceShortName") == F.lit(province))
-        beijing_t.write(upsert_newest(beijing_t.read(before=version), bj, CITY_KEY, ARRIVAL_ORDER), version)
+        rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
+        new_provinces = upsert_newest(provinces_t.read(before=version), prov, PROVINCE_KEY, ARRIVAL_ORDER)
+        new_cities = upsert_newest(cities_t.read(before=version), city, CITY_KEY, ARRIVAL_ORDER)
+        new_history = upsert_newest(history_t.read(before=version), hist, HISTORY_KEY, CRAWL_ORDER)
+        _all(lambda: provinces_t.write(new_provinces, version),
+             lambda: cities_t.write(new_cities, version),
+             lambda: history_t.write(new_history, version),
+             lambda: store.table("region_rejects", REJECTS_SCHEMA).write(rejects, version))
 
         provinces_now = provinces_t.read()
         cities_now = cities_t.read()
@@ -209,24 +227,28 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
         dates = prov.select("datetime")
         summary_new = in_groups(provinces_now, dates, ["datetime"]).groupBy("datetime").agg(
             *[F.sum(m).cast("bigint").alias(m) for m in LEVELS])
-        summary_t.write(replace_groups(summary_t.read(before=version), summary_new, dates, ["datetime"]), version)
+        summary = replace_groups(summary_t.read(before=version), summary_new, dates, ["datetime"])
 
         trend_t = store.table("nation_confirmedIncr", TREND_SCHEMA)
         days = hist.select("dateId")
         trend_new = in_groups(history_now, days, ["dateId"]).groupBy("dateId").agg(
             *[F.sum(m).cast("bigint").alias(m) for m in TREND])
-        trend_t.write(replace_groups(trend_t.read(before=version), trend_new, days, ["dateId"]), version)
+        trend = replace_groups(trend_t.read(before=version), trend_new, days, ["dateId"])
 
         imports_t = store.table("abroad_import", IMPORTS_SCHEMA)
         import_dates = city.where(F.col("cityName") == F.lit(label)).select("datetime")
         labelled = cities_now.where(F.col("cityName") == F.lit(label))
         imports_new = in_groups(labelled, import_dates, ["datetime"]).groupBy(*IMPORT_KEY).agg(
             F.sum("confirmedCount").cast("bigint").alias("confirmedCount"))
-        imports_t.write(replace_groups(imports_t.read(before=version), imports_new, import_dates, ["datetime"]),
-                        version)
-
-        rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
-        store.table("region_rejects", REJECTS_SCHEMA).write(rejects, version)
+        imports = replace_groups(imports_t.read(before=version), imports_new, import_dates, ["datetime"])
+
+        # The city table already holds the newest row of every city; the snapshot province's
+        # rows of it are exactly its newest city rows.
+        beijing = cities_now.where(F.col("provinceShortName") == F.lit(province))
+        _all(lambda: summary_t.write(summary, version),
+             lambda: trend_t.write(trend, version),
+             lambda: imports_t.write(imports, version),
+             lambda: beijing_t.write(beijing, version))
         _finish(store, progress, fresh, version, group)
     finally:
         parsed.unpersist()
