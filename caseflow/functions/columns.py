@@ -63,3 +63,22 @@ def evaluate_once(expr: Column) -> Column:
     explode of a one-element array) pins the evaluation to one place.
     """
     return F.explode(F.array(expr))
+
+
+# The same rules as SQL expression text, for projections built with ``selectExpr``:
+# a projection of many such columns then costs one call into the JVM instead of one
+# per expression node.
+
+def integer_sql(field: str, kind: str = "BIGINT") -> str:
+    """SQL text of :func:`integer_text` for the field reference ``field``."""
+    return f"CASE WHEN {field} RLIKE '{_INTEGER}' THEN TRY_CAST({field} AS {kind}) END"
+
+
+def valid_integer_sql(field: str, kind: str = "BIGINT") -> str:
+    """SQL text of :func:`valid_integer`."""
+    return f"({field} IS NULL OR {integer_sql(field, kind)} IS NOT NULL)"
+
+
+def lenient_count_sql(field: str) -> str:
+    """SQL text of :func:`lenient_count`."""
+    return f"COALESCE({integer_sql(field)}, CAST(0 AS BIGINT))"

@@ -25,12 +25,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     keys = list(keys)
     order = list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(c) for c in rest]).alias("_best")
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    out = best.select(
-        *keys,
-        *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(order)],
-        *[F.col(f"_best.{c}").alias(c) for c in rest],
-    )
-    return out.select(*df.columns)
+    fields = [f"'_o{i}', `{c}`" for i, c in enumerate(order)] + [f"'{c}', `{c}`" for c in rest]
+    best = df.groupBy(*keys).agg(F.expr(f"max(named_struct({', '.join(fields)}))").alias("_best"))
+    picked = {c: f"_best._o{i} AS `{c}`" for i, c in enumerate(order)}
+    picked.update({c: f"_best.`{c}` AS `{c}`" for c in rest})
+    picked.update({c: f"`{c}`" for c in keys})
+    return best.selectExpr(*[picked[c] for c in df.columns])

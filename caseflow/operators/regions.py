@@ -13,10 +13,17 @@ removes redeliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import evaluate_once, integer_text, lenient_count, valid_integer
+from caseflow.functions.columns import (
+    evaluate_once,
+    integer_sql,
+    integer_text,
+    lenient_count,
+    lenient_count_sql,
+    valid_integer_sql,
+)
 from caseflow.operators.latest import latest_per_key
 from caseflow.schemas import (
     CORRUPT,
@@ -32,28 +39,40 @@ from caseflow.schemas import (
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
 
-def _reject_reason(is_null: Column, j: Column) -> Column:
-    """First failing check of a region message, or NULL when it decodes."""
-    numbers_ok = valid_integer(j["locationId"], "int") & valid_integer(j["pid"], "int")
-    for m in LEVELS:
-        numbers_ok = numbers_ok & valid_integer(j[m])
-    province = j["statisticsData"].isNotNull()
-    city = j["cityName"].isNotNull()
-    missing_key = F.when(
-        province, j["locationId"].isNull() | j["datetime"].isNull()
-    ).otherwise(j["datetime"].isNull() | j["provinceShortName"].isNull())
-    return (
-        F.when(is_null, F.lit("null_value"))
-        .when(j[CORRUPT].isNotNull(), F.lit("malformed"))
-        .when(~numbers_ok, F.lit("bad_number"))
-        .when(~province & ~city, F.lit("no_level"))
-        .when(missing_key, F.lit("missing_key"))
-    )
+_NUMBERS_OK = " AND ".join(
+    [valid_integer_sql("_j.locationId", "INT"), valid_integer_sql("_j.pid", "INT")]
+    + [valid_integer_sql(f"_j.{m}") for m in LEVELS]
+)
+
+# First failing check of a region message, or NULL when it decodes.
+_REASON_SQL = f"""CASE
+  WHEN _null THEN 'null_value'
+  WHEN _j.{CORRUPT} IS NOT NULL THEN 'malformed'
+  WHEN NOT ({_NUMBERS_OK}) THEN 'bad_number'
+  WHEN _j.statisticsData IS NULL AND _j.cityName IS NULL THEN 'no_level'
+  WHEN CASE WHEN _j.statisticsData IS NOT NULL THEN _j.locationId IS NULL OR _j.datetime IS NULL
+            ELSE _j.datetime IS NULL OR _j.provinceShortName IS NULL END THEN 'missing_key'
+END"""
+
+_DECODED_SQL = [
+    "topic", "`partition`", "`offset`", "key", "`timestamp`",
+    f"{_REASON_SQL} AS reason",
+    "_j.provinceName AS provinceName",
+    "_j.provinceShortName AS provinceShortName",
+    "_j.cityName AS cityName",
+    f"{integer_sql('_j.locationId', 'INT')} AS locationId",
+    f"{integer_sql('_j.pid', 'INT')} AS pid",
+    "_j.statisticsData AS statisticsData",
+    "_j.datetime AS datetime",
+] + [f"{lenient_count_sql('_j.' + m)} AS {m}" for m in LEVELS]
 
 
 def parse_region_messages(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded record and a reject ``reason``.
 
+    Reasons, first failing check wins: ``null_value``, ``malformed`` (not a
+    JSON object), ``bad_number`` (a measure or id that is not an integer),
+    ``no_level`` (neither a history nor a city name), ``missing_key``.
     Redeliveries are not removed here; callers that count deliveries call
     :func:`decode_regions` or :func:`region_rejects`, and callers that keep
     the newest row per key need no de-duplication at all, because copies of
@@ -62,21 +81,7 @@ def parse_region_messages(feed: DataFrame) -> DataFrame:
     j = F.from_json(F.col("value"), REGION_JSON, _JSON_OPTIONS)
     parsed = feed.select(*DELIVERY_KEY, "key", "timestamp", F.col("value").isNull().alias("_null"),
                          evaluate_once(j).alias("_j"))
-    j = F.col("_j")
-    return parsed.select(
-        *DELIVERY_KEY,
-        "key",
-        "timestamp",
-        _reject_reason(F.col("_null"), j).alias("reason"),
-        j["provinceName"].alias("provinceName"),
-        j["provinceShortName"].alias("provinceShortName"),
-        j["cityName"].alias("cityName"),
-        integer_text(j["locationId"], "int").alias("locationId"),
-        integer_text(j["pid"], "int").alias("pid"),
-        j["statisticsData"].alias("statisticsData"),
-        j["datetime"].alias("datetime"),
-        *[lenient_count(j[m]).alias(m) for m in LEVELS],
-    )
+    return parsed.selectExpr(*_DECODED_SQL)
 
 
 def _records(parsed: DataFrame) -> DataFrame:

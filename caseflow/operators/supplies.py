@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import evaluate_once, integer_text, local_date
+from caseflow.functions.columns import evaluate_once, integer_sql, local_date
 from caseflow.operators.ranking import global_rank
 from caseflow.operators.scalars import with_scalars
 from caseflow.schemas import CORRUPT, DELIVERY_KEY, LEDGER_COLUMNS, SUPPLY_JSON
@@ -35,30 +35,34 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 _NAME_IS_TEXT = r'"name"\s*:\s*"'
 
 
+_KINDS_SQL = ", ".join(f"'{k}'" for k in MOVEMENT_KINDS)
+_COUNT_SQL = integer_sql("_j.count")
+
+# First failing check of a supply message, or NULL when it can be booked.
+_REASON_SQL = f"""CASE
+  WHEN _null THEN 'null_value'
+  WHEN _j.{CORRUPT} IS NOT NULL THEN 'malformed'
+  WHEN _j.name IS NULL OR NOT _name_text THEN 'missing_name'
+  WHEN {_COUNT_SQL} IS NULL THEN 'bad_count'
+  WHEN _j.`from` IS NULL OR _j.`from` NOT IN ({_KINDS_SQL}) THEN 'unknown_kind'
+END"""
+
+_DECODED_SQL = [
+    "topic", "`partition`", "`offset`", "`timestamp`",
+    f"{_REASON_SQL} AS reason",
+    "_j.name AS name",
+    "_j.`from` AS kind",
+    f"{_COUNT_SQL} AS count",
+]
+
+
 def parse_supply_messages(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded movement and a reject ``reason`` (NULL if booked)."""
     j = F.from_json(F.col("value"), SUPPLY_JSON, _JSON_OPTIONS)
     parsed = feed.select(*DELIVERY_KEY, "timestamp", F.col("value").isNull().alias("_null"),
                          F.col("value").rlike(_NAME_IS_TEXT).alias("_name_text"),
                          evaluate_once(j).alias("_j"))
-    j = F.col("_j")
-    count = integer_text(j["count"])
-    kind_ok = j["from"].isin(list(MOVEMENT_KINDS))
-    reason = (
-        F.when(F.col("_null"), F.lit("null_value"))
-        .when(j[CORRUPT].isNotNull(), F.lit("malformed"))
-        .when(j["name"].isNull() | ~F.col("_name_text"), F.lit("missing_name"))
-        .when(count.isNull(), F.lit("bad_count"))
-        .when(~kind_ok | j["from"].isNull(), F.lit("unknown_kind"))
-    )
-    return parsed.select(
-        *DELIVERY_KEY,
-        "timestamp",
-        reason.alias("reason"),
-        j["name"].alias("name"),
-        j["from"].alias("kind"),
-        count.alias("count"),
-    )
+    return parsed.selectExpr(*_DECODED_SQL)
 
 
 def decode_supplies(feed: DataFrame) -> DataFrame:
