@@ -37,6 +37,7 @@ from caseflow.operators.cases import DEFAULT_SNAPSHOT_PROVINCE, IMPORTED_LABEL
 from caseflow.operators.monitoring import DEFAULT_GROUP
 from caseflow.operators.ranking import global_rank
 from caseflow.schemas import DELIVERY_KEY, HISTORY_MEASURES, LEDGER_COLUMNS, LEVELS, TREND
+from caseflow.sources.tables import spread
 from caseflow.streaming.merge import add_totals, in_groups, replace_groups, upsert_newest
 from caseflow.streaming.positions import PROGRESS_SCHEMA, advance, unread
 from caseflow.streaming.store import VersionedTable, version_base
@@ -110,7 +111,7 @@ def _all(*writes: Callable[[], object]) -> None:
 def _fresh(batch: DataFrame, store: Store, version: int, group: str) -> tuple[DataFrame, DataFrame]:
     """The batch's unread messages (kept for the job's several passes) and the stored positions."""
     progress = store.progress.read(before=version)
-    return unread(batch, progress, group).persist(), progress
+    return unread(spread(batch), progress, group).persist(), progress
 
 
 def _finish(store: Store, progress: DataFrame, fresh: DataFrame, version: int, group: str) -> None:
@@ -131,9 +132,11 @@ def apply_supply_ledger(batch: DataFrame, root: str, version: int, group: str =
     parsed = supplies.parse_supply_messages(fresh).persist()
     try:
         booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
-        totals = supplies.supply_ledger(supplies.signed_movements(booked.select("name", "kind", "count")))
+        movements = supplies.signed_movements(booked.select("name", "kind", "count"))
         ledger = store.table("covid_material", LEDGER_SCHEMA)
-        merged = add_totals(ledger.read(before=version), totals, ["name"], LEDGER_COLUMNS)
+        # One aggregate over stored totals and the batch's movements; the partial
+        # aggregate sums each task's movements per item before the shuffle.
+        merged = add_totals(ledger.read(before=version), movements, ["name"], LEDGER_COLUMNS)
         rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
         _all(lambda: ledger.write(merged, version),
              lambda: store.table("supply_rejects", REJECTS_SCHEMA).write(rejects, version))
