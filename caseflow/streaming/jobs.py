@@ -340,25 +340,35 @@ def apply_feed_preview(batch: DataFrame, root: str, version: int, group: str = D
     _finish(store, progress, fresh, version, group)
 
 
-def merge_sessions(intervals: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge (key, start, end, messages) intervals closer than ``gap_seconds`` into sessions."""
-    order = Window.partitionBy("key").orderBy("session_start", "session_end")
+def _merge_sorted(intervals: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
+    """Merge intervals within each ``by`` group: a new session starts after a gap above ``gap_seconds``."""
+    order = Window.partitionBy(*by).orderBy("session_start", "session_end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_end = F.max("session_end").over(before)
-    starts = intervals.withColumn(
-        "_new",
-        F.when(prev_end.isNull(), 1).when(
-            F.unix_micros("session_start") - F.unix_micros(prev_end) > F.lit(gap_seconds * 1_000_000), 1
-        ).otherwise(0),
-    )
+    gap = F.unix_micros("session_start") - F.unix_micros(prev_end)
+    starts = intervals.withColumn("_new", F.when(prev_end.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1)
+                                  .otherwise(0))
     grouped = starts.withColumn("_session", F.sum("_new").over(upto))
-    return grouped.groupBy("key", "_session").agg(
+    return grouped.groupBy(*by, "_session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("messages").cast("bigint").alias("messages"),
     ).drop("_session")
 
 
+def merge_sessions(intervals: DataFrame, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
+    """Merge (key, start, end, messages) intervals closer than ``gap_seconds`` into sessions.
+
+    Sessions are the connected runs of intervals, so they can be built in two
+    steps with the same result: first inside each (key, time bucket), which
+    spreads a key holding a large share of all arrivals over many tasks, then
+    across buckets per key, over at most a few intervals per bucket.
+    """
+    bucket = F.floor(F.unix_seconds("session_start") / F.lit(bucket_seconds))
+    local = _merge_sorted(intervals.withColumn("_bucket", bucket), ["key", "_bucket"], gap_seconds)
+    return _merge_sorted(local.drop("_bucket"), ["key"], gap_seconds)
+
+
 def apply_crawl_sessions(batch: DataFrame, root: str, version: int, gap_seconds: int = 600,
                          group: str = DEFAULT_GROUP) -> None:
     """Fold one batch of deliveries into per-key arrival sessions (gap at most ``gap_seconds``).

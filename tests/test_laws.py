@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import regions, supplies
 from caseflow.operators.latest import latest_per_key
 from caseflow.operators.ranking import global_rank
+from caseflow.streaming.jobs import merge_sessions
 from tests.conftest import scale_dir
 
 ROWS = st.lists(
@@ -60,3 +63,32 @@ def test_storage_is_the_sum_of_the_other_columns(spark):
                           + F.col("needs"))
     assert broken.count() == 0
     assert signed.where((F.col("consume") > 0) | (F.col("needs") > 0)).count() == 0
+
+
+ARRIVALS = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 6 * 3600)), min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None)
+@given(ARRIVALS)
+def test_session_merge_matches_a_sweep(spark, arrivals):
+    t0 = dt.datetime(2022, 6, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, t0 + dt.timedelta(seconds=s), t0 + dt.timedelta(seconds=s), 1) for k, s in arrivals]
+    df = spark.createDataFrame(rows, "key int, session_start timestamp, session_end timestamp, messages bigint")
+    got = sorted((r.key, r.session_start, r.session_end, r.messages)
+                 for r in merge_sessions(df, 600, bucket_seconds=1800).collect())
+    want = []
+    for key in sorted({k for k, _ in arrivals}):
+        times = sorted(s for k, s in arrivals if k == key)
+        start = prev = times[0]
+        n = 1
+        for s in times[1:]:
+            if s - prev > 600:
+                want.append((key, start, prev, n))
+                start, n = s, 0
+            prev = s
+            n += 1
+        want.append((key, start, prev, n))
+    want = sorted((k, t0 + dt.timedelta(seconds=a), t0 + dt.timedelta(seconds=b), n) for k, a, b, n in want)
+    got = [(k, a.replace(tzinfo=dt.timezone.utc) if a.tzinfo is None else a,
+            b.replace(tzinfo=dt.timezone.utc) if b.tzinfo is None else b, n) for k, a, b, n in got]
+    assert got == want
