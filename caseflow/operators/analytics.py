@@ -130,12 +130,33 @@ def crawl_coverage(feed: DataFrame) -> DataFrame:
     )
 
 
-def late_crawl_arrivals(provinces: DataFrame) -> DataFrame:
-    """Province deliveries that arrived after a delivery of a newer crawl of the same province."""
-    earlier = Window.partitionBy("locationId").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    rows = provinces.select("locationId", "partition", "offset", "datetime",
-                            F.max("datetime").over(earlier).alias("newer_datetime"))
-    return rows.where(F.col("datetime") < F.col("newer_datetime"))
+def late_crawl_arrivals(provinces: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Province deliveries that arrived after a delivery of a newer crawl of the same province.
+
+    ``newer_datetime`` is the greatest crawl date among the province's
+    deliveries with a smaller offset. It is a running maximum in offset
+    order, computed in two levels so that a province with a large share of
+    all deliveries is not sorted in one task: each province's offset range is
+    cut into buckets of about ``rows_per_bucket`` deliveries, running maxima
+    are taken inside every bucket in parallel, and the maxima of earlier
+    buckets (a few rows per province) are carried in by a join.
+    """
+    rows = provinces.select("locationId", "partition", "offset", "datetime")
+    stats = rows.groupBy("locationId").agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_bucket))))
+    bucketed = rows.join(stats, "locationId").withColumn(
+        "_bucket", F.floor((F.col("offset") - F.col("_lo")) / width)).drop("_lo", "_hi", "_n")
+    earlier = (Window.partitionBy("locationId", "_bucket").orderBy("offset")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = bucketed.withColumn("_local", F.max("datetime").over(earlier))
+    per_bucket = bucketed.groupBy("locationId", "_bucket").agg(F.max("datetime").alias("_bucket_max"))
+    before = Window.partitionBy("locationId").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("locationId", "_bucket", F.max("_bucket_max").over(before).alias("_carried"))
+    joined = local.join(carried, ["locationId", "_bucket"])
+    newer = F.greatest(F.col("_local"), F.col("_carried"))
+    return joined.where(F.col("datetime") < newer).select(
+        "locationId", "partition", "offset", "datetime", newer.alias("newer_datetime"))
 
 
 def national_trend_7day(trend: DataFrame) -> DataFrame:

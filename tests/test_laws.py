@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caseflow.operators import regions, supplies
+from caseflow.operators.analytics import late_crawl_arrivals
 from caseflow.operators.latest import latest_per_key
 from caseflow.operators.ranking import global_rank
 from caseflow.streaming.jobs import merge_sessions
@@ -92,3 +93,18 @@ def test_session_merge_matches_a_sweep(spark, arrivals):
     got = [(k, a.replace(tzinfo=dt.timezone.utc) if a.tzinfo is None else a,
             b.replace(tzinfo=dt.timezone.utc) if b.tzinfo is None else b, n) for k, a, b, n in got]
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1), st.sampled_from(["2022-06-01", "2022-06-02", "2022-06-03"])),
+                min_size=1, max_size=40))
+def test_late_arrivals_with_small_buckets_match_brute_force(spark, deliveries):
+    rows = [(loc, 0, i * 7, d) for i, (loc, d) in enumerate(deliveries)]
+    df = spark.createDataFrame(rows, "locationId int, partition int, offset bigint, datetime string")
+    got = sorted(map(tuple, late_crawl_arrivals(df, rows_per_bucket=3).collect()))
+    want = []
+    for loc, part, off, d in rows:
+        earlier = [e for l2, _, o2, e in rows if l2 == loc and o2 < off]
+        if earlier and d < max(earlier):
+            want.append((loc, part, off, d, max(earlier)))
+    assert got == sorted(want)
