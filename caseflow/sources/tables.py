@@ -27,17 +27,22 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans into fewer partitions than the session can run at once.
+# Spread an input only when its scan would use at most this share of the cores.
+_SPREAD_BELOW = 0.25
+
 
-    Parquet splits no finer than a row group, so a small file written as one
-    row group is parsed by a single task. Below the default parallelism the
-    rows are dealt round-robin to that many partitions before the per-row
-    JSON and regex work; an input that already has enough splits (any large
-    table) is left as it is, with no extra shuffle.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into far fewer partitions than the session can run at once.
+
+    Parquet splits no finer than a row group, so a file written as one row
+    group is parsed by a single task. When the scan would occupy at most a
+    quarter of the cores, the rows are dealt round-robin to one partition per
+    core before the per-row JSON and regex work, which then runs at least
+    four times wider. Inputs with more splits (any large table) are left as
+    they are, with no extra shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() <= target * _SPREAD_BELOW:
         return df.repartition(target)
     return df
 
