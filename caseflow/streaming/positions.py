@@ -9,6 +9,8 @@ The positions table is broadcast; its size is the number of topic partitions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,3 +41,14 @@ def advance(progress: DataFrame, batch: DataFrame, group: str = DEFAULT_GROUP) -
     seen = feed_progress(batch, group)
     union = progress.select("topic", "partition", "groupid", "offset").unionByName(seen)
     return union.groupBy("topic", "partition", "groupid").agg(F.max("offset").cast("bigint").alias("offset"))
+
+
+def kafka_starting_offsets(progress: DataFrame, topic: str, group: str = DEFAULT_GROUP) -> str:
+    """Stored next offsets of one topic as a Kafka ``startingOffsets`` JSON value.
+
+    The positions table has one row per topic partition, a size fixed by the
+    topic's configuration, so it is read to the driver to build the option.
+    """
+    rows = progress.where((F.col("topic") == F.lit(topic)) & (F.col("groupid") == F.lit(group))).select(
+        "partition", "offset").collect()
+    return json.dumps({topic: {str(r["partition"]): int(r["offset"]) for r in rows}})

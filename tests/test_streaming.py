@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
 from caseflow.operators import cases, supplies
 from caseflow.sources.tables import read_feed_stream
 from caseflow.streaming import jobs as S
-from caseflow.streaming.merge import upsert_newest
+from caseflow.streaming.merge import upsert_newest, upsert_table
+from caseflow.streaming.positions import kafka_starting_offsets
 from tests.feeds import REGION_MESSAGES, SUPPLY_MESSAGES, feed
 
 LEDGER = ["buy", "assign", "donate", "consume", "needs", "storage"]
@@ -90,3 +92,17 @@ def test_sessions_merge_across_batches(spark):
     S.apply_crawl_sessions(f.where("offset >= 10"), root, 1)
     sessions = S.read_result(spark, root, "crawl_sessions", S.SESSIONS_SCHEMA).collect()
     assert [(r.key, r.messages) for r in sessions] == [(110000, 30)]
+
+
+def test_upsert_table_versions_and_positions_json(spark):
+    root = tempfile.mkdtemp(prefix="caseflow-store-")
+    schema = "name string, qty bigint, offset bigint"
+    assert upsert_table(spark.createDataFrame([("a", 1, 5), ("b", 2, 6)], schema), root, "t", ["name"], ["offset"]) == 0
+    assert upsert_table(spark.createDataFrame([("a", 9, 4), ("c", 3, 7)], schema), root, "t", ["name"], ["offset"]) == 1
+    assert upsert_table(spark.createDataFrame([("b", 8, 1)], schema), root, "t", ["name"]) == 2
+    table = S.read_result(spark, root, "t", spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, table.collect())) == [("a", 1, 5), ("b", 8, 1), ("c", 3, 7)]
+    f = feed(spark, SUPPLY_MESSAGES, topic="supply_moves")
+    S.apply_supply_ledger(f, root, 0)
+    progress = S.read_result(spark, root, "t_offset", S.PROGRESS_SCHEMA)
+    assert json.loads(kafka_starting_offsets(progress, "supply_moves")) == {"supply_moves": {"0": 7}}
