@@ -202,22 +202,26 @@ def weekly_national_trend(trend: DataFrame) -> DataFrame:
 
 
 def doubling_time(history: DataFrame) -> DataFrame:
-    """Per province: days from the last day with at most half the newest count to the newest day."""
+    """Per province: days from the last day with at most half the newest count to the newest day.
+
+    One pass: window aggregates over each province's days (a calendar-bounded
+    partition) give its newest day and count, and the latest earlier day at
+    or below half of it.
+    """
     days = _days(history)
-    last = days.groupBy("locationId").agg(F.max(F.struct("_day", "dateId", "confirmedCount")).alias("_last"))
-    last = last.select(
-        "locationId", F.col("_last._day").alias("_last_day"), F.col("_last.dateId").alias("last_day"),
-        F.col("_last.confirmedCount").alias("_c"),
-    )
-    halves = days.join(last, "locationId").where(
-        (F.col("_day") < F.col("_last_day")) & (F.col("confirmedCount") * 2 <= F.col("_c"))
-    )
-    half = halves.groupBy("locationId").agg(F.max(F.struct("_day", "dateId")).alias("_half"))
-    out = last.join(half, "locationId", "left")
-    return out.select(
-        "locationId", "last_day", F.col("_c").cast("bigint").alias("confirmedCount"),
+    province = Window.partitionBy("locationId")
+    newest = F.max(F.struct("_day", "dateId", "confirmedCount")).over(province)
+    marked = days.select("locationId", "_day", "dateId", "confirmedCount", newest.alias("_last"))
+    is_half = (F.col("_day") < F.col("_last._day")) & (F.col("confirmedCount") * 2 <= F.col("_last.confirmedCount"))
+    per_province = marked.groupBy("locationId").agg(
+        F.first("_last").alias("_last"),
+        F.max(F.when(is_half, F.struct("_day", "dateId"))).alias("_half"),
+    )
+    return per_province.select(
+        "locationId", F.col("_last.dateId").alias("last_day"),
+        F.col("_last.confirmedCount").cast("bigint").alias("confirmedCount"),
         F.col("_half.dateId").alias("half_day"),
-        F.datediff(F.col("_last_day"), F.col("_half._day")).cast("int").alias("doubling_days"),
+        F.datediff(F.col("_last._day"), F.col("_half._day")).cast("int").alias("doubling_days"),
     )
 
 

@@ -1,10 +1,9 @@
 """Short-range forecasts and growth-curve fits per province and per relief item.
 
-Forecasts fit a straight line to the trailing days of a daily series with
-Spark's ``regr_slope`` / ``regr_intercept`` aggregates (one partial
-aggregate per key, no Python) and extend it over the horizon. Missing
-calendar days in the trailing window count as 0, so a quiet spell pulls the
-trend down instead of being skipped.
+Forecasts fit a least-squares straight line to the trailing days of a daily
+series (closed form over a fixed day grid, built-in aggregates, no Python)
+and extend it over the horizon. Missing calendar days in the trailing window
+count as 0, so a quiet spell pulls the trend down instead of being skipped.
 
 The logistic fit needs an iterative search, so it runs per province through
 ``applyInPandas`` with numpy; one group is one province's daily series,
@@ -15,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import day_id, local_date, parse_day
@@ -25,34 +24,36 @@ FORECAST_HORIZON = 7
 TRAILING_DAYS = 14
 
 
-def _calendar_window(daily: DataFrame, keys: list[str], trailing: int) -> DataFrame:
-    """Every key's last ``trailing`` calendar days, with x = day offset from its last day (0 = last)."""
-    last = daily.groupBy(*keys).agg(F.max("_day").alias("_last"))
-    days = last.select(*keys, "_last", F.explode(F.sequence(F.lit(1 - trailing), F.lit(0))).alias("_x"))
-    return days.withColumn("_day", F.date_add(F.col("_last"), F.col("_x")))
-
-
 def trend_forecast(daily: DataFrame, keys: list[str], measures: list[str], horizon: int = FORECAST_HORIZON,
-                   trailing: int = TRAILING_DAYS, floor: Column | float | None = 0.0,
-                   ceiling: Column | float | None = None) -> DataFrame:
+                   trailing: int = TRAILING_DAYS, floor: float | None = 0.0,
+                   ceiling: float | None = None) -> DataFrame:
     """Per key, a least-squares line over the trailing days of each measure, extended ``horizon`` days.
 
-    ``daily`` has ``keys``, a DATE column ``_day`` and the measures. Output:
-    keys, ``dateId`` (yyyyMMdd), ``horizon`` (1..n), one forecast column per
-    measure, clipped to ``[floor, ceiling]`` when given.
+    ``daily`` has ``keys``, a DATE column ``_day`` and the measures. The fit
+    runs over the ``trailing`` calendar days ending at the key's last day,
+    with x = days relative to that day and a missing day counting as 0. On
+    that fixed grid the line has a closed form, slope = sum((x - mean x) * y)
+    / sum((x - mean x)^2) and level = mean y, in which missing days add
+    nothing, so only the days present are summed: one window for the last
+    day and one aggregate on the same partitioning. Output: keys, ``dateId``
+    (yyyyMMdd), ``horizon`` (1..n) and one forecast column per measure,
+    clipped to ``[floor, ceiling]`` when given.
     """
-    window = _calendar_window(daily, keys, trailing)
-    filled = window.join(daily, on=keys + ["_day"], how="left")
-    fits = filled.groupBy(*keys, "_last").agg(
-        *[F.regr_slope(F.coalesce(F.col(m), F.lit(0)).cast("double"), F.col("_x").cast("double")).alias(f"_s_{m}")
-          for m in measures],
-        *[F.regr_intercept(F.coalesce(F.col(m), F.lit(0)).cast("double"), F.col("_x").cast("double")).alias(f"_i_{m}")
+    x_mean = -(trailing - 1) / 2.0
+    x_spread = sum((x - x_mean) ** 2 for x in range(1 - trailing, 1))
+    last = F.max("_day").over(Window.partitionBy(*keys))
+    dated = daily.withColumn("_last", last).withColumn("_x", F.datediff(F.col("_day"), F.col("_last")))
+    recent = dated.where(F.col("_x") > F.lit(-trailing))
+    fits = recent.groupBy(*keys, "_last").agg(
+        *[(F.sum(F.coalesce(F.col(m), F.lit(0)).cast("double")) / F.lit(float(trailing))).alias(f"_mean_{m}")
           for m in measures],
+        *[(F.sum((F.col("_x") - F.lit(x_mean)) * F.coalesce(F.col(m), F.lit(0)).cast("double"))
+           / F.lit(x_spread)).alias(f"_slope_{m}") for m in measures],
     )
     ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     cols = []
     for m in measures:
-        value = F.col(f"_i_{m}") + F.col(f"_s_{m}") * F.col("horizon")
+        value = F.col(f"_mean_{m}") + F.col(f"_slope_{m}") * (F.col("horizon") - F.lit(x_mean))
         if floor is not None:
             value = F.greatest(value, F.lit(floor))
         if ceiling is not None:
