@@ -41,8 +41,13 @@ def spread(df: DataFrame) -> DataFrame:
     four times wider. Inputs with more splits (any large table) are left as
     they are, with no extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() <= target * _SPREAD_BELOW:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan's own splits.
+        return df
+    if scanned <= target * _SPREAD_BELOW:
         return df.repartition(target)
     return df
 
