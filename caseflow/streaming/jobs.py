@@ -393,13 +393,6 @@ def apply_crawl_sessions(batch: DataFrame, root: str, version: int, gap_seconds:
 
 # Running on a stream --------------------------------------------------------------
 
-_JOB_TABLES = {
-    "supply_ledger": ["covid_material", "supply_rejects", "t_offset"],
-    "case_views": ["province_confirmed_count", "city_rows", "history_days", "beijing_confirmed", "summary_info",
-                   "nation_confirmedIncr", "abroad_import", "region_rejects", "t_offset"],
-}
-
-
 def start_stream(messages: DataFrame, apply: Callable[..., None], root: str, checkpoint: str, name: str,
                  trigger: dict | None = None, **options) -> StreamingQuery:
     """Run ``apply`` on every micro-batch of ``messages`` through ``foreachBatch``.
@@ -411,8 +404,7 @@ def start_stream(messages: DataFrame, apply: Callable[..., None], root: str, che
     restarted query resume after them.
     """
     spark = messages.sparkSession
-    tables = [VersionedTable(spark, root, t, PROGRESS_SCHEMA) for t in _JOB_TABLES.get(name, ["t_offset"])]
-    base = version_base(spark, root, name, tables)
+    base = version_base(spark, root, name)
 
     def run(batch_df: DataFrame, batch_id: int) -> None:
         apply(batch_df, root, base + batch_id, **options)

@@ -84,12 +84,32 @@ class VersionedTable:
         return target
 
 
-def version_base(spark: SparkSession, root: str, stream: str, tables: list[VersionedTable]) -> int:
+def highest_version(spark: SparkSession, root: str) -> int | None:
+    """The greatest version number of any table under ``root``, complete or not."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return None
+    found = None
+    for table in fs.listStatus(hroot):
+        if not table.isDirectory() or table.getPath().getName().startswith("_"):
+            continue
+        for status in fs.listStatus(table.getPath()):
+            m = _VERSION.match(status.getPath().getName())
+            if m:
+                found = max(found or 0, int(m.group(1)))
+    return found
+
+
+def version_base(spark: SparkSession, root: str, stream: str) -> int:
     """The version that batch 0 of ``stream`` writes.
 
-    Recorded once per store under ``root/_streams/<stream>/base=<n>`` so that
-    a restarted query (whose batch ids continue from its checkpoint) keeps
-    writing above every version that existed before its first batch.
+    It lies above every version folder already in the store, finished or
+    not, so a new stream never shares a version number with older writes. It
+    is recorded once under ``root/_streams/<stream>/base=<n>`` so that a
+    restarted query (whose batch ids continue from its checkpoint) keeps the
+    same numbering.
     """
     jvm = spark.sparkContext._jvm
     marker_root = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_streams/{stream}")
@@ -99,7 +119,7 @@ def version_base(spark: SparkSession, root: str, stream: str, tables: list[Versi
             name = status.getPath().getName()
             if name.startswith("base="):
                 return int(name.split("=", 1)[1])
-    existing = [t.latest_version() for t in tables]
-    base = max([v for v in existing if v is not None], default=-1) + 1
+    highest = highest_version(spark, root)
+    base = 0 if highest is None else highest + 1
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(marker_root, f"base={base}"))
     return base

@@ -10,6 +10,7 @@ from caseflow.sources.tables import read_feed_stream
 from caseflow.streaming import jobs as S
 from caseflow.streaming.merge import upsert_newest, upsert_table
 from caseflow.streaming.positions import kafka_starting_offsets
+from caseflow.streaming.store import highest_version, version_base
 from tests.feeds import REGION_MESSAGES, SUPPLY_MESSAGES, feed
 
 LEDGER = ["buy", "assign", "donate", "consume", "needs", "storage"]
@@ -106,3 +107,14 @@ def test_upsert_table_versions_and_positions_json(spark):
     S.apply_supply_ledger(f, root, 0)
     progress = S.read_result(spark, root, "t_offset", S.PROGRESS_SCHEMA)
     assert json.loads(kafka_starting_offsets(progress, "supply_moves")) == {"supply_moves": {"0": 7}}
+
+
+def test_new_stream_numbers_above_every_existing_version(spark):
+    root = tempfile.mkdtemp(prefix="caseflow-store-")
+    f = feed(spark, SUPPLY_MESSAGES, topic="supply_moves")
+    S.apply_supply_ledger(f, root, 4)
+    assert highest_version(spark, root) == 4
+    assert version_base(spark, root, "ledger") == 5
+    S.apply_supply_ledger(f, root, 9)
+    assert version_base(spark, root, "ledger") == 5  # recorded once per stream
+    assert version_base(spark, root, "other") == 10
