@@ -2,8 +2,9 @@
 
 Every job has the same shape. ``apply_*`` takes one batch of messages (the
 feed's envelope columns) and the version to write, and merges the batch into
-the job's tables in a store folder; ``start_*`` runs it on a streaming
-DataFrame through ``foreachBatch``, writing version ``base + batch_id``.
+the job's tables in a store folder; :func:`start_stream` runs it on a
+streaming DataFrame through ``foreachBatch``, writing version
+``base + batch_id``.
 
 Why this is exactly-once:
 
