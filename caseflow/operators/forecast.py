@@ -99,79 +99,89 @@ _SIZE_SPAN = 50.0
 _SIZE_STEPS = 400
 
 
-def _refine(t: np.ndarray, c: np.ndarray, k: float, r: float, t0: float, steps: int = 50):
-    """Levenberg-Marquardt steps on the squared error of (K, r, t0), from a starting fit."""
-    p = np.array([k, r, t0], dtype=float)
-
-    def sse_of(q):
-        return float(np.sum((q[0] / (1.0 + np.exp(-q[1] * (t - q[2]))) - c) ** 2))
-
-    sse = sse_of(p)
-    lam = 1e-3
-    for _ in range(steps):
-        e = np.exp(-p[1] * (t - p[2]))
-        pred = p[0] / (1.0 + e)
-        jac = np.column_stack([
-            1.0 / (1.0 + e),
-            p[0] * e * (t - p[2]) / (1.0 + e) ** 2,
-            -p[0] * e * p[1] / (1.0 + e) ** 2,
-        ])
-        jtj = jac.T @ jac
-        step = np.linalg.solve(jtj + lam * np.diag(np.diag(jtj) + 1e-12), jac.T @ (c - pred))
-        trial = p + step
-        trial_sse = sse_of(trial) if trial[0] > 0 and trial[1] > 0 else np.inf
-        if trial_sse < sse:
-            p, sse, lam = trial, trial_sse, lam / 3.0
-        else:
-            lam *= 5.0
-        if lam > 1e8:
-            break
-    return sse, p[0], p[1], p[2]
-
-
-def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least-squares logistic curve C(t) = K / (1 + exp(-r (t - t0))) for one province.
-
-    For each candidate final size K on a geometric grid above the largest
-    count, log(K / C - 1) is linear in t, which gives r and t0 directly; the
-    K with the smallest squared error on C wins and is then refined by
-    Levenberg-Marquardt steps on the squared error itself.
+def logistic_fitter(size_span: float = _SIZE_SPAN, size_steps: int = _SIZE_STEPS, refine_steps: int = 50):
+    """The per-province fitting function for ``applyInPandas``.
+
+    It is built as a closure, so Spark ships it to the Python workers by
+    value together with its helper; the workers need numpy and pandas, not
+    this package.
     """
-    pdf = pdf.dropna(subset=["_day", "confirmedCount"]).sort_values("_day")
-    loc = int(pdf["locationId"].iloc[0])
-    n = len(pdf)
-    empty = {"locationId": [loc], "days": [n], "final_size": [None], "growth_rate": [None], "peak_day": [None],
-             "rmse": [None], "plateau_found": [False]}
-    c = pdf["confirmedCount"].to_numpy(dtype=float)
-    if n < 3 or c.max() <= 0:
-        return pd.DataFrame(empty)
-    day0 = pd.Timestamp(pdf["_day"].iloc[0])
-    t = np.array([(pd.Timestamp(d) - day0).days for d in pdf["_day"]], dtype=float)
-    keep = c > 0
-    best = None
-    grid = c.max() * np.geomspace(1.0005, _SIZE_SPAN, _SIZE_STEPS)
-    for k in grid:
-        y = np.log(k / c[keep] - 1.0)
-        slope, intercept = np.polyfit(t[keep], y, 1)
-        r = -slope
-        if r <= 0:
-            continue
-        t0 = intercept / r
-        pred = k / (1.0 + np.exp(-r * (t - t0)))
-        sse = float(np.sum((pred - c) ** 2))
-        if best is None or sse < best[0]:
-            best = (sse, k, r, t0)
-    if best is None:
-        return pd.DataFrame(empty)
-    sse, k, r, t0 = best
-    if k < grid[-1]:
-        sse, k, r, t0 = _refine(t, c, k, r, t0)
-    peak = None
-    if abs(t0) < 36500:
-        peak = (day0 + pd.Timedelta(days=round(t0))).strftime("%Y%m%d")
-    # A best size at the top of the grid means the series shows no plateau yet.
-    return pd.DataFrame({"locationId": [loc], "days": [n], "final_size": [k], "growth_rate": [r],
-                         "peak_day": [peak], "rmse": [float(np.sqrt(sse / n))], "plateau_found": [k < grid[-1]]})
+
+    def refine(t, c, k, r, t0):
+        """Levenberg-Marquardt steps on the squared error of (K, r, t0), from a starting fit."""
+        p = np.array([k, r, t0], dtype=float)
+
+        def sse_of(q):
+            return float(np.sum((q[0] / (1.0 + np.exp(-q[1] * (t - q[2]))) - c) ** 2))
+
+        sse = sse_of(p)
+        lam = 1e-3
+        for _ in range(refine_steps):
+            e = np.exp(-p[1] * (t - p[2]))
+            pred = p[0] / (1.0 + e)
+            jac = np.column_stack([
+                1.0 / (1.0 + e),
+                p[0] * e * (t - p[2]) / (1.0 + e) ** 2,
+                -p[0] * e * p[1] / (1.0 + e) ** 2,
+            ])
+            jtj = jac.T @ jac
+            step = np.linalg.solve(jtj + lam * np.diag(np.diag(jtj) + 1e-12), jac.T @ (c - pred))
+            trial = p + step
+            trial_sse = sse_of(trial) if trial[0] > 0 and trial[1] > 0 else np.inf
+            if trial_sse < sse:
+                p, sse, lam = trial, trial_sse, lam / 3.0
+            else:
+                lam *= 5.0
+            if lam > 1e8:
+                break
+        return sse, p[0], p[1], p[2]
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Least-squares logistic curve C(t) = K / (1 + exp(-r (t - t0))) for one province.
+
+        For each candidate final size K on a geometric grid above the largest
+        count, log(K / C - 1) is linear in t, which gives r and t0 directly;
+        the K with the smallest squared error on C wins and is then refined by
+        Levenberg-Marquardt steps on the squared error itself.
+        """
+        pdf = pdf.dropna(subset=["_day", "confirmedCount"]).sort_values("_day")
+        loc = int(pdf["locationId"].iloc[0])
+        n = len(pdf)
+        empty = {"locationId": [loc], "days": [n], "final_size": [None], "growth_rate": [None],
+                 "peak_day": [None], "rmse": [None], "plateau_found": [False]}
+        c = pdf["confirmedCount"].to_numpy(dtype=float)
+        if n < 3 or c.max() <= 0:
+            return pd.DataFrame(empty)
+        day0 = pd.Timestamp(pdf["_day"].iloc[0])
+        t = np.array([(pd.Timestamp(d) - day0).days for d in pdf["_day"]], dtype=float)
+        keep = c > 0
+        best = None
+        grid = c.max() * np.geomspace(1.0005, size_span, size_steps)
+        for k in grid:
+            y = np.log(k / c[keep] - 1.0)
+            slope, intercept = np.polyfit(t[keep], y, 1)
+            r = -slope
+            if r <= 0:
+                continue
+            t0 = intercept / r
+            pred = k / (1.0 + np.exp(-r * (t - t0)))
+            sse = float(np.sum((pred - c) ** 2))
+            if best is None or sse < best[0]:
+                best = (sse, k, r, t0)
+        if best is None:
+            return pd.DataFrame(empty)
+        sse, k, r, t0 = best
+        if k < grid[-1]:
+            sse, k, r, t0 = refine(t, c, k, r, t0)
+        peak = None
+        if abs(t0) < 36500:
+            peak = (day0 + pd.Timedelta(days=round(t0))).strftime("%Y%m%d")
+        # A best size at the top of the grid means the series shows no plateau yet.
+        return pd.DataFrame({"locationId": [loc], "days": [n], "final_size": [k], "growth_rate": [r],
+                             "peak_day": [peak], "rmse": [float(np.sqrt(sse / n))],
+                             "plateau_found": [k < grid[-1]]})
+
+    return fit
 
 
 def growth_curve_fit(history: DataFrame) -> DataFrame:
@@ -182,4 +192,4 @@ def growth_curve_fit(history: DataFrame) -> DataFrame:
     linear or exponential and its final size cannot be told from the data.
     """
     series = history.select("locationId", parse_day(F.col("dateId")).alias("_day"), "confirmedCount")
-    return series.groupBy("locationId").applyInPandas(_fit_logistic, GROWTH_SCHEMA)
+    return series.groupBy("locationId").applyInPandas(logistic_fitter(), GROWTH_SCHEMA)
