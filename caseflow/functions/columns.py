@@ -82,3 +82,14 @@ def valid_integer_sql(field: str, kind: str = "BIGINT") -> str:
 def lenient_count_sql(field: str) -> str:
     """SQL text of :func:`lenient_count`."""
     return f"COALESCE({integer_sql(field)}, CAST(0 AS BIGINT))"
+
+
+def int_key_bytes(key: Column) -> Column:
+    """An integer message key as the 4-byte big-endian value a Kafka producer writes."""
+    return F.unhex(F.lpad(F.hex(key.cast("bigint").bitwiseAND(F.lit(4294967295))), 8, "0"))
+
+
+def key_from_bytes(raw: Column) -> Column:
+    """A 4-byte big-endian message key back to a signed INT (two's complement)."""
+    unsigned = F.conv(F.hex(raw), 16, 10).cast("bigint")
+    return (((unsigned + F.lit(2147483648)) % F.lit(4294967296)) - F.lit(2147483648)).cast("int")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import evaluate_once, integer_text, lenient_count, local_date
+from caseflow.functions.columns import evaluate_once, int_key_bytes, integer_text, lenient_count, local_date
 from caseflow.functions.pages import bracketed, has_script, script_content
 from caseflow.operators.latest import latest_per_key
 from caseflow.schemas import AREA_ARRAY_JSON, CORRUPT, HISTORY_DOC_JSON, LEVELS
@@ -215,8 +215,7 @@ def publish_messages(messages: DataFrame, target: str, partitions: int = REGION_
     """
     routed = route_messages(messages, partitions)
     if topic is not None:
-        key = F.unhex(F.lpad(F.hex(F.col("key").cast("bigint").bitwiseAND(F.lit(4294967295))), 8, "0"))
-        (routed.select(key.alias("key"), "value", "partition", F.lit(topic).alias("topic"))
+        (routed.select(int_key_bytes(F.col("key")).alias("key"), "value", "partition", F.lit(topic).alias("topic"))
          .write.format("kafka").option("kafka.bootstrap.servers", target).save())
         return
     routed.write.mode(mode).partitionBy("partition").parquet(target)

@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caseflow.functions.columns import key_from_bytes
 
 from caseflow.schemas import FEED_SCHEMA, FETCH_SCHEMA
 
@@ -75,9 +78,9 @@ def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", top
         for k, v in opts.items():
             reader = reader.option(k, v)
         raw = reader.load()
-        return raw.selectExpr(
-            "CAST(conv(hex(key), 16, 10) AS INT) AS key",
-            "CAST(value AS STRING) AS value",
+        return raw.select(
+            key_from_bytes(F.col("key")).alias("key"),
+            F.col("value").cast("string").alias("value"),
             "topic",
             "partition",
             "offset",

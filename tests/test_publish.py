@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from caseflow.functions.columns import int_key_bytes, key_from_bytes
 from caseflow.plans import jobs
 from tests.conftest import scale_dir
 
@@ -18,3 +19,13 @@ def test_run_crawl_writes_partitioned_feed_and_rejects(spark):
     assert feed.count() == jobs.crawl_ingest(spark, path).count()
     assert feed.where(F.col("partition") != F.pmod(F.col("key"), F.lit(3))).count() == 0
     assert spark.read.parquet(f"{out}/rejects").count() == jobs.page_rejects(spark, path).count()
+
+
+def test_message_key_bytes_round_trip(spark):
+    keys = [0, 1, 110000, -7, 2147483647, -2147483648, None]
+    df = spark.createDataFrame([(k,) for k in keys], "key int")
+    encoded = df.select("key", int_key_bytes(F.col("key")).alias("raw"))
+    rows = encoded.select("key", F.hex("raw").alias("hex"), key_from_bytes(F.col("raw")).alias("back")).collect()
+    assert [r.back for r in rows] == keys
+    assert {r.key: r.hex for r in rows}[110000] == "0001ADB0"
+    assert {r.key: r.hex for r in rows}[-7] == "FFFFFFF9"
