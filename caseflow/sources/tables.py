@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import key_from_bytes
-
 from caseflow.schemas import FEED_SCHEMA, FETCH_SCHEMA
 
 # Known input layouts; reading with a declared schema skips footer inference.
