@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,15 +110,15 @@ def _all(*writes: Callable[[], object]) -> None:
             done.result()
 
 
-def _fresh(batch: DataFrame, store: Store, version: int, group: str) -> tuple[DataFrame, DataFrame]:
-    """The batch's unread messages (kept for the job's several passes) and the stored positions."""
+@contextmanager
+def _unread_batch(batch: DataFrame, store: Store, version: int, group: str):
+    """The batch's unread messages and the stored positions, cached while the job makes its passes."""
     progress = store.progress.read(before=version)
-    return unread(spread(batch), progress, group).persist(), progress
-
-
-def _finish(store: Store, progress: DataFrame, fresh: DataFrame, version: int, group: str) -> None:
-    store.progress.write(advance(progress, fresh, group), version)
-    fresh.unpersist()
+    fresh = unread(spread(batch), progress, group).persist()
+    try:
+        yield fresh, progress
+    finally:
+        fresh.unpersist()
 
 
 # Supply ledger ----------------------------------------------------------------
@@ -129,21 +130,21 @@ def apply_supply_ledger(batch: DataFrame, root: str, version: int, group: str =
     positions (``t_offset``).
     """
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    parsed = supplies.parse_supply_messages(fresh).persist()
-    try:
-        booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
-        movements = supplies.signed_movements(booked.select("name", "kind", "count"))
-        ledger = store.table("covid_material", LEDGER_SCHEMA)
-        # One aggregate over stored totals and the batch's movements; the partial
-        # aggregate sums each task's movements per item before the shuffle.
-        merged = add_totals(ledger.read(before=version), movements, ["name"], LEDGER_COLUMNS)
-        rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
-        _all(lambda: ledger.write(merged, version),
-             lambda: store.table("supply_rejects", REJECTS_SCHEMA).write(rejects, version))
-        _finish(store, progress, fresh, version, group)
-    finally:
-        parsed.unpersist()
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        parsed = supplies.parse_supply_messages(fresh).persist()
+        try:
+            booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
+            movements = supplies.signed_movements(booked.select("name", "kind", "count"))
+            ledger = store.table("covid_material", LEDGER_SCHEMA)
+            # One aggregate over stored totals and the batch's movements; the partial
+            # aggregate sums each task's movements per item before the shuffle.
+            merged = add_totals(ledger.read(before=version), movements, ["name"], LEDGER_COLUMNS)
+            rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
+            _all(lambda: ledger.write(merged, version),
+                 lambda: store.table("supply_rejects", REJECTS_SCHEMA).write(rejects, version))
+            store.progress.write(advance(progress, fresh, group), version)
+        finally:
+            parsed.unpersist()
 
 
 def apply_hourly_movements(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
@@ -153,17 +154,17 @@ def apply_hourly_movements(batch: DataFrame, root: str, version: int, group: str
     boundaries); late messages land in their own hour whenever they arrive.
     """
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    parsed = supplies.parse_supply_messages(fresh)
-    booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
-    signed = supplies.signed_movements(booked.select("name", "kind", "count", "timestamp"))
-    hourly = signed.groupBy("name", F.window("timestamp", "1 hour").start.alias("window_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("movements"), F.sum("storage").cast("bigint").alias("net_storage")
-    )
-    table = store.table("supply_hourly_movements", HOURLY_SCHEMA)
-    table.write(add_totals(table.read(before=version), hourly, ["name", "window_start"], ["movements", "net_storage"]),
-                version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        parsed = supplies.parse_supply_messages(fresh)
+        booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
+        signed = supplies.signed_movements(booked.select("name", "kind", "count", "timestamp"))
+        hourly = signed.groupBy("name", F.window("timestamp", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("movements"), F.sum("storage").cast("bigint").alias("net_storage")
+        )
+        table = store.table("supply_hourly_movements", HOURLY_SCHEMA)
+        table.write(add_totals(table.read(before=version), hourly, ["name", "window_start"], ["movements", "net_storage"]),
+                    version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 # Case views (newest-record mode) ----------------------------------------------
@@ -203,59 +204,59 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
     """
     spark = batch.sparkSession
     store = Store(spark, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    parsed, records = _region_rows(fresh)
-    try:
-        provinces_t = store.table("province_confirmed_count", PROVINCES_SCHEMA)
-        cities_t = store.table("city_rows", CITIES_SCHEMA)
-        history_t = store.table("history_days", HISTORY_SCHEMA)
-        beijing_t = store.table("beijing_confirmed", CITIES_SCHEMA)
-
-        prov = _province_rows(records)
-        city = _city_rows(records)
-        hist = _history_batch(records)
-        rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
-        new_provinces = upsert_newest(provinces_t.read(before=version), prov, PROVINCE_KEY, ARRIVAL_ORDER)
-        new_cities = upsert_newest(cities_t.read(before=version), city, CITY_KEY, ARRIVAL_ORDER)
-        new_history = upsert_newest(history_t.read(before=version), hist, HISTORY_KEY, CRAWL_ORDER)
-        _all(lambda: provinces_t.write(new_provinces, version),
-             lambda: cities_t.write(new_cities, version),
-             lambda: history_t.write(new_history, version),
-             lambda: store.table("region_rejects", REJECTS_SCHEMA).write(rejects, version))
-
-        provinces_now = provinces_t.read()
-        cities_now = cities_t.read()
-        history_now = history_t.read()
-
-        summary_t = store.table("summary_info", SUMMARY_SCHEMA)
-        dates = prov.select("datetime")
-        summary_new = in_groups(provinces_now, dates, ["datetime"]).groupBy("datetime").agg(
-            *[F.sum(m).cast("bigint").alias(m) for m in LEVELS])
-        summary = replace_groups(summary_t.read(before=version), summary_new, dates, ["datetime"])
-
-        trend_t = store.table("nation_confirmedIncr", TREND_SCHEMA)
-        days = hist.select("dateId")
-        trend_new = in_groups(history_now, days, ["dateId"]).groupBy("dateId").agg(
-            *[F.sum(m).cast("bigint").alias(m) for m in TREND])
-        trend = replace_groups(trend_t.read(before=version), trend_new, days, ["dateId"])
-
-        imports_t = store.table("abroad_import", IMPORTS_SCHEMA)
-        import_dates = city.where(F.col("cityName") == F.lit(label)).select("datetime")
-        labelled = cities_now.where(F.col("cityName") == F.lit(label))
-        imports_new = in_groups(labelled, import_dates, ["datetime"]).groupBy(*IMPORT_KEY).agg(
-            F.sum("confirmedCount").cast("bigint").alias("confirmedCount"))
-        imports = replace_groups(imports_t.read(before=version), imports_new, import_dates, ["datetime"])
-
-        # The city table already holds the newest row of every city; the snapshot province's
-        # rows of it are exactly its newest city rows.
-        beijing = cities_now.where(F.col("provinceShortName") == F.lit(province))
-        _all(lambda: summary_t.write(summary, version),
-             lambda: trend_t.write(trend, version),
-             lambda: imports_t.write(imports, version),
-             lambda: beijing_t.write(beijing, version))
-        _finish(store, progress, fresh, version, group)
-    finally:
-        parsed.unpersist()
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        parsed, records = _region_rows(fresh)
+        try:
+            provinces_t = store.table("province_confirmed_count", PROVINCES_SCHEMA)
+            cities_t = store.table("city_rows", CITIES_SCHEMA)
+            history_t = store.table("history_days", HISTORY_SCHEMA)
+            beijing_t = store.table("beijing_confirmed", CITIES_SCHEMA)
+
+            prov = _province_rows(records)
+            city = _city_rows(records)
+            hist = _history_batch(records)
+            rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
+            new_provinces = upsert_newest(provinces_t.read(before=version), prov, PROVINCE_KEY, ARRIVAL_ORDER)
+            new_cities = upsert_newest(cities_t.read(before=version), city, CITY_KEY, ARRIVAL_ORDER)
+            new_history = upsert_newest(history_t.read(before=version), hist, HISTORY_KEY, CRAWL_ORDER)
+            _all(lambda: provinces_t.write(new_provinces, version),
+                 lambda: cities_t.write(new_cities, version),
+                 lambda: history_t.write(new_history, version),
+                 lambda: store.table("region_rejects", REJECTS_SCHEMA).write(rejects, version))
+
+            provinces_now = provinces_t.read()
+            cities_now = cities_t.read()
+            history_now = history_t.read()
+
+            summary_t = store.table("summary_info", SUMMARY_SCHEMA)
+            dates = prov.select("datetime")
+            summary_new = in_groups(provinces_now, dates, ["datetime"]).groupBy("datetime").agg(
+                *[F.sum(m).cast("bigint").alias(m) for m in LEVELS])
+            summary = replace_groups(summary_t.read(before=version), summary_new, dates, ["datetime"])
+
+            trend_t = store.table("nation_confirmedIncr", TREND_SCHEMA)
+            days = hist.select("dateId")
+            trend_new = in_groups(history_now, days, ["dateId"]).groupBy("dateId").agg(
+                *[F.sum(m).cast("bigint").alias(m) for m in TREND])
+            trend = replace_groups(trend_t.read(before=version), trend_new, days, ["dateId"])
+
+            imports_t = store.table("abroad_import", IMPORTS_SCHEMA)
+            import_dates = city.where(F.col("cityName") == F.lit(label)).select("datetime")
+            labelled = cities_now.where(F.col("cityName") == F.lit(label))
+            imports_new = in_groups(labelled, import_dates, ["datetime"]).groupBy(*IMPORT_KEY).agg(
+                F.sum("confirmedCount").cast("bigint").alias("confirmedCount"))
+            imports = replace_groups(imports_t.read(before=version), imports_new, import_dates, ["datetime"])
+
+            # The city table already holds the newest row of every city; the snapshot province's
+            # rows of it are exactly its newest city rows.
+            beijing = cities_now.where(F.col("provinceShortName") == F.lit(province))
+            _all(lambda: summary_t.write(summary, version),
+                 lambda: trend_t.write(trend, version),
+                 lambda: imports_t.write(imports, version),
+                 lambda: beijing_t.write(beijing, version))
+            store.progress.write(advance(progress, fresh, group), version)
+        finally:
+            parsed.unpersist()
 
 
 def apply_history_days(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
@@ -265,34 +266,34 @@ def apply_history_days(batch: DataFrame, root: str, version: int, group: str = D
     date, then greater offset), so an old crawl arriving late never wins.
     """
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
-    table = store.table("history_days", HISTORY_SCHEMA)
-    table.write(upsert_newest(table.read(before=version), _history_batch(records), HISTORY_KEY, CRAWL_ORDER), version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
+        table = store.table("history_days", HISTORY_SCHEMA)
+        table.write(upsert_newest(table.read(before=version), _history_batch(records), HISTORY_KEY, CRAWL_ORDER), version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 def apply_province_snapshot(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
     """Merge one batch's province records into ``province_confirmed_count`` (newest offset per key)."""
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
-    table = store.table("province_confirmed_count", PROVINCES_SCHEMA)
-    table.write(upsert_newest(table.read(before=version), _province_rows(records), PROVINCE_KEY, ARRIVAL_ORDER),
-                version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
+        table = store.table("province_confirmed_count", PROVINCES_SCHEMA)
+        table.write(upsert_newest(table.read(before=version), _province_rows(records), PROVINCE_KEY, ARRIVAL_ORDER),
+                    version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 def apply_city_snapshot(batch: DataFrame, root: str, version: int, province: str = DEFAULT_SNAPSHOT_PROVINCE,
                         group: str = DEFAULT_GROUP) -> None:
     """Merge one batch's city records of ``province`` into ``beijing_confirmed`` (newest offset per key)."""
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
-    rows = _city_rows(records).where(F.col("provinceShortName") == F.lit(province))
-    table = store.table("beijing_confirmed", CITIES_SCHEMA)
-    table.write(upsert_newest(table.read(before=version), rows, CITY_KEY, ARRIVAL_ORDER), version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
+        rows = _city_rows(records).where(F.col("provinceShortName") == F.lit(province))
+        table = store.table("beijing_confirmed", CITIES_SCHEMA)
+        table.write(upsert_newest(table.read(before=version), rows, CITY_KEY, ARRIVAL_ORDER), version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 # Additive totals ----------------------------------------------------------------
@@ -300,34 +301,34 @@ def apply_city_snapshot(batch: DataFrame, root: str, version: int, province: str
 def apply_summary_totals(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
     """Add one batch's province deliveries to the additive ``summary_info`` totals."""
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    table = store.table("summary_info", SUMMARY_SCHEMA)
-    sums = cases.national_summary(fresh, "additive")
-    table.write(add_totals(table.read(before=version), sums, ["datetime"], LEVELS), version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        table = store.table("summary_info", SUMMARY_SCHEMA)
+        sums = cases.national_summary(fresh, "additive")
+        table.write(add_totals(table.read(before=version), sums, ["datetime"], LEVELS), version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 def apply_trend_totals(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
     """Add one batch's delivered history days to the additive ``nation_confirmedIncr`` totals."""
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    table = store.table("nation_confirmedIncr", TREND_SCHEMA)
-    sums = cases.national_trend(fresh, "additive")
-    table.write(add_totals(table.read(before=version), sums, ["dateId"], TREND), version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        table = store.table("nation_confirmedIncr", TREND_SCHEMA)
+        sums = cases.national_trend(fresh, "additive")
+        table.write(add_totals(table.read(before=version), sums, ["dateId"], TREND), version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 def apply_import_totals(batch: DataFrame, root: str, version: int, label: str = IMPORTED_LABEL,
                         group: str = DEFAULT_GROUP) -> None:
     """Add one batch's pseudo-city rows to the additive ``abroad_import`` table and re-rank it."""
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    table = store.table("abroad_import", RANKED_IMPORTS_SCHEMA)
-    sums = cases.imported_cases(fresh, "additive", label)
-    stored = table.read(before=version).drop("rank")
-    totals = add_totals(stored, sums, IMPORT_KEY, ["confirmedCount"])
-    table.write(global_rank(totals, "confirmedCount"), version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        table = store.table("abroad_import", RANKED_IMPORTS_SCHEMA)
+        sums = cases.imported_cases(fresh, "additive", label)
+        stored = table.read(before=version).drop("rank")
+        totals = add_totals(stored, sums, IMPORT_KEY, ["confirmedCount"])
+        table.write(global_rank(totals, "confirmedCount"), version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 # Feed monitoring ----------------------------------------------------------------
@@ -335,10 +336,10 @@ def apply_import_totals(batch: DataFrame, root: str, version: int, label: str =
 def apply_feed_preview(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
     """Append one batch of deliveries, once each, as text to ``feed_preview``."""
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    rows = fresh.select("topic", "partition", "offset", "key", "value").dropDuplicates(DELIVERY_KEY)
-    store.table("feed_preview", PREVIEW_SCHEMA).write(rows, version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        rows = fresh.select("topic", "partition", "offset", "key", "value").dropDuplicates(DELIVERY_KEY)
+        store.table("feed_preview", PREVIEW_SCHEMA).write(rows, version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 def _merge_sorted(intervals: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
@@ -379,17 +380,17 @@ def apply_crawl_sessions(batch: DataFrame, root: str, version: int, gap_seconds:
     bridge earlier sessions.
     """
     store = Store(batch.sparkSession, root)
-    fresh, progress = _fresh(batch, store, version, group)
-    arrivals = fresh.select(*DELIVERY_KEY, "key", "timestamp").dropDuplicates(DELIVERY_KEY).select(
-        "key", F.col("timestamp").alias("session_start"), F.col("timestamp").alias("session_end"),
-        F.lit(1).cast("bigint").alias("messages"))
-    table = store.table("crawl_sessions", SESSIONS_SCHEMA)
-    stored = table.read(before=version)
-    keys = arrivals.select("key")
-    touched = in_groups(stored, keys, ["key"])
-    merged = merge_sessions(touched.unionByName(arrivals), gap_seconds)
-    table.write(replace_groups(stored, merged, keys, ["key"]), version)
-    _finish(store, progress, fresh, version, group)
+    with _unread_batch(batch, store, version, group) as (fresh, progress):
+        arrivals = fresh.select(*DELIVERY_KEY, "key", "timestamp").dropDuplicates(DELIVERY_KEY).select(
+            "key", F.col("timestamp").alias("session_start"), F.col("timestamp").alias("session_end"),
+            F.lit(1).cast("bigint").alias("messages"))
+        table = store.table("crawl_sessions", SESSIONS_SCHEMA)
+        stored = table.read(before=version)
+        keys = arrivals.select("key")
+        touched = in_groups(stored, keys, ["key"])
+        merged = merge_sessions(touched.unionByName(arrivals), gap_seconds)
+        table.write(replace_groups(stored, merged, keys, ["key"]), version)
+        store.progress.write(advance(progress, fresh, group), version)
 
 
 # Running on a stream --------------------------------------------------------------
