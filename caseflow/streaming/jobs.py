@@ -110,6 +110,11 @@ def _all(*writes: Callable[[], object]) -> None:
             done.result()
 
 
+def _rejects(parsed: DataFrame) -> DataFrame:
+    """Rejected deliveries of a parsed batch, once each, with their reasons."""
+    return parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
+
+
 @contextmanager
 def _unread_batch(batch: DataFrame, store: Store, version: int, group: str):
     """The batch's unread messages and the stored positions, cached while the job makes its passes."""
@@ -139,7 +144,7 @@ def apply_supply_ledger(batch: DataFrame, root: str, version: int, group: str =
             # One aggregate over stored totals and the batch's movements; the partial
             # aggregate sums each task's movements per item before the shuffle.
             merged = add_totals(ledger.read(before=version), movements, ["name"], LEDGER_COLUMNS)
-            rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
+            rejects = _rejects(parsed)
             _all(lambda: ledger.write(merged, version),
                  lambda: store.table("supply_rejects", REJECTS_SCHEMA).write(rejects, version))
             store.progress.write(advance(progress, fresh, group), version)
@@ -162,8 +167,8 @@ def apply_hourly_movements(batch: DataFrame, root: str, version: int, group: str
             F.count(F.lit(1)).cast("bigint").alias("movements"), F.sum("storage").cast("bigint").alias("net_storage")
         )
         table = store.table("supply_hourly_movements", HOURLY_SCHEMA)
-        table.write(add_totals(table.read(before=version), hourly, ["name", "window_start"], ["movements", "net_storage"]),
-                    version)
+        merged = add_totals(table.read(before=version), hourly, ["name", "window_start"], ["movements", "net_storage"])
+        table.write(merged, version)
         store.progress.write(advance(progress, fresh, group), version)
 
 
@@ -215,7 +220,7 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
             prov = _province_rows(records)
             city = _city_rows(records)
             hist = _history_batch(records)
-            rejects = parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
+            rejects = _rejects(parsed)
             new_provinces = upsert_newest(provinces_t.read(before=version), prov, PROVINCE_KEY, ARRIVAL_ORDER)
             new_cities = upsert_newest(cities_t.read(before=version), city, CITY_KEY, ARRIVAL_ORDER)
             new_history = upsert_newest(history_t.read(before=version), hist, HISTORY_KEY, CRAWL_ORDER)
@@ -269,7 +274,8 @@ def apply_history_days(batch: DataFrame, root: str, version: int, group: str = D
     with _unread_batch(batch, store, version, group) as (fresh, progress):
         records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
         table = store.table("history_days", HISTORY_SCHEMA)
-        table.write(upsert_newest(table.read(before=version), _history_batch(records), HISTORY_KEY, CRAWL_ORDER), version)
+        merged = upsert_newest(table.read(before=version), _history_batch(records), HISTORY_KEY, CRAWL_ORDER)
+        table.write(merged, version)
         store.progress.write(advance(progress, fresh, group), version)
 
 
