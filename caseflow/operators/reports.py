@@ -49,12 +49,13 @@ def top_imports(imports: DataFrame, date: str | None = None, n: int = 10) -> Dat
 def import_share_report(top: DataFrame) -> DataFrame:
     """Each top-n row's percentage of the top-n total (NULL when that total is 0).
 
-    The window spans the at most n rows of the report.
+    The total is a one-row aggregate attached to every report row.
     """
-    total = F.sum("value").over(Window.partitionBy())
-    share = F.try_divide(F.col("value").cast("double") * F.lit(100.0), total.cast("double"))
-    share = F.when(total == 0, F.lit(None).cast("double")).otherwise(share)
-    return top.select("position", "name", "value", share.alias("share"))
+    total = top.agg(F.sum("value").alias("_total"))
+    rows = with_scalars(top, total)
+    share = F.try_divide(F.col("value").cast("double") * F.lit(100.0), F.col("_total").cast("double"))
+    share = F.when(F.col("_total") == 0, F.lit(None).cast("double")).otherwise(share)
+    return rows.select("position", "name", "value", share.alias("share"))
 
 
 def summary_report(summary: DataFrame, date: str | None = None) -> DataFrame:
