@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.words import Words, hashed_words, mix, window_hashes, windows_inside
@@ -178,16 +178,23 @@ def _match_passages(n: int):
     return match
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Ids and texts, in one form for all joins by id, so that Spark shuffles the texts once."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+
+
 def repeated_spans(docs: DataFrame, n: int = 13) -> DataFrame:
     """Spans of words, ``start`` to ``end`` exclusive, in runs of ``n`` words that a smaller ``doc_id`` holds too.
 
     Spans of one document may overlap; together they cover just the repeated runs. ``doc_id`` must be unique.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    anchors = docs.mapInArrow(_list_anchors(n), "anchor long, doc_id long").repartition("anchor")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n")).where("least < most")
+    docs = _numbered(docs)
+    anchors = docs.mapInArrow(_list_anchors(n), "anchor long, doc_id long")
+    same = Window.partitionBy("anchor")
+    shared = anchors.select("doc_id", "anchor", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most"),
+                            F.count("*").over(same).alias("n")).where("least < most")
     mark = F.col("anchor") + (F.col("n") > COMMON).cast("long")
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(mark).alias("anchors"))
+    wanted = shared.groupBy("doc_id").agg(F.collect_set(mark).alias("anchors"))
     passages = docs.join(wanted, "doc_id").mapInArrow(_cut_passages(n), "anchor long, doc_id long, start int, words binary")
     return passages.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_match_passages(n), "doc_id long, start int, end int")
 
@@ -215,11 +222,10 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
 
     Runs are judged on the input, not on what is left. Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept_text``, the other words joined by single spaces. Null and blank texts have no words. Repeats within
-    a document stay.
+    a document stay. Rows without a ``doc_id`` are left out.
     """
     spans = repeated_spans(docs, n).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    return _numbered(docs).join(spans, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
