@@ -1,8 +1,8 @@
 """A toxicity classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
 The share of toxic and of other documents that hold an n-gram gives its log-count ratio. A logistic regression
-learns weights for the ratios of the n-grams that a document holds. Counts cover all labelled documents; the
-regression sees a bounded sample of them.
+learns weights for the ratios of the n-grams that a document holds. Both learn from bounded numbers of labelled
+documents, drawn by hashes; every document is scored.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.llm.words import chunks, mix, text_bytes
+from caseflow.llm.words import chunks, text_bytes
+from caseflow.session import lineage_cut
 
 #: Lengths of n-grams in bytes, and the number of hash places they share.
 GRAMS, PLACES = (4, 6), 1 << 18
 #: N-grams that tell most keep a weight; the regression learns from at most so many documents.
 FEATURES, SAMPLE = 1024, 20_000
+#: About so many labelled documents train a model. This bounds the table of labels that is sent to every task.
+TRAINING = 50_000
 
 
 class ToxicityModel(NamedTuple):
@@ -147,10 +150,17 @@ def is_held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 4 == 2
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING) -> DataFrame:
+    """Texts with labels, about ``most`` of them, drawn by a hash of ``doc_id``; texts are not shuffled."""
+    share = min(1.0, most / max(1, labels.count()))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 def toxic_documents(spark: SparkSession, sf_dir: str, threshold: float = 0.3) -> DataFrame:
     """The toxicity of every document by a model of those whose labels aren't held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(lineage_cut(labelled_documents(docs, labels)))
     docs = score_toxicity(docs, model).withColumn("held_out", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)))
     return docs.select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
