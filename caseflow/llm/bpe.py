@@ -26,9 +26,9 @@ from caseflow.llm.words import chunks, text_bytes
 #: How byte-level BPE divides a text into words before merging.
 WORD_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a worker remembers; at this number it starts over.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: Texts are encoded and decoded in groups of about this many bytes, so that a batch of long ones stays small.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 20
 
 
 def printable_bytes() -> dict[str, int]:
@@ -168,14 +168,17 @@ def tokenizer_definition(tokenizer: str | None = None) -> str:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, definition: str, text: str = "text", name: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, text: str = "text", name: str = "token_ids",
+                 decoded: str | None = None) -> DataFrame:
     """Add (or replace) column ``name``: the ids of each whole text's tokens; none for null and empty texts.
 
     ``definition`` is the content of a tokenizer file with a byte-level BPE model. The strings of its special
-    tokens are encoded as these tokens. Adds no shuffle.
+    tokens are encoded as these tokens. ``decoded`` names a further column for the texts that the ids decode to;
+    the same workers make it, which takes half the memory of :func:`decode_ids` after this. Adds no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    docs = docs.drop(name) if name != text else docs
+    added = {name: T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {})
+    docs = docs.drop(*added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _tables(shared)
@@ -184,11 +187,14 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", name: str
             for start, end in chunks(text_bytes(column)[1], GROUP_BYTES):
                 codes = [tables.encode(t or "") for t in column.slice(start, end - start).to_pylist()]
                 ends = np.cumsum([0, *(len(c) // 4 for c in codes)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), np.int32)))
+                ids = np.frombuffer(b"".join(codes), np.int32)
+                new = [pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))]
+                if decoded:
+                    new.append(pa.array(tables.decode(ids, ends[1:]), pa.string()))
                 rows = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([*rows.columns, ids], names=[*rows.schema.names, name])
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], names=[*rows.schema.names, *added])
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *(T.StructField(k, v) for k, v in added.items())]))
 
 
 def decode_ids(docs: DataFrame, definition: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -216,8 +222,9 @@ def decode_ids(docs: DataFrame, definition: str, ids: str = "token_ids", name: s
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the text they decode to."""
     definition = tokenizer_definition(tokenizer)
-    docs = encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), definition)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    docs = encode_texts(docs, definition, decoded="decoded")
     joined = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_ids(docs.drop("text"), definition).select(
+    return docs.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -95,6 +95,7 @@ def test_tokens_equal_those_of_merging(spark, tokenizer):
     found = bpe.decode_ids(bpe.encode_texts(documents(spark, "token_ids decoded"), definition), definition).orderBy("doc_id").collect()
     assert [r.token_ids for r in found] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts()]
     assert [r.decoded for r in found] == [t or "" for t in texts()]
+    assert found == bpe.encode_texts(documents(spark, "decoded"), definition, decoded="decoded").orderBy("doc_id").collect()
     assert bpe.decode_ids(bpe.encode_texts(nothing(spark), definition), definition).count() == 0
 
 
