@@ -45,8 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text; ``exact`` says whether they decode to the text again."""
-    definition = bpe.tokenizer_definition()
-    docs = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), definition), definition)
+    docs = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe.tokenizer_definition(), decoded="decoded")
     return docs.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
