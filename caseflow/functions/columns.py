@@ -7,10 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A decimal integer, optionally negative, with nothing around it.
 _INTEGER = r"^-?[0-9]+$"
 
+_STRICT = {"allowSingleQuotes": "false"}
+
 
 def integer_text(text: Column, kind: str = "bigint") -> Column:
     """The integer a JSON member holds, or NULL when it holds none.
@@ -65,6 +68,19 @@ def evaluate_once(expr: Column) -> Column:
     return F.explode(F.array(expr))
 
 
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that ``text`` is, or NULL if it is anything else: blank, cut, followed by more text."""
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _STRICT)
+    return F.transform(F.array(whole), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+
+
+def json_objects(text: Column, schema: T.StructType) -> Column:
+    """The array of JSON objects that ``text`` is, or NULL if it is anything else, such as an array with a null."""
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(schema)), _STRICT)
+    return F.transform(F.array(whole), lambda found: F.when(
+        (F.size(found) == 1) & ~F.exists(F.get(found, 0), F.isnull), F.get(found, 0)))[0]
+
+
 # The same rules as SQL expression text, for projections built with ``selectExpr``:
 # a projection of many such columns then costs one call into the JVM instead of one
 # per expression node.

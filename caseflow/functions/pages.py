@@ -12,12 +12,15 @@ AREA_SCRIPT_ID = "getAreaStat"
 
 
 def script_pattern(script_id: str = AREA_SCRIPT_ID) -> str:
-    """Java regex for the ``<script>`` whose id attribute (single or double quoted) is exactly ``script_id``.
+    """Java regex for the ``<script>`` whose id attribute is exactly ``script_id``.
 
-    Group 2 is the element's content, across line breaks, up to the first
-    closing tag.
+    Tag and attribute names match in either case, and quoted values may hold ``>``. Group 1 is the element's
+    content, across line breaks, up to the first closing tag.
     """
-    return r"""(?s)<script\b[^>]*?\sid\s*=\s*(["'])""" + re.escape(script_id) + r"""\1[^>]*>(.*?)</script>"""
+    rest = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+    value = re.escape(script_id)
+    return (rf"""(?s)<(?i:script)(?=\s){rest}?\s(?i:id)\s*=\s*(?:"{value}"|'{value}'|{value}(?=[\s>])){rest}>"""
+            r"""(.*?)</(?i:script)\s*>""")
 
 
 def has_script(body: Column, script_id: str = AREA_SCRIPT_ID) -> Column:
@@ -25,7 +28,7 @@ def has_script(body: Column, script_id: str = AREA_SCRIPT_ID) -> Column:
 
 
 def script_content(body: Column, script_id: str = AREA_SCRIPT_ID) -> Column:
-    return F.regexp_extract(body, script_pattern(script_id), 2)
+    return F.regexp_extract(body, script_pattern(script_id), 1)
 
 
 def bracketed(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import regions
 from caseflow.operators.latest import latest_per_key
 from caseflow.operators.ranking import global_rank
-from caseflow.schemas import LEVELS, REGION_COLUMNS, TREND
+from caseflow.schemas import LEVELS, RECORD_COLUMNS, TREND
 
 # The pseudo-city that reports cases imported from abroad.
 IMPORTED_LABEL = "境外输入"
@@ -31,9 +31,9 @@ def _sums(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
 def national_summary(feed: DataFrame, mode: str = "latest") -> DataFrame:
     """The five case levels summed over provinces per crawl date (cities never count)."""
     if mode == "latest":
-        rows = regions.latest_province_rows(feed)
+        rows = regions.latest_province_rows(feed, RECORD_COLUMNS)
     elif mode == "additive":
-        rows = regions.province_records(feed)
+        rows = regions.province_records(feed, RECORD_COLUMNS)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return _sums(rows.select("datetime", *LEVELS), ["datetime"], LEVELS)
@@ -61,10 +61,10 @@ def imported_cases(feed: DataFrame, mode: str = "latest", label: str = IMPORTED_
         parsed = regions.parse_region_messages(feed)
         cities = parsed.where(F.col("reason").isNull() & F.col("statisticsData").isNull()
                               & (F.col("cityName") == F.lit(label)))
-        rows = latest_per_key(cities.select(*REGION_COLUMNS), ["datetime", "provinceShortName", "cityName"],
+        rows = latest_per_key(cities.select(*RECORD_COLUMNS), ["datetime", "provinceShortName", "cityName"],
                               ["offset", "partition"])
     elif mode == "additive":
-        rows = regions.city_records(feed).where(F.col("cityName") == F.lit(label))
+        rows = regions.city_records(feed, RECORD_COLUMNS).where(F.col("cityName") == F.lit(label))
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return _sums(rows, ["datetime", "provinceShortName", "pid"], ["confirmedCount"])
@@ -79,7 +79,7 @@ def rank_imports(imports: DataFrame) -> DataFrame:
 
 def province_snapshot(feed: DataFrame) -> DataFrame:
     """Newest province levels per (datetime, locationId), for the province map table."""
-    rows = regions.latest_province_rows(feed)
+    rows = regions.latest_province_rows(feed, RECORD_COLUMNS)
     return rows.select("datetime", "locationId", "provinceShortName", *LEVELS)
 
 
@@ -88,6 +88,6 @@ def city_snapshot(feed: DataFrame, province: str = DEFAULT_SNAPSHOT_PROVINCE) ->
     parsed = regions.parse_region_messages(feed)
     cities = parsed.where(F.col("reason").isNull() & F.col("statisticsData").isNull()
                           & (F.col("provinceShortName") == F.lit(province)))
-    rows = latest_per_key(cities.select(*REGION_COLUMNS), ["datetime", "provinceShortName", "cityName"],
+    rows = latest_per_key(cities.select(*RECORD_COLUMNS), ["datetime", "provinceShortName", "cityName"],
                           ["offset", "partition"])
     return rows.select("datetime", "provinceShortName", "cityName", "locationId", *LEVELS)

@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from caseflow.functions.columns import evaluate_once, int_key_bytes, integer_text, lenient_count, local_date
+from caseflow.functions.columns import evaluate_once, int_key_bytes, integer_text, json_object, json_objects, lenient_count, local_date
 from caseflow.functions.pages import bracketed, has_script, script_content
 from caseflow.operators.latest import latest_per_key
-from caseflow.schemas import AREA_ARRAY_JSON, CORRUPT, HISTORY_DOC_JSON, LEVELS
+from caseflow.schemas import HISTORY_DOC_JSON, LEVELS, PROVINCE_ELEMENT_JSON
 
 # Time zone whose calendar date stamps a crawl.
 CRAWL_TIME_ZONE = "Asia/Shanghai"
@@ -29,8 +30,7 @@ CRAWL_TIME_ZONE = "Asia/Shanghai"
 # Number of partitions of the region topic.
 REGION_PARTITIONS = 3
 
-_DOC_ARRAY = "struct<data: array<string>, _corrupt: string>"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+_DOC_ARRAY = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
 
 
 def _page_payloads(pages: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def _page_payloads(pages: DataFrame) -> DataFrame:
     payload = F.col("_s.payload")
     parsed = scanned.select(
         "url", "fetched_at", "_s",
-        evaluate_once(F.when(payload != "", F.from_json(payload, AREA_ARRAY_JSON))).alias("_provinces"),
+        evaluate_once(F.when(payload != "", json_objects(payload, PROVINCE_ELEMENT_JSON))).alias("_provinces"),
     )
     reason = (
         F.when(F.col("_s.null_body"), F.lit("null_body"))
@@ -121,14 +121,14 @@ def newest_documents(docs: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
     dated = docs.select("url", local_date(F.col("fetched_at"), tz).alias("doc_date"), "fetched_at", "body")
     newest = latest_per_key(dated, ["url", "doc_date"], ["fetched_at"])
     body = F.col("body")
-    both = F.struct(F.from_json(body, HISTORY_DOC_JSON, _JSON_OPTIONS).alias("doc"),
-                    F.from_json(body, _DOC_ARRAY, _JSON_OPTIONS).alias("arr"))
+    both = F.struct(json_object(body, HISTORY_DOC_JSON).alias("doc"),
+                    json_object(body, _DOC_ARRAY).alias("arr"))
     parsed = newest.select("url", "doc_date", "body", evaluate_once(both).alias("_p")).select(
         "url", "doc_date", "body", F.col("_p.doc").alias("_doc"), F.col("_p.arr").alias("_arr"))
     is_array = F.col("_arr.data").isNotNull()
     reason = (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull(), F.lit("bad_json"))
+        .when(F.col("_doc").isNull(), F.lit("bad_json"))
         .when(~is_array, F.lit("no_data"))
     )
     return parsed.select(

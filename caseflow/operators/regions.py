@@ -20,25 +20,23 @@ from caseflow.functions.columns import (
     evaluate_once,
     integer_sql,
     integer_text,
+    json_object,
+    json_objects,
     lenient_count,
     lenient_count_sql,
     valid_integer_sql,
 )
 from caseflow.operators.latest import latest_per_key
 from caseflow.schemas import (
-    CORRUPT,
     DELIVERY_KEY,
-    HISTORY_ARRAY_JSON,
     HISTORY_COLUMNS,
+    HISTORY_ELEMENT_JSON,
     HISTORY_MEASURES,
     LEVELS,
     REGION_COLUMNS,
     REGION_JSON,
 )
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-
-
 _NUMBERS_OK = " AND ".join(
     [valid_integer_sql("_j.locationId", "INT"), valid_integer_sql("_j.pid", "INT")]
     + [valid_integer_sql(f"_j.{m}") for m in LEVELS]
@@ -47,7 +45,7 @@ _NUMBERS_OK = " AND ".join(
 # First failing check of a region message, or NULL when it decodes.
 _REASON_SQL = f"""CASE
   WHEN _null THEN 'null_value'
-  WHEN _j.{CORRUPT} IS NOT NULL THEN 'malformed'
+  WHEN _j IS NULL THEN 'malformed'
   WHEN NOT ({_NUMBERS_OK}) THEN 'bad_number'
   WHEN _j.statisticsData IS NULL AND _j.cityName IS NULL THEN 'no_level'
   WHEN CASE WHEN _j.statisticsData IS NOT NULL THEN _j.locationId IS NULL OR _j.datetime IS NULL
@@ -78,7 +76,7 @@ def parse_region_messages(feed: DataFrame) -> DataFrame:
     the newest row per key need no de-duplication at all, because copies of
     a delivery are identical.
     """
-    j = F.from_json(F.col("value"), REGION_JSON, _JSON_OPTIONS)
+    j = json_object(F.col("value"), REGION_JSON)
     parsed = feed.select(*DELIVERY_KEY, "key", "timestamp", F.col("value").isNull().alias("_null"),
                          evaluate_once(j).alias("_j"))
     return parsed.selectExpr(*_DECODED_SQL)
@@ -110,20 +108,25 @@ def region_rejects(feed: DataFrame) -> DataFrame:
     return bad.select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
 
 
-def province_records(feed: DataFrame) -> DataFrame:
+def _distinct_deliveries(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per delivery. Only ``columns`` and the delivery key are shuffled."""
+    return rows.select(*dict.fromkeys(DELIVERY_KEY + columns)).dropDuplicates(DELIVERY_KEY).select(*columns)
+
+
+def province_records(feed: DataFrame, columns: list[str] = REGION_COLUMNS) -> DataFrame:
     """Decoded records that carry a history (``"[]"`` counts as one)."""
-    return decode_regions(feed).where(F.col("statisticsData").isNotNull())
+    return _distinct_deliveries(_records(parse_region_messages(feed)).where(F.col("statisticsData").isNotNull()), columns)
 
 
-def city_records(feed: DataFrame) -> DataFrame:
+def city_records(feed: DataFrame, columns: list[str] = REGION_COLUMNS) -> DataFrame:
     """Decoded records without a history: cities, pseudo-cities included."""
-    return decode_regions(feed).where(F.col("statisticsData").isNull())
+    return _distinct_deliveries(_records(parse_region_messages(feed)).where(F.col("statisticsData").isNull()), columns)
 
 
 def history_rows(provinces: DataFrame) -> DataFrame:
     """Explode province rows (with envelope columns) into one row per history element."""
     text = F.col("statisticsData")
-    arr = F.when(F.ltrim(text).startswith("["), F.from_json(text, HISTORY_ARRAY_JSON))
+    arr = json_objects(text, HISTORY_ELEMENT_JSON)
     exploded = provinces.select(
         *[c for c in provinces.columns if c != "statisticsData"],
         F.posexplode(arr).alias("_pos", "_e"),
@@ -161,10 +164,14 @@ def _history_rows_all_copies(feed: DataFrame) -> DataFrame:
     return rows.select(*HISTORY_COLUMNS)
 
 
-def latest_province_rows(feed: DataFrame) -> DataFrame:
-    """The newest province record per (datetime, locationId): greatest offset."""
+def latest_province_rows(feed: DataFrame, columns: list[str] = REGION_COLUMNS) -> DataFrame:
+    """The newest province record per (datetime, locationId): greatest offset.
+
+    ``columns`` must hold these keys, ``offset`` and ``partition``. Leave ``statisticsData`` out where it isn't
+    needed: histories are most of the feed's bytes, and the aggregate carries all columns through the shuffle.
+    """
     recs = _records(parse_region_messages(feed)).where(F.col("statisticsData").isNotNull())
-    return latest_per_key(recs.select(*REGION_COLUMNS), ["datetime", "locationId"], ["offset", "partition"])
+    return latest_per_key(recs.select(*columns), ["datetime", "locationId"], ["offset", "partition"])
 
 
 def latest_city_rows(feed: DataFrame) -> DataFrame:

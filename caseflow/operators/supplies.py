@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import evaluate_once, integer_sql, local_date
+from caseflow.functions.columns import evaluate_once, integer_sql, json_object, local_date
 from caseflow.operators.ranking import global_rank
 from caseflow.operators.scalars import with_scalars
-from caseflow.schemas import CORRUPT, DELIVERY_KEY, LEDGER_COLUMNS, SUPPLY_JSON
+from caseflow.schemas import DELIVERY_KEY, LEDGER_COLUMNS, SUPPLY_JSON
 
 # Movement kinds, the ledger column each books into, and its sign:
 # purchased, allocated and donated stock comes in; consumption and demand go out.
@@ -28,21 +28,14 @@ MOVEMENT_KINDS = {
 # Time zone whose calendar days the daily ledger uses.
 LEDGER_TIME_ZONE = "Asia/Shanghai"
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-
-# The ``name`` member's value opens with a quote, i.e. it is a JSON string.
-# Movements are flat objects, so the member's first occurrence is the one parsed.
-_NAME_IS_TEXT = r'"name"\s*:\s*"'
-
-
 _KINDS_SQL = ", ".join(f"'{k}'" for k in MOVEMENT_KINDS)
 _COUNT_SQL = integer_sql("_j.count")
 
 # First failing check of a supply message, or NULL when it can be booked.
 _REASON_SQL = f"""CASE
   WHEN _null THEN 'null_value'
-  WHEN _j.{CORRUPT} IS NOT NULL THEN 'malformed'
-  WHEN _j.name IS NULL OR NOT _name_text THEN 'missing_name'
+  WHEN _j IS NULL THEN 'malformed'
+  WHEN _j.name IS NULL OR NOT COALESCE(_name_text, FALSE) THEN 'missing_name'
   WHEN {_COUNT_SQL} IS NULL THEN 'bad_count'
   WHEN _j.`from` IS NULL OR _j.`from` NOT IN ({_KINDS_SQL}) THEN 'unknown_kind'
 END"""
@@ -58,9 +51,9 @@ _DECODED_SQL = [
 
 def parse_supply_messages(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded movement and a reject ``reason`` (NULL if booked)."""
-    j = F.from_json(F.col("value"), SUPPLY_JSON, _JSON_OPTIONS)
+    j = json_object(F.col("value"), SUPPLY_JSON)
     parsed = feed.select(*DELIVERY_KEY, "timestamp", F.col("value").isNull().alias("_null"),
-                         F.col("value").rlike(_NAME_IS_TEXT).alias("_name_text"),
+                         F.expr("schema_of_variant(try_variant_get(try_parse_json(value), '$.name', 'variant')) = 'STRING'").alias("_name_text"),
                          evaluate_once(j).alias("_j"))
     return parsed.selectExpr(*_DECODED_SQL)
 

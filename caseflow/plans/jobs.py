@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import analytics, cases, forecast, ingest, monitoring, regions, reports, supplies
+from caseflow.schemas import RECORD_COLUMNS
 from caseflow.sources.tables import read_input
 
 
@@ -156,7 +157,7 @@ def signed_movements(spark: SparkSession, base: str) -> DataFrame:
 
 
 def supply_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """Six signed totals per item (covid_material)."""
+    """Six signed totals per item (supply_ledger)."""
     return supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(_supply(spark, base))))
 
 
@@ -301,7 +302,7 @@ def province_daily_series(spark: SparkSession, base: str) -> DataFrame:
 def city_province_gap(spark: SparkSession, base: str) -> DataFrame:
     """Province counts reconciled with the sum of their newest city rows."""
     feed = _region(spark, base)
-    return analytics.city_province_gap(regions.latest_province_rows(feed), regions.latest_city_rows(feed))
+    return analytics.city_province_gap(regions.latest_province_rows(feed, RECORD_COLUMNS), regions.latest_city_rows(feed))
 
 
 def history_revisions(spark: SparkSession, base: str) -> DataFrame:
@@ -316,7 +317,7 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def late_crawl_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Province deliveries that arrived after a newer crawl of the same province."""
-    return analytics.late_crawl_arrivals(regions.province_records(_region(spark, base)))
+    return analytics.late_crawl_arrivals(regions.province_records(_region(spark, base), RECORD_COLUMNS))
 
 
 def national_trend_7day(spark: SparkSession, base: str) -> DataFrame:

@@ -36,38 +36,31 @@ REGION_IDS = ["locationId", "pid"]
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp"]
 DELIVERY_KEY = ["topic", "partition", "offset"]
 
-CORRUPT = "_corrupt"
 
-
-def _strings(names: list[str], corrupt: bool = False) -> T.StructType:
+def _strings(names: list[str]) -> T.StructType:
     """A struct of string fields.
 
     Reading every member as a string keeps the JSON text of numbers, so a
     count sent as ``5`` and one sent as ``"5"`` decode alike and a value such
     as ``"-"`` can be told apart from an absent member.
     """
-    fields = [T.StructField(n, T.StringType()) for n in names]
-    if corrupt:
-        fields.append(T.StructField(CORRUPT, T.StringType()))
-    return T.StructType(fields)
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-REGION_JSON = _strings(REGION_TEXT + REGION_IDS + LEVELS, corrupt=True)
+REGION_JSON = _strings(REGION_TEXT + REGION_IDS + LEVELS)
 
 HISTORY_ELEMENT_JSON = _strings(["dateId", "provinceShortName", "locationId"] + HISTORY_MEASURES)
-HISTORY_ARRAY_JSON = T.ArrayType(HISTORY_ELEMENT_JSON)
 
-SUPPLY_JSON = _strings(["name", "from", "count"], corrupt=True)
+SUPPLY_JSON = _strings(["name", "from", "count"])
 
 CITY_ELEMENT_JSON = _strings(["cityName", "locationId"] + LEVELS)
 PROVINCE_ELEMENT_JSON = T.StructType(
     [T.StructField(n, T.StringType()) for n in ["provinceName", "provinceShortName", "locationId", "statisticsData"] + LEVELS]
     + [T.StructField("cities", T.ArrayType(CITY_ELEMENT_JSON))]
 )
-AREA_ARRAY_JSON = T.ArrayType(PROVINCE_ELEMENT_JSON)
 
 HISTORY_DOC_JSON = T.StructType(
-    [T.StructField("code", T.StringType()), T.StructField("data", T.StringType()), T.StructField(CORRUPT, T.StringType())]
+    [T.StructField("code", T.StringType()), T.StructField("data", T.StringType())]
 )
 
 FEED_SCHEMA = T.StructType(
@@ -95,6 +88,9 @@ REGION_COLUMNS = (
     + LEVELS
 )
 
+# The same without the embedded history.
+RECORD_COLUMNS = [c for c in REGION_COLUMNS if c != "statisticsData"]
+
 HISTORY_COLUMNS = ["partition", "offset", "datetime", "locationId", "provinceShortName", "dateId"] + HISTORY_MEASURES
 
 LEDGER_COLUMNS = ["buy", "assign", "donate", "consume", "needs", "storage"]
