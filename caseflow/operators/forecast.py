@@ -1,9 +1,9 @@
 """Short-range forecasts and growth-curve fits per province and per relief item.
 
-Forecasts fit a least-squares straight line to the trailing days of a daily
-series (closed form over a fixed day grid, built-in aggregates, no Python)
-and extend it over the horizon. Missing calendar days in the trailing window
-count as 0, so a quiet spell pulls the trend down instead of being skipped.
+Forecasts fit a least-squares straight line to a whole daily series, with
+weights that fade with age (built-in aggregates, no Python), and extend it
+over the horizon. Missing calendar days count as 0, so a quiet spell pulls
+the trend down instead of being skipped.
 
 The logistic fit needs an iterative search, so it runs per province through
 ``applyInPandas`` with numpy; one group is one province's daily series,
@@ -19,41 +19,39 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.columns import day_id, local_date, parse_day
 
-# Days forecast ahead, and trailing days each fit uses.
+# Days forecast ahead, and the age in days at which an observation's weight has fallen to about a third.
 FORECAST_HORIZON = 7
-TRAILING_DAYS = 14
+MEMORY_DAYS = 14
 
 
 def trend_forecast(daily: DataFrame, keys: list[str], measures: list[str], horizon: int = FORECAST_HORIZON,
-                   trailing: int = TRAILING_DAYS, floor: float | None = 0.0,
-                   ceiling: float | None = None) -> DataFrame:
-    """Per key, a least-squares line over the trailing days of each measure, extended ``horizon`` days.
-
-    ``daily`` has ``keys``, a DATE column ``_day`` and the measures. The fit
-    runs over the ``trailing`` calendar days ending at the key's last day,
-    with x = days relative to that day and a missing day counting as 0. On
-    that fixed grid the line has a closed form, slope = sum((x - mean x) * y)
-    / sum((x - mean x)^2) and level = mean y, in which missing days add
-    nothing, so only the days present are summed: one window for the last
-    day and one aggregate on the same partitioning. Output: keys, ``dateId``
-    (yyyyMMdd), ``horizon`` (1..n) and one forecast column per measure,
-    clipped to ``[floor, ceiling]`` when given.
+                   memory: int = MEMORY_DAYS, floor: float | None = 0.0, ceiling: float | None = None) -> DataFrame:
+    """Per key, a weighted least-squares line over all days of each measure, extended ``horizon`` days.
+
+    ``daily`` has ``keys``, a DATE column ``_day`` and the measures. The fit covers every calendar day from the
+    key's first to its last. A day's weight is (1 - 1/memory) to the power of its age, so old days fade but none
+    is cut off. A missing day counts as 0: it adds to the sums of weights, which depend only on the number of
+    days, and nothing to the others. Output: keys, ``dateId`` (yyyyMMdd), ``horizon`` (1..n) and one forecast
+    column per measure, clipped to ``[floor, ceiling]`` when given. One day alone gives a level line.
     """
-    x_mean = -(trailing - 1) / 2.0
-    x_spread = sum((x - x_mean) ** 2 for x in range(1 - trailing, 1))
-    last = F.max("_day").over(Window.partitionBy(*keys))
-    dated = daily.withColumn("_last", last).withColumn("_x", F.datediff(F.col("_day"), F.col("_last")))
-    recent = dated.where(F.col("_x") > F.lit(-trailing))
-    fits = recent.groupBy(*keys, "_last").agg(
-        *[(F.sum(F.coalesce(F.col(m), F.lit(0)).cast("double")) / F.lit(float(trailing))).alias(f"_mean_{m}")
-          for m in measures],
-        *[(F.sum((F.col("_x") - F.lit(x_mean)) * F.coalesce(F.col(m), F.lit(0)).cast("double"))
-           / F.lit(x_spread)).alias(f"_slope_{m}") for m in measures],
-    )
+    fade, whole = 1 - 1 / memory, Window.partitionBy(*keys)
+    dated = daily.withColumns({"_last": F.max("_day").over(whole), "_first": F.min("_day").over(whole)})
+    dated = dated.withColumn("_age", F.datediff("_last", "_day").cast("double"))
+    weight = F.pow(F.lit(fade), F.col("_age"))
+    value = {m: F.coalesce(F.col(m), F.lit(0)).cast("double") for m in measures}
+    sums = dated.groupBy(*keys, "_first", "_last").agg(
+        *[F.sum(weight * value[m]).alias(f"_sum_{m}") for m in measures],
+        *[F.sum(weight * F.col("_age") * value[m]).alias(f"_moment_{m}") for m in measures])
+    ages = F.sequence(F.lit(0), F.datediff("_last", "_first"))
+    total = lambda power: F.aggregate(ages, F.lit(0.0), lambda t, age: t + F.pow(F.lit(fade), age) * F.pow(age.cast("double"), F.lit(float(power))))
+    sums = sums.withColumns({f"_w{power}": total(power) for power in range(3)})
+    width = F.nullif(F.col("_w0") * F.col("_w2") - F.col("_w1") * F.col("_w1"), F.lit(0.0))
+    slope = {m: F.coalesce((F.col("_w0") * F.col(f"_moment_{m}") - F.col("_w1") * F.col(f"_sum_{m}")) / width, F.lit(0.0)) for m in measures}
+    fits = sums.withColumns({f"_fall_{m}": slope[m] for m in measures})
     ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     cols = []
     for m in measures:
-        value = F.col(f"_mean_{m}") + F.col(f"_slope_{m}") * (F.col("horizon") - F.lit(x_mean))
+        value = (F.col(f"_sum_{m}") - F.col(f"_fall_{m}") * F.col("_w1")) / F.col("_w0") - F.col(f"_fall_{m}") * F.col("horizon")
         if floor is not None:
             value = F.greatest(value, F.lit(floor))
         if ceiling is not None:
@@ -66,25 +64,25 @@ def trend_forecast(daily: DataFrame, keys: list[str], measures: list[str], horiz
 
 
 def province_incr_forecast(filled_history: DataFrame, horizon: int = FORECAST_HORIZON,
-                           trailing: int = TRAILING_DAYS) -> DataFrame:
+                           memory: int = MEMORY_DAYS) -> DataFrame:
     """Daily new confirmed cases forecast per province (never below 0).
 
     Takes the gap-filled daily history (one row per province and calendar day).
     """
     daily = filled_history.select("locationId", parse_day(F.col("dateId")).alias("_day"), "confirmedIncr")
-    out = trend_forecast(daily, ["locationId"], ["confirmedIncr"], horizon, trailing, floor=0.0)
+    out = trend_forecast(daily, ["locationId"], ["confirmedIncr"], horizon, memory, floor=0.0)
     return out.withColumnRenamed("confirmedIncr", "forecast_incr")
 
 
 def supply_demand_forecast(signed_with_time: DataFrame, tz: str = "Asia/Shanghai", horizon: int = FORECAST_HORIZON,
-                           trailing: int = TRAILING_DAYS) -> DataFrame:
+                           memory: int = MEMORY_DAYS) -> DataFrame:
     """Daily consumption and demand forecast per item, as the ledger books them (0 or negative).
 
     Days are local calendar days of the arrival time in ``tz``.
     """
     daily = signed_with_time.groupBy("name", F.to_date(local_date(F.col("timestamp"), tz)).alias("_day")).agg(
         F.sum("consume").alias("consume"), F.sum("needs").alias("needs"))
-    out = trend_forecast(daily, ["name"], ["consume", "needs"], horizon, trailing, floor=None, ceiling=0.0)
+    out = trend_forecast(daily, ["name"], ["consume", "needs"], horizon, memory, floor=None, ceiling=0.0)
     day = F.date_format(parse_day(F.col("dateId")), "yyyy-MM-dd")
     return out.select("name", day.alias("day"), "horizon", "consume", "needs")
 

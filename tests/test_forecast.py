@@ -23,9 +23,10 @@ def test_incr_forecast_matches_numpy_fit(spark):
     for loc, days in series.items():
         last = max(days)
         last_day = dt.datetime.strptime(last, "%Y%m%d").date()
-        xs = np.arange(-13, 1, dtype=float)
+        span = (last_day - dt.datetime.strptime(min(days), "%Y%m%d").date()).days
+        xs = np.arange(-span, 1, dtype=float)
         ys = np.array([days.get((last_day + dt.timedelta(days=int(x))).strftime("%Y%m%d"), 0) for x in xs], float)
-        slope, intercept = np.polyfit(xs, ys, 1)
+        slope, intercept = np.polyfit(xs, ys, 1, w=np.sqrt((13 / 14) ** -xs)) if span else (0.0, ys[0])
         rows = sorted((r for r in got if r.locationId == loc), key=lambda r: r.horizon)
         assert [r.horizon for r in rows] == list(range(1, 8))
         for r in rows:
@@ -33,6 +34,14 @@ def test_incr_forecast_matches_numpy_fit(spark):
             assert r.dateId == (last_day + dt.timedelta(days=r.horizon)).strftime("%Y%m%d")
 
 
+def test_days_long_past_still_move_a_forecast(spark):
+    start = dt.date(2022, 3, 1)
+    rows = [(k, start + dt.timedelta(days=i), 90 if k == 2 and i == 0 else 10) for k in (1, 2) for i in range(40)] + [(3, start, 5)]
+    daily = spark.createDataFrame(rows, "k int, _day date, n int")
+    first = {r.k: r.n for r in forecast.trend_forecast(daily, ["k"], ["n"]).where("horizon = 1").collect()}
+    assert math.isclose(first[1], 10) and first[2] < 9.99 and first[3] == 5
+
+
 def test_supply_forecast_shape(spark):
     path = scale_dir("sf0.01")
     rows = jobs.supply_demand_forecast(spark, path).collect()
