@@ -39,7 +39,6 @@ from caseflow.operators.cases import DEFAULT_SNAPSHOT_PROVINCE, IMPORTED_LABEL
 from caseflow.operators.monitoring import DEFAULT_GROUP
 from caseflow.operators.ranking import global_rank
 from caseflow.schemas import DELIVERY_KEY, HISTORY_MEASURES, LEDGER_COLUMNS, LEVELS, TREND
-from caseflow.sources.tables import spread
 from caseflow.streaming.merge import add_totals, in_groups, replace_groups, upsert_newest
 from caseflow.streaming.positions import PROGRESS_SCHEMA, advance, unread
 from caseflow.streaming.store import VersionedTable, version_base
@@ -119,7 +118,7 @@ def _rejects(parsed: DataFrame) -> DataFrame:
 def _unread_batch(batch: DataFrame, store: Store, version: int, group: str):
     """The batch's unread messages and the stored positions, cached while the job makes its passes."""
     progress = store.progress.read(before=version)
-    fresh = unread(spread(batch), progress, group).persist()
+    fresh = unread(batch, progress, group).persist()
     try:
         yield fresh, progress
     finally:
@@ -129,7 +128,7 @@ def _unread_batch(batch: DataFrame, store: Store, version: int, group: str):
 # Supply ledger ----------------------------------------------------------------
 
 def apply_supply_ledger(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
-    """Add one batch of supply movements to the item ledger ``covid_material``.
+    """Add one batch of supply movements to the item ledger ``supply_ledger``.
 
     Also stores the batch's rejects (``supply_rejects``) and the feed
     positions (``t_offset``).
@@ -140,7 +139,7 @@ def apply_supply_ledger(batch: DataFrame, root: str, version: int, group: str =
         try:
             booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
             movements = supplies.signed_movements(booked.select("name", "kind", "count"))
-            ledger = store.table("covid_material", LEDGER_SCHEMA)
+            ledger = store.table("supply_ledger", LEDGER_SCHEMA)
             # One aggregate over stored totals and the batch's movements; the partial
             # aggregate sums each task's movements per item before the shuffle.
             merged = add_totals(ledger.read(before=version), movements, ["name"], LEDGER_COLUMNS)

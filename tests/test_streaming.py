@@ -17,7 +17,7 @@ LEDGER = ["buy", "assign", "donate", "consume", "needs", "storage"]
 
 
 def _ledger(spark, root):
-    return {r.name: tuple(r[c] for c in LEDGER) for r in S.read_result(spark, root, "covid_material",
+    return {r.name: tuple(r[c] for c in LEDGER) for r in S.read_result(spark, root, "supply_ledger",
                                                                           S.LEDGER_SCHEMA).collect()}
 
 
@@ -36,12 +36,12 @@ def test_ledger_stream_restart_and_replay(spark):
 
     first.coalesce(1).write.parquet(f"{landing}/a")
     run()
-    assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, 0, 0, 175), "一次性橡胶手套/副": (3313, 0, 0, 0, 0, 3313)}
+    assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, 0, 0, 175), "折叠担架/副": (1740, 0, 0, 0, 0, 1740)}
     second.coalesce(1).write.parquet(f"{landing}/b")
     first.coalesce(1).write.parquet(f"{landing}/c")  # the first batch delivered again
     run()
     assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, -40, -200, -65),
-                                    "一次性橡胶手套/副": (3313, 0, 0, 0, 0, 3313)}
+                                    "折叠担架/副": (1740, 0, 0, 0, 0, 1740)}
     rejects = S.read_result(spark, root, "supply_rejects", S.REJECTS_SCHEMA, appended=True).collect()
     assert [(r.offset, r.reason) for r in rejects] == [(6, "unknown_kind")]
     progress = S.read_result(spark, root, "t_offset", S.PROGRESS_SCHEMA).collect()
