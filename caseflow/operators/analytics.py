@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.columns import day_id, parse_day
+from caseflow.functions.columns import day_id, local_date, parse_day
 from caseflow.operators import regions
 from caseflow.operators.latest import latest_per_key
+from caseflow.operators.scalars import with_scalars
 from caseflow.schemas import DELIVERY_KEY, REGION_COLUMNS, TREND
 
 
@@ -253,3 +254,64 @@ def approx_incr_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("_q")[1].cast("bigint").alias("p90"),
         F.col("_q")[2].cast("bigint").alias("p99"),
     )
+
+
+def surge_alerts(history: DataFrame, baseline_days: int = 7, deviations: int = 3) -> DataFrame:
+    """Days with far more new cases than a province's baseline: the days just before, none of them missing.
+
+    A day is an alert if it exceeds the baseline's mean by more than ``deviations`` sample standard deviations.
+    The comparison is made on squared whole numbers, so rounding decides nothing; counts may have 15 digits.
+    """
+    n = baseline_days
+    days = _days(history).select("locationId", "dateId", "provinceShortName", "confirmedIncr",
+                                 F.unix_date("_day").alias("_n"), F.col("confirmedIncr").cast("decimal(16,0)").alias("_x"))
+    before = Window.partitionBy("locationId").orderBy("_n").rangeBetween(-n, -1)
+    days = days.select("*", F.count(F.lit(1)).over(before).alias("_days"), F.sum("_x").over(before).alias("_sum"),
+                       F.sum(F.col("_x") * F.col("_x")).over(before).alias("_squares")).where(F.col("_days") == n)
+    whole = lambda column: column.cast("decimal(38,0)")
+    above = whole(F.col("_x") * n - F.col("_sum"))  # n times the excess over the mean
+    spread = whole(F.col("_squares") * n) - whole(F.col("_sum") * F.col("_sum"))  # n (n - 1) times the variance
+    alert = (above > 0) & (whole(above * above) * (n - 1) > spread * (deviations**2 * n))
+    return days.where(alert).select(
+        "locationId", "dateId", "provinceShortName", "confirmedIncr",
+        (F.col("_sum").cast("double") / n).alias("baseline_mean"),
+        F.sqrt(spread.cast("double") / (n * (n - 1))).alias("baseline_sd"),
+    )
+
+
+def city_new_cases(cities: DataFrame) -> DataFrame:
+    """New confirmed cases per city since its previous crawl date; corrections can make them negative."""
+    crawls = Window.partitionBy("provinceShortName", "cityName").orderBy("datetime")
+    dated = cities.where(F.col("datetime").isNotNull()).select(
+        "datetime", "provinceShortName", "cityName", F.lag("datetime").over(crawls).alias("previous_datetime"),
+        "confirmedCount", (F.col("confirmedCount") - F.lag("confirmedCount").over(crawls)).alias("new_cases"))
+    return dated.where(F.col("previous_datetime").isNotNull())
+
+
+def demand_follows_cases(movements: DataFrame, trend: DataFrame, tz: str, most_lag: int = 14) -> DataFrame:
+    """Per item and lag, the correlation of its daily demand with national new cases ``lag_days`` earlier.
+
+    ``movements`` has ``name``, ``needs`` and ``timestamp``. Days without demand count as 0, from the first to
+    the last day with any movement. Only days with demand are joined; the others add nothing to the sums that
+    the correlation is made of, apart from their number. NULL if either side is constant.
+    """
+    day = F.to_date(local_date(F.col("timestamp"), tz))
+    daily = movements.groupBy("name", day.alias("_day")).agg((-F.sum("needs")).cast("decimal(18,0)").alias("_d"))
+    span = daily.agg(F.min("_day").alias("_from"), F.max("_day").alias("_to"))
+    lags = F.explode(F.sequence(F.lit(0), F.lit(most_lag))).alias("lag_days")
+    cases = _days(trend).select("_day", F.col("confirmedIncr").cast("decimal(18,0)").alias("_c"), lags)
+    cases = cases.withColumn("_day", F.date_add("_day", F.col("lag_days")))
+    cases = with_scalars(cases, span).where(F.col("_day").between(F.col("_from"), F.col("_to"))).select("_day", "lag_days", "_c")
+    per_lag = cases.groupBy("lag_days").agg(F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_sc"), F.sum(F.col("_c") * F.col("_c")).alias("_scc"))
+    met = daily.where(F.col("_d") != 0).join(cases, "_day").groupBy("name", "lag_days").agg(
+        F.sum("_d").alias("_sd"), F.sum(F.col("_d") * F.col("_d")).alias("_sdd"), F.sum(F.col("_d") * F.col("_c")).alias("_sdc"))
+    rows = daily.select("name").distinct().select("name", lags).join(per_lag, "lag_days", "left").join(met, ["name", "lag_days"], "left")
+    value = lambda column: F.coalesce(F.col(column), F.lit(0)).cast("decimal(38,0)")
+    whole = lambda column: column.cast("decimal(38,0)")
+    n = value("_n")
+    together = whole(n * value("_sdc")) - whole(value("_sd") * value("_sc"))
+    demand = whole(n * value("_sdd")) - whole(value("_sd") * value("_sd"))
+    national = whole(n * value("_scc")) - whole(value("_sc") * value("_sc"))
+    correlation = together.cast("double") / (F.sqrt(demand.cast("double")) * F.sqrt(national.cast("double")))
+    return rows.select("name", "lag_days", F.coalesce("_n", F.lit(0)).cast("bigint").alias("days"),
+                       F.when((demand > 0) & (national > 0), correlation).alias("correlation"))

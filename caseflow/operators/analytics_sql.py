@@ -7,6 +7,7 @@ test suite and compared with the Spark operators.
 from __future__ import annotations
 
 from caseflow.operators.regions_sql import REGION_PARSED_CTE
+from caseflow.operators.supplies_sql import SUPPLY_PARSED_CTE
 
 
 def _with(extra: str, body: str) -> str:
@@ -136,3 +137,42 @@ IMPORT_SHARE_OF_PROVINCE_SQL = _with(
        ELSE CAST(100 * i.confirmedCount AS DOUBLE) / CAST(s.confirmedCount AS DOUBLE) END AS share
 FROM imports_latest i JOIN snapshot s ON s.datetime = i.datetime AND s.locationId = i.pid""",
 )
+
+SURGE_ALERTS_SQL = _with(
+    _DAYS,
+    """SELECT d.locationId, d.dateId, any_value(d.provinceShortName) AS provinceShortName,
+  any_value(d.confirmedIncr) AS confirmedIncr, avg(b.confirmedIncr) AS baseline_mean,
+  stddev_samp(b.confirmedIncr) AS baseline_sd
+FROM days d JOIN days b ON b.locationId = d.locationId AND b.day BETWEEN d.day - INTERVAL 7 DAY AND d.day - INTERVAL 1 DAY
+GROUP BY d.locationId, d.dateId
+HAVING count(*) = 7 AND any_value(d.confirmedIncr) > avg(b.confirmedIncr) + 3 * stddev_samp(b.confirmedIncr)""",
+)
+
+CITY_NEW_CASES_SQL = _with(
+    "",
+    """SELECT c.datetime, c.provinceShortName, c.cityName, max(p.datetime) AS previous_datetime, c.confirmedCount,
+  c.confirmedCount - max_by(p.confirmedCount, p.datetime) AS new_cases
+FROM latest_cities c JOIN latest_cities p
+  ON p.provinceShortName = c.provinceShortName AND p.cityName = c.cityName AND p.datetime < c.datetime
+GROUP BY c.datetime, c.provinceShortName, c.cityName, c.confirmedCount""",
+)
+
+DEMAND_FOLLOWS_CASES_SQL = f"""
+WITH national AS (
+  WITH {REGION_PARSED_CTE}
+  SELECT CAST(try_strptime(dateId, '%Y%m%d') AS DATE) AS day, confirmedIncr AS cases FROM trend
+),
+daily AS (
+  WITH {SUPPLY_PARSED_CTE}
+  SELECT name, CAST(timezone('Asia/Shanghai', "timestamp") AS DATE) AS day, -sum(needs) AS demand FROM signed GROUP BY ALL
+),
+calendar AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily),
+pairs AS (
+  SELECT name, lag_days, c.day, n.cases, CASE WHEN n.cases IS NOT NULL THEN COALESCE(d.demand, 0) END AS demand
+  FROM (SELECT DISTINCT name FROM daily) CROSS JOIN range(15) AS lags(lag_days) CROSS JOIN calendar c
+  LEFT JOIN daily d USING (name, day)
+  LEFT JOIN national n ON n.day = c.day - CAST(lag_days AS INTEGER)
+)
+SELECT name, CAST(lag_days AS INTEGER) AS lag_days, count(cases) AS days,
+  CASE WHEN min(cases) < max(cases) AND min(demand) < max(demand) THEN corr(CAST(demand AS DOUBLE), cases) END AS correlation
+FROM pairs GROUP BY ALL"""

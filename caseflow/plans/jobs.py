@@ -23,6 +23,13 @@ def _supply(spark: SparkSession, base: str) -> DataFrame:
     return read_input(spark, base, "supply_feed")
 
 
+def _signed_with_time(spark: SparkSession, base: str) -> DataFrame:
+    """Signed movements with their arrival times, one per distinct delivery."""
+    parsed = supplies.parse_supply_messages(_supply(spark, base))
+    booked = parsed.where(parsed.reason.isNull()).dropDuplicates(["topic", "partition", "offset"])
+    return supplies.signed_movements(booked.select("name", "kind", "count", "timestamp"))
+
+
 # Region feed decoding ---------------------------------------------------------
 
 def decode_regions(spark: SparkSession, base: str) -> DataFrame:
@@ -168,10 +175,7 @@ def stock_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def supply_daily_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Per item and local day: stock in, stock out and running stock."""
-    parsed = supplies.parse_supply_messages(_supply(spark, base))
-    booked = parsed.where(parsed.reason.isNull()).dropDuplicates(["topic", "partition", "offset"])
-    deltas = supplies.signed_movements(booked.select("name", "kind", "count", "timestamp"))
-    return supplies.daily_ledger(deltas)
+    return supplies.daily_ledger(_signed_with_time(spark, base))
 
 
 def approx_item_heavy_hitters(spark: SparkSession, base: str) -> DataFrame:
@@ -346,6 +350,22 @@ def import_share_of_province(spark: SparkSession, base: str) -> DataFrame:
     return analytics.import_share_of_province(cases.imported_cases(feed, "latest"), cases.province_snapshot(feed))
 
 
+def surge_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a province reports far more new cases than in the week before."""
+    return analytics.surge_alerts(regions.latest_history_days(_region(spark, base)))
+
+
+def city_new_cases(spark: SparkSession, base: str) -> DataFrame:
+    """New confirmed cases per city between its crawl dates."""
+    return analytics.city_new_cases(regions.latest_city_rows(_region(spark, base)))
+
+
+def demand_follows_cases(spark: SparkSession, base: str) -> DataFrame:
+    """How closely each relief item's daily demand follows national new cases of up to two weeks earlier."""
+    trend = cases.national_trend(_region(spark, base), "latest")
+    return analytics.demand_follows_cases(_signed_with_time(spark, base), trend, supplies.LEDGER_TIME_ZONE)
+
+
 def approx_distinct_cities(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct city names per province."""
     parsed = regions.parse_region_messages(_region(spark, base))
@@ -369,10 +389,7 @@ def province_incr_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def supply_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next seven days of consumption and demand per relief item from a trailing linear trend."""
-    parsed = supplies.parse_supply_messages(_supply(spark, base))
-    booked = parsed.where(parsed.reason.isNull()).dropDuplicates(["topic", "partition", "offset"])
-    signed = supplies.signed_movements(booked.select("name", "kind", "count", "timestamp"))
-    return forecast.supply_demand_forecast(signed)
+    return forecast.supply_demand_forecast(_signed_with_time(spark, base))
 
 
 def growth_curve_fit(spark: SparkSession, base: str) -> DataFrame:

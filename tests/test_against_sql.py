@@ -64,6 +64,9 @@ CASES = {
     "province_incr_rank": (jobs.province_incr_rank, A.PROVINCE_INCR_RANK_SQL),
     "weekly_national_trend": (jobs.weekly_national_trend, A.WEEKLY_NATIONAL_TREND_SQL),
     "doubling_time": (jobs.doubling_time, A.DOUBLING_TIME_SQL),
+    "surge_alerts": (jobs.surge_alerts, A.SURGE_ALERTS_SQL),
+    "city_new_cases": (jobs.city_new_cases, A.CITY_NEW_CASES_SQL),
+    "demand_follows_cases": (jobs.demand_follows_cases, A.DEMAND_FOLLOWS_CASES_SQL),
     "import_share_of_province": (jobs.import_share_of_province, A.IMPORT_SHARE_OF_PROVINCE_SQL),
 }
 
