@@ -15,14 +15,16 @@ document side holds at most one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.functions.columns import evaluate_once, int_key_bytes, integer_text, json_object, json_objects, lenient_count, local_date
 from caseflow.functions.pages import bracketed, has_script, script_content
 from caseflow.operators.latest import latest_per_key
-from caseflow.schemas import HISTORY_DOC_JSON, LEVELS, PROVINCE_ELEMENT_JSON
+from caseflow.schemas import FEED_SCHEMA, HISTORY_DOC_JSON, LEVELS, PROVINCE_ELEMENT_JSON
 
 # Time zone whose calendar date stamps a crawl.
 CRAWL_TIME_ZONE = "Asia/Shanghai"
@@ -30,9 +32,20 @@ CRAWL_TIME_ZONE = "Asia/Shanghai"
 # Number of partitions of the region topic.
 REGION_PARTITIONS = 3
 
+# The topic of region messages.
+REGION_TOPIC = "region_stats"
+
+# Order of messages in the feed: by page, then by place in the page's array.
+PAGE_PLACE, ARRAY_PLACE = "page_place", "array_place"
+
 _DOC_ARRAY = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
 
 
+def _kept(pages: DataFrame) -> list[str]:
+    """Columns that travel from a page to its records."""
+    return [c for c in ("url", "fetched_at", PAGE_PLACE) if c in pages.columns]
+
+
 def _page_payloads(pages: DataFrame) -> DataFrame:
     body = F.col("body")
     found = F.struct(
@@ -40,10 +53,11 @@ def _page_payloads(pages: DataFrame) -> DataFrame:
         has_script(body).alias("has_script"),
         F.when(body.isNull(), F.lit("")).otherwise(bracketed(script_content(body))).alias("payload"),
     )
-    scanned = pages.select("url", "fetched_at", evaluate_once(found).alias("_s"))
+    kept = _kept(pages)
+    scanned = pages.select(*kept, evaluate_once(found).alias("_s"))
     payload = F.col("_s.payload")
     parsed = scanned.select(
-        "url", "fetched_at", "_s",
+        *kept, "_s",
         evaluate_once(F.when(payload != "", json_objects(payload, PROVINCE_ELEMENT_JSON))).alias("_provinces"),
     )
     reason = (
@@ -52,7 +66,7 @@ def _page_payloads(pages: DataFrame) -> DataFrame:
         .when(payload == "", F.lit("no_array"))
         .when(F.col("_provinces").isNull(), F.lit("bad_json"))
     )
-    return parsed.select("url", "fetched_at", payload.alias("payload"), "_provinces", reason.alias("reason"))
+    return parsed.select(*kept, payload.alias("payload"), "_provinces", reason.alias("reason"))
 
 
 def extract_area_json(pages: DataFrame) -> DataFrame:
@@ -68,20 +82,15 @@ def page_rejects(pages: DataFrame) -> DataFrame:
 def _province_elements(pages: DataFrame, tz: str) -> DataFrame:
     good = _page_payloads(pages).where(F.col("reason").isNull())
     return good.select(
-        "url", "fetched_at", local_date(F.col("fetched_at"), tz).alias("datetime"),
-        F.explode("_provinces").alias("_p"),
+        *_kept(good), local_date(F.col("fetched_at"), tz).alias("datetime"),
+        F.posexplode("_provinces").alias(ARRAY_PLACE, "_p"),
     )
 
 
-def parse_provinces(pages: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
-    """One row per province element of every valid page, stamped with the local crawl date.
-
-    ``statisticsData`` is the history URL as given; ``n_cities`` the length
-    of the element's city array (0 when absent).
-    """
-    p = F.col("_p")
-    return _province_elements(pages, tz).select(
-        "url", "fetched_at", "datetime",
+def _provinces(pages: DataFrame, tz: str) -> DataFrame:
+    p, elements = F.col("_p"), _province_elements(pages, tz)
+    return elements.select(
+        *_kept(elements), ARRAY_PLACE, "datetime",
         p["provinceName"].alias("provinceName"),
         p["provinceShortName"].alias("provinceShortName"),
         integer_text(p["locationId"], "int").alias("locationId"),
@@ -91,19 +100,27 @@ def parse_provinces(pages: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
     )
 
 
-def flatten_cities(pages: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
-    """One row per city element, inheriting the parent's names, crawl date and id (as ``pid``)."""
+def parse_provinces(pages: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
+    """One row per province element of every valid page, stamped with the local crawl date.
+
+    ``statisticsData`` is the history URL as given; ``n_cities`` the length
+    of the element's city array (0 when absent).
+    """
+    return _provinces(pages, tz).drop(ARRAY_PLACE)
+
+
+def _cities(pages: DataFrame, tz: str) -> DataFrame:
     provinces = _province_elements(pages, tz)
     cities = provinces.select(
-        "url", "fetched_at", "datetime",
+        *_kept(provinces), F.col(ARRAY_PLACE).alias("_province_place"), "datetime",
         F.col("_p.provinceName").alias("provinceName"),
         F.col("_p.provinceShortName").alias("provinceShortName"),
         integer_text(F.col("_p.locationId"), "int").alias("pid"),
-        F.explode("_p.cities").alias("_c"),
+        F.posexplode("_p.cities").alias("_city_place", "_c"),
     )
     c = F.col("_c")
     return cities.select(
-        "url", "fetched_at", "datetime", "provinceName", "provinceShortName",
+        *_kept(cities), F.struct("_province_place", "_city_place").alias(ARRAY_PLACE), "datetime", "provinceName", "provinceShortName",
         c["cityName"].alias("cityName"),
         integer_text(c["locationId"], "int").alias("locationId"),
         "pid",
@@ -111,6 +128,11 @@ def flatten_cities(pages: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
     )
 
 
+def flatten_cities(pages: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
+    """One row per city element, inheriting the parent's names, crawl date and id (as ``pid``)."""
+    return _cities(pages, tz).drop(ARRAY_PLACE)
+
+
 def newest_documents(docs: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
     """Per (url, local fetch date): the newest fetch, with its history array and failure reason.
 
@@ -140,7 +162,7 @@ def newest_documents(docs: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
 
 
 def _with_history(pages: DataFrame, docs: DataFrame, tz: str) -> DataFrame:
-    provinces = parse_provinces(pages, tz)
+    provinces = _provinces(pages, tz)
     newest = newest_documents(docs, tz)
     joined = provinces.join(
         newest,
@@ -149,7 +171,7 @@ def _with_history(pages: DataFrame, docs: DataFrame, tz: str) -> DataFrame:
     )
     found = newest["url"].isNotNull()
     return joined.select(
-        provinces["url"], provinces["fetched_at"], "datetime", "provinceName", "provinceShortName", "locationId",
+        *(provinces[c] for c in _kept(provinces)), ARRAY_PLACE, "datetime", "provinceName", "provinceShortName", "locationId",
         provinces["statisticsData"].alias("history_url"),
         F.coalesce(F.col("history"), F.lit("[]")).alias("statisticsData"),
         F.coalesce(F.col("history_days"), F.lit(0)).cast("int").alias("history_days"),
@@ -178,19 +200,18 @@ def history_fetch_failures(pages: DataFrame, docs: DataFrame, tz: str = CRAWL_TI
     )
 
 
-def encode_region_messages(pages: DataFrame, docs: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
-    """City and province records as integer-keyed JSON messages.
-
-    ``to_json`` leaves null fields out. Cities are keyed by ``pid`` and
-    provinces by ``locationId``, so a province and its cities share a key.
-    """
-    cities = flatten_cities(pages, tz).select(
+def _encoded(pages: DataFrame, docs: DataFrame, tz: str) -> DataFrame:
+    cities, provinces = _cities(pages, tz), _with_history(pages, docs, tz)
+    cities = cities.select(
+        *_kept(cities), ARRAY_PLACE,
         F.col("pid").alias("key"),
         F.lit("city").alias("level"),
         F.to_json(F.struct("provinceName", "provinceShortName", "cityName", *LEVELS, "locationId", "pid",
                            "datetime")).alias("value"),
     )
-    provinces = _with_history(pages, docs, tz).select(
+    provinces = provinces.select(
+        # A province is sent after its cities.
+        *_kept(provinces), F.struct(F.col(ARRAY_PLACE).alias("_province_place"), F.lit(2**31 - 1).alias("_city_place")).alias(ARRAY_PLACE),
         F.col("locationId").alias("key"),
         F.lit("province").alias("level"),
         F.to_json(F.struct("provinceName", "provinceShortName", *LEVELS, "locationId", "statisticsData",
@@ -199,26 +220,68 @@ def encode_region_messages(pages: DataFrame, docs: DataFrame, tz: str = CRAWL_TI
     return cities.unionByName(provinces)
 
 
+def encode_region_messages(pages: DataFrame, docs: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
+    """City and province records as integer-keyed JSON messages.
+
+    ``to_json`` leaves null fields out. Cities are keyed by ``pid`` and
+    provinces by ``locationId``, so a province and its cities share a key.
+    """
+    return _encoded(pages, docs, tz).select("key", "level", "value")
+
+
+def ordered_messages(pages: DataFrame, docs: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:
+    """The same messages with their ``timestamp``, the page's fetch time, and their place in the feed.
+
+    Pages go by fetch time, then URL, then body; the records of a page by their places in its array.
+    """
+    same_fetch = Window.partitionBy("fetched_at", "url").orderBy("body")
+    pages = pages.withColumn(PAGE_PLACE, F.row_number().over(same_fetch))
+    return _encoded(pages, docs, tz).select(
+        "key", "level", "value", F.col("fetched_at").alias("timestamp"),
+        F.struct("fetched_at", "url", PAGE_PLACE, ARRAY_PLACE).alias("place"))
+
+
 def route_messages(messages: DataFrame, partitions: int = REGION_PARTITIONS) -> DataFrame:
     """Topic partition per message: the non-negative remainder of key by ``partitions``."""
     return messages.withColumn("partition", F.pmod(F.col("key"), F.lit(partitions)).cast("int"))
 
 
-def publish_messages(messages: DataFrame, target: str, partitions: int = REGION_PARTITIONS,
-                     mode: str = "append", topic: str | None = None) -> None:
-    """Publish routed messages.
+def balanced_partitions(deliveries: DataFrame, partitions: int) -> DataFrame:
+    """A topic partition for each ``key``, so that partitions get about equally many deliveries.
 
-    With ``topic`` set, ``target`` names the Kafka brokers and each message
-    goes to its computed partition with its key as a 4-byte big-endian
-    integer; otherwise the messages are written to the feed folder
-    ``target``, one sub-folder per topic partition.
+    ``deliveries`` has one row per key with its number of ``deliveries``. Keys are laid end to end, each as long
+    as its number of deliveries, and the line is cut into equal parts; a key belongs to the part it begins in. No
+    part exceeds its share by more than one key. The running total is taken in buckets of keys, then over buckets.
+    """
+    bucket = F.pmod(F.xxhash64("key"), F.lit(1024))
+    rows = deliveries.withColumn("_bucket", bucket)
+    buckets = rows.groupBy("_bucket").agg(F.sum("deliveries").alias("_in_bucket"))
+    all_buckets = Window.partitionBy(F.lit(0))  # at most 1024 rows
+    before = Window.unboundedPreceding, -1
+    buckets = buckets.select("_bucket", F.sum("_in_bucket").over(all_buckets).alias("_total"), F.coalesce(
+        F.sum("_in_bucket").over(all_buckets.orderBy("_bucket").rowsBetween(*before)), F.lit(0)).alias("_earlier"))
+    inside = F.coalesce(F.sum("deliveries").over(Window.partitionBy("_bucket").orderBy("key").rowsBetween(*before)), F.lit(0))
+    rows = rows.withColumn("_inside", inside).join(buckets, "_bucket")
+    begin = F.col("_earlier") + F.col("_inside")
+    return rows.select("key", "deliveries", F.floor(begin * partitions / F.col("_total")).cast("int").alias("partition"))
+
+
+def write_feed(messages: DataFrame, folder: str, order: Sequence[str], topic: str = REGION_TOPIC, first_offset: int = 0) -> None:
+    """Append messages to a feed folder that :func:`~caseflow.sources.tables.read_feed_stream` can read.
+
+    ``messages`` has ``key``, ``value``, ``partition`` and ``timestamp``; further columns are stored too. Offsets
+    rise from ``first_offset`` in the order of the ``order`` columns, with gaps: a range sort spreads the messages
+    over tasks, and each task numbers its own range. The folder has a sub-folder for each topic partition.
     """
-    routed = route_messages(messages, partitions)
-    if topic is not None:
-        (routed.select(int_key_bytes(F.col("key")).alias("key"), "value", "partition", F.lit(topic).alias("topic"))
-         .write.format("kafka").option("kafka.bootstrap.servers", target).save())
-        return
-    routed.write.mode(mode).partitionBy("partition").parquet(target)
+    numbered = messages.orderBy(*order).withColumn("offset", F.monotonically_increasing_id() + first_offset)
+    new = [c for c in order if c not in FEED_SCHEMA.names]
+    numbered.withColumn("topic", F.lit(topic)).drop(*new).write.mode("append").partitionBy("partition").parquet(folder)
+
+
+def send_messages(messages: DataFrame, brokers: str, topic: str) -> None:
+    """Send routed messages to Kafka, each to its partition, with its key as a 4-byte big-endian integer."""
+    (messages.select(int_key_bytes(F.col("key")).alias("key"), "value", "partition", F.lit(topic).alias("topic"))
+     .write.format("kafka").option("kafka.bootstrap.servers", brokers).save())
 
 
 def crawl_national_summary(pages: DataFrame, tz: str = CRAWL_TIME_ZONE) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators.scalars import with_scalars
+from caseflow.schemas import LEVELS
 
 
 def _on_date(df: DataFrame, date: str | None, pick: DataFrame) -> DataFrame:
@@ -98,6 +99,26 @@ _TREND_COLUMNS = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCou
 _SUPPLY_COLUMNS = ["buy", "assign", "donate", "consume", "needs", "storage"]
 
 
+def _figures(report: str, df: DataFrame, name: str, series: dict[str, str]) -> DataFrame:
+    """One row per figure: ``series`` maps measures to the names they are shown under."""
+    shown = F.explode(F.array(*(F.struct(F.lit(s).alias("series"), F.col(c).cast("bigint").alias("value")) for c, s in series.items())))
+    return df.select(F.lit(report).alias("report"), F.col(name).alias("name"), shown.alias("_f")).select("report", "name", "_f.*")
+
+
+def dashboard(summary: DataFrame, snapshot: DataFrame, trend: DataFrame, imports: DataFrame, ledger: DataFrame) -> DataFrame:
+    """All reports of the newest date in ``summary``, one row per displayed figure.
+
+    Trend and supplies don't depend on the date. Without a summary they are all there is.
+    """
+    date = newest_date(summary).first()[0] or ""
+    value = {"value": "value"}
+    return (_figures("summary", summary_report(summary, date), "datetime", {m: m for m in LEVELS})
+            .union(_figures("map", province_map_report(snapshot, date), "name", value))
+            .union(_figures("trend", trend, "dateId", dict(zip(_TREND_COLUMNS, TREND_LABELS_ZH))))
+            .union(_figures("imports", top_imports(imports, date), "name", value))
+            .union(_figures("supplies", ledger, "name", dict(zip(_SUPPLY_COLUMNS, SUPPLY_LABELS_ZH)))))
+
+
 def trend_report(trend: DataFrame, labels: str | None = None) -> DataFrame:
     """Every day of the national trend in day order; ``labels="zh"`` gives the chart's column names."""
     names = TREND_LABELS_ZH if labels == "zh" else _TREND_COLUMNS

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import analytics, cases, forecast, ingest, monitoring, regions, reports, supplies
 from caseflow.schemas import RECORD_COLUMNS
-from caseflow.sources.tables import read_input
+from caseflow.sources.tables import next_offset, read_input
 
 
 def _region(spark: SparkSession, base: str) -> DataFrame:
@@ -253,22 +253,19 @@ def encode_region_messages(spark: SparkSession, base: str) -> DataFrame:
     return ingest.encode_region_messages(_pages(spark, base), _docs(spark, base))
 
 
-def route_crawl_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Crawled messages with their region-topic partition."""
-    return ingest.route_messages(ingest.encode_region_messages(_pages(spark, base), _docs(spark, base)))
+def run_crawl(spark: SparkSession, base: str, feed: str, rejects: str, topic: str | None = None) -> None:
+    """The crawl job: publish the region messages of all pages and append the page rejects to folder ``rejects``.
 
-
-def crawl_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """The whole crawl: pages and history documents to region messages (key, level, value)."""
-    return ingest.encode_region_messages(_pages(spark, base), _docs(spark, base))
-
-
-def run_crawl(spark: SparkSession, base: str, feed_target: str, rejects_target: str,
-              topic: str | None = None) -> None:
-    """The crawl job with its outputs: publish the region messages and store the page rejects."""
+    Messages are appended to folder ``feed``, with offsets above those it holds. With ``topic``, ``feed`` names the
+    Kafka brokers instead.
+    """
     pages, docs = _pages(spark, base), _docs(spark, base)
-    ingest.publish_messages(ingest.encode_region_messages(pages, docs), feed_target, topic=topic)
-    ingest.page_rejects(pages).write.mode("append").parquet(rejects_target)
+    messages = ingest.route_messages(ingest.ordered_messages(pages, docs))
+    if topic is None:
+        ingest.write_feed(messages, feed, ["place"], first_offset=next_offset(spark, feed))
+    else:
+        ingest.send_messages(messages, feed, topic)
+    ingest.page_rejects(pages).write.mode("append").parquet(rejects)
 
 
 def trend_report(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,8 @@ same storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
@@ -45,6 +47,11 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
+def new_run_folder(spark: SparkSession) -> str:
+    """The name of a new folder for one run's tables, inside the shared checkpoint folder."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/caseflow-runs/{uuid.uuid4().hex}"
+
+
 def lineage_cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -36,6 +36,15 @@ def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def next_offset(spark: SparkSession, folder: str) -> int:
+    """The offset after the greatest one in a feed folder; 0 if there is no such folder yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    greatest = spark.read.schema(FEED_SCHEMA).parquet(folder).agg(F.max("offset")).first()[0]
+    return 0 if greatest is None else greatest + 1
+
+
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", topic: str | None = None,
                      options: dict[str, str] | None = None) -> DataFrame:
     """A feed as a streaming DataFrame with the message envelope columns.

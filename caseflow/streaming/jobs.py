@@ -422,12 +422,39 @@ def start_stream(messages: DataFrame, apply: Callable[..., None], root: str, che
     return writer.start()
 
 
+def run_to_end(messages: DataFrame, apply: Callable[..., None], root: str, name: str, **options) -> None:
+    """Process all that a stream holds now, however long it takes; a later call continues after it."""
+    query = start_stream(messages, apply, root, f"{root}/_checkpoint/{name}", name, trigger={"availableNow": True}, **options)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def read_result(spark: SparkSession, root: str, name: str, schema: T.StructType, appended: bool = False) -> DataFrame:
     """The current content of a stored result table."""
     table = VersionedTable(spark, root, name, schema)
     return table.read_appended() if appended else table.read()
 
 
+def read_case_tables(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of the five tables that :func:`apply_case_views` keeps, in one layout.
+
+    ``day`` and ``id`` are a table's date and place; columns that a table lacks are NULL.
+    """
+    tables = {"summary_info": (SUMMARY_SCHEMA, "datetime", None), "nation_confirmedIncr": (TREND_SCHEMA, "dateId", None),
+              "province_confirmed_count": (PROVINCES_SCHEMA, "datetime", "locationId"),
+              "abroad_import": (IMPORTS_SCHEMA, "datetime", "pid"), "beijing_confirmed": (CITIES_SCHEMA, "datetime", "locationId")}
+    texts, measures = ["provinceShortName", "cityName"], ["confirmedIncr", *LEVELS]
+    out = None
+    for name, (schema, day, place) in tables.items():
+        column = lambda c, kind: (F.col(c) if c in schema.names else F.lit(None)).cast(kind).alias(c)
+        rows = read_result(spark, root, name, schema).select(
+            F.lit(name).alias("table_name"), F.col(day).alias("day"), (F.col(place) if place else F.lit(None)).cast("int").alias("id"),
+            *(column(c, "string") for c in texts), *(column(c, "bigint") for c in measures))
+        out = rows if out is None else out.union(rows)
+    return out
+
+
 def preview_stream(df: DataFrame, mode: str = "append") -> StreamingQuery:
     """Print each micro-batch of a stream in full (values are not truncated)."""
     return df.writeStream.format("console").option("truncate", False).outputMode(mode).start()
