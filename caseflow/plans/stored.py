@@ -45,8 +45,9 @@ def crawl_to_case_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, base: str, feed: str, apply) -> str:
-    root = new_run_folder(spark)
-    streams.run_to_end(read_feed_stream(spark, table_path(base, feed)), apply, root, feed)
+    root, path = new_run_folder(spark), table_path(base, feed)
+    # A stream takes a folder or a pattern. The pattern that matches just this name also fits a single file.
+    streams.run_to_end(read_feed_stream(spark, f"{path[:-1]}[{path[-1]}]"), apply, root, feed)
     return root
 
 

@@ -11,9 +11,9 @@ Why this is exactly-once:
 * each table write is a new version folder, and a batch merges into the
   newest version *below* its own, so a batch that is re-run after a crash
   recomputes the same result;
-* the stored feed positions drop messages already processed (a replayed or
-  redelivered batch), and copies inside one batch are removed by delivery
-  key;
+* totals drop messages below the stored feed positions (a replayed or
+  redelivered batch) and copies inside one batch; tables of newest records
+  merge by ordering columns, where repeats change nothing;
 * the streaming checkpoint tells Spark which batches committed, and a
   restarted query continues after them.
 
@@ -114,6 +114,20 @@ def _rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
 
 
+@contextmanager
+def _whole_batch(batch: DataFrame, store: Store, version: int):
+    """The batch and the stored positions, for merges by ordering columns.
+
+    Such a merge gives the same result however often and in whatever order messages come, so none is left out:
+    a file with small offsets that reaches a landing folder late still counts.
+    """
+    batch = batch.persist()
+    try:
+        yield batch, store.progress.read(before=version)
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _unread_batch(batch: DataFrame, store: Store, version: int, group: str):
     """The batch's unread messages and the stored positions, cached while the job makes its passes."""
@@ -208,7 +222,7 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
     """
     spark = batch.sparkSession
     store = Store(spark, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
+    with _whole_batch(batch, store, version) as (fresh, progress):
         parsed, records = _region_rows(fresh)
         try:
             provinces_t = store.table("province_confirmed_count", PROVINCES_SCHEMA)
@@ -219,14 +233,16 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
             prov = _province_rows(records)
             city = _city_rows(records)
             hist = _history_batch(records)
-            rejects = _rejects(parsed)
+            rejects_t = store.table("region_rejects", REJECTS_SCHEMA)
+            known = rejects_t.read_appended(before=version).select(*DELIVERY_KEY)
+            rejects = _rejects(parsed).join(known, DELIVERY_KEY, "left_anti")
             new_provinces = upsert_newest(provinces_t.read(before=version), prov, PROVINCE_KEY, ARRIVAL_ORDER)
             new_cities = upsert_newest(cities_t.read(before=version), city, CITY_KEY, ARRIVAL_ORDER)
             new_history = upsert_newest(history_t.read(before=version), hist, HISTORY_KEY, CRAWL_ORDER)
             _all(lambda: provinces_t.write(new_provinces, version),
                  lambda: cities_t.write(new_cities, version),
                  lambda: history_t.write(new_history, version),
-                 lambda: store.table("region_rejects", REJECTS_SCHEMA).write(rejects, version))
+                 lambda: rejects_t.write(rejects, version))
 
             provinces_now = provinces_t.read()
             cities_now = cities_t.read()
@@ -270,7 +286,7 @@ def apply_history_days(batch: DataFrame, root: str, version: int, group: str = D
     date, then greater offset), so an old crawl arriving late never wins.
     """
     store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
+    with _whole_batch(batch, store, version) as (fresh, progress):
         records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
         table = store.table("history_days", HISTORY_SCHEMA)
         merged = upsert_newest(table.read(before=version), _history_batch(records), HISTORY_KEY, CRAWL_ORDER)
@@ -281,7 +297,7 @@ def apply_history_days(batch: DataFrame, root: str, version: int, group: str = D
 def apply_province_snapshot(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
     """Merge one batch's province records into ``province_confirmed_count`` (newest offset per key)."""
     store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
+    with _whole_batch(batch, store, version) as (fresh, progress):
         records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
         table = store.table("province_confirmed_count", PROVINCES_SCHEMA)
         table.write(upsert_newest(table.read(before=version), _province_rows(records), PROVINCE_KEY, ARRIVAL_ORDER),
@@ -293,7 +309,7 @@ def apply_city_snapshot(batch: DataFrame, root: str, version: int, province: str
                         group: str = DEFAULT_GROUP) -> None:
     """Merge one batch's city records of ``province`` into ``beijing_confirmed`` (newest offset per key)."""
     store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
+    with _whole_batch(batch, store, version) as (fresh, progress):
         records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
         rows = _city_rows(records).where(F.col("provinceShortName") == F.lit(province))
         table = store.table("beijing_confirmed", CITIES_SCHEMA)

@@ -118,3 +118,21 @@ def test_new_stream_numbers_above_every_existing_version(spark):
     S.apply_supply_ledger(f, root, 9)
     assert version_base(spark, root, "ledger") == 5  # recorded once per stream
     assert version_base(spark, root, "other") == 10
+
+
+def test_late_messages_with_small_offsets_count_in_newest_record_tables(spark):
+    root = tempfile.mkdtemp(prefix="caseflow-store-")
+    whole = feed(spark, REGION_MESSAGES + ["no object"])
+    late = whole.where("offset < 5")
+    S.apply_case_views(whole.where("offset >= 5"), root, 0)
+    S.apply_case_views(late, root, 1)
+    S.apply_case_views(whole, root, 2)
+    stored = S.read_result(spark, root, "summary_info", S.SUMMARY_SCHEMA).collect()
+    assert {(r.datetime, r.confirmedCount) for r in stored} == {("2022-06-01", 300), ("2022-06-02", 105)}
+    assert S.read_result(spark, root, "region_rejects", S.REJECTS_SCHEMA, appended=True).count() == 1
+    other = tempfile.mkdtemp(prefix="caseflow-store-")
+    S.apply_history_days(whole.where("offset >= 5"), other, 0)
+    S.apply_history_days(late, other, 1)
+    days = S.read_result(spark, other, "history_days", S.HISTORY_SCHEMA).collect()
+    assert {(r.locationId, r.dateId, r.confirmedIncr) for r in days} == {
+        (110000, "20220531", 6), (110000, "20220601", 4), (310000, "20220531", 10)}
