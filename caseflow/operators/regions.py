@@ -157,7 +157,8 @@ def explode_history(feed: DataFrame) -> DataFrame:
     return rows.select(*HISTORY_COLUMNS)
 
 
-def _history_rows_all_copies(feed: DataFrame) -> DataFrame:
+def delivered_history(feed: DataFrame) -> DataFrame:
+    """The rows of :func:`explode_history` with those of repeated deliveries, for results that copies don't change."""
     parsed = _records(parse_region_messages(feed)).where(F.col("statisticsData").isNotNull())
     rows = history_rows(parsed.select(*DELIVERY_KEY, "datetime", "locationId", "provinceShortName",
                                        "statisticsData"))
@@ -190,5 +191,5 @@ def latest_history_days(feed: DataFrame) -> DataFrame:
     Newest means greatest parent ``datetime``, then greatest ``offset``, so a
     revision in a later crawl wins and an old crawl delivered late never does.
     """
-    rows = _history_rows_all_copies(feed)
+    rows = delivered_history(feed)
     return latest_per_key(rows, ["locationId", "dateId"], ["datetime", "offset", "partition"])

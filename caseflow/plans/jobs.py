@@ -308,7 +308,7 @@ def city_province_gap(spark: SparkSession, base: str) -> DataFrame:
 
 def history_revisions(spark: SparkSession, base: str) -> DataFrame:
     """History days revised by later crawls, with the number of versions."""
-    return analytics.history_revisions(regions.explode_history(_region(spark, base)))
+    return analytics.history_revisions(regions.delivered_history(_region(spark, base)))
 
 
 def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:

@@ -50,7 +50,7 @@ REGION_MESSAGES = [
 
 # Seven supply movements; the last has an unknown kind.
 SUPPLY_MESSAGES = [
-    '{"count":1740,"from":"采购","name":"折叠担架/副"}',
+    '{"count":360,"from":"采购","name":"帐篷/顶"}',
     '{"count":100,"from":"采购","name":"N95口罩/个"}',
     '{"count":50,"from":"下拨","name":"N95口罩/个"}',
     '{"count":25,"from":"捐赠","name":"N95口罩/个"}',

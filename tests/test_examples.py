@@ -78,7 +78,7 @@ def test_supply_ledger_and_rejects(spark):
     f = feed(spark, SUPPLY_MESSAGES, topic="supply_moves", copies={1})
     ledger = _by(supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(f))), "name",
                  ["buy", "assign", "donate", "consume", "needs", "storage"])
-    assert ledger == {"N95口罩/个": (100, 50, 25, -40, -200, -65), "折叠担架/副": (1740, 0, 0, 0, 0, 1740)}
+    assert ledger == {"N95口罩/个": (100, 50, 25, -40, -200, -65), "帐篷/顶": (360, 0, 0, 0, 0, 360)}
     assert [(r.offset, r.reason) for r in supplies.supply_rejects(f).collect()] == [(6, "unknown_kind")]
     alerts = supplies.stock_alerts(supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(f))))
     assert [(r.name, r.shortfall, r["rank"]) for r in alerts.collect()] == [("N95口罩/个", 65, 1)]

@@ -36,12 +36,12 @@ def test_ledger_stream_restart_and_replay(spark):
 
     first.coalesce(1).write.parquet(f"{landing}/a")
     run()
-    assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, 0, 0, 175), "折叠担架/副": (1740, 0, 0, 0, 0, 1740)}
+    assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, 0, 0, 175), "帐篷/顶": (360, 0, 0, 0, 0, 360)}
     second.coalesce(1).write.parquet(f"{landing}/b")
     first.coalesce(1).write.parquet(f"{landing}/c")  # the first batch delivered again
     run()
     assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, -40, -200, -65),
-                                    "折叠担架/副": (1740, 0, 0, 0, 0, 1740)}
+                                    "帐篷/顶": (360, 0, 0, 0, 0, 360)}
     rejects = S.read_result(spark, root, "supply_rejects", S.REJECTS_SCHEMA, appended=True).collect()
     assert [(r.offset, r.reason) for r in rejects] == [(6, "unknown_kind")]
     progress = S.read_result(spark, root, "t_offset", S.PROGRESS_SCHEMA).collect()
