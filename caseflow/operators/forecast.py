@@ -12,6 +12,8 @@ bounded by the calendar, never by the feed's size.
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -92,92 +94,83 @@ GROWTH_SCHEMA = (
     "plateau_found boolean"
 )
 
-# Candidate final sizes span this multiple of the largest count seen.
-_SIZE_SPAN = 50.0
-_SIZE_STEPS = 400
-
 
-def logistic_fitter(size_span: float = _SIZE_SPAN, size_steps: int = _SIZE_STEPS, refine_steps: int = 50):
+def logistic_fitter(starts: int = 400, refine_steps: int = 200):
     """The per-province fitting function for ``applyInPandas``.
 
     It is built as a closure, so Spark ships it to the Python workers by
     value together with its helper; the workers need numpy and pandas, not
     this package.
-    """
 
-    def refine(t, c, k, r, t0):
-        """Levenberg-Marquardt steps on the squared error of (K, r, t0), from a starting fit."""
-        p = np.array([k, r, t0], dtype=float)
+    The curve is C(t) = 1 / (u + exp(a - r t)), where u is one over the final
+    size. Growth without a plateau is then simply u = 0, and no final size is
+    too large to be found.
+    """
 
-        def sse_of(q):
-            return float(np.sum((q[0] / (1.0 + np.exp(-q[1] * (t - q[2]))) - c) ** 2))
+    def squared_error(t, c, p):
+        with np.errstate(over="ignore"):
+            return float(np.sum((1.0 / (p[0] + np.exp(p[1] - p[2] * t)) - c) ** 2))
 
-        sse = sse_of(p)
-        lam = 1e-3
+    def refine(t, c, p):
+        """Levenberg-Marquardt steps on the squared error of (u, a, r); u stays at or above 0."""
+        sse, damping = squared_error(t, c, p), 1e-3
         for _ in range(refine_steps):
-            e = np.exp(-p[1] * (t - p[2]))
-            pred = p[0] / (1.0 + e)
-            jac = np.column_stack([
-                1.0 / (1.0 + e),
-                p[0] * e * (t - p[2]) / (1.0 + e) ** 2,
-                -p[0] * e * p[1] / (1.0 + e) ** 2,
-            ])
-            jtj = jac.T @ jac
-            step = np.linalg.solve(jtj + lam * np.diag(np.diag(jtj) + 1e-12), jac.T @ (c - pred))
+            fall = np.exp(p[1] - p[2] * t)
+            curve = 1.0 / (p[0] + fall)
+            slopes = np.column_stack([-np.ones_like(t), -fall, t * fall]) * curve[:, None] ** 2
+            if p[0] == 0 and slopes[:, 0] @ (c - curve) <= 0:
+                slopes[:, 0] = 0.0  # a smaller u would fit better, but there is none
+            square = slopes.T @ slopes
+            step = np.linalg.solve(square + np.diag(damping * np.diag(square) + 1e-12), slopes.T @ (c - curve))
             trial = p + step
-            trial_sse = sse_of(trial) if trial[0] > 0 and trial[1] > 0 else np.inf
+            trial[0] = max(trial[0], 0.0)
+            trial_sse = squared_error(t, c, trial) if trial[2] > 0 else np.inf
             if trial_sse < sse:
-                p, sse, lam = trial, trial_sse, lam / 3.0
+                p, sse, damping = trial, trial_sse, damping / 3.0
             else:
-                lam *= 5.0
-            if lam > 1e8:
+                damping *= 5.0
+            if damping > 1e8:
                 break
-        return sse, p[0], p[1], p[2]
+        return sse, p
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Least-squares logistic curve C(t) = K / (1 + exp(-r (t - t0))) for one province.
+        """Least-squares curve for one province.
 
-        For each candidate final size K on a geometric grid above the largest
-        count, log(K / C - 1) is linear in t, which gives r and t0 directly;
-        the K with the smallest squared error on C wins and is then refined by
-        Levenberg-Marquardt steps on the squared error itself.
+        With u given, log(1 / C - u) is linear in t, which gives a and r
+        directly. The u with the smallest squared error on C, among values
+        from 0 to just below one over the largest count, starts the search.
         """
         pdf = pdf.dropna(subset=["_day", "confirmedCount"]).sort_values("_day")
-        loc = int(pdf["locationId"].iloc[0])
-        n = len(pdf)
-        empty = {"locationId": [loc], "days": [n], "final_size": [None], "growth_rate": [None],
+        found = {"locationId": [None], "days": [len(pdf)], "final_size": [None], "growth_rate": [None],
                  "peak_day": [None], "rmse": [None], "plateau_found": [False]}
-        c = pdf["confirmedCount"].to_numpy(dtype=float)
-        if n < 3 or c.max() <= 0:
-            return pd.DataFrame(empty)
-        day0 = pd.Timestamp(pdf["_day"].iloc[0])
-        t = np.array([(pd.Timestamp(d) - day0).days for d in pdf["_day"]], dtype=float)
-        keep = c > 0
+        if not len(pdf):
+            return pd.DataFrame(found)
+        found["locationId"] = [int(pdf["locationId"].iloc[0])]
+        counts = pdf["confirmedCount"].to_numpy(dtype=float)
+        top = counts.max()
+        if len(pdf) < 3 or top <= 0:
+            return pd.DataFrame(found)
+        first = pd.Timestamp(pdf["_day"].iloc[0]).date()
+        t = np.array([(pd.Timestamp(d).date() - first).days for d in pdf["_day"]], dtype=float)
+        c, some = counts / top, counts > 0
         best = None
-        grid = c.max() * np.geomspace(1.0005, size_span, size_steps)
-        for k in grid:
-            y = np.log(k / c[keep] - 1.0)
-            slope, intercept = np.polyfit(t[keep], y, 1)
-            r = -slope
-            if r <= 0:
-                continue
-            t0 = intercept / r
-            pred = k / (1.0 + np.exp(-r * (t - t0)))
-            sse = float(np.sum((pred - c) ** 2))
-            if best is None or sse < best[0]:
-                best = (sse, k, r, t0)
+        for u in 1.0 - np.geomspace(0.0005, 1.0, starts) if np.ptp(counts[some]) else ():
+            slope, a = np.polyfit(t[some], np.log(1.0 / c[some] - u), 1)
+            p = np.array([u, a, -slope])
+            if p[2] > 0 and (best is None or squared_error(t, c, p) < best[0]):
+                best = squared_error(t, c, p), p
         if best is None:
-            return pd.DataFrame(empty)
-        sse, k, r, t0 = best
-        if k < grid[-1]:
-            sse, k, r, t0 = refine(t, c, k, r, t0)
-        peak = None
-        if abs(t0) < 36500:
-            peak = (day0 + pd.Timedelta(days=round(t0))).strftime("%Y%m%d")
-        # A best size at the top of the grid means the series shows no plateau yet.
-        return pd.DataFrame({"locationId": [loc], "days": [n], "final_size": [k], "growth_rate": [r],
-                             "peak_day": [peak], "rmse": [float(np.sqrt(sse / n))],
-                             "plateau_found": [k < grid[-1]]})
+            return pd.DataFrame(found)
+        sse, (u, a, r) = refine(t, c, best[1])
+        found |= {"growth_rate": [r], "rmse": [top * float(np.sqrt(sse / len(pdf)))], "plateau_found": [bool(u > 0)]}
+        if u > 0:
+            found["final_size"] = [top / u]
+            try:
+                peak = first + datetime.timedelta(days=round((a - np.log(u)) / r))
+                found["peak_day"] = [peak.isoformat().replace("-", "")]
+            except OverflowError:  # no calendar date
+                pass
+        return pd.DataFrame(found)
 
     return fit
 
@@ -185,9 +178,10 @@ def logistic_fitter(size_span: float = _SIZE_SPAN, size_steps: int = _SIZE_STEPS
 def growth_curve_fit(history: DataFrame) -> DataFrame:
     """Per province: logistic final size, growth rate per day, inflection (peak) day and fit RMSE.
 
-    ``plateau_found`` is false when the best final size is the largest
-    candidate (50 times the largest count): the series is still close to
-    linear or exponential and its final size cannot be told from the data.
+    ``plateau_found`` is false, and final size and peak day are NULL, when
+    exponential growth without an end fits best. A series that does not grow,
+    or has fewer than three days, has no fit. The peak day is also NULL when
+    it lies outside the years 1 to 9999.
     """
     series = history.select("locationId", parse_day(F.col("dateId")).alias("_day"), "confirmedCount")
     return series.groupBy("locationId").applyInPandas(logistic_fitter(), GROWTH_SCHEMA)

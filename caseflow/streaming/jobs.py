@@ -11,14 +11,14 @@ Why this is exactly-once:
 * each table write is a new version folder, and a batch merges into the
   newest version *below* its own, so a batch that is re-run after a crash
   recomputes the same result;
-* totals drop messages below the stored feed positions (a replayed or
+* totals drop messages whose offsets are marked as read (a replayed or
   redelivered batch) and copies inside one batch; tables of newest records
   merge by ordering columns, where repeats change nothing;
 * the streaming checkpoint tells Spark which batches committed, and a
   restarted query continues after them.
 
 State lives in the result tables themselves, not in the streaming state
-store, so no per-message de-duplication state accumulates. No watermark is
+store; telling redeliveries from late messages takes one bit per offset. No watermark is
 set: every crawl may revise days far in the past, and late messages count.
 """
 
@@ -40,7 +40,7 @@ from caseflow.operators.monitoring import DEFAULT_GROUP
 from caseflow.operators.ranking import global_rank
 from caseflow.schemas import DELIVERY_KEY, HISTORY_MEASURES, LEDGER_COLUMNS, LEVELS, TREND
 from caseflow.streaming.merge import add_totals, in_groups, replace_groups, upsert_newest
-from caseflow.streaming.positions import PROGRESS_SCHEMA, advance, unread
+from caseflow.streaming.positions import PROGRESS_SCHEMA, READ_PARTS, READ_SCHEMA, advance, merge_marks, read_marks, unread
 from caseflow.streaming.store import VersionedTable, version_base
 
 
@@ -82,6 +82,15 @@ IMPORT_KEY = ["datetime", "provinceShortName", "pid"]
 ARRIVAL_ORDER = ["offset", "partition"]
 CRAWL_ORDER = ["datetime", "offset", "partition"]
 
+# What divides each table into parts. A batch rewrites only the parts it touches. Tables not named here have a
+# row for each relief item, day or topic partition, and are one part.
+PART_BY = {
+    "summary_info": "datetime", "province_confirmed_count": "datetime", "beijing_confirmed": "datetime",
+    "city_rows": "datetime", "abroad_import": "datetime", "history_days": "locationId",
+    "supply_hourly_movements": "unix_seconds(window_start) div 86400", "crawl_sessions": "key", "read_offsets": READ_PARTS,
+    "region_rejects": "topic, partition, offset div 1000000",
+}
+
 
 @dataclass
 class Store:
@@ -91,12 +100,16 @@ class Store:
     root: str
 
     def table(self, name: str, schema: T.StructType) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, name, schema)
+        return VersionedTable(self.spark, self.root, name, schema, PART_BY.get(name))
 
     @property
     def progress(self) -> VersionedTable:
         return self.table("t_offset", PROGRESS_SCHEMA)
 
+    @property
+    def marks(self) -> VersionedTable:
+        return self.table("read_offsets", READ_SCHEMA)
+
 
 def _all(*writes: Callable[[], object]) -> None:
     """Run independent table writes as concurrent Spark jobs and wait for all of them.
@@ -130,13 +143,19 @@ def _whole_batch(batch: DataFrame, store: Store, version: int):
 
 @contextmanager
 def _unread_batch(batch: DataFrame, store: Store, version: int, group: str):
-    """The batch's unread messages and the stored positions, cached while the job makes its passes."""
-    progress = store.progress.read(before=version)
-    fresh = unread(batch, progress, group).persist()
+    """The batch's unread messages and the stored positions, cached while the job makes its passes.
+
+    When the job is done, the messages are marked as read.
+    """
+    marks = read_marks(batch, group).persist()
+    parts = store.marks.parts_of(marks)
+    fresh = unread(batch, store.marks.read(version, parts), group).persist()
     try:
-        yield fresh, progress
+        yield fresh, store.progress.read(before=version)
+        store.marks.merge(version, parts, lambda stored: merge_marks(stored, marks))
     finally:
         fresh.unpersist()
+        marks.unpersist()
 
 
 # Supply ledger ----------------------------------------------------------------
@@ -180,8 +199,8 @@ def apply_hourly_movements(batch: DataFrame, root: str, version: int, group: str
             F.count(F.lit(1)).cast("bigint").alias("movements"), F.sum("storage").cast("bigint").alias("net_storage")
         )
         table = store.table("supply_hourly_movements", HOURLY_SCHEMA)
-        merged = add_totals(table.read(before=version), hourly, ["name", "window_start"], ["movements", "net_storage"])
-        table.write(merged, version)
+        table.merge(version, table.parts_of(hourly), lambda stored: add_totals(
+            stored, hourly, ["name", "window_start"], ["movements", "net_storage"]))
         store.progress.write(advance(progress, fresh, group), version)
 
 
@@ -234,46 +253,43 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
             city = _city_rows(records)
             hist = _history_batch(records)
             rejects_t = store.table("region_rejects", REJECTS_SCHEMA)
-            known = rejects_t.read_appended(before=version).select(*DELIVERY_KEY)
-            rejects = _rejects(parsed).join(known, DELIVERY_KEY, "left_anti")
-            new_provinces = upsert_newest(provinces_t.read(before=version), prov, PROVINCE_KEY, ARRIVAL_ORDER)
-            new_cities = upsert_newest(cities_t.read(before=version), city, CITY_KEY, ARRIVAL_ORDER)
-            new_history = upsert_newest(history_t.read(before=version), hist, HISTORY_KEY, CRAWL_ORDER)
-            _all(lambda: provinces_t.write(new_provinces, version),
-                 lambda: cities_t.write(new_cities, version),
-                 lambda: history_t.write(new_history, version),
-                 lambda: rejects_t.write(rejects, version))
-
-            provinces_now = provinces_t.read()
-            cities_now = cities_t.read()
-            history_now = history_t.read()
-
+            rejects = _rejects(parsed)
             summary_t = store.table("summary_info", SUMMARY_SCHEMA)
+            trend_t = store.table("nation_confirmedIncr", TREND_SCHEMA)
+            imports_t = store.table("abroad_import", IMPORTS_SCHEMA)
+            # All tables by date have the same parts.
+            prov_parts, city_parts = provinces_t.parts_of(prov), cities_t.parts_of(city)
+            _all(lambda: provinces_t.merge(version, prov_parts, lambda old: upsert_newest(old, prov, PROVINCE_KEY, ARRIVAL_ORDER)),
+                 lambda: cities_t.merge(version, city_parts, lambda old: upsert_newest(old, city, CITY_KEY, ARRIVAL_ORDER)),
+                 lambda: history_t.merge(version, history_t.parts_of(prov), lambda old: upsert_newest(old, hist, HISTORY_KEY, CRAWL_ORDER)),
+                 lambda: rejects_t.merge(version, rejects_t.parts_of(rejects),
+                                         lambda old: old.unionByName(rejects).dropDuplicates(DELIVERY_KEY)))
+
+            provinces_now = provinces_t.read(version + 1, prov_parts)
+            cities_now = cities_t.read(version + 1, city_parts)
+            history_now = history_t.read(version + 1)
+
             dates = prov.select("datetime")
             summary_new = in_groups(provinces_now, dates, ["datetime"]).groupBy("datetime").agg(
                 *[F.sum(m).cast("bigint").alias(m) for m in LEVELS])
-            summary = replace_groups(summary_t.read(before=version), summary_new, dates, ["datetime"])
 
-            trend_t = store.table("nation_confirmedIncr", TREND_SCHEMA)
             days = hist.select("dateId")
             trend_new = in_groups(history_now, days, ["dateId"]).groupBy("dateId").agg(
                 *[F.sum(m).cast("bigint").alias(m) for m in TREND])
             trend = replace_groups(trend_t.read(before=version), trend_new, days, ["dateId"])
 
-            imports_t = store.table("abroad_import", IMPORTS_SCHEMA)
             import_dates = city.where(F.col("cityName") == F.lit(label)).select("datetime")
             labelled = cities_now.where(F.col("cityName") == F.lit(label))
             imports_new = in_groups(labelled, import_dates, ["datetime"]).groupBy(*IMPORT_KEY).agg(
                 F.sum("confirmedCount").cast("bigint").alias("confirmedCount"))
-            imports = replace_groups(imports_t.read(before=version), imports_new, import_dates, ["datetime"])
 
             # The city table already holds the newest row of every city; the snapshot province's
             # rows of it are exactly its newest city rows.
             beijing = cities_now.where(F.col("provinceShortName") == F.lit(province))
-            _all(lambda: summary_t.write(summary, version),
+            _all(lambda: summary_t.merge(version, prov_parts, lambda old: replace_groups(old, summary_new, dates, ["datetime"])),
                  lambda: trend_t.write(trend, version),
-                 lambda: imports_t.write(imports, version),
-                 lambda: beijing_t.write(beijing, version))
+                 lambda: imports_t.merge(version, city_parts, lambda old: replace_groups(old, imports_new, import_dates, ["datetime"])),
+                 lambda: beijing_t.write(beijing, version, city_parts))
             store.progress.write(advance(progress, fresh, group), version)
         finally:
             parsed.unpersist()
@@ -289,8 +305,8 @@ def apply_history_days(batch: DataFrame, root: str, version: int, group: str = D
     with _whole_batch(batch, store, version) as (fresh, progress):
         records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
         table = store.table("history_days", HISTORY_SCHEMA)
-        merged = upsert_newest(table.read(before=version), _history_batch(records), HISTORY_KEY, CRAWL_ORDER)
-        table.write(merged, version)
+        days = _history_batch(records)
+        table.merge(version, table.parts_of(_province_rows(records)), lambda stored: upsert_newest(stored, days, HISTORY_KEY, CRAWL_ORDER))
         store.progress.write(advance(progress, fresh, group), version)
 
 
@@ -300,8 +316,8 @@ def apply_province_snapshot(batch: DataFrame, root: str, version: int, group: st
     with _whole_batch(batch, store, version) as (fresh, progress):
         records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
         table = store.table("province_confirmed_count", PROVINCES_SCHEMA)
-        table.write(upsert_newest(table.read(before=version), _province_rows(records), PROVINCE_KEY, ARRIVAL_ORDER),
-                    version)
+        rows = _province_rows(records)
+        table.merge(version, table.parts_of(rows), lambda stored: upsert_newest(stored, rows, PROVINCE_KEY, ARRIVAL_ORDER))
         store.progress.write(advance(progress, fresh, group), version)
 
 
@@ -313,7 +329,7 @@ def apply_city_snapshot(batch: DataFrame, root: str, version: int, province: str
         records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
         rows = _city_rows(records).where(F.col("provinceShortName") == F.lit(province))
         table = store.table("beijing_confirmed", CITIES_SCHEMA)
-        table.write(upsert_newest(table.read(before=version), rows, CITY_KEY, ARRIVAL_ORDER), version)
+        table.merge(version, table.parts_of(rows), lambda stored: upsert_newest(stored, rows, CITY_KEY, ARRIVAL_ORDER))
         store.progress.write(advance(progress, fresh, group), version)
 
 
@@ -325,7 +341,7 @@ def apply_summary_totals(batch: DataFrame, root: str, version: int, group: str =
     with _unread_batch(batch, store, version, group) as (fresh, progress):
         table = store.table("summary_info", SUMMARY_SCHEMA)
         sums = cases.national_summary(fresh, "additive")
-        table.write(add_totals(table.read(before=version), sums, ["datetime"], LEVELS), version)
+        table.merge(version, table.parts_of(sums), lambda stored: add_totals(stored, sums, ["datetime"], LEVELS))
         store.progress.write(advance(progress, fresh, group), version)
 
 
@@ -406,11 +422,13 @@ def apply_crawl_sessions(batch: DataFrame, root: str, version: int, gap_seconds:
             "key", F.col("timestamp").alias("session_start"), F.col("timestamp").alias("session_end"),
             F.lit(1).cast("bigint").alias("messages"))
         table = store.table("crawl_sessions", SESSIONS_SCHEMA)
-        stored = table.read(before=version)
         keys = arrivals.select("key")
-        touched = in_groups(stored, keys, ["key"])
-        merged = merge_sessions(touched.unionByName(arrivals), gap_seconds)
-        table.write(replace_groups(stored, merged, keys, ["key"]), version)
+
+        def extend(stored: DataFrame) -> DataFrame:
+            merged = merge_sessions(in_groups(stored, keys, ["key"]).unionByName(arrivals), gap_seconds)
+            return replace_groups(stored, merged, keys, ["key"])
+
+        table.merge(version, table.parts_of(keys), extend)
         store.progress.write(advance(progress, fresh, group), version)
 
 

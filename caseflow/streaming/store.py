@@ -1,13 +1,16 @@
 """Versioned Parquet tables for keyed results.
 
-A table is a folder of complete versions, ``<table>/v=<version>.a=<attempt>``,
-each a whole Parquet table written by one Spark job. Readers take the
-greatest version that has the ``_SUCCESS`` marker Spark writes when a job
-commits, so a reader never sees a half-written version, and a job never
-overwrites the folder it reads from. An upsert reads the newest version
-below the one it writes, merges, and writes a new folder; re-running the same
-version (after a crash) writes another attempt with the same content, and
-nothing is ever deleted.
+A table is divided into parts by a hash of some of its columns. A write makes
+one new folder, ``<table>/v=<version>.a=<attempt>``, with the parts it
+replaces, and then a manifest: a small file that names the current folder of
+every part. Files of other parts stay where they are. Readers follow the
+newest manifest, so they never see a half-written version, and a write never
+overwrites what it reads. An upsert reads the newest version below the one it
+writes; re-running the same version (after a crash) writes another attempt
+with the same content, and nothing is ever deleted.
+
+Manifests lie in folders of a thousand versions, so that finding the newest
+one takes about as long after many versions as after a few.
 
 This stands in for a table format with ``MERGE INTO`` (Delta Lake, Apache
 Iceberg) where none is installed; on such a cluster the merges in
@@ -16,73 +19,134 @@ Iceberg) where none is installed; on such a cluster the merges in
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v=(\d+)\.a=[0-9a-f]+$")
+#: Most parts of a table. This bounds its manifests.
+PARTS = 1024
+#: Versions whose manifests share a folder.
+_GROUP = 1000
 
 
 class VersionedTable:
-    """One keyed result table under ``root/name``."""
+    """One keyed result table under ``root/name``.
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
+    ``part_by`` is an SQL expression over key columns; rows that agree in it
+    are in the same part. Without it the table is one part.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, part_by: str | None = None):
         self.spark = spark
         self.name = name
         self.path = f"{root.rstrip('/')}/{name}"
         self.schema = schema
+        self.part_by = part_by
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def versions(self) -> dict[int, str]:
-        """Complete versions and, for each, the folder of one complete attempt."""
-        fs, root = self._fs(self.path)
-        if not fs.exists(root):
+    def _names(self, path: str) -> list[str]:
+        fs, folder = self._fs(path)
+        return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def _manifest(self, before: int | None = None) -> tuple[int, str] | None:
+        """Version and path of the newest manifest (below ``before`` when given)."""
+        folder = f"{self.path}/_manifests"
+        for group in sorted(self._names(folder), reverse=True):
+            found = [n for n in self._names(f"{folder}/{group}")
+                     if (m := _VERSION.match(n)) and (before is None or int(m[1]) < before)]
+            if found:
+                return int(_VERSION.match(max(found))[1]), f"{folder}/{group}/{max(found)}"
+        return None
+
+    def folders(self, before: int | None = None) -> dict[int, str]:
+        """The current folder of each part that has rows (in the newest version below ``before`` when given)."""
+        found = self._manifest(before)
+        if found is None:
             return {}
-        jvm = self.spark.sparkContext._jvm
-        found: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if not m or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                continue
-            found.setdefault(int(m.group(1)), status.getPath().toString())
-        return found
+        fs, path = self._fs(found[1])
+        stream = fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(part): f"{self.path}/{folder}" for part, folder in json.loads(text).items()}
+
+    def _publish(self, name: str, version: int, folders: dict[int, str]) -> None:
+        """Write a manifest under another name, then give it its own in one step."""
+        fs, target = self._fs(f"{self.path}/_manifests/{version // _GROUP:09d}/{name}")
+        _, draft = self._fs(f"{target.getParent()}/.{name}")
+        stream = fs.create(draft, False)
+        try:
+            stream.write(json.dumps({p: f.removeprefix(f"{self.path}/") for p, f in folders.items()}).encode())
+        finally:
+            stream.close()
+        if not fs.rename(draft, target):
+            raise OSError(f"cannot write {target}")
 
     def latest_version(self, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return max(vs) if vs else None
+        found = self._manifest(before)
+        return found and found[0]
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` belong to, at most ``PARTS`` numbers."""
+        if not self.part_by:
+            return {0}
+        return {r[0] for r in rows.select(self._part()).distinct().collect()}
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (below ``before`` when given), or an empty table."""
-        versions = self.versions()
-        chosen = [v for v in versions if before is None or v < before]
-        if not chosen:
-            return self._empty()
-        return self.spark.read.schema(self.schema).parquet(versions[max(chosen)])
+    def _part(self):
+        return F.expr(f"cast(pmod(xxhash64({self.part_by}), {PARTS}) as int)").alias("part")
+
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The newest version (below ``before`` when given), or some of its parts. A new table is empty."""
+        return self._load([f for p, f in sorted(self.folders(before).items()) if parts is None or p in parts])
 
     def read_appended(self, before: int | None = None) -> DataFrame:
-        """For append-only tables: the union of every complete version (below ``before``)."""
-        versions = self.versions()
-        paths = [p for v, p in sorted(versions.items()) if before is None or v < before]
-        if not paths:
-            return self._empty()
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def write(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as a new attempt of ``version``; returns its folder."""
-        target = f"{self.path}/v={version:012d}.a={uuid.uuid4().hex[:12]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
+        """For append-only tables: the union of what every complete version (below ``before``) wrote."""
+        found = {}
+        for name in self._names(self.path):
+            match = _VERSION.match(name)
+            if match and (before is None or int(match[1]) < before) and "_SUCCESS" in self._names(f"{self.path}/{name}"):
+                found.setdefault(int(match[1]), f"{self.path}/{name}")
+        return self._load([path for _, path in sorted(found.items())])
+
+    def write(self, df: DataFrame, version: int, parts: Collection[int] | None = None) -> str:
+        """Write ``df`` as a new attempt of ``version``; returns its folder.
+
+        With ``parts``, ``df`` holds all rows of these parts and no others; the other parts stay as they are.
+        """
+        name = f"v={version:012d}.a={uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/{name}"
+        rows = df.select(*self.schema.names)
+        if self.part_by:
+            rows = rows.select("*", self._part())
+            # Few files for each part, yet a large part is split.
+            rows = self.spark.sql("SELECT /*+ REBALANCE(part) */ * FROM {rows}", rows=rows)
+            rows.write.mode("errorifexists").partitionBy("part").parquet(target)
+            new = {int(n.removeprefix("part=")): f"{target}/{n}" for n in self._names(target) if n.startswith("part=")}
+        else:
+            rows.write.mode("errorifexists").parquet(target)
+            new = {0: target}
+        kept = {} if parts is None else {p: f for p, f in self.folders(version).items() if p not in parts}
+        self._publish(name, version, kept | new)
         return target
 
+    def merge(self, version: int, parts: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of ``parts`` by what ``change`` makes of them."""
+        self.write(change(self.read(version, parts)), version, parts)
+
 
 def highest_version(spark: SparkSession, root: str) -> int | None:
     """The greatest version number of any table under ``root``, complete or not."""

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 
 from caseflow.operators import forecast
 from caseflow.plans import jobs
@@ -66,3 +67,26 @@ def test_logistic_fit_recovers_a_made_up_curve(spark):
         assert abs(f.final_size - scale * k) / (scale * k) < 0.03
         assert abs(f.growth_rate - r) / r < 0.1
         assert f.peak_day == (start + dt.timedelta(days=t0)).strftime("%Y%m%d")
+
+
+def _fitted(counts):
+    start = dt.date(2022, 3, 1)
+    days = [start + dt.timedelta(days=i) for i in range(len(counts))]
+    rows = pd.DataFrame({"locationId": 1, "_day": days, "confirmedCount": counts})
+    return forecast.logistic_fitter()(rows).iloc[0]
+
+
+def test_a_final_size_far_above_the_counts_is_found():
+    counts = [round(2e9 / (1 + math.exp(-0.1 * (t - 150)))) for t in range(100)]
+    found = _fitted(counts)
+    assert 2e9 / max(counts) > 100
+    assert found.plateau_found and math.isclose(found.final_size, 2e9, rel_tol=0.01)
+    assert found.peak_day == "20220729"
+
+
+def test_growth_without_an_end_has_no_final_size():
+    found = _fitted([round(1000 * math.exp(0.1 * t) + math.exp(0.13 * t)) for t in range(60)])
+    assert not found.plateau_found and found.final_size is None and found.peak_day is None
+    assert 0.1 < found.growth_rate < 0.11
+    assert _fitted([5, 5, 5, 5]).growth_rate is None
+    assert _fitted([0, 0, 7, 0]).growth_rate is None

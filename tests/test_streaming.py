@@ -8,9 +8,9 @@ import tempfile
 from caseflow.operators import cases, supplies
 from caseflow.sources.tables import read_feed_stream
 from caseflow.streaming import jobs as S
-from caseflow.streaming.merge import upsert_newest, upsert_table
+from caseflow.streaming.merge import replace_rows, upsert_newest, upsert_table
 from caseflow.streaming.positions import kafka_starting_offsets
-from caseflow.streaming.store import highest_version, version_base
+from caseflow.streaming.store import VersionedTable, highest_version, version_base
 from tests.feeds import REGION_MESSAGES, SUPPLY_MESSAGES, feed
 
 LEDGER = ["buy", "assign", "donate", "consume", "needs", "storage"]
@@ -129,10 +129,40 @@ def test_late_messages_with_small_offsets_count_in_newest_record_tables(spark):
     S.apply_case_views(whole, root, 2)
     stored = S.read_result(spark, root, "summary_info", S.SUMMARY_SCHEMA).collect()
     assert {(r.datetime, r.confirmedCount) for r in stored} == {("2022-06-01", 300), ("2022-06-02", 105)}
-    assert S.read_result(spark, root, "region_rejects", S.REJECTS_SCHEMA, appended=True).count() == 1
+    assert S.read_result(spark, root, "region_rejects", S.REJECTS_SCHEMA).count() == 1
     other = tempfile.mkdtemp(prefix="caseflow-store-")
     S.apply_history_days(whole.where("offset >= 5"), other, 0)
     S.apply_history_days(late, other, 1)
     days = S.read_result(spark, other, "history_days", S.HISTORY_SCHEMA).collect()
     assert {(r.locationId, r.dateId, r.confirmedIncr) for r in days} == {
         (110000, "20220531", 6), (110000, "20220601", 4), (310000, "20220531", 10)}
+
+
+def test_messages_that_arrive_late_are_added_once(spark):
+    root = tempfile.mkdtemp(prefix="caseflow-store-")
+    early = feed(spark, SUPPLY_MESSAGES[:3], topic="supply_moves")
+    late = feed(spark, SUPPLY_MESSAGES[3:], topic="supply_moves", start=40_000)
+    S.apply_supply_ledger(late, root, 0)
+    S.apply_supply_ledger(early, root, 1)  # smaller offsets, in a file that came later
+    S.apply_supply_ledger(early.union(late), root, 2)  # everything again
+    want = supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(early.union(late))))
+    assert _ledger(spark, root) == {r.name: tuple(r[c] for c in LEDGER) for r in want.collect()}
+
+
+def test_a_write_leaves_other_parts_alone(spark):
+    root, schema = tempfile.mkdtemp(prefix="caseflow-store-"), "day string, n int"
+    table = VersionedTable(spark, root, "t", spark.createDataFrame([], schema).schema, part_by="day")
+    days = spark.createDataFrame([(f"2022-03-0{d}", d) for d in range(1, 8)], schema)
+    table.write(days, 998)
+    before = table.folders()
+    new = spark.createDataFrame([("2022-03-02", 20)], schema)
+    for version in (999, 1000, 1000):
+        table.merge(version, table.parts_of(new), lambda stored: replace_rows(stored, new, ["day"]))
+    after = table.folders()
+    touched = table.parts_of(new)
+    assert len(touched) == 1 and {p for p in after if after[p] != before[p]} == touched and len(after) == 7
+    assert sorted(r.n for r in table.read().collect()) == [1, 3, 4, 5, 6, 7, 20]
+    assert sorted(r.n for r in table.read(before=999).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert [r.n for r in table.read(parts=touched).collect()] == [20] and table.latest_version() == 1000
+    table.merge(1001, touched, lambda stored: stored.where("n < 20"))  # a part can become empty
+    assert table.read().count() == 6
