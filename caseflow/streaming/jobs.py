@@ -11,14 +11,14 @@ Why this is exactly-once:
 * each table write is a new version folder, and a batch merges into the
   newest version *below* its own, so a batch that is re-run after a crash
   recomputes the same result;
-* totals drop messages whose offsets are marked as read (a replayed or
+* totals drop messages whose offsets were read before (a replayed or
   redelivered batch) and copies inside one batch; tables of newest records
   merge by ordering columns, where repeats change nothing;
 * the streaming checkpoint tells Spark which batches committed, and a
   restarted query continues after them.
 
 State lives in the result tables themselves, not in the streaming state
-store; telling redeliveries from late messages takes one bit per offset. No watermark is
+store; only the offsets read are kept, to tell redeliveries from late messages. No watermark is
 set: every crawl may revise days far in the past, and late messages count.
 """
 
@@ -40,7 +40,7 @@ from caseflow.operators.monitoring import DEFAULT_GROUP
 from caseflow.operators.ranking import global_rank
 from caseflow.schemas import DELIVERY_KEY, HISTORY_MEASURES, LEDGER_COLUMNS, LEVELS, TREND
 from caseflow.streaming.merge import add_totals, in_groups, replace_groups, upsert_newest
-from caseflow.streaming.positions import PROGRESS_SCHEMA, READ_PARTS, READ_SCHEMA, advance, merge_marks, read_marks, unread
+from caseflow.streaming.positions import PROGRESS_SCHEMA, READ_SCHEMA, advance, offsets_read, unread
 from caseflow.streaming.store import VersionedTable, version_base
 
 
@@ -82,12 +82,11 @@ IMPORT_KEY = ["datetime", "provinceShortName", "pid"]
 ARRIVAL_ORDER = ["offset", "partition"]
 CRAWL_ORDER = ["datetime", "offset", "partition"]
 
-# What divides each table into parts. A batch rewrites only the parts it touches. Tables not named here have a
-# row for each relief item, day or topic partition, and are one part.
+# What divides each large table into parts. A batch rewrites only the parts it touches. Tables not named here are
+# totals with few rows (per relief item, day, or day and province) and are one part.
 PART_BY = {
-    "summary_info": "datetime", "province_confirmed_count": "datetime", "beijing_confirmed": "datetime",
-    "city_rows": "datetime", "abroad_import": "datetime", "history_days": "locationId",
-    "supply_hourly_movements": "unix_seconds(window_start) div 86400", "crawl_sessions": "key", "read_offsets": READ_PARTS,
+    "province_confirmed_count": "datetime", "city_rows": "datetime", "beijing_confirmed": "datetime", "history_days": "locationId",
+    "supply_hourly_movements": "unix_seconds(window_start) div 86400", "crawl_sessions": "key",
     "region_rejects": "topic, partition, offset div 1000000",
 }
 
@@ -107,7 +106,7 @@ class Store:
         return self.table("t_offset", PROGRESS_SCHEMA)
 
     @property
-    def marks(self) -> VersionedTable:
+    def offsets(self) -> VersionedTable:
         return self.table("read_offsets", READ_SCHEMA)
 
 
@@ -145,17 +144,14 @@ def _whole_batch(batch: DataFrame, store: Store, version: int):
 def _unread_batch(batch: DataFrame, store: Store, version: int, group: str):
     """The batch's unread messages and the stored positions, cached while the job makes its passes.
 
-    When the job is done, the messages are marked as read.
+    When the job is done, their offsets are noted as read.
     """
-    marks = read_marks(batch, group).persist()
-    parts = store.marks.parts_of(marks)
-    fresh = unread(batch, store.marks.read(version, parts), group).persist()
+    fresh = unread(batch, store.offsets.read(version), group).persist()
     try:
         yield fresh, store.progress.read(before=version)
-        store.marks.merge(version, parts, lambda stored: merge_marks(stored, marks))
+        store.offsets.append(offsets_read(fresh, group), version)
     finally:
         fresh.unpersist()
-        marks.unpersist()
 
 
 # Supply ledger ----------------------------------------------------------------
@@ -178,7 +174,7 @@ def apply_supply_ledger(batch: DataFrame, root: str, version: int, group: str =
             merged = add_totals(ledger.read(before=version), movements, ["name"], LEDGER_COLUMNS)
             rejects = _rejects(parsed)
             _all(lambda: ledger.write(merged, version),
-                 lambda: store.table("supply_rejects", REJECTS_SCHEMA).write(rejects, version))
+                 lambda: store.table("supply_rejects", REJECTS_SCHEMA).append(rejects, version))
             store.progress.write(advance(progress, fresh, group), version)
         finally:
             parsed.unpersist()
@@ -276,7 +272,6 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
             days = hist.select("dateId")
             trend_new = in_groups(history_now, days, ["dateId"]).groupBy("dateId").agg(
                 *[F.sum(m).cast("bigint").alias(m) for m in TREND])
-            trend = replace_groups(trend_t.read(before=version), trend_new, days, ["dateId"])
 
             import_dates = city.where(F.col("cityName") == F.lit(label)).select("datetime")
             labelled = cities_now.where(F.col("cityName") == F.lit(label))
@@ -286,9 +281,9 @@ def apply_case_views(batch: DataFrame, root: str, version: int, province: str =
             # The city table already holds the newest row of every city; the snapshot province's
             # rows of it are exactly its newest city rows.
             beijing = cities_now.where(F.col("provinceShortName") == F.lit(province))
-            _all(lambda: summary_t.merge(version, prov_parts, lambda old: replace_groups(old, summary_new, dates, ["datetime"])),
-                 lambda: trend_t.write(trend, version),
-                 lambda: imports_t.merge(version, city_parts, lambda old: replace_groups(old, imports_new, import_dates, ["datetime"])),
+            _all(lambda: summary_t.merge(version, None, lambda old: replace_groups(old, summary_new, dates, ["datetime"])),
+                 lambda: trend_t.merge(version, None, lambda old: replace_groups(old, trend_new, days, ["dateId"])),
+                 lambda: imports_t.merge(version, None, lambda old: replace_groups(old, imports_new, import_dates, ["datetime"])),
                  lambda: beijing_t.write(beijing, version, city_parts))
             store.progress.write(advance(progress, fresh, group), version)
         finally:
@@ -341,7 +336,7 @@ def apply_summary_totals(batch: DataFrame, root: str, version: int, group: str =
     with _unread_batch(batch, store, version, group) as (fresh, progress):
         table = store.table("summary_info", SUMMARY_SCHEMA)
         sums = cases.national_summary(fresh, "additive")
-        table.merge(version, table.parts_of(sums), lambda stored: add_totals(stored, sums, ["datetime"], LEVELS))
+        table.merge(version, None, lambda stored: add_totals(stored, sums, ["datetime"], LEVELS))
         store.progress.write(advance(progress, fresh, group), version)
 
 
@@ -375,7 +370,7 @@ def apply_feed_preview(batch: DataFrame, root: str, version: int, group: str = D
     store = Store(batch.sparkSession, root)
     with _unread_batch(batch, store, version, group) as (fresh, progress):
         rows = fresh.select("topic", "partition", "offset", "key", "value").dropDuplicates(DELIVERY_KEY)
-        store.table("feed_preview", PREVIEW_SCHEMA).write(rows, version)
+        store.table("feed_preview", PREVIEW_SCHEMA).append(rows, version)
         store.progress.write(advance(progress, fresh, group), version)
 
 
@@ -464,10 +459,9 @@ def run_to_end(messages: DataFrame, apply: Callable[..., None], root: str, name:
         raise RuntimeError(str(query.exception()))
 
 
-def read_result(spark: SparkSession, root: str, name: str, schema: T.StructType, appended: bool = False) -> DataFrame:
+def read_result(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """The current content of a stored result table."""
-    table = VersionedTable(spark, root, name, schema)
-    return table.read_appended() if appended else table.read()
+    return VersionedTable(spark, root, name, schema).read()
 
 
 def read_case_tables(spark: SparkSession, root: str) -> DataFrame:

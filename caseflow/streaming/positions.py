@@ -1,9 +1,9 @@
 """Feed positions: which offsets each consumer group has read.
 
 Two tables keep them. One has the next offset to read of each topic partition,
-from which a consumer starts. The other marks every offset read with one bit,
-so that a redelivery is told from a message that reaches a landing folder
-late, after messages with greater offsets.
+from which a consumer starts. The other lists every offset read, so that a
+redelivery is told from a message that reaches a landing folder late, after
+messages with greater offsets.
 """
 
 from __future__ import annotations
@@ -26,41 +26,26 @@ PROGRESS_SCHEMA = T.StructType(
 )
 
 
-#: One row for each block of 32,768 offsets of a topic partition, with a bit for each offset read.
-READ_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("groupid", T.StringType()),
-        T.StructField("block", T.LongType()),
-        T.StructField("bits", T.BinaryType()),
-    ]
-)
-#: Blocks that are stored together follow each other, as most batches read on where the last one ended.
-READ_PARTS = "topic, partition, groupid, block div 256"
-_BLOCK_KEY = ["topic", "partition", "groupid", "block"]
-
-
-def read_marks(batch: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
-    """The offsets in ``batch`` as bits."""
-    return batch.groupBy("topic", "partition", F.lit(group).alias("groupid"), F.bitmap_bucket_number("offset").alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
+READ_SCHEMA = PROGRESS_SCHEMA
 
 
-def merge_marks(stored: DataFrame, marks: DataFrame) -> DataFrame:
-    """Stored and new marks together."""
-    return stored.unionByName(marks).groupBy(*_BLOCK_KEY).agg(F.bitmap_or_agg("bits").alias("bits"))
+def offsets_read(batch: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
+    """The offsets in ``batch``, once each, in order so that they store small."""
+    rows = batch.select("topic", "partition", F.lit(group).alias("groupid"), "offset").distinct()
+    return rows.sortWithinPartitions("topic", "partition", "offset")
 
 
 def unread(batch: DataFrame, stored: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Rows of ``batch`` whose offsets are not marked in ``stored``; copies within the batch stay."""
-    marks = stored.where(F.col("groupid") == F.lit(group)).select(
-        F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), F.col("block").alias("_block"), "bits")
-    same = (F.col("topic").eqNullSafe(F.col("_topic")) & F.col("partition").eqNullSafe(F.col("_partition"))
-            & (F.bitmap_bucket_number("offset") == F.col("_block")))
-    byte = F.expr("cast(conv(hex(substring(bits, cast(bitmap_bit_position(offset) div 8 + 1 as int), 1)), 16, 10) as bigint)")
-    was_read = F.getbit(byte, F.expr("cast(bitmap_bit_position(offset) % 8 as int)")) == 1
-    return batch.join(marks, same, "left").where(~F.coalesce(was_read, F.lit(False))).select(*batch.columns)
+    """Rows of ``batch`` whose offsets are not in ``stored``; copies within the batch stay.
+
+    Offsets below the batch's smallest are not looked at. When a feed comes in order, that leaves none.
+    """
+    least = batch.agg(F.min("offset")).first()[0]
+    known = stored.where((F.col("groupid") == group) & (F.col("offset") >= F.lit(least)))
+    same = batch["offset"] == known["offset"]
+    for c in ("topic", "partition"):
+        same &= batch[c].eqNullSafe(known[c])
+    return batch.join(known, same, "left_anti")
 
 
 def advance(progress: DataFrame, batch: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:

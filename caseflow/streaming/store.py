@@ -33,6 +33,8 @@ _VERSION = re.compile(r"^v=(\d+)\.a=[0-9a-f]+$")
 PARTS = 1024
 #: Versions whose manifests share a folder.
 _GROUP = 1000
+#: Folders of appended rows that are joined into one.
+_FOLDERS = 8
 
 
 class VersionedTable:
@@ -81,8 +83,9 @@ class VersionedTable:
             stream.close()
         return {int(part): f"{self.path}/{folder}" for part, folder in json.loads(text).items()}
 
-    def _publish(self, name: str, version: int, folders: dict[int, str]) -> None:
+    def _publish(self, version: int, folders: dict[int, str]) -> None:
         """Write a manifest under another name, then give it its own in one step."""
+        name = f"v={version:012d}.a={uuid.uuid4().hex[:12]}"
         fs, target = self._fs(f"{self.path}/_manifests/{version // _GROUP:09d}/{name}")
         _, draft = self._fs(f"{target.getParent()}/.{name}")
         stream = fs.create(draft, False)
@@ -113,38 +116,47 @@ class VersionedTable:
         """The newest version (below ``before`` when given), or some of its parts. A new table is empty."""
         return self._load([f for p, f in sorted(self.folders(before).items()) if parts is None or p in parts])
 
-    def read_appended(self, before: int | None = None) -> DataFrame:
-        """For append-only tables: the union of what every complete version (below ``before``) wrote."""
-        found = {}
-        for name in self._names(self.path):
-            match = _VERSION.match(name)
-            if match and (before is None or int(match[1]) < before) and "_SUCCESS" in self._names(f"{self.path}/{name}"):
-                found.setdefault(int(match[1]), f"{self.path}/{name}")
-        return self._load([path for _, path in sorted(found.items())])
-
     def write(self, df: DataFrame, version: int, parts: Collection[int] | None = None) -> str:
         """Write ``df`` as a new attempt of ``version``; returns its folder.
 
         With ``parts``, ``df`` holds all rows of these parts and no others; the other parts stay as they are.
         """
-        name = f"v={version:012d}.a={uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/{name}"
+        target = self._store(df, version)
+        new = {0: target}
+        if self.part_by:
+            new = {int(n.removeprefix("part=")): f"{target}/{n}" for n in self._names(target) if n.startswith("part=")}
+        kept = {} if parts is None else {p: f for p, f in self.folders(version).items() if p not in parts}
+        self._publish(version, kept | new)
+        return target
+
+    def _store(self, df: DataFrame, version: int) -> str:
+        target = f"{self.path}/v={version:012d}.a={uuid.uuid4().hex[:12]}"
         rows = df.select(*self.schema.names)
         if self.part_by:
             rows = rows.select("*", self._part())
             # Few files for each part, yet a large part is split.
             rows = self.spark.sql("SELECT /*+ REBALANCE(part) */ * FROM {rows}", rows=rows)
             rows.write.mode("errorifexists").partitionBy("part").parquet(target)
-            new = {int(n.removeprefix("part=")): f"{target}/{n}" for n in self._names(target) if n.startswith("part=")}
         else:
             rows.write.mode("errorifexists").parquet(target)
-            new = {0: target}
-        kept = {} if parts is None else {p: f for p, f in self.folders(version).items() if p not in parts}
-        self._publish(name, version, kept | new)
         return target
 
-    def merge(self, version: int, parts: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows of ``parts`` by what ``change`` makes of them."""
+    def append(self, df: DataFrame, version: int) -> None:
+        """Add rows to a table without ``part_by``, leaving the stored ones where they are.
+
+        Each append makes a folder. Whenever there are ``_FOLDERS`` of a size, the next append joins them into one
+        of the next size, so that a table of many appends has few folders.
+        """
+        folders, full, size = self.folders(version), [], 0
+        while all(size + i in folders for i in range(_FOLDERS)):
+            full += [folders.pop(size + i) for i in range(_FOLDERS)]
+            size += _FOLDERS
+        rows = self._load(full).unionByName(df.select(*self.schema.names)) if full else df
+        free = next(i for i in range(size, size + _FOLDERS) if i not in folders)
+        self._publish(version, folders | {free: self._store(rows, version)})
+
+    def merge(self, version: int, parts: Collection[int] | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of ``parts`` (default: all) by what ``change`` makes of them."""
         self.write(change(self.read(version, parts)), version, parts)
 
 

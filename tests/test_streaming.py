@@ -42,7 +42,7 @@ def test_ledger_stream_restart_and_replay(spark):
     run()
     assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, -40, -200, -65),
                                     "帐篷/顶": (360, 0, 0, 0, 0, 360)}
-    rejects = S.read_result(spark, root, "supply_rejects", S.REJECTS_SCHEMA, appended=True).collect()
+    rejects = S.read_result(spark, root, "supply_rejects", S.REJECTS_SCHEMA).collect()
     assert [(r.offset, r.reason) for r in rejects] == [(6, "unknown_kind")]
     progress = S.read_result(spark, root, "t_offset", S.PROGRESS_SCHEMA).collect()
     assert [(r.partition, r.offset, r.groupid) for r in progress] == [(0, 7, "SparkKafka")]
@@ -166,3 +166,13 @@ def test_a_write_leaves_other_parts_alone(spark):
     assert [r.n for r in table.read(parts=touched).collect()] == [20] and table.latest_version() == 1000
     table.merge(1001, touched, lambda stored: stored.where("n < 20"))  # a part can become empty
     assert table.read().count() == 6
+
+
+def test_appended_rows_stay_in_few_folders(spark):
+    root = tempfile.mkdtemp(prefix="caseflow-store-")
+    rows = spark.createDataFrame([(1,)], "n int").coalesce(1)
+    table = VersionedTable(spark, root, "t", rows.schema)
+    for version in [*range(18), 17]:  # the last one again, as after a crash
+        table.append(rows, version)
+        assert table.read().count() == version + 1
+    assert len(table.folders()) == 2 and len(table.folders(before=17)) == 9
