@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.columns import day_id, local_date, parse_day
 from caseflow.operators import regions
-from caseflow.operators.latest import latest_per_key
 from caseflow.operators.scalars import with_scalars
-from caseflow.schemas import DELIVERY_KEY, REGION_COLUMNS, TREND
+from caseflow.schemas import DELIVERY_KEY, TREND
 
 
 def _days(history: DataFrame) -> DataFrame:
@@ -101,34 +100,27 @@ def history_revisions(history_rows: DataFrame) -> DataFrame:
 
 
 def crawl_coverage(feed: DataFrame) -> DataFrame:
-    """Per crawl date: distinct provinces, province deliveries, newest city rows and empty histories."""
+    """Per crawl date: distinct provinces, province deliveries, newest city rows and empty histories.
+
+    The feed is read once. A history counts as empty if the province's newest delivery of the date has none.
+    """
     records = regions.parse_region_messages(feed).where(F.col("reason").isNull())
-    province_rows = records.where(F.col("statisticsData").isNotNull())
-    deliveries = province_rows.select(*DELIVERY_KEY, "datetime", "locationId").dropDuplicates(DELIVERY_KEY)
-    per_date = deliveries.groupBy("datetime").agg(
-        F.count_distinct("locationId").alias("provinces"), F.count(F.lit(1)).alias("province_deliveries")
-    )
-    city_rows = records.where(F.col("statisticsData").isNull()).select(*REGION_COLUMNS)
-    newest_cities = latest_per_key(city_rows, ["datetime", "provinceShortName", "cityName"], ["offset", "partition"])
-    cities = newest_cities.groupBy("datetime").agg(F.count(F.lit(1)).alias("cities"))
-    newest_provinces = latest_per_key(province_rows.select(*REGION_COLUMNS), ["datetime", "locationId"],
-                                      ["offset", "partition"])
-    empty = newest_provinces.groupBy("datetime").agg(
-        F.sum((F.col("statisticsData") == "[]").cast("int")).alias("empty_histories")
-    )
-    zero = F.lit(0).cast("bigint")
-    parts = [
-        per_date.select("datetime", "provinces", "province_deliveries", zero.alias("cities"),
-                        zero.alias("empty_histories")),
-        cities.select("datetime", zero.alias("provinces"), zero.alias("province_deliveries"), "cities",
-                      zero.alias("empty_histories")),
-        empty.select("datetime", zero.alias("provinces"), zero.alias("province_deliveries"), zero.alias("cities"),
-                     "empty_histories"),
-    ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.groupBy("datetime").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ["provinces", "province_deliveries", "cities", "empty_histories"]]
-    )
+    of_province = F.col("statisticsData").isNotNull()
+    city = F.when(~of_province, F.struct("provinceShortName", "cityName"))
+    deliveries = records.select(
+        *DELIVERY_KEY, "datetime", of_province.alias("_province"), F.when(of_province, F.col("locationId")).alias("locationId"),
+        city.alias("_city"), (F.col("statisticsData") == "[]").cast("int").alias("_empty"),
+    ).dropDuplicates([*DELIVERY_KEY, "_province"])
+    places = deliveries.groupBy("datetime", "_province", "locationId", "_city").agg(
+        F.count(F.lit(1)).alias("_deliveries"), F.max(F.struct("offset", "partition", "_empty"))["_empty"].alias("_empty"))
+    figures = {
+        "provinces": F.count("locationId"),
+        "province_deliveries": F.sum(F.when(F.col("_province"), F.col("_deliveries"))),
+        "cities": F.count_if(~F.col("_province")),
+        "empty_histories": F.sum("_empty"),
+    }
+    return places.groupBy("datetime").agg(
+        *(F.coalesce(value, F.lit(0)).cast("bigint").alias(name) for name, value in figures.items()))
 
 
 def late_crawl_arrivals(provinces: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:

@@ -1,7 +1,6 @@
 """Dashboard reports over the case tables.
 
-A report date can be passed in; when it is not, it is derived from the table
-as a one-row aggregate and attached with a broadcast of that single row.
+A report date can be passed in; when it is not, it is derived from the table.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ from caseflow.operators.scalars import with_scalars
 from caseflow.schemas import LEVELS
 
 
-def _on_date(df: DataFrame, date: str | None, pick: DataFrame) -> DataFrame:
+def _on_date(df: DataFrame, date: str | None) -> DataFrame:
+    """Rows of one date (default: the newest). Each task keeps only its newest rows before they meet."""
     if date is not None:
         return df.where(F.col("datetime") == F.lit(date))
-    chosen = pick.select(F.col("_date"))
-    return with_scalars(df, chosen).where(F.col("datetime") == F.col("_date")).drop("_date")
+    newest = F.rank().over(Window.orderBy(F.col("datetime").desc()))
+    return df.where(F.col("datetime").isNotNull()).withColumn("_rank", newest).where(F.col("_rank") == 1).drop("_rank")
 
 
 def busiest_date(imports: DataFrame) -> DataFrame:
@@ -37,7 +37,10 @@ def top_imports(imports: DataFrame, date: str | None = None, n: int = 10) -> Dat
     Ties are broken by province name then pid, so exactly min(n, rows) rows
     come back. ``orderBy().limit()`` keeps n rows per task before merging.
     """
-    day = _on_date(imports, date, busiest_date(imports))
+    if date is not None:
+        day = _on_date(imports, date)
+    else:
+        day = with_scalars(imports, busiest_date(imports)).where(F.col("datetime") == F.col("_date")).drop("_date")
     top = day.orderBy(F.col("confirmedCount").desc(), F.col("provinceShortName").asc(), F.col("pid").asc()).limit(n)
     order = Window.orderBy(F.col("confirmedCount").desc(), F.col("provinceShortName").asc(), F.col("pid").asc())
     return top.select(
@@ -50,10 +53,9 @@ def top_imports(imports: DataFrame, date: str | None = None, n: int = 10) -> Dat
 def import_share_report(top: DataFrame) -> DataFrame:
     """Each top-n row's percentage of the top-n total (NULL when that total is 0).
 
-    The total is a one-row aggregate attached to every report row.
+    ``top`` is a report of a few rows.
     """
-    total = top.agg(F.sum("value").alias("_total"))
-    rows = with_scalars(top, total)
+    rows = top.withColumn("_total", F.sum("value").over(Window.partitionBy(F.lit(0))))
     share = F.try_divide(F.col("value").cast("double") * F.lit(100.0), F.col("_total").cast("double"))
     share = F.when(F.col("_total") == 0, F.lit(None).cast("double")).otherwise(share)
     return rows.select("position", "name", "value", share.alias("share"))
@@ -61,12 +63,12 @@ def import_share_report(top: DataFrame) -> DataFrame:
 
 def summary_report(summary: DataFrame, date: str | None = None) -> DataFrame:
     """The national summary row of one date (default: the newest); empty when absent."""
-    return _on_date(summary, date, newest_date(summary))
+    return _on_date(summary, date)
 
 
 def province_map_report(snapshot: DataFrame, date: str | None = None) -> DataFrame:
     """Each province's confirmed count on one date (default: the newest), as name and value."""
-    day = _on_date(snapshot, date, newest_date(snapshot))
+    day = _on_date(snapshot, date)
     return day.select(F.col("provinceShortName").alias("name"), F.col("confirmedCount").cast("bigint").alias("value"))
 
 

@@ -1,7 +1,7 @@
 """Attaching a one-row result (a total, a chosen date) to every row of a table.
 
-The one-row side is broadcast: its size is one row whatever the data size,
-and the join is an equality on a constant, so no row pairs are formed.
+The one-row side is broadcast: its size is one row whatever the data size, and
+each row of the table meets just that one.
 """
 
 from __future__ import annotations

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import re
 import tempfile
 
+from caseflow.operators import analytics
 from caseflow.plans import jobs
 from caseflow.streaming import jobs as S
 from tests.conftest import scale_dir
@@ -38,3 +40,16 @@ def test_date_filter_on_a_stored_table_reaches_the_scan(spark):
     plan = _plan(summary)
     assert "PushedFilters: [IsNotNull(datetime), EqualTo(datetime,2022-06-02)]" in plan
     assert [r.confirmedCount for r in summary.collect()] == [105]
+
+
+def test_reports_read_their_feed_once(spark):
+    path = scale_dir("sf0.001")
+    for job in (jobs.crawl_coverage, jobs.summary_report, jobs.province_map_report):
+        assert _plan(job(spark, path)).count("FileScan") == 1, job.__name__
+
+
+def test_coverage_counts_recrawls_and_the_newest_history(spark):
+    emptied = re.sub(r'"statisticsData":".*"', '"statisticsData":"[]"', REGION_MESSAGES[-1])
+    got = analytics.crawl_coverage(feed(spark, [*REGION_MESSAGES, emptied], copies={0, 5})).collect()
+    # Date, provinces, province deliveries, cities, empty histories.
+    assert sorted(map(tuple, got)) == [("2022-06-01", 2, 2, 3, 0), ("2022-06-02", 1, 3, 0, 1)]
