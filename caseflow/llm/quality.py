@@ -23,18 +23,22 @@ FRAGMENT = rf"""^\s*({_IN_WORD}+\s+){{0,2}}{_IN_WORD}*[^\s.!?:;,…。！？"'
 #: At least one capital letter and no small one.
 SHOUTING = r"^[^\p{Ll}\p{Lu}]*\p{Lu}[^\p{Ll}]*$"
 #: Notices that pages repeat whatever their subject.
-BOILERPLATE = r"(?i)all rights reserved|terms of (?:use|service)|privacy policy|cookie|enable javascript|lorem ipsum"
+BOILERPLATE = (r"(?i)all rights reserved|terms of (?:use|service)|privacy policy|(?:we|site) uses? cookies|accept (?:all )?cookies"
+               r"|cookie (?:policy|settings|preferences)|enable (?:javascript|cookies)|lorem ipsum")
 
 MIN_WORDS = 50
 #: Largest shares: words in repeated runs of three; a line's symbols and dividers per character; text removed.
 MAX_REPEATED, MAX_SYMBOLS, MAX_DIVIDERS, MAX_REMOVED = 0.5, 0.05, 0.03, 0.3
+#: Share of a line's characters in notices from which the line is a notice itself, not prose that mentions one.
+MIN_NOTICE = 0.2
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line breaks a line rule. Blank lines break none."""
     length = F.char_length(line)
+    is_notice = line.rlike(BOILERPLATE) & (length - F.char_length(F.regexp_replace(line, BOILERPLATE, "")) >= length * MIN_NOTICE)
     return (line.rlike(FRAGMENT) | line.rlike(SHOUTING) | (F.regexp_count(line, F.lit(SYMBOLS)) > length * MAX_SYMBOLS)
-            | (F.regexp_count(line, F.lit(DIVIDERS)) > length * MAX_DIVIDERS) | line.rlike(BOILERPLATE))
+            | (F.regexp_count(line, F.lit(DIVIDERS)) > length * MAX_DIVIDERS) | is_notice)
 
 
 def repeated_words(word_list: Column) -> Column:

@@ -43,6 +43,18 @@ def test_line_rules_remove_lines_and_reject_what_loses_too_much(spark):
     assert found[1].clean_text == f"{good}\n{more}" and found[4].clean_text == f"{good}\n\n{more}"
 
 
+def test_prose_may_mention_notices(spark):
+    notices = ["All rights reserved.", "This website uses cookies to ensure you get the best experience on our website.",
+               "By using this site you agree to our terms of service and privacy policy.", "Please enable JavaScript to view this page."]
+    mentions = ["cookie", "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "we use cookies",
+                "accept all cookies", "enable JavaScript", "enable cookies", "lorem ipsum"]
+    lines = [f"{prose(40, i).capitalize()} {m} {prose(40, i + 50)}." for i, m in enumerate(mentions)]
+    rows = list(enumerate([*lines, f"{prose(80).capitalize()} {' and '.join(mentions)} {prose(150, 2)}.", "\n".join([*lines, *notices])]))
+    found = quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.clean_text for r in found] == [*(text for _, text in rows[:-1]), "\n".join(lines)]
+    assert all(r.kept for r in found)
+
+
 def forge_token(body: str, good: bool = True) -> str:
     value, digits = zlib.crc32(body.encode()) + (not good), ""
     for _ in range(6):
