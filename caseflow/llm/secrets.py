@@ -26,7 +26,14 @@ CHECKED = {"ghp_": "forge", "gho_": "forge", "ghu_": "forge", "ghs_": "forge", "
 DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 _ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-_KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"
+# Between a key's lines: white space, line breaks written as in JSON or source code, and the marks that join strings there.
+_GAP = r"""(?:\s|\\+[nrt]|["',+>#*])*+"""
+_HEADERS = rf"(?:{_GAP}[A-Za-z][A-Za-z0-9-]*:\s*[^\s\\]+)*+"
+_KEY_LINES = rf"(?:{_GAP}(?:[A-Za-z0-9+/=]|\\+/){{16,}}+)++"
+_LAST_LINE = r"""(?:(?:\r?\n|(?:\\+r)?\\+n)[A-Za-z0-9+/=]++(?=["'\\\r\n]|\Z))?"""
+#: A key up to its END line or, if there is none, as far as lines of key characters follow.
+_KEY_BLOCK = (rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_HEADERS}[A-Za-z0-9+/=\s\\\"',>#*]*+-----END [A-Z ]*PRIVATE KEY-----"
+              rf"|{_HEADERS}{_KEY_LINES}{_LAST_LINE})?")
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))

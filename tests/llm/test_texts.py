@@ -87,6 +87,23 @@ def test_checksums_decide_and_masks_cover_overlaps(spark):
     assert [r.secrets for r in masked] == [1] * 4
 
 
+def test_whole_private_keys_are_found():
+    # Made-up keys: random characters between the usual lines.
+    rng, find = random.Random(11), secrets.SecretFinder()
+    lines = ["".join(rng.choices(secrets.DIGITS + "+/", k=n)) for n in (64, 64, 64, 22)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    plain, encrypted = [begin, *lines, end], [begin, *headers, *lines, end]
+    blocks = [mark.join(block) for block in (plain, encrypted, plain[:-1], encrypted[:-1]) for mark in ("\n", "\r\n", r"\n", r"\r\n", r"\\n")]
+    blocks += ['\\n" +\n    "'.join(plain), "\\n'\n'".join(plain), "\n".join(plain).replace("/", r"\/"), " ".join(encrypted), begin]
+    for block in blocks:
+        for before, after in [("", ""), ('{"key": "', '", "name": "first"}'), ("A key:\n", "\nThat was the key.")]:
+            keys = [x for x in find(before + block + after) if x[0] == "private_key"]
+            assert keys == [("private_key", len(before), len(before + block))], before + block + after
+    assert find(f"{begin} opens a key, and text follows.") == [("private_key", 0, len(begin))]
+    assert find(f"{begin}\nNote: text follows.") == [("private_key", 0, len(begin))]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     folder = os.environ.get("TOKENIZER_DIR")
