@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import bpe, mixing, quality, secrets, similar
+from caseflow.llm.columns import fresh, words
 from caseflow.session import lineage_cut, require_checkpoint_dir
 
 
@@ -26,9 +27,22 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, the document with the smallest id."""
-    firsts = similar.similar_documents(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Of each class of near copies, the document with the smallest id.
+
+    Rows without an id, or with one that other rows have too, count as documents of their own: of near copies
+    one stays, with an id if any has one, and different texts all stay. Of rows with one id and no words, one stays.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        firsts = similar.similar_documents(docs).where("doc_id = class_id").select("doc_id")
+        return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    row, wordless = fresh("row", "wordless")
+    rows = lineage_cut(docs.withColumn(row, F.monotonically_increasing_id()))
+    classes = similar.similar_documents(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "class_id")
+    ids = rows.select(row, "doc_id", (F.col("doc_id").isNotNull() & (F.size(words(F.col("text"))) == 0)).alias(wordless))
+    same = F.when(F.col(wordless), F.col("doc_id")).otherwise(F.col("class_id"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row))
+    firsts = ids.join(classes, row).groupBy(wordless, same.alias("same")).agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(firsts, row, "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
