@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,24 +34,36 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
-def running_total(df: DataFrame, groups: Sequence[str], bucket: str, order: Sequence[str], value: str,
-                  name: str) -> DataFrame:
-    """Add column ``name``: the sum of ``value`` over the rows before this one in its group.
+#: How a total grows by a row, and by the total of other rows.
+_TOTALS = {"sum": (F.sum, Column.__add__), "xor": (F.bit_xor, Column.bitwiseXOR)}
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], bucket: str, order: Sequence[str],
+                   totals: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Add columns that total the rows before this one in its group: ``totals[name]`` is ("sum" or "xor", a column).
 
-    Rows of a group are ordered by ``bucket``, then by ``order``. Buckets are summed apart and the sums of
+    Rows of a group are ordered by ``bucket``, then by ``order``. Buckets are totalled apart and the totals of
     the earlier buckets added, so a group of any size is spread over as many tasks as it has buckets. Rows
     that tie in every ordering column must be interchangeable. Null group values form one group.
     """
-    before, joined = fresh("before", "bucket")
-    keys = fresh(*("group" for _ in groups))
-    keys = [f"{key}{i}" for i, key in enumerate(keys)]
-    sums = df.groupBy(*groups, bucket).agg(F.sum(value).alias(before))
+    joined, = fresh("bucket")
+    keys = [f"{key}{i}" for i, key in enumerate(fresh(*("group" for _ in groups)))]
+    before = dict(zip(totals, (f"{name}{i}" for i, name in enumerate(fresh(*("before" for _ in totals))))))
+    of = {name: _TOTALS[kind] for name, (kind, _) in totals.items()}
+    sums = df.groupBy(*groups, bucket).agg(*(of[name][0](value).alias(before[name]) for name, (_, value) in totals.items()))
     earlier = Window.partitionBy(*groups).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(*(F.col(g).alias(k) for g, k in zip(groups, keys)), F.col(bucket).alias(joined),
-                       F.coalesce(F.sum(before).over(earlier), F.lit(0)).alias(before))
+                       *(F.coalesce(of[name][0](b).over(earlier), F.lit(0)).alias(b) for name, b in before.items()))
     same = F.col(bucket) == F.col(joined)
     for g, k in zip(groups, keys):
         same &= F.col(g).eqNullSafe(F.col(k))
     inside = Window.partitionBy(*groups, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (df.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0)))
-            .join(sums, same).withColumn(name, F.col(name) + F.col(before)).drop(before, joined, *keys))
+    df = df.withColumns({name: F.coalesce(of[name][0](value).over(inside), F.lit(0)) for name, (_, value) in totals.items()})
+    df = df.join(sums, same).withColumns({name: of[name][1](F.col(name), F.col(b)) for name, b in before.items()})
+    return df.drop(*before.values(), joined, *keys)
+
+
+def running_total(df: DataFrame, groups: Sequence[str], bucket: str, order: Sequence[str], value: str,
+                  name: str) -> DataFrame:
+    """:func:`running_totals` of one column: add ``name``, the sum of ``value`` over the rows before this one."""
+    return running_totals(df, groups, bucket, order, {name: ("sum", value)})
