@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A decimal integer, optionally negative, with nothing around it.
-_INTEGER = r"^-?[0-9]+$"
+# A decimal integer, optionally negative, with nothing around it, line breaks included.
+_INTEGER = r"^-?[0-9]+\z"
 
 _STRICT = {"allowSingleQuotes": "false"}
 
@@ -87,7 +87,7 @@ def json_objects(text: Column, schema: T.StructType) -> Column:
 
 def integer_sql(field: str, kind: str = "BIGINT") -> str:
     """SQL text of :func:`integer_text` for the field reference ``field``."""
-    return f"CASE WHEN {field} RLIKE '{_INTEGER}' THEN TRY_CAST({field} AS {kind}) END"
+    return f"CASE WHEN {field} RLIKE r'{_INTEGER}' THEN TRY_CAST({field} AS {kind}) END"
 
 
 def valid_integer_sql(field: str, kind: str = "BIGINT") -> str:

@@ -35,7 +35,7 @@ _COUNT_SQL = integer_sql("_j.count")
 _REASON_SQL = f"""CASE
   WHEN _null THEN 'null_value'
   WHEN _j IS NULL THEN 'malformed'
-  WHEN _j.name IS NULL OR NOT COALESCE(_name_text, FALSE) THEN 'missing_name'
+  WHEN COALESCE(schema_of_variant(_j.name), '') != 'STRING' THEN 'missing_name'
   WHEN {_COUNT_SQL} IS NULL THEN 'bad_count'
   WHEN _j.`from` IS NULL OR _j.`from` NOT IN ({_KINDS_SQL}) THEN 'unknown_kind'
 END"""
@@ -43,7 +43,7 @@ END"""
 _DECODED_SQL = [
     "topic", "`partition`", "`offset`", "`timestamp`",
     f"{_REASON_SQL} AS reason",
-    "_j.name AS name",
+    "CAST(_j.name AS STRING) AS name",
     "_j.`from` AS kind",
     f"{_COUNT_SQL} AS count",
 ]
@@ -53,7 +53,6 @@ def parse_supply_messages(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded movement and a reject ``reason`` (NULL if booked)."""
     j = json_object(F.col("value"), SUPPLY_JSON)
     parsed = feed.select(*DELIVERY_KEY, "timestamp", F.col("value").isNull().alias("_null"),
-                         F.expr("schema_of_variant(try_variant_get(try_parse_json(value), '$.name', 'variant')) = 'STRING'").alias("_name_text"),
                          evaluate_once(j).alias("_j"))
     return parsed.selectExpr(*_DECODED_SQL)
 

@@ -51,7 +51,8 @@ REGION_JSON = _strings(REGION_TEXT + REGION_IDS + LEVELS)
 
 HISTORY_ELEMENT_JSON = _strings(["dateId", "provinceShortName", "locationId"] + HISTORY_MEASURES)
 
-SUPPLY_JSON = _strings(["name", "from", "count"])
+# A VARIANT keeps its JSON type: only text is an item name.
+SUPPLY_JSON = T.StructType([T.StructField("name", T.VariantType()), *_strings(["from", "count"]).fields])
 
 CITY_ELEMENT_JSON = _strings(["cityName", "locationId"] + LEVELS)
 PROVINCE_ELEMENT_JSON = T.StructType(

@@ -27,6 +27,25 @@ def test_supply_names_must_be_text_of_the_object_itself(spark):
     assert reasons == {0: "malformed", 1: "malformed", 2: "missing_name"}
 
 
+def test_a_repeated_member_does_not_hide_a_good_name(spark):
+    found = supplies.decode_supplies(feed(spark, [MOVE[:-1] + ',"note":1,"note":2}', '{"name":"old",' + MOVE[1:]], topic="supply_moves")).collect()
+    assert sorted((r.offset, r.name, r["count"]) for r in found) == [(0, "tent", 2), (1, "tent", 2)]
+
+
+def test_numbers_end_with_their_last_digit(spark):
+    counts = [MOVE.replace("2", text) for text in ('"5\\n"', '"5"', '" 5"', "-5", '"5\\r"')]
+    reasons = {r.offset: r.reason for r in supplies.supply_rejects(feed(spark, counts, topic="supply_moves")).collect()}
+    assert reasons == dict.fromkeys([0, 2, 4], "bad_count")
+    ids = [CITY[:-1] + f',"pid":"{text}"}}' for text in ("1\\n", "1")]
+    assert [tuple(r) for r in regions.region_rejects(feed(spark, ids)).select("offset", "reason").collect()] == [(0, "bad_number")]
+
+
+def test_messages_are_parsed_once(spark):
+    for parse, topic in ((supplies.parse_supply_messages, "supply_moves"), (regions.parse_region_messages, "region_stats")):
+        plan = parse(feed(spark, [MOVE], topic=topic)).where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1 and "parse_json" not in plan
+
+
 @pytest.mark.parametrize("history, days", [
     ("[{\\\"dateId\\\":20220601}]", 1), ("[]", 0), ("[null,{\\\"dateId\\\":20220601}]", 0), ("[{\\\"dateId\\\":20220601}] x", 0), ("{}", 0), ("", 0)])
 def test_histories_must_be_arrays_of_objects(spark, history, days):
