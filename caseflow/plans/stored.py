@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.operators import cases, ingest, reports
+from caseflow.operators import ingest, reports
 from caseflow.plans.jobs import run_crawl
-from caseflow.schemas import DELIVERY_KEY, FEED_SCHEMA, LEVELS
+from caseflow.schemas import DELIVERY_KEY, FEED_SCHEMA
 from caseflow.session import new_run_folder
 from caseflow.sources.tables import read_feed_stream, read_input, table_path
 from caseflow.streaming import jobs as streams
+from caseflow.streaming.store import newest_date, read_table
 
 _MESSAGES = T.StructType([*FEED_SCHEMA.fields, T.StructField("level", T.StringType())])
 
@@ -40,66 +41,39 @@ def crawl_to_case_tables(spark: SparkSession, base: str) -> DataFrame:
     """From fetched pages to the dashboard's tables: publish the crawl, stream that feed, return the five case tables."""
     root = new_run_folder(spark)
     run_crawl(spark, base, f"{root}/_feed", f"{root}/_page_rejects")
-    streams.run_to_end(read_feed_stream(spark, f"{root}/_feed"), streams.apply_case_views, root, "case_views")
+    streams.run_to_end(read_feed_stream(spark, f"{root}/_feed"), streams.case_views, root, "case_views")
     return streams.read_case_tables(spark, root)
 
 
-def _store(spark: SparkSession, base: str, feed: str, apply) -> str:
+def _store(spark: SparkSession, base: str, feed: str, job: streams.Job) -> str:
     root, path = new_run_folder(spark), table_path(base, feed)
     # A stream takes a folder or a pattern. The pattern that matches just this name also fits a single file.
-    streams.run_to_end(read_feed_stream(spark, f"{path[:-1]}[{path[-1]}]"), apply, root, feed)
+    streams.run_to_end(read_feed_stream(spark, f"{path[:-1]}[{path[-1]}]"), job, root, feed)
     return root
 
 
 def stored_summary_report(spark: SparkSession, base: str, date: str | None = None) -> DataFrame:
     """The national summary of one date (default: the newest), read from the table that the case job stored."""
-    root = _store(spark, base, "region_feed", streams.apply_case_views)
-    return reports.summary_report(streams.read_result(spark, root, "summary_info", streams.SUMMARY_SCHEMA), date)
+    root = _store(spark, base, "region_feed", streams.case_views)
+    date = newest_date(spark, root, "summary_info") if date is None else date
+    return reports.summary_report(read_table(spark, root, "summary_info", date), date)
 
 
 def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Every figure of the dashboard for the newest date, read from the tables that both streaming jobs stored."""
-    case_root = _store(spark, base, "region_feed", streams.apply_case_views)
-    ledger_root = _store(spark, base, "supply_feed", streams.apply_supply_ledger)
-    read = lambda name, schema: streams.read_result(spark, case_root, name, schema)
-    return reports.dashboard(
-        read("summary_info", streams.SUMMARY_SCHEMA), read("province_confirmed_count", streams.PROVINCES_SCHEMA),
-        read("nation_confirmedIncr", streams.TREND_SCHEMA), read("abroad_import", streams.IMPORTS_SCHEMA),
-        streams.read_result(spark, ledger_root, "supply_ledger", streams.LEDGER_SCHEMA))
-
-
-#: Characters of a crawl date that name its folder. Dates are shorter; longer texts share folders.
-DATE_PREFIX = 20
-_SNAPSHOT = T.StructType([T.StructField("datetime", T.StringType()), T.StructField("locationId", T.IntegerType()),
-                          T.StructField("provinceShortName", T.StringType()), *(T.StructField(m, T.LongType()) for m in LEVELS),
-                          T.StructField("date_folder", T.StringType())])
-
-
-def _date_folder(date):
-    return F.concat(F.lit("on "), F.left(date, F.lit(DATE_PREFIX)))  # never empty, as an empty name would read as null
-
-
-def store_snapshot_by_date(snapshot: DataFrame, folder: str) -> None:
-    """Store a province snapshot with one sub-folder for each crawl date."""
-    rows = snapshot.withColumn("date_folder", _date_folder(F.col("datetime")))
-    rows.repartition("date_folder").write.partitionBy("date_folder").parquet(folder)
-
-
-def read_snapshot_of(spark: SparkSession, folder: str, date: str | None = None) -> DataFrame:
-    """One date's rows (default: the newest) of a snapshot stored by date. Other dates' files are not read."""
-    stored = spark.read.schema(_SNAPSHOT).parquet(folder)
-    if date is None:
-        newest = stored.agg(F.max("date_folder")).first()[0]  # folder names only
-        date = stored.where(F.col("date_folder") == newest).agg(F.max("datetime")).first()[0] if newest else ""
-    return stored.where((F.col("date_folder") == _date_folder(F.lit(date))) & (F.col("datetime") == date)).drop("date_folder")
+    case_root = _store(spark, base, "region_feed", streams.case_views)
+    ledger_root = _store(spark, base, "supply_feed", streams.supply_ledger)
+    read = lambda name: read_table(spark, case_root, name)
+    return reports.dashboard(read("summary_info"), read("province_confirmed_count"), read("nation_confirmedIncr"), read("abroad_import"),
+                             read_table(spark, ledger_root, "supply_ledger"))
 
 
 def partitioned_snapshot_reads(spark: SparkSession, base: str, date: str | None = None) -> DataFrame:
     """The map of one date (default: the newest), read from a stored table with a folder for each date."""
-    folder = f"{new_run_folder(spark)}/province_confirmed_count"
-    store_snapshot_by_date(cases.province_snapshot(read_input(spark, base, "region_feed")), folder)
-    return read_snapshot_of(spark, folder, date).select(
-        F.col("provinceShortName").alias("name"), F.col("confirmedCount").alias("value"))
+    root, table = new_run_folder(spark), "province_confirmed_count"
+    streams.apply_batch(read_input(spark, base, "region_feed"), streams.province_snapshot, root)
+    date = newest_date(spark, root, table) if date is None else date
+    return reports.province_map_report(read_table(spark, root, table, date), date)
 
 
 def balanced_feed_routing(spark: SparkSession, base: str, partitions: int = 10) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
 # partitions, splits skewed join partitions and turns a join into a broadcast
-# only after measuring the smaller side at run time.
+# only after measuring the smaller side at run time. RocksDB keeps the state of
+# streams on the executors' disks.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

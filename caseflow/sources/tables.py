@@ -7,9 +7,10 @@ the scan, so an operator that needs three columns reads three columns.
 
 from __future__ import annotations
 
+import functools
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import key_from_bytes
@@ -36,15 +37,32 @@ def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def next_offset(spark: SparkSession, folder: str) -> int:
     """The offset after the greatest one in a feed folder; 0 if there is no such folder yet."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, folder):
         return 0
     greatest = spark.read.schema(FEED_SCHEMA).parquet(folder).agg(F.max("offset")).first()[0]
     return 0 if greatest is None else greatest + 1
 
 
+def start_at(messages: DataFrame, positions: DataFrame, group: str) -> DataFrame:
+    """The messages at or after a consumer group's stored ``positions``; all of partitions without one.
+
+    ``positions`` has the next offset of each ``topic``, ``partition`` and ``groupid``: one row for each topic partition,
+    which the driver reads. The conditions reach the Parquet scan, which skips files that were read before.
+    """
+    starts = positions.where(F.col("groupid") == group).select("topic", "partition", "offset").collect()
+    here = lambda r: F.col("topic").eqNullSafe(r["topic"]) & F.col("partition").eqNullSafe(r["partition"])
+    read = functools.reduce(Column.__or__, (here(r) & (F.col("offset") < r["offset"]) for r in starts), F.lit(False))
+    return messages.where(~read)
+
+
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", topic: str | None = None,
                      options: dict[str, str] | None = None) -> DataFrame:
     """A feed as a streaming DataFrame with the message envelope columns.

@@ -1,79 +1,36 @@
-"""Streaming jobs: feeds in, keyed result tables out, safe to stop, restart and replay.
-
-Every job has the same shape. ``apply_*`` takes one batch of messages (the
-feed's envelope columns) and the version to write, and merges the batch into
-the job's tables in a store folder; :func:`start_stream` runs it on a
-streaming DataFrame through ``foreachBatch``, writing version
-``base + batch_id``.
-
-Why this is exactly-once:
-
-* each table write is a new version folder, and a batch merges into the
-  newest version *below* its own, so a batch that is re-run after a crash
-  recomputes the same result;
-* totals drop messages whose offsets were read before (a replayed or
-  redelivered batch) and copies inside one batch; tables of newest records
-  merge by ordering columns, where repeats change nothing;
-* the streaming checkpoint tells Spark which batches committed, and a
-  restarted query continues after them.
-
-State lives in the result tables themselves, not in the streaming state
-store; only the offsets read are kept, to tell redeliveries from late messages. No watermark is
-set: every crawl may revise days far in the past, and late messages count.
+"""Streaming jobs: feeds in, result tables out, safe to stop, restart and replay.
+
+A :class:`Job` first turns messages into rows, without state. Jobs that count deliveries then drop repeated ones by
+their delivery key, in Spark's state store. Each micro-batch of rows is merged into the stored tables
+(:mod:`caseflow.streaming.store`), the same way if it has to run again. The checkpoint tells Spark which batches are
+done, and a restarted query goes on after them.
+
+A :class:`Total` is a streaming aggregate: Spark keeps the sums, and every micro-batch gives the whole result so far.
+
+No watermark is set: every crawl may revise days far in the past, and late messages count. So the state keeps one key
+for each delivery; RocksDB, set in ``caseflow.session.RECOMMENDED_CONF``, holds it outside the executors' heap.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators import cases, regions, supplies
 from caseflow.operators.cases import DEFAULT_SNAPSHOT_PROVINCE, IMPORTED_LABEL
 from caseflow.operators.monitoring import DEFAULT_GROUP
 from caseflow.operators.ranking import global_rank
-from caseflow.schemas import DELIVERY_KEY, HISTORY_MEASURES, LEDGER_COLUMNS, LEVELS, TREND
-from caseflow.streaming.merge import add_totals, in_groups, replace_groups, upsert_newest
-from caseflow.streaming.positions import PROGRESS_SCHEMA, READ_SCHEMA, advance, offsets_read, unread
-from caseflow.streaming.store import VersionedTable, version_base
-
-
-def _schema(spec: list[tuple[str, str]]) -> T.StructType:
-    kinds = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
-             "timestamp": T.TimestampType(), "double": T.DoubleType()}
-    return T.StructType([T.StructField(n, kinds[k]) for n, k in spec])
-
-
-_LEVEL_SPEC = [(m, "bigint") for m in LEVELS]
-_ORDER_SPEC = [("partition", "int"), ("offset", "bigint")]
-
-REJECTS_SCHEMA = _schema([("topic", "string"), ("partition", "int"), ("offset", "bigint"), ("reason", "string")])
-SUMMARY_SCHEMA = _schema([("datetime", "string")] + _LEVEL_SPEC)
-TREND_SCHEMA = _schema([("dateId", "string")] + [(m, "bigint") for m in TREND])
-IMPORTS_SCHEMA = _schema([("datetime", "string"), ("provinceShortName", "string"), ("pid", "int"),
-                          ("confirmedCount", "bigint")])
-RANKED_IMPORTS_SCHEMA = _schema([("datetime", "string"), ("provinceShortName", "string"), ("pid", "int"),
-                                 ("confirmedCount", "bigint"), ("rank", "int")])
-PROVINCES_SCHEMA = _schema([("datetime", "string"), ("locationId", "int"), ("provinceShortName", "string")]
-                           + _LEVEL_SPEC + _ORDER_SPEC)
-CITIES_SCHEMA = _schema([("datetime", "string"), ("provinceShortName", "string"), ("cityName", "string"),
-                         ("locationId", "int"), ("pid", "int")] + _LEVEL_SPEC + _ORDER_SPEC)
-HISTORY_SCHEMA = _schema([("locationId", "int"), ("dateId", "string"), ("datetime", "string"), ("offset", "bigint"),
-                          ("partition", "int"), ("provinceShortName", "string")]
-                         + [(m, "bigint") for m in HISTORY_MEASURES])
-LEDGER_SCHEMA = _schema([("name", "string")] + [(c, "bigint") for c in LEDGER_COLUMNS])
-HOURLY_SCHEMA = _schema([("name", "string"), ("window_start", "timestamp"), ("movements", "bigint"),
-                         ("net_storage", "bigint")])
-SESSIONS_SCHEMA = _schema([("key", "int"), ("session_start", "timestamp"), ("session_end", "timestamp"),
-                           ("messages", "bigint")])
-PREVIEW_SCHEMA = _schema([("topic", "string"), ("partition", "int"), ("offset", "bigint"), ("key", "int"),
-                          ("value", "string")])
+from caseflow.schemas import DELIVERY_KEY, LEDGER_COLUMNS, LEVELS, TREND
+from caseflow.session import new_run_folder
+from caseflow.streaming.merge import add_totals, upsert_newest
+from caseflow.streaming.positions import advance
+from caseflow.streaming.store import Store, read_table, together
+from caseflow.streaming.tables import TABLES
 
 PROVINCE_KEY = ["datetime", "locationId"]
 CITY_KEY = ["datetime", "provinceShortName", "cityName"]
@@ -82,297 +39,144 @@ IMPORT_KEY = ["datetime", "provinceShortName", "pid"]
 ARRIVAL_ORDER = ["offset", "partition"]
 CRAWL_ORDER = ["datetime", "offset", "partition"]
 
-# What divides each large table into parts. A batch rewrites only the parts it touches. Tables not named here are
-# totals with few rows (per relief item, day, or day and province) and are one part.
-PART_BY = {
-    "province_confirmed_count": "datetime", "city_rows": "datetime", "beijing_confirmed": "datetime", "history_days": "locationId",
-    "supply_hourly_movements": "unix_seconds(window_start) div 86400", "crawl_sessions": "key",
-    "region_rejects": "topic, partition, offset div 1000000",
-}
 
+@dataclass(frozen=True)
+class Job:
+    """What a stream's messages become, and what a batch of these rows does to the stored tables.
 
-@dataclass
-class Store:
-    """The tables of one job under a store folder."""
+    ``apply(rows, store, **options)`` gets each delivery once, also over batches, if ``once`` is set.
+    """
 
-    spark: SparkSession
-    root: str
+    rows: Callable[[DataFrame], DataFrame]
+    apply: Callable[..., None]
+    once: bool = False
 
-    def table(self, name: str, schema: T.StructType) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, name, schema, PART_BY.get(name))
 
-    @property
-    def progress(self) -> VersionedTable:
-        return self.table("t_offset", PROGRESS_SCHEMA)
+@dataclass(frozen=True)
+class Total:
+    """A streaming aggregate over messages whose whole result is stored as table ``name`` after each batch.
 
-    @property
-    def offsets(self) -> VersionedTable:
-        return self.table("read_offsets", READ_SCHEMA)
+    ``finish`` completes the result; it has few rows.
+    """
 
+    name: str
+    result: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame] = lambda result: result
 
-def _all(*writes: Callable[[], object]) -> None:
-    """Run independent table writes as concurrent Spark jobs and wait for all of them.
 
-    Each write is a separate small job; submitting them together lets their
-    tasks share the executors instead of paying each job's latency in turn.
-    """
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(w) for w in writes]:
-            done.result()
+# Supplies ---------------------------------------------------------------------
 
+def _note(rows: DataFrame, store: Store, rejects: str, group: str) -> list[Callable[[], object]]:
+    """Merges of a parsed batch's rejects, once each, and of the feed positions after it."""
+    bad = rows.where("reason IS NOT NULL").select(*TABLES[rejects].columns)
+    seen = rows.select(*DELIVERY_KEY)
+    return [lambda: store.merge(rejects, bad, lambda old: old.unionByName(bad).dropDuplicates(DELIVERY_KEY)),
+            lambda: store.merge("t_offset", seen, lambda old: advance(old, seen, group))]
 
-def _rejects(parsed: DataFrame) -> DataFrame:
-    """Rejected deliveries of a parsed batch, once each, with their reasons."""
-    return parsed.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason").dropDuplicates(DELIVERY_KEY)
 
+def _signed(rows: DataFrame) -> DataFrame:
+    return supplies.signed_movements(rows.where("reason IS NULL").select("name", "kind", "count", "timestamp"))
 
-@contextmanager
-def _whole_batch(batch: DataFrame, store: Store, version: int):
-    """The batch and the stored positions, for merges by ordering columns.
 
-    Such a merge gives the same result however often and in whatever order messages come, so none is left out:
-    a file with small offsets that reaches a landing folder late still counts.
-    """
-    batch = batch.persist()
-    try:
-        yield batch, store.progress.read(before=version)
-    finally:
-        batch.unpersist()
+def _book_supplies(rows: DataFrame, store: Store, group: str = DEFAULT_GROUP) -> None:
+    """Add movements to the item ledger; store rejects and feed positions."""
+    moved = _signed(rows)
+    together(lambda: store.merge("supply_ledger", moved, lambda old: add_totals(old, moved, ["name"], LEDGER_COLUMNS)),
+             *_note(rows, store, "supply_rejects", group))
+    store.publish()
 
 
-@contextmanager
-def _unread_batch(batch: DataFrame, store: Store, version: int, group: str):
-    """The batch's unread messages and the stored positions, cached while the job makes its passes.
+def _count_hours(rows: DataFrame, store: Store) -> None:
+    """Add movements to the counts and net stock changes of their item and UTC hour of arrival, however late they come."""
+    hourly = _signed(rows).groupBy("name", F.window("timestamp", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("movements"), F.sum("storage").cast("bigint").alias("net_storage"))
+    store.merge("supply_hourly_movements", hourly, lambda old: add_totals(
+        old, hourly, ["name", "window_start"], ["movements", "net_storage"]))
+    store.publish()
 
-    When the job is done, their offsets are noted as read.
-    """
-    fresh = unread(batch, store.offsets.read(version), group).persist()
-    try:
-        yield fresh, store.progress.read(before=version)
-        store.offsets.append(offsets_read(fresh, group), version)
-    finally:
-        fresh.unpersist()
 
+supply_ledger = Job(supplies.parse_supply_messages, _book_supplies, once=True)
+hourly_movements = Job(supplies.parse_supply_messages, _count_hours, once=True)
 
-# Supply ledger ----------------------------------------------------------------
 
-def apply_supply_ledger(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
-    """Add one batch of supply movements to the item ledger ``supply_ledger``.
+# Newest records ---------------------------------------------------------------
 
-    Also stores the batch's rejects (``supply_rejects``) and the feed
-    positions (``t_offset``).
-    """
-    store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
-        parsed = supplies.parse_supply_messages(fresh).persist()
-        try:
-            booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
-            movements = supplies.signed_movements(booked.select("name", "kind", "count"))
-            ledger = store.table("supply_ledger", LEDGER_SCHEMA)
-            # One aggregate over stored totals and the batch's movements; the partial
-            # aggregate sums each task's movements per item before the shuffle.
-            merged = add_totals(ledger.read(before=version), movements, ["name"], LEDGER_COLUMNS)
-            rejects = _rejects(parsed)
-            _all(lambda: ledger.write(merged, version),
-                 lambda: store.table("supply_rejects", REJECTS_SCHEMA).append(rejects, version))
-            store.progress.write(advance(progress, fresh, group), version)
-        finally:
-            parsed.unpersist()
+def _records(rows: DataFrame, table: str) -> DataFrame:
+    """The province, city or history rows of parsed messages, with the columns of a stored table."""
+    good = rows.where("reason IS NULL")
+    if table == "city_rows":
+        return good.where("statisticsData IS NULL").select(*TABLES[table].columns)
+    provinces = good.where("statisticsData IS NOT NULL")
+    return (regions.history_rows(provinces) if table == "history_days" else provinces).select(*TABLES[table].columns)
 
 
-def apply_hourly_movements(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
-    """Add one batch to per-item, per-hour movement counts and net stock change.
+def _keep_newest(rows: DataFrame, store: Store, table: str) -> DataFrame:
+    """Merge a batch's records into their table; returns all rows of the parts it touches."""
+    keys, order = {"province_confirmed_count": (PROVINCE_KEY, ARRIVAL_ORDER), "city_rows": (CITY_KEY, ARRIVAL_ORDER),
+                   "history_days": (HISTORY_KEY, CRAWL_ORDER)}[table]
+    new = _records(rows, table)
+    # Which provinces a history belongs to can be told without reading it.
+    touched = _records(rows, "province_confirmed_count") if table == "history_days" else new
+    return store.merge(table, touched, lambda old: upsert_newest(old, new, keys, order))
 
-    Hours are tumbling one-hour windows of the arrival timestamp (UTC
-    boundaries); late messages land in their own hour whenever they arrive.
-    """
-    store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
-        parsed = supplies.parse_supply_messages(fresh)
-        booked = parsed.where(F.col("reason").isNull()).dropDuplicates(DELIVERY_KEY)
-        signed = supplies.signed_movements(booked.select("name", "kind", "count", "timestamp"))
-        hourly = signed.groupBy("name", F.window("timestamp", "1 hour").start.alias("window_start")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("movements"), F.sum("storage").cast("bigint").alias("net_storage")
-        )
-        table = store.table("supply_hourly_movements", HOURLY_SCHEMA)
-        table.merge(version, table.parts_of(hourly), lambda stored: add_totals(
-            stored, hourly, ["name", "window_start"], ["movements", "net_storage"]))
-        store.progress.write(advance(progress, fresh, group), version)
+
+def _sum(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(m).cast("bigint").alias(m) for m in measures))
 
 
-# Case views (newest-record mode) ----------------------------------------------
+def _update_case_views(rows: DataFrame, store: Store, province: str = DEFAULT_SNAPSHOT_PROVINCE,
+                       label: str = IMPORTED_LABEL, group: str = DEFAULT_GROUP) -> None:
+    """Keep the five case tables current: newest provinces and one province's cities, and the totals over them.
 
-def _region_rows(fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = regions.parse_region_messages(fresh).persist()
-    return parsed, parsed.where(F.col("reason").isNull())
+    Dates that the batch touches are summed anew. The trend changes by the differences between the history rows that
+    the batch replaces and the new ones, so the rest of the history isn't read.
+    """
+    history_before = store.read("history_days", _records(rows, "province_confirmed_count"))
+    provinces, cities, history, *_ = together(
+        *(functools.partial(_keep_newest, rows, store, table) for table in ("province_confirmed_count", "city_rows", "history_days")),
+        *_note(rows, store, "region_rejects", group))
+    store.replace("summary_info", _sum(provinces, ["datetime"], LEVELS))
+    store.replace("abroad_import", _sum(cities.where(F.col("cityName") == label), IMPORT_KEY, ["confirmedCount"]))
+    store.replace("beijing_confirmed", cities.where(F.col("provinceShortName") == province))
+    taken_out = history_before.select("dateId", *((-F.col(m)).alias(m) for m in TREND))
+    change = history.select("dateId", *TREND).unionByName(taken_out)
+    store.merge("nation_confirmedIncr", change, lambda old: add_totals(old, change, ["dateId"], TREND))
+    store.publish()
 
 
-def _province_rows(records: DataFrame) -> DataFrame:
-    return records.where(F.col("statisticsData").isNotNull()).select(
-        "datetime", "locationId", "provinceShortName", *LEVELS, "partition", "offset")
+def _update_one(rows: DataFrame, store: Store, table: str) -> None:
+    _keep_newest(rows, store, table)
+    store.publish()
 
 
-def _city_rows(records: DataFrame) -> DataFrame:
-    return records.where(F.col("statisticsData").isNull()).select(
-        "datetime", "provinceShortName", "cityName", "locationId", "pid", *LEVELS, "partition", "offset")
+def _update_province_cities(rows: DataFrame, store: Store, province: str = DEFAULT_SNAPSHOT_PROVINCE) -> None:
+    own = _records(rows, "city_rows").where(F.col("provinceShortName") == province)
+    store.merge("beijing_confirmed", own, lambda old: upsert_newest(old, own, CITY_KEY, ARRIVAL_ORDER))
+    store.publish()
 
 
-def _history_batch(records: DataFrame) -> DataFrame:
-    provinces = records.where(F.col("statisticsData").isNotNull()).select(
-        *DELIVERY_KEY, "datetime", "locationId", "provinceShortName", "statisticsData")
-    return regions.history_rows(provinces).select(*[f.name for f in HISTORY_SCHEMA.fields])
+case_views = Job(regions.parse_region_messages, _update_case_views)
+province_snapshot = Job(regions.parse_region_messages, functools.partial(_update_one, table="province_confirmed_count"))
+history_days = Job(regions.parse_region_messages, functools.partial(_update_one, table="history_days"))
+city_snapshot = Job(regions.parse_region_messages, _update_province_cities)
 
 
-def apply_case_views(batch: DataFrame, root: str, version: int, province: str = DEFAULT_SNAPSHOT_PROVINCE,
-                     label: str = IMPORTED_LABEL, group: str = DEFAULT_GROUP) -> None:
-    """Merge one batch of region messages into the five case tables.
+# Additive totals --------------------------------------------------------------
 
-    Base tables keep the newest record per key with its ordering columns:
-    ``province_confirmed_count`` (datetime, locationId; by offset),
-    ``city_rows`` (datetime, province, city; by offset), ``history_days``
-    (locationId, dateId; by crawl date then offset) and ``beijing_confirmed``.
-    The aggregates ``summary_info``, ``nation_confirmedIncr`` and
-    ``abroad_import`` are recomputed only for the dates and days the batch
-    touched, from the freshly written base tables.
-    """
-    spark = batch.sparkSession
-    store = Store(spark, root)
-    with _whole_batch(batch, store, version) as (fresh, progress):
-        parsed, records = _region_rows(fresh)
-        try:
-            provinces_t = store.table("province_confirmed_count", PROVINCES_SCHEMA)
-            cities_t = store.table("city_rows", CITIES_SCHEMA)
-            history_t = store.table("history_days", HISTORY_SCHEMA)
-            beijing_t = store.table("beijing_confirmed", CITIES_SCHEMA)
-
-            prov = _province_rows(records)
-            city = _city_rows(records)
-            hist = _history_batch(records)
-            rejects_t = store.table("region_rejects", REJECTS_SCHEMA)
-            rejects = _rejects(parsed)
-            summary_t = store.table("summary_info", SUMMARY_SCHEMA)
-            trend_t = store.table("nation_confirmedIncr", TREND_SCHEMA)
-            imports_t = store.table("abroad_import", IMPORTS_SCHEMA)
-            # All tables by date have the same parts.
-            prov_parts, city_parts = provinces_t.parts_of(prov), cities_t.parts_of(city)
-            _all(lambda: provinces_t.merge(version, prov_parts, lambda old: upsert_newest(old, prov, PROVINCE_KEY, ARRIVAL_ORDER)),
-                 lambda: cities_t.merge(version, city_parts, lambda old: upsert_newest(old, city, CITY_KEY, ARRIVAL_ORDER)),
-                 lambda: history_t.merge(version, history_t.parts_of(prov), lambda old: upsert_newest(old, hist, HISTORY_KEY, CRAWL_ORDER)),
-                 lambda: rejects_t.merge(version, rejects_t.parts_of(rejects),
-                                         lambda old: old.unionByName(rejects).dropDuplicates(DELIVERY_KEY)))
-
-            provinces_now = provinces_t.read(version + 1, prov_parts)
-            cities_now = cities_t.read(version + 1, city_parts)
-            history_now = history_t.read(version + 1)
-
-            dates = prov.select("datetime")
-            summary_new = in_groups(provinces_now, dates, ["datetime"]).groupBy("datetime").agg(
-                *[F.sum(m).cast("bigint").alias(m) for m in LEVELS])
-
-            days = hist.select("dateId")
-            trend_new = in_groups(history_now, days, ["dateId"]).groupBy("dateId").agg(
-                *[F.sum(m).cast("bigint").alias(m) for m in TREND])
-
-            import_dates = city.where(F.col("cityName") == F.lit(label)).select("datetime")
-            labelled = cities_now.where(F.col("cityName") == F.lit(label))
-            imports_new = in_groups(labelled, import_dates, ["datetime"]).groupBy(*IMPORT_KEY).agg(
-                F.sum("confirmedCount").cast("bigint").alias("confirmedCount"))
-
-            # The city table already holds the newest row of every city; the snapshot province's
-            # rows of it are exactly its newest city rows.
-            beijing = cities_now.where(F.col("provinceShortName") == F.lit(province))
-            _all(lambda: summary_t.merge(version, None, lambda old: replace_groups(old, summary_new, dates, ["datetime"])),
-                 lambda: trend_t.merge(version, None, lambda old: replace_groups(old, trend_new, days, ["dateId"])),
-                 lambda: imports_t.merge(version, None, lambda old: replace_groups(old, imports_new, import_dates, ["datetime"])),
-                 lambda: beijing_t.write(beijing, version, city_parts))
-            store.progress.write(advance(progress, fresh, group), version)
-        finally:
-            parsed.unpersist()
+def _delivered_trend(messages: DataFrame) -> DataFrame:
+    """Sums per calendar day over all delivered histories. The state has one key per message, not per day."""
+    provinces = regions.province_records(messages, [*DELIVERY_KEY, "datetime", "locationId", "provinceShortName", "statisticsData"])
+    return _sum(regions.history_rows(provinces), ["dateId"], TREND)
 
 
-def apply_history_days(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
-    """Merge one batch's history days into ``history_days``.
+summary_totals = Total("summary_info", lambda messages: cases.national_summary(messages, "additive"))
+trend_totals = Total("nation_confirmedIncr", _delivered_trend)
+import_totals = Total(
+    "ranked_imports", lambda messages: cases.imported_cases(messages, "additive").orderBy(F.desc("confirmedCount")),
+    lambda result: global_rank(result, "confirmedCount"))
 
-    A stored day is replaced only by a row from a newer crawl (greater crawl
-    date, then greater offset), so an old crawl arriving late never wins.
-    """
-    store = Store(batch.sparkSession, root)
-    with _whole_batch(batch, store, version) as (fresh, progress):
-        records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
-        table = store.table("history_days", HISTORY_SCHEMA)
-        days = _history_batch(records)
-        table.merge(version, table.parts_of(_province_rows(records)), lambda stored: upsert_newest(stored, days, HISTORY_KEY, CRAWL_ORDER))
-        store.progress.write(advance(progress, fresh, group), version)
-
-
-def apply_province_snapshot(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
-    """Merge one batch's province records into ``province_confirmed_count`` (newest offset per key)."""
-    store = Store(batch.sparkSession, root)
-    with _whole_batch(batch, store, version) as (fresh, progress):
-        records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
-        table = store.table("province_confirmed_count", PROVINCES_SCHEMA)
-        rows = _province_rows(records)
-        table.merge(version, table.parts_of(rows), lambda stored: upsert_newest(stored, rows, PROVINCE_KEY, ARRIVAL_ORDER))
-        store.progress.write(advance(progress, fresh, group), version)
-
-
-def apply_city_snapshot(batch: DataFrame, root: str, version: int, province: str = DEFAULT_SNAPSHOT_PROVINCE,
-                        group: str = DEFAULT_GROUP) -> None:
-    """Merge one batch's city records of ``province`` into ``beijing_confirmed`` (newest offset per key)."""
-    store = Store(batch.sparkSession, root)
-    with _whole_batch(batch, store, version) as (fresh, progress):
-        records = regions.parse_region_messages(fresh).where(F.col("reason").isNull())
-        rows = _city_rows(records).where(F.col("provinceShortName") == F.lit(province))
-        table = store.table("beijing_confirmed", CITIES_SCHEMA)
-        table.merge(version, table.parts_of(rows), lambda stored: upsert_newest(stored, rows, CITY_KEY, ARRIVAL_ORDER))
-        store.progress.write(advance(progress, fresh, group), version)
-
-
-# Additive totals ----------------------------------------------------------------
-
-def apply_summary_totals(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
-    """Add one batch's province deliveries to the additive ``summary_info`` totals."""
-    store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
-        table = store.table("summary_info", SUMMARY_SCHEMA)
-        sums = cases.national_summary(fresh, "additive")
-        table.merge(version, None, lambda stored: add_totals(stored, sums, ["datetime"], LEVELS))
-        store.progress.write(advance(progress, fresh, group), version)
-
-
-def apply_trend_totals(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
-    """Add one batch's delivered history days to the additive ``nation_confirmedIncr`` totals."""
-    store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
-        table = store.table("nation_confirmedIncr", TREND_SCHEMA)
-        sums = cases.national_trend(fresh, "additive")
-        table.write(add_totals(table.read(before=version), sums, ["dateId"], TREND), version)
-        store.progress.write(advance(progress, fresh, group), version)
-
-
-def apply_import_totals(batch: DataFrame, root: str, version: int, label: str = IMPORTED_LABEL,
-                        group: str = DEFAULT_GROUP) -> None:
-    """Add one batch's pseudo-city rows to the additive ``abroad_import`` table and re-rank it."""
-    store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
-        table = store.table("abroad_import", RANKED_IMPORTS_SCHEMA)
-        sums = cases.imported_cases(fresh, "additive", label)
-        stored = table.read(before=version).drop("rank")
-        totals = add_totals(stored, sums, IMPORT_KEY, ["confirmedCount"])
-        table.write(global_rank(totals, "confirmedCount"), version)
-        store.progress.write(advance(progress, fresh, group), version)
-
-
-# Feed monitoring ----------------------------------------------------------------
-
-def apply_feed_preview(batch: DataFrame, root: str, version: int, group: str = DEFAULT_GROUP) -> None:
-    """Append one batch of deliveries, once each, as text to ``feed_preview``."""
-    store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
-        rows = fresh.select("topic", "partition", "offset", "key", "value").dropDuplicates(DELIVERY_KEY)
-        store.table("feed_preview", PREVIEW_SCHEMA).append(rows, version)
-        store.progress.write(advance(progress, fresh, group), version)
 
+# Arrival sessions -------------------------------------------------------------
 
 def _merge_sorted(intervals: DataFrame, by: list[str], gap_seconds: int) -> DataFrame:
     """Merge intervals within each ``by`` group: a new session starts after a gap above ``gap_seconds``."""
@@ -403,86 +207,110 @@ def merge_sessions(intervals: DataFrame, gap_seconds: int, bucket_seconds: int =
     return _merge_sorted(local.drop("_bucket"), ["key"], gap_seconds)
 
 
-def apply_crawl_sessions(batch: DataFrame, root: str, version: int, gap_seconds: int = 600,
-                         group: str = DEFAULT_GROUP) -> None:
-    """Fold one batch of deliveries into per-key arrival sessions (gap at most ``gap_seconds``).
+def _extend_sessions(rows: DataFrame, store: Store, gap_seconds: int = 600) -> None:
+    """Fold arrivals into their key's sessions; a late message can extend or join earlier ones."""
+    arrivals = rows.select("key", F.col("timestamp").alias("session_start"), F.col("timestamp").alias("session_end"),
+                           F.lit(1).cast("bigint").alias("messages"))
+    store.merge("crawl_sessions", arrivals, lambda old: merge_sessions(old.unionByName(arrivals), gap_seconds))
+    store.publish()
 
-    Only keys present in the batch are re-sessionised: their stored sessions
-    and new arrivals are merged as intervals, so a late message can extend or
-    bridge earlier sessions.
-    """
-    store = Store(batch.sparkSession, root)
-    with _unread_batch(batch, store, version, group) as (fresh, progress):
-        arrivals = fresh.select(*DELIVERY_KEY, "key", "timestamp").dropDuplicates(DELIVERY_KEY).select(
-            "key", F.col("timestamp").alias("session_start"), F.col("timestamp").alias("session_end"),
-            F.lit(1).cast("bigint").alias("messages"))
-        table = store.table("crawl_sessions", SESSIONS_SCHEMA)
-        keys = arrivals.select("key")
 
-        def extend(stored: DataFrame) -> DataFrame:
-            merged = merge_sessions(in_groups(stored, keys, ["key"]).unionByName(arrivals), gap_seconds)
-            return replace_groups(stored, merged, keys, ["key"])
+crawl_sessions = Job(lambda messages: messages.select(*DELIVERY_KEY, "key", "timestamp"), _extend_sessions, once=True)
+
 
-        table.merge(version, table.parts_of(keys), extend)
-        store.progress.write(advance(progress, fresh, group), version)
+# Running ----------------------------------------------------------------------
 
+def apply_batch(messages: DataFrame, job: Job, root: str, **options) -> None:
+    """Run ``job`` on a batch of messages outside a stream. Jobs that count deliveries count all that they are given."""
+    rows = job.rows(messages)
+    rows = (rows.dropDuplicates(DELIVERY_KEY) if job.once else rows).persist()
+    store = Store(messages.sparkSession, root, new_run_folder(messages.sparkSession))
+    try:
+        job.apply(rows, store, **options)
+    finally:
+        rows.unpersist()
+    store.clear()
 
-# Running on a stream --------------------------------------------------------------
 
-def start_stream(messages: DataFrame, apply: Callable[..., None], root: str, checkpoint: str, name: str,
+def start_stream(messages: DataFrame, job: Job | Total, root: str, checkpoint: str, name: str,
                  trigger: dict | None = None, **options) -> StreamingQuery:
-    """Run ``apply`` on every micro-batch of ``messages`` through ``foreachBatch``.
+    """Keep the tables of ``job`` under ``root`` current from a stream of messages.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "5 seconds"}`` or ``{"availableNow": True}``); the
     default runs batches as fast as data arrives. ``checkpoint`` must be a
-    folder reserved for this query; it records committed batches and lets a
-    restarted query resume after them.
+    folder reserved for this query; it records the batches that are done and the
+    state, and holds the merged rows of the last batch.
     """
     spark = messages.sparkSession
-    base = version_base(spark, root, name)
+    done: list[Store] = []
 
-    def run(batch_df: DataFrame, batch_id: int) -> None:
-        apply(batch_df, root, base + batch_id, **options)
-
-    writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).queryName(name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def run_to_end(messages: DataFrame, apply: Callable[..., None], root: str, name: str, **options) -> None:
-    """Process all that a stream holds now, however long it takes; a later call continues after it."""
-    query = start_stream(messages, apply, root, f"{root}/_checkpoint/{name}", name, trigger={"availableNow": True}, **options)
+    def run(batch: DataFrame, number: int) -> None:
+        store = Store(spark, root, f"{checkpoint}/merged/{number}")
+        batch = batch.persist()
+        try:
+            if isinstance(job, Total):
+                store.replace(job.name, job.finish(batch))
+                store.publish()
+            else:
+                job.apply(batch, store, **options)
+        finally:
+            batch.unpersist()
+        # Spark has noted the end of all earlier batches, so none of them runs again.
+        while done:
+            done.pop().clear()
+        done.append(store)
+
+    if isinstance(job, Total):
+        writer = job.result(messages).writeStream.outputMode("complete")
+    else:
+        rows = job.rows(messages)
+        writer = (rows.dropDuplicates(DELIVERY_KEY) if job.once else rows).writeStream
+    writer = writer.foreachBatch(run).option("checkpointLocation", checkpoint).queryName(name)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait, however long it takes, until a query has processed all that its trigger asks for."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def read_result(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """The current content of a stored result table."""
-    return VersionedTable(spark, root, name, schema).read()
+def run_to_end(messages: DataFrame, job: Job | Total, root: str, name: str, **options) -> None:
+    """Process all that a stream holds now; a later call continues after it."""
+    wait_for(start_stream(messages, job, root, f"{root}/_checkpoint/{name}", name, trigger={"availableNow": True}, **options))
 
 
 def read_case_tables(spark: SparkSession, root: str) -> DataFrame:
-    """All rows of the five tables that :func:`apply_case_views` keeps, in one layout.
+    """All rows of the five tables that :data:`case_views` keeps, in one layout.
 
     ``day`` and ``id`` are a table's date and place; columns that a table lacks are NULL.
     """
-    tables = {"summary_info": (SUMMARY_SCHEMA, "datetime", None), "nation_confirmedIncr": (TREND_SCHEMA, "dateId", None),
-              "province_confirmed_count": (PROVINCES_SCHEMA, "datetime", "locationId"),
-              "abroad_import": (IMPORTS_SCHEMA, "datetime", "pid"), "beijing_confirmed": (CITIES_SCHEMA, "datetime", "locationId")}
+    tables = {"summary_info": ("datetime", None), "nation_confirmedIncr": ("dateId", None), "province_confirmed_count": ("datetime", "locationId"),
+              "abroad_import": ("datetime", "pid"), "beijing_confirmed": ("datetime", "locationId")}
     texts, measures = ["provinceShortName", "cityName"], ["confirmedIncr", *LEVELS]
     out = None
-    for name, (schema, day, place) in tables.items():
-        column = lambda c, kind: (F.col(c) if c in schema.names else F.lit(None)).cast(kind).alias(c)
-        rows = read_result(spark, root, name, schema).select(
+    for name, (day, place) in tables.items():
+        column = lambda c, kind: (F.col(c) if c in TABLES[name].columns else F.lit(None)).cast(kind).alias(c)
+        rows = read_table(spark, root, name).select(
             F.lit(name).alias("table_name"), F.col(day).alias("day"), (F.col(place) if place else F.lit(None)).cast("int").alias("id"),
             *(column(c, "string") for c in texts), *(column(c, "bigint") for c in measures))
         out = rows if out is None else out.union(rows)
     return out
 
 
-def preview_stream(df: DataFrame, mode: str = "append") -> StreamingQuery:
-    """Print each micro-batch of a stream in full (values are not truncated)."""
-    return df.writeStream.format("console").option("truncate", False).outputMode(mode).start()
+# Looking at streams -----------------------------------------------------------
+
+def preview_stream(df: DataFrame, mode: str = "append", table: str | None = None, **options) -> StreamingQuery:
+    """Show each micro-batch of a stream in full: on the console, or as the temporary view ``table`` for a closer look."""
+    writer = df.writeStream.outputMode(mode).options(**options)
+    if table:
+        return writer.format("memory").queryName(table).start()
+    return writer.format("console").option("truncate", False).start()
+
+
+def store_preview(messages: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Write all that a feed holds, each delivery once, as rows of text to the Parquet folder ``root``."""
+    rows = messages.select(*DELIVERY_KEY, "key", "value").dropDuplicates(DELIVERY_KEY)
+    return rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(root)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.latest import latest_per_key
-from caseflow.streaming.store import VersionedTable
 
 
 def upsert_newest(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,41 +36,3 @@ def add_totals(stored: DataFrame, batch: DataFrame, keys: Sequence[str], measure
     union = stored.select(*keys, *measures).unionByName(batch.select(*keys, *measures))
     summed = union.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
     return summed.select(*stored.columns) if set(stored.columns) == set(summed.columns) else summed
-
-
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def in_groups(rows: DataFrame, affected: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose ``keys`` equal (NULL matching NULL) one of the ``affected`` groups."""
-    groups = affected.select(*keys).distinct()
-    return rows.join(groups, _null_safe(rows, groups, keys), "left_semi")
-
-
-def replace_groups(stored: DataFrame, recomputed: DataFrame, affected: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Swap every stored row of the ``affected`` groups for the recomputed rows of those groups."""
-    groups = affected.select(*keys).distinct()
-    kept = stored.join(groups, _null_safe(stored, groups, keys), "left_anti")
-    return kept.unionByName(recomputed.select(*stored.columns))
-
-
-def upsert_table(batch: DataFrame, root: str, name: str, keys: Sequence[str], order: Sequence[str] | None = None,
-                 version: int | None = None) -> int:
-    """Upsert ``batch`` into the versioned table ``root/name`` and return the version written.
-
-    With ``order``, a stored row is replaced only by a batch row with a
-    greater ``order`` tuple; without it, every key in the batch replaces the
-    stored row. Other keys stay. The table's schema is the batch's schema.
-    """
-    table = VersionedTable(batch.sparkSession, root, name, batch.schema)
-    latest = table.latest_version()
-    target = version if version is not None else (0 if latest is None else latest + 1)
-    stored = table.read(before=target)
-    merged = upsert_newest(stored, batch, keys, order) if order else replace_rows(stored, batch, keys)
-    table.write(merged, target)
-    return target

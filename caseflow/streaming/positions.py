@@ -1,10 +1,4 @@
-"""Feed positions: which offsets each consumer group has read.
-
-Two tables keep them. One has the next offset to read of each topic partition,
-from which a consumer starts. The other lists every offset read, so that a
-redelivery is told from a message that reaches a landing folder late, after
-messages with greater offsets.
-"""
+"""Feed positions: the next offset that each consumer group reads, from which a consumer can start."""
 
 from __future__ import annotations
 
@@ -12,46 +6,13 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from caseflow.operators.monitoring import DEFAULT_GROUP, feed_progress
 
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("groupid", T.StringType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
-
-
-READ_SCHEMA = PROGRESS_SCHEMA
-
-
-def offsets_read(batch: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
-    """The offsets in ``batch``, once each, in order so that they store small."""
-    rows = batch.select("topic", "partition", F.lit(group).alias("groupid"), "offset").distinct()
-    return rows.sortWithinPartitions("topic", "partition", "offset")
-
-
-def unread(batch: DataFrame, stored: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Rows of ``batch`` whose offsets are not in ``stored``; copies within the batch stay.
-
-    Offsets below the batch's smallest are not looked at. When a feed comes in order, that leaves none.
-    """
-    least = batch.agg(F.min("offset")).first()[0]
-    known = stored.where((F.col("groupid") == group) & (F.col("offset") >= F.lit(least)))
-    same = batch["offset"] == known["offset"]
-    for c in ("topic", "partition"):
-        same &= batch[c].eqNullSafe(known[c])
-    return batch.join(known, same, "left_anti")
-
 
 def advance(progress: DataFrame, batch: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
     """Positions after ``batch``: per partition, the greater of the stored and the batch's next offset."""
-    seen = feed_progress(batch, group)
-    union = progress.select("topic", "partition", "groupid", "offset").unionByName(seen)
+    union = progress.unionByName(feed_progress(batch, group))
     return union.groupBy("topic", "partition", "groupid").agg(F.max("offset").cast("bigint").alias("offset"))
 
 

@@ -1,201 +1,119 @@
-"""Versioned Parquet tables for keyed results.
-
-A table is divided into parts by a hash of some of its columns. A write makes
-one new folder, ``<table>/v=<version>.a=<attempt>``, with the parts it
-replaces, and then a manifest: a small file that names the current folder of
-every part. Files of other parts stay where they are. Readers follow the
-newest manifest, so they never see a half-written version, and a write never
-overwrites what it reads. An upsert reads the newest version below the one it
-writes; re-running the same version (after a crash) writes another attempt
-with the same content, and nothing is ever deleted.
-
-Manifests lie in folders of a thousand versions, so that finding the newest
-one takes about as long after many versions as after a few.
-
-This stands in for a table format with ``MERGE INTO`` (Delta Lake, Apache
-Iceberg) where none is installed; on such a cluster the merges in
-:mod:`caseflow.streaming.merge` map one-to-one onto ``MERGE`` statements.
+"""Stored result tables of the streaming jobs.
+
+A table is a Parquet folder with a sub-folder for each part, such as a crawl date. A batch reads the parts that its
+rows touch, writes what they become to a work folder, and Spark's dynamic partition overwrite then puts these rows
+in the place of the old ones; files of other parts stay as they are.
+
+No table changes before the merged rows of all tables are written. A batch that is run again after a crash finds
+them there and only repeats the last step, so nothing is added twice. Where Delta Lake or Apache Iceberg is
+installed, :meth:`Store.merge` corresponds to a ``MERGE INTO`` of its tables.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v=(\d+)\.a=[0-9a-f]+$")
-#: Most parts of a table. This bounds its manifests.
-PARTS = 1024
-#: Versions whose manifests share a folder.
-_GROUP = 1000
-#: Folders of appended rows that are joined into one.
-_FOLDERS = 8
+from caseflow.session import new_run_folder
+from caseflow.sources.tables import path_exists
+from caseflow.streaming.merge import replace_rows, upsert_newest
+from caseflow.streaming.tables import TABLES, WHOLE, Table, date_part
+
+
+def together(*steps: Callable[[], object]) -> list:
+    """Run independent Spark jobs at the same time, so that small ones share the executors. Returns their results."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
+def _part(table: Table) -> Column:
+    return F.expr(table.part_by).cast("string").alias("part")
 
 
-class VersionedTable:
-    """One keyed result table under ``root/name``.
+class Store:
+    """The tables of one job under the folder ``root``, as one batch sees and changes them.
 
-    ``part_by`` is an SQL expression over key columns; rows that agree in it
-    are in the same part. Without it the table is one part.
+    ``work`` is a folder for this batch alone. A batch that is run again must get the same one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, part_by: str | None = None):
-        self.spark = spark
-        self.name = name
-        self.path = f"{root.rstrip('/')}/{name}"
-        self.schema = schema
-        self.part_by = part_by
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-    def _names(self, path: str) -> list[str]:
-        fs, folder = self._fs(path)
-        return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-
-    def _manifest(self, before: int | None = None) -> tuple[int, str] | None:
-        """Version and path of the newest manifest (below ``before`` when given)."""
-        folder = f"{self.path}/_manifests"
-        for group in sorted(self._names(folder), reverse=True):
-            found = [n for n in self._names(f"{folder}/{group}")
-                     if (m := _VERSION.match(n)) and (before is None or int(m[1]) < before)]
-            if found:
-                return int(_VERSION.match(max(found))[1]), f"{folder}/{group}/{max(found)}"
-        return None
-
-    def folders(self, before: int | None = None) -> dict[int, str]:
-        """The current folder of each part that has rows (in the newest version below ``before`` when given)."""
-        found = self._manifest(before)
-        if found is None:
-            return {}
-        fs, path = self._fs(found[1])
-        stream = fs.open(path)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return {int(part): f"{self.path}/{folder}" for part, folder in json.loads(text).items()}
-
-    def _publish(self, version: int, folders: dict[int, str]) -> None:
-        """Write a manifest under another name, then give it its own in one step."""
-        name = f"v={version:012d}.a={uuid.uuid4().hex[:12]}"
-        fs, target = self._fs(f"{self.path}/_manifests/{version // _GROUP:09d}/{name}")
-        _, draft = self._fs(f"{target.getParent()}/.{name}")
-        stream = fs.create(draft, False)
-        try:
-            stream.write(json.dumps({p: f.removeprefix(f"{self.path}/") for p, f in folders.items()}).encode())
-        finally:
-            stream.close()
-        if not fs.rename(draft, target):
-            raise OSError(f"cannot write {target}")
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        found = self._manifest(before)
-        return found and found[0]
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
-
-    def parts_of(self, rows: DataFrame) -> set[int]:
-        """The parts that ``rows`` belong to, at most ``PARTS`` numbers."""
-        if not self.part_by:
-            return {0}
-        return {r[0] for r in rows.select(self._part()).distinct().collect()}
-
-    def _part(self):
-        return F.expr(f"cast(pmod(xxhash64({self.part_by}), {PARTS}) as int)").alias("part")
-
-    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The newest version (below ``before`` when given), or some of its parts. A new table is empty."""
-        return self._load([f for p, f in sorted(self.folders(before).items()) if parts is None or p in parts])
-
-    def write(self, df: DataFrame, version: int, parts: Collection[int] | None = None) -> str:
-        """Write ``df`` as a new attempt of ``version``; returns its folder.
-
-        With ``parts``, ``df`` holds all rows of these parts and no others; the other parts stay as they are.
-        """
-        target = self._store(df, version)
-        new = {0: target}
-        if self.part_by:
-            new = {int(n.removeprefix("part=")): f"{target}/{n}" for n in self._names(target) if n.startswith("part=")}
-        kept = {} if parts is None else {p: f for p, f in self.folders(version).items() if p not in parts}
-        self._publish(version, kept | new)
-        return target
-
-    def _store(self, df: DataFrame, version: int) -> str:
-        target = f"{self.path}/v={version:012d}.a={uuid.uuid4().hex[:12]}"
-        rows = df.select(*self.schema.names)
-        if self.part_by:
-            rows = rows.select("*", self._part())
-            # Few files for each part, yet a large part is split.
-            rows = self.spark.sql("SELECT /*+ REBALANCE(part) */ * FROM {rows}", rows=rows)
-            rows.write.mode("errorifexists").partitionBy("part").parquet(target)
-        else:
-            rows.write.mode("errorifexists").parquet(target)
-        return target
-
-    def append(self, df: DataFrame, version: int) -> None:
-        """Add rows to a table without ``part_by``, leaving the stored ones where they are.
-
-        Each append makes a folder. Whenever there are ``_FOLDERS`` of a size, the next append joins them into one
-        of the next size, so that a table of many appends has few folders.
+    def __init__(self, spark: SparkSession, root: str, work: str, tables: Mapping[str, Table] = TABLES):
+        self.spark, self.root, self.work, self.tables = spark, root.rstrip("/"), work, tables
+        self._changed: dict[str, DataFrame] = {}
+
+    def _load(self, name: str, path: str) -> DataFrame:
+        schema = self.tables[name].schema
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema).withColumn("part", F.lit(""))
+        return self.spark.read.schema(f"{schema}, part string").parquet(path)
+
+    def read(self, name: str, touched: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or those of the parts that the rows of ``touched`` belong to."""
+        rows = self._load(name, f"{self.root}/{name}")
+        if touched is not None and self.tables[name].part_by != WHOLE:
+            # One text for each part, of which a batch touches few.
+            rows = rows.where(F.col("part").isin([r[0] for r in touched.select(_part(self.tables[name])).distinct().collect()]))
+        return rows.drop("part")
+
+    def merge(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the stored rows of all parts that ``touched`` belongs to by what ``change`` makes of them.
+
+        Returns the new rows of these parts. The table itself changes with :meth:`publish`.
         """
-        folders, full, size = self.folders(version), [], 0
-        while all(size + i in folders for i in range(_FOLDERS)):
-            full += [folders.pop(size + i) for i in range(_FOLDERS)]
-            size += _FOLDERS
-        rows = self._load(full).unionByName(df.select(*self.schema.names)) if full else df
-        free = next(i for i in range(size, size + _FOLDERS) if i not in folders)
-        self._publish(version, folders | {free: self._store(rows, version)})
-
-    def merge(self, version: int, parts: Collection[int] | None, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows of ``parts`` (default: all) by what ``change`` makes of them."""
-        self.write(change(self.read(version, parts)), version, parts)
-
-
-def highest_version(spark: SparkSession, root: str) -> int | None:
-    """The greatest version number of any table under ``root``, complete or not."""
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hroot):
-        return None
-    found = None
-    for table in fs.listStatus(hroot):
-        if not table.isDirectory() or table.getPath().getName().startswith("_"):
-            continue
-        for status in fs.listStatus(table.getPath()):
-            m = _VERSION.match(status.getPath().getName())
-            if m:
-                found = max(found or 0, int(m.group(1)))
-    return found
-
-
-def version_base(spark: SparkSession, root: str, stream: str) -> int:
-    """The version that batch 0 of ``stream`` writes.
-
-    It lies above every version folder already in the store, finished or
-    not, so a new stream never shares a version number with older writes. It
-    is recorded once under ``root/_streams/<stream>/base=<n>`` so that a
-    restarted query (whose batch ids continue from its checkpoint) keeps the
-    same numbering.
+        path = f"{self.work}/{name}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            rows = change(self.read(name, touched)).select("*", _part(self.tables[name]))
+            if self.tables[name].part_by != WHOLE:
+                # Few files for each part, yet a large part is split.
+                rows = self.spark.sql("SELECT /*+ REBALANCE(part) */ * FROM {rows}", rows=rows)
+            rows.write.mode("overwrite").parquet(path)
+        self._changed[name] = self._load(name, path)
+        return self._changed[name].drop("part")
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace the parts that ``rows`` belong to by ``rows``, which must not be read from a stored table."""
+        self._changed[name] = rows.select(*self.tables[name].columns, _part(self.tables[name]))
+
+    def publish(self) -> None:
+        """Let the changed parts take their place in the tables."""
+        def overwrite(name: str, rows: DataFrame) -> None:
+            (rows.write.partitionBy("part").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .parquet(f"{self.root}/{name}"))
+
+        together(*(lambda name=name, rows=rows: overwrite(name, rows) for name, rows in self._changed.items()))
+
+
+    def clear(self) -> None:
+        """Remove the work folder. Only for a batch that will not be run again."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.work)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def read_table(spark: SparkSession, root: str, name: str, date: str | None = None) -> DataFrame:
+    """A stored table; with ``date``, the rows of that crawl date, for which other dates' files are not read."""
+    rows = Store(spark, root, "")._load(name, f"{root.rstrip('/')}/{name}")
+    if date is not None:
+        rows = rows.where((F.col("part") == date_part(F.lit(date))) & (F.col("datetime") == date))
+    return rows.drop("part")
+
+
+def newest_date(spark: SparkSession, root: str, name: str) -> str | None:
+    """The greatest crawl date of a table that is stored by date, found in its folder names and that folder."""
+    rows = Store(spark, root, "")._load(name, f"{root.rstrip('/')}/{name}")
+    newest = rows.agg(F.max("part")).first()[0]
+    return newest and rows.where(F.col("part") == newest).agg(F.max("datetime")).first()[0]
+
+
+def upsert_table(batch: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str] | None = None, part_by: str = WHOLE) -> None:
+    """Upsert any keyed ``batch`` into the Parquet table ``folder``, which has the batch's columns.
+
+    With ``order``, a stored row is replaced only by a batch row with a greater ``order`` tuple; without it, by that of
+    the batch. Other keys stay. ``part_by`` is an SQL expression over key columns that names a row's part of the table.
     """
-    jvm = spark.sparkContext._jvm
-    marker_root = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_streams/{stream}")
-    fs = marker_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(marker_root):
-        for status in fs.listStatus(marker_root):
-            name = status.getPath().getName()
-            if name.startswith("base="):
-                return int(name.split("=", 1)[1])
-    highest = highest_version(spark, root)
-    base = 0 if highest is None else highest + 1
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(marker_root, f"base={base}"))
-    return base
+    root, _, name = folder.rstrip("/").rpartition("/")
+    store = Store(batch.sparkSession, root, new_run_folder(batch.sparkSession), {name: Table(batch.schema.toDDL(), part_by)})
+    store.merge(name, batch, lambda old: upsert_newest(old, batch, keys, order) if order else replace_rows(old, batch, keys))
+    store.publish()
+    store.clear()

@@ -6,9 +6,12 @@ import inspect
 import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from caseflow.operators import analytics
 from caseflow.plans import jobs
 from caseflow.streaming import jobs as S
+from caseflow.streaming.store import read_table
 from tests.conftest import scale_dir
 from tests.feeds import REGION_MESSAGES, feed
 
@@ -33,13 +36,17 @@ def test_batch_jobs_run_without_python_evaluation(spark):
             assert not found, (name, found)
 
 
-def test_date_filter_on_a_stored_table_reaches_the_scan(spark):
+def test_reports_of_a_date_read_its_files_only(spark):
     root = tempfile.mkdtemp(prefix="caseflow-store-")
-    S.apply_case_views(feed(spark, REGION_MESSAGES), root, 0)
-    summary = S.read_result(spark, root, "summary_info", S.SUMMARY_SCHEMA).where("datetime = '2022-06-02'")
-    plan = _plan(summary)
-    assert "PushedFilters: [IsNotNull(datetime), EqualTo(datetime,2022-06-02)]" in plan
-    assert [r.confirmedCount for r in summary.collect()] == [105]
+    S.apply_batch(feed(spark, REGION_MESSAGES), S.case_views, root)
+    for table in ("summary_info", "province_confirmed_count"):
+        day = read_table(spark, root, table, "2022-06-02")
+        assert len(read_table(spark, root, table).inputFiles()) > 1
+        read = {r.f for r in day.select(F.input_file_name().alias("f")).collect()}
+        scan = next(line for line in _plan(day).splitlines() if "PartitionFilters" in line)
+        assert "part#" in scan.split("PartitionFilters: [")[1].split("]")[0] and "on 2022-06-02" in scan
+        assert len(read) == 1 and "2022-06-02" in read.pop(), table
+    assert [r.confirmedCount for r in read_table(spark, root, "summary_info", "2022-06-02").collect()] == [105]
 
 
 def test_reports_read_their_feed_once(spark):

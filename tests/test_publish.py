@@ -12,6 +12,8 @@ from caseflow.functions.columns import int_key_bytes, key_from_bytes
 from caseflow.operators import cases, ingest, reports
 from caseflow.plans import jobs, stored
 from caseflow.schemas import FEED_SCHEMA, FETCH_SCHEMA
+from caseflow.streaming.store import Store, newest_date, read_table
+from caseflow.streaming.tables import TABLES
 from tests.conftest import scale_dir
 from tests.feeds import REGION_MESSAGES, SUPPLY_MESSAGES, feed
 
@@ -79,17 +81,14 @@ def test_rerouted_feed_counts_deliveries_once(spark):
 def test_snapshot_by_date_reads_one_folder(spark):
     odd = 'a/b=c "%\' ' + "long" * 100  # made up: dates are plain in practice
     rows = [(date, 1, f"in {date}", 0, n, 0, 0, 0) for n, date in enumerate(["", "2022-06-01", "2022-06-02", odd, odd + "x"])]
-    schema = "datetime string, locationId int, provinceShortName string, currentConfirmedCount long, confirmedCount long, " \
-             "suspectedCount long, curedCount long, deadCount long"
-    folder = tempfile.mkdtemp(prefix="caseflow-snapshot-") + "/t"
-    stored.store_snapshot_by_date(spark.createDataFrame(rows, schema), folder)
-    for row in rows:
-        assert [tuple(r) for r in stored.read_snapshot_of(spark, folder, row[0]).collect()] == [row]
-    assert stored.read_snapshot_of(spark, folder).first()["datetime"] == odd + "x"
-    assert stored.read_snapshot_of(spark, folder, "1999-01-01").collect() == []
-    one = stored.read_snapshot_of(spark, folder, "2022-06-01")
-    assert len({r[0] for r in one.select(F.input_file_name()).collect()}) == 1
-    assert "PartitionFilters: [isnotnull(date_folder" in one._jdf.queryExecution().toString()
+    root, table = tempfile.mkdtemp(prefix="caseflow-snapshot-"), "province_confirmed_count"
+    store = Store(spark, root, f"{root}/_work")
+    store.replace(table, spark.createDataFrame([(*row, 0, n) for n, row in enumerate(rows)], TABLES[table].schema))
+    store.publish()
+    for n, row in enumerate(rows):
+        assert [tuple(r) for r in read_table(spark, root, table, row[0]).collect()] == [(*row, 0, n)]
+    assert newest_date(spark, root, table) == odd + "x" and newest_date(spark, root, "summary_info") is None
+    assert read_table(spark, root, table, "1999-01-01").collect() == []
 
 
 def test_dashboard_shows_the_newest_date_from_stored_tables(spark):

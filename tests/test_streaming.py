@@ -1,78 +1,175 @@
-"""Streaming jobs on small feeds: restarts, replays, redeliveries and late crawls."""
+"""Streaming jobs on small feeds: restarts, replays, redeliveries, crashes and late crawls."""
 
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
+import pytest
+
 from caseflow.operators import cases, supplies
-from caseflow.sources.tables import read_feed_stream
+from caseflow.schemas import LEDGER_COLUMNS, TREND
+from caseflow.sources.tables import read_feed_stream, start_at
 from caseflow.streaming import jobs as S
-from caseflow.streaming.merge import replace_rows, upsert_newest, upsert_table
+from caseflow.streaming.merge import upsert_newest
 from caseflow.streaming.positions import kafka_starting_offsets
-from caseflow.streaming.store import VersionedTable, highest_version, version_base
+from caseflow.streaming.store import Store, read_table, upsert_table
+from tests.compare import spark_rows
 from tests.feeds import REGION_MESSAGES, SUPPLY_MESSAGES, feed
 
-LEDGER = ["buy", "assign", "donate", "consume", "needs", "storage"]
 
+def new_root() -> str:
+    return tempfile.mkdtemp(prefix="caseflow-store-")
+
+
+def stream(spark, root, job, *files, name="job"):
+    """Land feeds as files one after the other; after each of them, a new query goes on where the last one stopped."""
+    for rows in files:
+        number = len(os.listdir(f"{root}/_landing")) if os.path.exists(f"{root}/_landing") else 0
+        rows.coalesce(1).write.parquet(f"{root}/_landing/{number:03d}")
+        S.run_to_end(read_feed_stream(spark, f"{root}/_landing", options={"recursiveFileLookup": "true"}), job, root, name)
+
+
+def ledger(spark, root):
+    return {r.name: tuple(r[c] for c in LEDGER_COLUMNS) for r in read_table(spark, root, "supply_ledger").collect()}
 
-def _ledger(spark, root):
-    return {r.name: tuple(r[c] for c in LEDGER) for r in S.read_result(spark, root, "supply_ledger",
-                                                                          S.LEDGER_SCHEMA).collect()}
 
+def files(root, table) -> set[str]:
+    return {os.path.join(folder, f) for folder, _, names in os.walk(f"{root}/{table}") for f in names if f.endswith(".parquet")}
 
-def test_ledger_stream_restart_and_replay(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
-    first = feed(spark, SUPPLY_MESSAGES[:4], topic="supply_moves", copies={1})
-    second = feed(spark, SUPPLY_MESSAGES[4:], topic="supply_moves", start=4)
 
-    def run():
-        stream = read_feed_stream(spark, landing, options={"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
-        q = S.start_stream(stream, S.apply_supply_ledger, root, checkpoint, "supply_ledger",
-                           trigger={"availableNow": True})
-        q.awaitTermination(300)
-        assert q.exception() is None
+def test_ledger_counts_late_and_repeated_deliveries_once(spark):
+    root = new_root()
+    moves = feed(spark, SUPPLY_MESSAGES, topic="supply_moves", copies={1})
+    early, late = moves.where("offset < 4"), moves.where("offset >= 4")
+    stream(spark, root, S.supply_ledger, late)
+    assert ledger(spark, root) == {"N95口罩/个": (0, 0, 0, -40, -200, -240)}
+    stream(spark, root, S.supply_ledger, early, late, moves)
+    assert ledger(spark, root) == {"N95口罩/个": (100, 50, 25, -40, -200, -65), "帐篷/顶": (360, 0, 0, 0, 0, 360)}
+    assert [(r.offset, r.reason) for r in read_table(spark, root, "supply_rejects").collect()] == [(6, "unknown_kind")]
+    progress = read_table(spark, root, "t_offset")
+    assert [tuple(r) for r in progress.collect()] == [("supply_moves", 0, "SparkKafka", 7)]
+    assert json.loads(kafka_starting_offsets(progress, "supply_moves")) == {"supply_moves": {"0": 7}}
+
 
-    first.coalesce(1).write.parquet(f"{landing}/a")
-    run()
-    assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, 0, 0, 175), "帐篷/顶": (360, 0, 0, 0, 0, 360)}
-    second.coalesce(1).write.parquet(f"{landing}/b")
-    first.coalesce(1).write.parquet(f"{landing}/c")  # the first batch delivered again
-    run()
-    assert _ledger(spark, root) == {"N95口罩/个": (100, 50, 25, -40, -200, -65),
-                                    "帐篷/顶": (360, 0, 0, 0, 0, 360)}
-    rejects = S.read_result(spark, root, "supply_rejects", S.REJECTS_SCHEMA).collect()
-    assert [(r.offset, r.reason) for r in rejects] == [(6, "unknown_kind")]
-    progress = S.read_result(spark, root, "t_offset", S.PROGRESS_SCHEMA).collect()
-    assert [(r.partition, r.offset, r.groupid) for r in progress] == [(0, 7, "SparkKafka")]
+@pytest.mark.parametrize("crash", ["before a table changes", "after one table changed", "after all tables changed"])
+def test_a_batch_that_runs_again_after_a_crash_counts_once(spark, monkeypatch, crash):
+    root = new_root()
+    S.apply_batch(feed(spark, REGION_MESSAGES[:3]), S.case_views, root)
+    rows = S.case_views.rows(feed(spark, REGION_MESSAGES[3:], start=3)).persist()
+    publish = Store.publish
 
+    def stop(store):
+        if crash != "before a table changes":
+            if crash == "after one table changed":
+                store._changed = {"history_days": store._changed["history_days"]}
+            publish(store)
+        raise InterruptedError
 
-def test_rerun_of_a_batch_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    f = feed(spark, SUPPLY_MESSAGES, topic="supply_moves")
-    S.apply_supply_ledger(f, root, 0)
-    S.apply_supply_ledger(f, root, 0)  # the same batch re-run after a crash
-    S.apply_supply_ledger(f, root, 1)  # the same messages replayed as a new batch
-    want = supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(f)))
-    assert _ledger(spark, root) == {r.name: tuple(r[c] for c in LEDGER) for r in want.collect()}
+    monkeypatch.setattr(Store, "publish", stop)
+    with pytest.raises(InterruptedError):
+        S.case_views.apply(rows, Store(spark, root, f"{root}/_work"))
+    monkeypatch.setattr(Store, "publish", publish)
+    S.case_views.apply(rows, Store(spark, root, f"{root}/_work"))
+    assert spark_rows(read_table(spark, root, "nation_confirmedIncr")) == spark_rows(cases.national_trend(feed(spark, REGION_MESSAGES)))
+    assert spark_rows(read_table(spark, root, "summary_info")) == spark_rows(cases.national_summary(feed(spark, REGION_MESSAGES)))
 
 
 def test_case_views_with_late_older_crawl(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    newer = feed(spark, REGION_MESSAGES[5:])
-    older = feed(spark, REGION_MESSAGES[:5], start=10)  # an older crawl delivered after a newer one
-    everything = newer.unionByName(older)
-    S.apply_case_views(newer, root, 0)
-    S.apply_case_views(older, root, 1)
-    summary = {r.datetime: r.confirmedCount for r in S.read_result(spark, root, "summary_info",
-                                                                    S.SUMMARY_SCHEMA).collect()}
-    assert summary == {r.datetime: r.confirmedCount for r in cases.national_summary(everything).collect()}
-    trend = {r.dateId: r.confirmedCount for r in S.read_result(spark, root, "nation_confirmedIncr",
-                                                                S.TREND_SCHEMA).collect()}
-    assert trend == {"20220531": 286, "20220601": 100}
-    imports = S.read_result(spark, root, "abroad_import", S.IMPORTS_SCHEMA).count()
-    assert imports == 2
+    root = new_root()
+    newer = feed(spark, REGION_MESSAGES[5:] + ["no object"], start=20)
+    older = feed(spark, REGION_MESSAGES[:5], start=10)
+    stream(spark, root, S.case_views, newer, older, newer)
+    assert {(r.datetime, r.confirmedCount) for r in read_table(spark, root, "summary_info").collect()} == {("2022-06-01", 300), ("2022-06-02", 105)}
+    # New cases, confirmed, suspected, cured, dead.
+    assert {tuple(r) for r in read_table(spark, root, "nation_confirmedIncr").select("dateId", *TREND).collect()} == {
+        ("20220531", 16, 286, 1, 255, 7), ("20220601", 4, 100, 2, 88, 2)}
+    assert {tuple(r) for r in read_table(spark, root, "abroad_import").collect()} == {("2022-06-01", "北京", 110000, 30), ("2022-06-01", "上海", 310000, 70)}
+    assert {(r.cityName, r.confirmedCount) for r in read_table(spark, root, "beijing_confirmed").collect()} == {("朝阳区", 60), ("境外输入", 30)}
+    assert [r.reason for r in read_table(spark, root, "region_rejects").collect()] == ["malformed"]
+
+
+def test_a_batch_leaves_other_dates_and_provinces_alone(spark):
+    root = new_root()
+    S.apply_batch(feed(spark, REGION_MESSAGES), S.case_views, root)
+    tables = ("province_confirmed_count", "summary_info", "history_days")
+    before = {t: files(root, t) for t in tables}
+    assert all(len(f) > 1 for f in before.values())
+    S.apply_batch(feed(spark, REGION_MESSAGES[5:6], start=30), S.case_views, root)  # 北京 on 2022-06-02
+    for t in tables:
+        assert len(before[t] - files(root, t)) == 1, t
+        kept = before[t] & files(root, t)
+        assert kept and not any("2022-06-02" in f for f in kept)
+    assert {r.datetime: r.confirmedCount for r in read_table(spark, root, "summary_info").collect()} == {"2022-06-01": 300, "2022-06-02": 104}
+
+
+def test_snapshots_keep_the_newest_record_of_each_key(spark):
+    root = new_root()
+    old, new = feed(spark, REGION_MESSAGES[:5]), feed(spark, REGION_MESSAGES[:1] + REGION_MESSAGES[5:], start=5)
+    stream(spark, root, S.province_snapshot, new, old, name="provinces")
+    assert {(r.datetime, r.locationId, r.confirmedCount, r.offset) for r in read_table(spark, root, "province_confirmed_count").collect()} == {
+        ("2022-06-01", 110000, 100, 2), ("2022-06-01", 310000, 200, 4), ("2022-06-02", 110000, 105, 7)}
+    root = new_root()
+    stream(spark, root, S.city_snapshot, new, old, name="cities")
+    assert {(r.cityName, r.confirmedCount, r.offset) for r in read_table(spark, root, "beijing_confirmed").collect()} == {
+        ("朝阳区", 60, 5), ("境外输入", 30, 1)}
+
+
+def test_additive_totals_are_streaming_aggregates(spark):
+    first, second = feed(spark, REGION_MESSAGES[:5], copies={2}), feed(spark, REGION_MESSAGES[5:] + REGION_MESSAGES[1:2], start=5)
+    found = {}
+    for job in (S.summary_totals, S.trend_totals, S.import_totals):
+        root = new_root()
+        stream(spark, root, job, first, second, first)
+        found[job.name] = read_table(spark, root, job.name)
+    assert {(r.datetime, r.confirmedCount, r.deadCount) for r in found["summary_info"].collect()} == {("2022-06-01", 300, 7), ("2022-06-02", 209, 4)}
+    assert {(r.dateId, r.confirmedIncr, r.confirmedCount) for r in found["nation_confirmedIncr"].collect()} == {("20220531", 27, 477), ("20220601", 8, 200)}
+    assert {tuple(r) for r in found["ranked_imports"].collect()} == {("2022-06-01", "上海", 310000, 70, 1), ("2022-06-01", "北京", 110000, 60, 2)}
+
+
+def test_hours_count_movements_on_both_sides_of_a_stop(spark):
+    root = new_root()
+    moves = feed(spark, SUPPLY_MESSAGES[1:6] * 20, topic="supply_moves")  # one a minute
+    stream(spark, root, S.hourly_movements, moves.where("offset < 30"), moves.where("offset >= 20"))
+    found = read_table(spark, root, "supply_hourly_movements").selectExpr("name", "hour(window_start) AS hour", "movements", "net_storage")
+    assert {tuple(r) for r in found.collect()} == {("N95口罩/个", 0, 60, 12 * -65), ("N95口罩/个", 1, 40, 8 * -65)}
+
+
+def test_a_new_query_starts_at_stored_positions(spark):
+    root, moves = new_root(), feed(spark, SUPPLY_MESSAGES, topic="supply_moves")
+    stream(spark, root, S.supply_ledger, moves.where("offset < 4"), name="first")
+    other = feed(spark, SUPPLY_MESSAGES[:1], topic="supply_moves", partition=1)
+    for part in (moves.where("offset >= 2"), other):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/_landing/more")
+    read = lambda: start_at(read_feed_stream(spark, f"{root}/_landing", options={"recursiveFileLookup": "true"}),
+                            read_table(spark, root, "t_offset"), "SparkKafka")
+    for name, expected in (("second", [(0, 4), (0, 5), (0, 6), (1, 0)]), ("third", [])):
+        query = S.preview_stream(read(), table=name)
+        query.processAllAvailable()
+        query.stop()
+        assert sorted((r.partition, r.offset) for r in spark.table(name).collect()) == expected
+        S.run_to_end(read(), S.supply_ledger, root, name)
+    assert ledger(spark, root) == {"N95口罩/个": (100, 50, 25, -40, -200, -65), "帐篷/顶": (720, 0, 0, 0, 0, 720)}
+
+
+def test_previews_show_every_row_in_full(spark, capfd):
+    root = new_root()
+    long = "long" * 2000
+    messages = feed(spark, [long, None, "x"])
+    for n, part in enumerate((messages.where("offset = 0"), messages.where("offset > 0"))):
+        part.coalesce(1).write.parquet(f"{root}/in/{n}")
+    read = read_feed_stream(spark, f"{root}/in", options={"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
+    for table in ("previewed", None):
+        query = S.preview_stream(read, table=table)
+        query.processAllAvailable()
+        query.stop()
+    assert {(r.offset, r.value) for r in spark.table("previewed").collect()} == {(0, long), (1, None), (2, "x")}
+    shown = capfd.readouterr().out
+    assert long in shown and "Batch: 1" in shown
+    for _ in range(2):
+        S.wait_for(S.store_preview(read, f"{root}/out", f"{root}/c"))
+    assert {(r.offset, r.value) for r in spark.read.parquet(f"{root}/out").collect()} == {(0, long), (1, None), (2, "x")}
 
 
 def test_upsert_never_replaces_newer_rows(spark):
@@ -84,95 +181,25 @@ def test_upsert_never_replaces_newer_rows(spark):
     assert sorted(map(tuple, twice.collect())) == [(1, "new", 10), (2, "keep", 5), (3, "add", 7)]
 
 
-def test_sessions_merge_across_batches(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    f = feed(spark, ["{}"] * 30)
-    # arrivals one minute apart with a gap: offsets 0-9 and 25-29 in one batch, 10-24 later
-    gap = f.where("offset < 10 or offset >= 25")
-    S.apply_crawl_sessions(gap.where("offset < 10"), root, 0)
-    S.apply_crawl_sessions(f.where("offset >= 10"), root, 1)
-    sessions = S.read_result(spark, root, "crawl_sessions", S.SESSIONS_SCHEMA).collect()
-    assert [(r.key, r.messages) for r in sessions] == [(110000, 30)]
-
-
-def test_upsert_table_versions_and_positions_json(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    schema = "name string, qty bigint, offset bigint"
-    assert upsert_table(spark.createDataFrame([("a", 1, 5), ("b", 2, 6)], schema), root, "t", ["name"], ["offset"]) == 0
-    assert upsert_table(spark.createDataFrame([("a", 9, 4), ("c", 3, 7)], schema), root, "t", ["name"], ["offset"]) == 1
-    assert upsert_table(spark.createDataFrame([("b", 8, 1)], schema), root, "t", ["name"]) == 2
-    table = S.read_result(spark, root, "t", spark.createDataFrame([], schema).schema)
-    assert sorted(map(tuple, table.collect())) == [("a", 1, 5), ("b", 8, 1), ("c", 3, 7)]
-    f = feed(spark, SUPPLY_MESSAGES, topic="supply_moves")
-    S.apply_supply_ledger(f, root, 0)
-    progress = S.read_result(spark, root, "t_offset", S.PROGRESS_SCHEMA)
-    assert json.loads(kafka_starting_offsets(progress, "supply_moves")) == {"supply_moves": {"0": 7}}
+def test_any_keyed_table_can_be_upserted(spark):
+    root, schema = new_root(), "name string, qty bigint, offset bigint"
+    for rows, order in (([("a", 1, 5), ("b", 2, 6)], ["offset"]), ([("a", 9, 4), ("c", 3, 7)], ["offset"]), ([("b", 8, 1)], None)):
+        upsert_table(spark.createDataFrame(rows, schema), f"{root}/t", ["name"], order, part_by="name")
+    assert sorted(tuple(r)[:3] for r in spark.read.schema(schema).parquet(f"{root}/t").collect()) == [("a", 1, 5), ("b", 8, 1), ("c", 3, 7)]
+    assert len(files(root, "t")) == 3 and os.listdir(root) == ["t"]
 
 
-def test_new_stream_numbers_above_every_existing_version(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    f = feed(spark, SUPPLY_MESSAGES, topic="supply_moves")
-    S.apply_supply_ledger(f, root, 4)
-    assert highest_version(spark, root) == 4
-    assert version_base(spark, root, "ledger") == 5
-    S.apply_supply_ledger(f, root, 9)
-    assert version_base(spark, root, "ledger") == 5  # recorded once per stream
-    assert version_base(spark, root, "other") == 10
-
-
-def test_late_messages_with_small_offsets_count_in_newest_record_tables(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    whole = feed(spark, REGION_MESSAGES + ["no object"])
-    late = whole.where("offset < 5")
-    S.apply_case_views(whole.where("offset >= 5"), root, 0)
-    S.apply_case_views(late, root, 1)
-    S.apply_case_views(whole, root, 2)
-    stored = S.read_result(spark, root, "summary_info", S.SUMMARY_SCHEMA).collect()
-    assert {(r.datetime, r.confirmedCount) for r in stored} == {("2022-06-01", 300), ("2022-06-02", 105)}
-    assert S.read_result(spark, root, "region_rejects", S.REJECTS_SCHEMA).count() == 1
-    other = tempfile.mkdtemp(prefix="caseflow-store-")
-    S.apply_history_days(whole.where("offset >= 5"), other, 0)
-    S.apply_history_days(late, other, 1)
-    days = S.read_result(spark, other, "history_days", S.HISTORY_SCHEMA).collect()
-    assert {(r.locationId, r.dateId, r.confirmedIncr) for r in days} == {
-        (110000, "20220531", 6), (110000, "20220601", 4), (310000, "20220531", 10)}
-
-
-def test_messages_that_arrive_late_are_added_once(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    early = feed(spark, SUPPLY_MESSAGES[:3], topic="supply_moves")
-    late = feed(spark, SUPPLY_MESSAGES[3:], topic="supply_moves", start=40_000)
-    S.apply_supply_ledger(late, root, 0)
-    S.apply_supply_ledger(early, root, 1)  # smaller offsets, in a file that came later
-    S.apply_supply_ledger(early.union(late), root, 2)  # everything again
-    want = supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(early.union(late))))
-    assert _ledger(spark, root) == {r.name: tuple(r[c] for c in LEDGER) for r in want.collect()}
-
-
-def test_a_write_leaves_other_parts_alone(spark):
-    root, schema = tempfile.mkdtemp(prefix="caseflow-store-"), "day string, n int"
-    table = VersionedTable(spark, root, "t", spark.createDataFrame([], schema).schema, part_by="day")
-    days = spark.createDataFrame([(f"2022-03-0{d}", d) for d in range(1, 8)], schema)
-    table.write(days, 998)
-    before = table.folders()
-    new = spark.createDataFrame([("2022-03-02", 20)], schema)
-    for version in (999, 1000, 1000):
-        table.merge(version, table.parts_of(new), lambda stored: replace_rows(stored, new, ["day"]))
-    after = table.folders()
-    touched = table.parts_of(new)
-    assert len(touched) == 1 and {p for p in after if after[p] != before[p]} == touched and len(after) == 7
-    assert sorted(r.n for r in table.read().collect()) == [1, 3, 4, 5, 6, 7, 20]
-    assert sorted(r.n for r in table.read(before=999).collect()) == [1, 2, 3, 4, 5, 6, 7]
-    assert [r.n for r in table.read(parts=touched).collect()] == [20] and table.latest_version() == 1000
-    table.merge(1001, touched, lambda stored: stored.where("n < 20"))  # a part can become empty
-    assert table.read().count() == 6
-
-
-def test_appended_rows_stay_in_few_folders(spark):
-    root = tempfile.mkdtemp(prefix="caseflow-store-")
-    rows = spark.createDataFrame([(1,)], "n int").coalesce(1)
-    table = VersionedTable(spark, root, "t", rows.schema)
-    for version in [*range(18), 17]:  # the last one again, as after a crash
-        table.append(rows, version)
-        assert table.read().count() == version + 1
-    assert len(table.folders()) == 2 and len(table.folders(before=17)) == 9
+def test_sessions_merge_across_batches(spark):
+    root = new_root()
+    f = feed(spark, ["{}"] * 30)  # one a minute
+    stream(spark, root, S.crawl_sessions, f.where("offset < 5 or offset >= 25"))
+    assert sorted(r.messages for r in read_table(spark, root, "crawl_sessions").collect()) == [5, 5]
+    stream(spark, root, S.crawl_sessions, f.where("offset between 3 and 26"))
+    assert [(r.key, r.messages) for r in read_table(spark, root, "crawl_sessions").collect()] == [(110000, 30)]
+
+
+def test_stream_equals_batch_ledger(spark):
+    root, moves = new_root(), feed(spark, SUPPLY_MESSAGES * 3, topic="supply_moves")
+    stream(spark, root, S.supply_ledger, *(moves.where(f"offset % 3 = {i}") for i in range(3)))
+    want = supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(moves)))
+    assert ledger(spark, root) == {r.name: tuple(r[c] for c in LEDGER_COLUMNS) for r in want.collect()}
