@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.columns import day_id, local_date, parse_day
 from caseflow.operators import regions
+from caseflow.operators.cases import IMPORTED_LABEL
 from caseflow.operators.scalars import with_scalars
 from caseflow.schemas import DELIVERY_KEY, TREND
+from caseflow.session import lineage_cut
 
 
 def _days(history: DataFrame) -> DataFrame:
@@ -73,20 +75,19 @@ def province_daily_series(history: DataFrame) -> DataFrame:
     )
 
 
-def city_province_gap(provinces: DataFrame, cities: DataFrame) -> DataFrame:
-    """Province confirmed count against the sum of its newest cities on the same crawl date."""
-    city_sums = cities.groupBy("datetime", "pid").agg(
-        F.sum("confirmedCount").cast("bigint").alias("city_confirmed"),
-        F.count(F.lit(1)).cast("bigint").alias("cities"),
-    )
-    joined = provinces.select("datetime", "locationId", F.col("confirmedCount").alias("province_confirmed")).join(
-        city_sums, (F.col("locationId") == F.col("pid")) & provinces["datetime"].eqNullSafe(city_sums["datetime"])
-    )
-    return joined.select(
-        provinces["datetime"], "locationId", F.col("province_confirmed").cast("bigint").alias("province_confirmed"),
-        "city_confirmed", (F.col("province_confirmed") - F.col("city_confirmed")).cast("bigint").alias("gap"),
-        "cities",
-    )
+def city_province_gap(records: DataFrame) -> DataFrame:
+    """Province confirmed count against the sum of its newest cities on the same crawl date.
+
+    Takes the rows of :func:`caseflow.operators.regions.latest_records`.
+    """
+    place = F.when(F.col("is_province"), F.col("locationId")).otherwise(F.col("pid"))
+    of_province, of_city = (F.when(F.col("is_province") == kind, F.col("confirmedCount")) for kind in (True, False))
+    both = records.select("datetime", place.alias("locationId"), of_province.alias("_province"), of_city.alias("_city"))
+    sums = both.where(F.col("locationId").isNotNull()).groupBy("datetime", "locationId").agg(
+        F.max("_province").alias("province_confirmed"), F.sum("_city").alias("city_confirmed"), F.count("_city").alias("cities"))
+    gap = F.col("province_confirmed") - F.col("city_confirmed")
+    return sums.where(F.col("province_confirmed").isNotNull() & (F.col("cities") > 0)).select(
+        "datetime", "locationId", "province_confirmed", "city_confirmed", gap.alias("gap"), "cities")
 
 
 def history_revisions(history_rows: DataFrame) -> DataFrame:
@@ -132,16 +133,18 @@ def late_crawl_arrivals(provinces: DataFrame, rows_per_bucket: int = 1_000_000)
     all deliveries is not sorted in one task: each province's offset range is
     cut into buckets of about ``rows_per_bucket`` deliveries, running maxima
     are taken inside every bucket in parallel, and the maxima of earlier
-    buckets (a few rows per province) are carried in by a join.
+    buckets (a few rows per province) are carried in by a join. The rows are
+    stored once, as they are read three times.
     """
-    rows = provinces.select("locationId", "partition", "offset", "datetime")
+    rows = lineage_cut(provinces.select("locationId", "partition", "offset", "datetime"))
     stats = rows.groupBy("locationId").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi"), F.count(F.lit(1)).alias("_n"))
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_bucket))))
     bucketed = rows.join(stats, "locationId").withColumn(
         "_bucket", F.floor((F.col("offset") - F.col("_lo")) / width)).drop("_lo", "_hi", "_n")
+    # By value: deliveries with equal offsets on two partitions are not before each other.
     earlier = (Window.partitionBy("locationId", "_bucket").orderBy("offset")
-               .rowsBetween(Window.unboundedPreceding, -1))
+               .rangeBetween(Window.unboundedPreceding, -1))
     local = bucketed.withColumn("_local", F.max("datetime").over(earlier))
     per_bucket = bucketed.groupBy("locationId", "_bucket").agg(F.max("datetime").alias("_bucket_max"))
     before = Window.partitionBy("locationId").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -218,15 +221,19 @@ def doubling_time(history: DataFrame) -> DataFrame:
     )
 
 
-def import_share_of_province(imports: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Share of a province's confirmed cases that its imported pseudo-city reports, per crawl date."""
-    snap = snapshot.select(F.col("datetime").alias("_dt"), "locationId", F.col("confirmedCount").alias("total"))
-    joined = imports.join(snap, (imports["datetime"] == snap["_dt"]) & (imports["pid"] == snap["locationId"]))
-    share = F.when(F.col("total") == 0, F.lit(None).cast("double")).otherwise(
-        F.try_divide(F.col("confirmedCount").cast("double") * F.lit(100.0), F.col("total").cast("double"))
-    )
-    return joined.select("datetime", "pid", F.col("confirmedCount").cast("bigint").alias("imported"),
-                         F.col("total").cast("bigint").alias("total"), share.alias("share"))
+def import_share_of_province(records: DataFrame, label: str = IMPORTED_LABEL) -> DataFrame:
+    """Share of a province's confirmed cases that its imported pseudo-city reports, per crawl date.
+
+    Takes the rows of :func:`caseflow.operators.regions.latest_records`.
+    """
+    kept = records.where(F.col("is_province") | (F.col("cityName") == label))
+    place = F.when(F.col("is_province"), F.col("locationId")).otherwise(F.col("pid"))
+    name = F.when(~F.col("is_province"), F.col("provinceShortName"))  # provinces with one id are counted apart
+    sums = kept.groupBy("datetime", place.alias("pid"), "is_province", name.alias("_name")).agg(F.sum("confirmedCount").alias("imported"))
+    total = F.max(F.when(F.col("is_province"), F.col("imported"))).over(Window.partitionBy("datetime", "pid"))
+    found = sums.withColumn("total", total).where(~F.col("is_province") & F.col("pid").isNotNull() & F.col("total").isNotNull())
+    share = F.try_divide(F.col("imported").cast("double") * F.lit(100.0), F.col("total").cast("double"))
+    return found.select("datetime", "pid", "imported", "total", share.alias("share"))
 
 
 def approx_distinct_cities(cities: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -288,7 +295,8 @@ def demand_follows_cases(movements: DataFrame, trend: DataFrame, tz: str, most_l
     the correlation is made of, apart from their number. NULL if either side is constant.
     """
     day = F.to_date(local_date(F.col("timestamp"), tz))
-    daily = movements.groupBy("name", day.alias("_day")).agg((-F.sum("needs")).cast("decimal(18,0)").alias("_d"))
+    # Both daily tables are small and read several times.
+    daily = lineage_cut(movements.groupBy("name", day.alias("_day")).agg((-F.sum("needs")).cast("decimal(18,0)").alias("_d")))
     span = daily.agg(F.min("_day").alias("_from"), F.max("_day").alias("_to"))
     lags = F.explode(F.sequence(F.lit(0), F.lit(most_lag))).alias("lag_days")
     cases = _days(trend).select("_day", F.col("confirmedIncr").cast("decimal(18,0)").alias("_c"), lags)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import day_id, local_date, parse_day
+from caseflow.session import lineage_cut
 
 # Days forecast ahead, and the age in days at which an observation's weight has fallen to about a third.
 FORECAST_HORIZON = 7
@@ -27,17 +28,18 @@ MEMORY_DAYS = 14
 
 
 def trend_forecast(daily: DataFrame, keys: list[str], measures: list[str], horizon: int = FORECAST_HORIZON,
-                   memory: int = MEMORY_DAYS, floor: float | None = 0.0, ceiling: float | None = None) -> DataFrame:
+                   memory: int = MEMORY_DAYS, floor: float | None = 0.0, ceiling: float | None = None,
+                   until: datetime.date | None = None) -> DataFrame:
     """Per key, a weighted least-squares line over all days of each measure, extended ``horizon`` days.
 
     ``daily`` has ``keys``, a DATE column ``_day`` and the measures. The fit covers every calendar day from the
-    key's first to its last. A day's weight is (1 - 1/memory) to the power of its age, so old days fade but none
+    key's first to its last, or to ``until``. A day's weight is (1 - 1/memory) to the power of its age, so old days fade but none
     is cut off. A missing day counts as 0: it adds to the sums of weights, which depend only on the number of
     days, and nothing to the others. Output: keys, ``dateId`` (yyyyMMdd), ``horizon`` (1..n) and one forecast
     column per measure, clipped to ``[floor, ceiling]`` when given. One day alone gives a level line.
     """
     fade, whole = 1 - 1 / memory, Window.partitionBy(*keys)
-    dated = daily.withColumns({"_last": F.max("_day").over(whole), "_first": F.min("_day").over(whole)})
+    dated = daily.withColumns({"_last": F.lit(until) if until else F.max("_day").over(whole), "_first": F.min("_day").over(whole)})
     dated = dated.withColumn("_age", F.datediff("_last", "_day").cast("double"))
     weight = F.pow(F.lit(fade), F.col("_age"))
     value = {m: F.coalesce(F.col(m), F.lit(0)).cast("double") for m in measures}
@@ -80,11 +82,13 @@ def supply_demand_forecast(signed_with_time: DataFrame, tz: str = "Asia/Shanghai
                            memory: int = MEMORY_DAYS) -> DataFrame:
     """Daily consumption and demand forecast per item, as the ledger books them (0 or negative).
 
-    Days are local calendar days of the arrival time in ``tz``.
+    Days are local calendar days of the arrival time in ``tz``. All items are forecast from the day after the last
+    movement of any of them, and an item's quiet days before it count as 0.
     """
-    daily = signed_with_time.groupBy("name", F.to_date(local_date(F.col("timestamp"), tz)).alias("_day")).agg(
-        F.sum("consume").alias("consume"), F.sum("needs").alias("needs"))
-    out = trend_forecast(daily, ["name"], ["consume", "needs"], horizon, memory, floor=None, ceiling=0.0)
+    daily = lineage_cut(signed_with_time.groupBy("name", F.to_date(local_date(F.col("timestamp"), tz)).alias("_day")).agg(
+        F.sum("consume").alias("consume"), F.sum("needs").alias("needs")))
+    last = daily.agg(F.max("_day")).first()[0]
+    out = trend_forecast(daily, ["name"], ["consume", "needs"], horizon, memory, floor=None, ceiling=0.0, until=last)
     day = F.date_format(parse_day(F.col("dateId")), "yyyy-MM-dd")
     return out.select("name", day.alias("day"), "horizon", "consume", "needs")
 

@@ -33,6 +33,7 @@ from caseflow.schemas import (
     HISTORY_ELEMENT_JSON,
     HISTORY_MEASURES,
     LEVELS,
+    RECORD_COLUMNS,
     REGION_COLUMNS,
     REGION_JSON,
 )
@@ -185,6 +186,18 @@ def latest_city_rows(feed: DataFrame) -> DataFrame:
                           ["offset", "partition"])
 
 
+def latest_records(feed: DataFrame) -> DataFrame:
+    """The newest province and city records of :func:`latest_province_rows` and :func:`latest_city_rows` in one pass.
+
+    ``is_province`` tells them apart; histories are left out.
+    """
+    recs = _records(parse_region_messages(feed)).withColumn("is_province", F.col("statisticsData").isNotNull())
+    place = F.array(F.when(F.col("is_province"), F.col("locationId").cast("string")).otherwise(F.col("provinceShortName")),
+                    F.when(~F.col("is_province"), F.col("cityName")))
+    rows = recs.select(*RECORD_COLUMNS, "is_province", place.alias("_place"))
+    return latest_per_key(rows, ["datetime", "is_province", "_place"], ["offset", "partition"]).drop("_place")
+
+
 def latest_history_days(feed: DataFrame) -> DataFrame:
     """Per (locationId, dateId), the history values of the newest crawl reporting that day.
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.scalars import with_scalars
 from caseflow.schemas import LEVELS
 
 
@@ -20,12 +19,6 @@ def _on_date(df: DataFrame, date: str | None) -> DataFrame:
     return df.where(F.col("datetime").isNotNull()).withColumn("_rank", newest).where(F.col("_rank") == 1).drop("_rank")
 
 
-def busiest_date(imports: DataFrame) -> DataFrame:
-    """One row: the datetime with the most rows (ties: the greatest datetime)."""
-    per_date = imports.groupBy("datetime").agg(F.count(F.lit(1)).alias("_rows"))
-    return per_date.agg(F.max(F.struct("_rows", "datetime"))["datetime"].alias("_date"))
-
-
 def newest_date(df: DataFrame) -> DataFrame:
     """One row: the greatest datetime of ``df``."""
     return df.agg(F.max("datetime").alias("_date"))
@@ -34,17 +27,17 @@ def newest_date(df: DataFrame) -> DataFrame:
 def top_imports(imports: DataFrame, date: str | None = None, n: int = 10) -> DataFrame:
     """One date's ``n`` provinces with the most imported cases, as position, name and value.
 
-    Ties are broken by province name then pid, so exactly min(n, rows) rows
-    come back. ``orderBy().limit()`` keeps n rows per task before merging.
+    Without ``date`` it is the date with the most rows, the greatest of several. Ties are broken by province name
+    then pid, so exactly min(n, rows) rows come back. One pass over ``imports`` counts each date's rows and keeps its
+    top ``n``; the date is chosen among these.
     """
-    if date is not None:
-        day = _on_date(imports, date)
-    else:
-        day = with_scalars(imports, busiest_date(imports)).where(F.col("datetime") == F.col("_date")).drop("_date")
-    top = day.orderBy(F.col("confirmedCount").desc(), F.col("provinceShortName").asc(), F.col("pid").asc()).limit(n)
-    order = Window.orderBy(F.col("confirmedCount").desc(), F.col("provinceShortName").asc(), F.col("pid").asc())
-    return top.select(
-        F.row_number().over(order).cast("int").alias("position"),
+    day = Window.partitionBy("datetime")
+    order = day.orderBy(F.col("confirmedCount").desc(), F.col("provinceShortName").asc(), F.col("pid").asc())
+    rows = imports if date is None else _on_date(imports, date)
+    top = rows.withColumns({"_rows": F.count(F.lit(1)).over(day), "position": F.row_number().over(order)}).where(F.col("position") <= n)
+    busiest = F.rank().over(Window.orderBy(F.col("_rows").desc(), F.col("datetime").desc()))
+    return top.withColumn("_busiest", busiest).where(F.col("_busiest") == 1).select(
+        F.col("position").cast("int").alias("position"),
         F.col("provinceShortName").alias("name"),
         F.col("confirmedCount").cast("bigint").alias("value"),
     )

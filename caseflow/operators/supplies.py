@@ -14,6 +14,7 @@ from caseflow.functions.columns import evaluate_once, integer_sql, json_object,
 from caseflow.operators.ranking import global_rank
 from caseflow.operators.scalars import with_scalars
 from caseflow.schemas import DELIVERY_KEY, LEDGER_COLUMNS, SUPPLY_JSON
+from caseflow.session import lineage_cut
 
 # Movement kinds, the ledger column each books into, and its sign:
 # purchased, allocated and donated stock comes in; consumption and demand go out.
@@ -134,9 +135,10 @@ def item_heavy_hitters(movements: DataFrame, share: float = 0.05) -> DataFrame:
     """Items taking at least ``share`` of all movements, with their movement counts.
 
     Counts are exact: a grouped count with map-side combining costs one row
-    per item and task, which is as cheap as a sketch for an item catalog.
+    per item and task, which is as cheap as a sketch for an item catalog. The
+    counts are stored once and give the total too.
     """
-    per_item = movements.groupBy("name").agg(F.count(F.lit(1)).alias("movements"))
-    total = movements.agg(F.count(F.lit(1)).alias("_total"))
+    per_item = lineage_cut(movements.groupBy("name").agg(F.count(F.lit(1)).alias("movements")))
+    total = per_item.agg(F.sum("movements").alias("_total"))
     joined = with_scalars(per_item, total)
     return joined.where(F.col("movements") >= F.lit(share) * F.col("_total")).select("name", "movements")

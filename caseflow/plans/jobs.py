@@ -302,8 +302,7 @@ def province_daily_series(spark: SparkSession, base: str) -> DataFrame:
 
 def city_province_gap(spark: SparkSession, base: str) -> DataFrame:
     """Province counts reconciled with the sum of their newest city rows."""
-    feed = _region(spark, base)
-    return analytics.city_province_gap(regions.latest_province_rows(feed, RECORD_COLUMNS), regions.latest_city_rows(feed))
+    return analytics.city_province_gap(regions.latest_records(_region(spark, base)))
 
 
 def history_revisions(spark: SparkSession, base: str) -> DataFrame:
@@ -343,8 +342,7 @@ def doubling_time(spark: SparkSession, base: str) -> DataFrame:
 
 def import_share_of_province(spark: SparkSession, base: str) -> DataFrame:
     """Imported cases as a share of the province's confirmed cases, per crawl date."""
-    feed = _region(spark, base)
-    return analytics.import_share_of_province(cases.imported_cases(feed, "latest"), cases.province_snapshot(feed))
+    return analytics.import_share_of_province(regions.latest_records(_region(spark, base)))
 
 
 def surge_alerts(spark: SparkSession, base: str) -> DataFrame:

@@ -51,6 +51,15 @@ def test_supply_forecast_shape(spark):
     assert len(rows) == 7 * len(names)
 
 
+def test_supply_forecasts_start_after_the_last_movement_of_any_item(spark):
+    noon = dt.datetime(2022, 6, 1, 4, tzinfo=dt.timezone.utc)
+    rows = [("busy", noon + dt.timedelta(days=i), -3, -10) for i in range(60)] + [("idle", noon, 0, -50), ("new", noon + dt.timedelta(days=59), 0, -8)]
+    found = forecast.supply_demand_forecast(spark.createDataFrame(rows, "name string, timestamp timestamp, consume int, needs int"))
+    first = {r.name: (r.day, round(r.consume, 6), round(r.needs, 3)) for r in found.where("horizon = 1").collect()}
+    assert first["busy"] == ("2022-07-31", -3, -10) and first["new"] == ("2022-07-31", 0, -8)
+    assert first["idle"][0] == "2022-07-31" and -1 < first["idle"][2] <= 0
+
+
 def test_logistic_fit_recovers_a_made_up_curve(spark):
     start = dt.date(2022, 3, 1)
     k, r, t0 = 50000.0, 0.12, 40

@@ -99,7 +99,7 @@ def test_session_merge_matches_a_sweep(spark, arrivals):
 @given(st.lists(st.tuples(st.integers(0, 1), st.sampled_from(["2022-06-01", "2022-06-02", "2022-06-03"])),
                 min_size=1, max_size=40))
 def test_late_arrivals_with_small_buckets_match_brute_force(spark, deliveries):
-    rows = [(loc, 0, i * 7, d) for i, (loc, d) in enumerate(deliveries)]
+    rows = [(loc, i % 2, i // 2 * 7, d) for i, (loc, d) in enumerate(deliveries)]  # equal offsets on two partitions
     df = spark.createDataFrame(rows, "locationId int, partition int, offset bigint, datetime string")
     got = sorted(map(tuple, late_crawl_arrivals(df, rows_per_bucket=3).collect()))
     want = []

@@ -51,8 +51,11 @@ def test_reports_of_a_date_read_its_files_only(spark):
 
 def test_reports_read_their_feed_once(spark):
     path = scale_dir("sf0.001")
-    for job in (jobs.crawl_coverage, jobs.summary_report, jobs.province_map_report):
+    for job in (jobs.crawl_coverage, jobs.summary_report, jobs.province_map_report, jobs.top_imports, jobs.import_share_report,
+                jobs.city_province_gap, jobs.import_share_of_province):
         assert _plan(job(spark, path)).count("FileScan") == 1, job.__name__
+    for job in (jobs.approx_item_heavy_hitters, jobs.late_crawl_arrivals, jobs.supply_demand_forecast):
+        assert _plan(job(spark, path)).count("FileScan") == 0, job.__name__  # it was read once, for the stored rows
 
 
 def test_coverage_counts_recrawls_and_the_newest_history(spark):
