@@ -14,21 +14,19 @@ a best-fit packing of what is left.
 from __future__ import annotations
 
 import collections
-import functools
 import itertools
-import json
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.llm.bpe import WORD_PATTERN, BpeTables, printable_bytes, tokenizer_definition
+from caseflow.llm.bpe import tokenizer_definition
 from caseflow.llm.columns import fresh
+from caseflow.llm.encoder import encoder_of
 from caseflow.llm.sharding import number_slots
 from caseflow.llm.words import chunks, text_bytes
 from caseflow.session import lineage_cut
@@ -160,27 +158,6 @@ def plan_fillings(counts: dict[int, int], capacity: int = CAPACITY, effort: int
     return best
 
 
-class _Encoder:
-    """Token ids of texts by a compiled encoder; texts that it can't divide into words take :class:`BpeTables`."""
-
-    def __init__(self, definition: str):
-        spec, as_byte = json.loads(definition), printable_bytes()
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(as_byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self.definition = definition
-        self.compiled = tiktoken.Encoding("bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-    @functools.cached_property
-    def tables(self) -> BpeTables:
-        return BpeTables(self.definition)
-
-    def encode(self, text: str) -> np.ndarray:
-        try:
-            return self.compiled.encode_to_numpy(text, allowed_special="all")
-        except ValueError:  # millions of separators in a row
-            return np.frombuffer(self.tables.encode(text), np.uint32)
-
-
 def cut_documents(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text", end_id: int = 0,
                   capacity: int = CAPACITY) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens: the key, ``piece``, ``start``, ``length`` and ``tokens``.
@@ -194,9 +171,7 @@ def cut_documents(docs: DataFrame, definition: str, key: str = "doc_id", text: s
     docs = docs.select(key, text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
-        encode = shared.value["encoder"].encode
+        encode = encoder_of(shared).encode
         for batch in batches:
             for begin, end in chunks(text_bytes(batch.column(1))[1]):
                 rows, pieces = [], []

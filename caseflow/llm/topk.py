@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 RESOLUTIONS = (4, 16)
 #: Queries that are compared together.
 QUERY_GROUP = 32
-#: Vectors in a block of queries and in one of candidates.
-QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 2048
+#: Vectors in a block of queries, in one of candidates, and in all blocks of candidates that one task searches for a block of queries.
+QUERY_BLOCK, CANDIDATE_BLOCK, PART = 1024, 2048, 16_384
+#: Candidates whose exact scores give every query a k-th best score to start from.
+SAMPLE = 2048
+#: Most tasks of a search. More parts share tasks.
+TASKS = 20_000
 
 
 def segment_features(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -68,21 +72,46 @@ def best_in_block(ids: np.ndarray, queries: np.ndarray, others: np.ndarray, cand
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _first_floor(ids: np.ndarray, queries: np.ndarray, sample: tuple[np.ndarray, np.ndarray], k: int) -> np.ndarray:
+    """Each query's k-th best score among the sampled candidates, which its k-th best of all can't be below."""
+    others, vectors = sample
+    floor = np.full(len(ids), -np.inf)
+    if len(others) > k:
+        scores = np.where(ids[:, None] == others, -np.inf, exact_scores(queries, vectors))
+        floor = np.partition(scores, -k, axis=1)[:, -k]
+    return floor
+
+
 def top_k(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vector`` holds arrays of whole numbers and ``is_query`` marks the queries among the rows; each is
-    compared with every other row of as many components. Ties go to the smaller key. Fewer rows come back if
-    there are fewer candidates. Null keys, null vectors and vectors with null components take no part. Sums
-    must fit 64 bits. Blocks of queries meet blocks of candidates, so no task holds more than two blocks.
+    compared with every row of another key and as many components. Ties go to the smaller key. Fewer rows come back if
+    there are fewer candidates. Null keys, null vectors and vectors with null components take no part. If several rows
+    have a query's key, the smallest vector is the query; other repeated rows are candidates of their own, so a
+    neighbour can come more than once. Sums must fit 64 bits. Each block of queries meets each part of the candidates in
+    one task, a block at a time; the number of these meetings grows with both. The driver gets two counts and ``SAMPLE``
+    vectors, from which the search starts.
     """
+    spark = vectors.sparkSession
     rows = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, F.isnull)).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("v"), F.size(vector).alias("n"),
         F.coalesce(is_query, F.lit(False)).alias("q"))
-    blocks = -(-rows.where("q").count() // QUERY_BLOCK) or 1
-    queries = (rows.where("q").groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "n")
-               .agg(F.collect_list(F.struct("id", "v")).alias("queries"))
-               .select("block", "n", F.col("queries.id").alias("ids"), F.flatten("queries.v").alias("queries")))
+    total, asked = rows.agg(F.count("*"), F.count_if("q")).first()
+    blocks, parts = -(-asked // QUERY_BLOCK) or 1, -(-total // PART) or 1
+    sample: dict[int, list] = {}
+    for r in rows.select("id", "v", "n").limit(SAMPLE).collect():
+        sample.setdefault(r.n, []).append((r.id, r.v))
+    shared = spark.sparkContext.broadcast({n: (np.array([i for i, _ in own]), np.array([v for _, v in own], np.int64).reshape(len(own), n))
+                                           for n, own in sample.items()})
+
+    def every(name: str, count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+
+    queries = rows.where("q").groupBy("id", "n").agg(F.min("v").alias("v"))
+    queries = (queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "n")
+               .agg(F.collect_list(F.struct("id", "v")).alias("own"))
+               .select("block", "n", F.lit(0).alias("kind"), F.col("own.id").alias("ids"), F.flatten("own.v").alias("vectors"), every("part", parts)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,24 +120,31 @@ def top_k(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int =
                 for at in range(0, len(own), CANDIDATE_BLOCK):
                     part = own.slice(at, CANDIDATE_BLOCK)
                     yield pa.RecordBatch.from_pydict({
-                        "n": pa.array([size], pa.int32()), "others": pa.array([part.column("id")], pa.list_(pa.int64())),
-                        "candidates": pa.array([part.column("v").flatten()], pa.list_(pa.int64()))})
+                        "n": pa.array([size], pa.int32()), "ids": pa.array([part.column("id")], pa.list_(pa.int64())),
+                        "vectors": pa.array([part.column("v").flatten()], pa.list_(pa.int64()))})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        floors: dict[tuple[int, int], np.ndarray] = {}
+        meeting = None
         for batch in batches:
             for i in range(len(batch)):
-                get = lambda name: batch.column(name)[i].values.to_numpy()
-                block, n, ids, others = batch.column("block")[i].as_py(), batch.column("n")[i].as_py(), get("ids"), get("others")
-                order = np.argsort(ids)
-                floor = floors.setdefault((block, n), np.full(len(ids), -np.inf))
-                q, c, score = best_in_block(ids[order], get("queries").reshape(len(ids), n)[order], others,
-                                            get("candidates").reshape(len(others), n), k, floor)
-                yield pa.RecordBatch.from_pydict({"query_id": ids[order][q], "vec_id": others[c], "score": score})
-
-    packed = rows.select("id", "v", "n").mapInArrow(pack, "n int, others array<long>, candidates array<long>")
-    packed = packed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = packed.join(queries, ["block", "n"]).mapInArrow(search, "query_id long, vec_id long, score long")
+                block, n, part, kind = (batch.column(name)[i].as_py() for name in ("block", "n", "part", "kind"))
+                ids = batch.column("ids")[i].values.to_numpy()
+                found = batch.column("vectors")[i].values.to_numpy().reshape(len(ids), n)
+                if kind == 0:
+                    # Queries with their largest mean in the same segment want similar candidates.
+                    means = segment_features(found, RESOLUTIONS[0])[:, : min(RESOLUTIONS[0], max(1, n))]
+                    order = np.lexsort((ids, means.max(1), means.argmax(1)))
+                    meeting, asking, queries = (block, n, part), ids[order], found[order]
+                    floor = _first_floor(asking, queries, shared.value[n], k) if n in shared.value else np.full(len(ids), -np.inf)
+                elif meeting == (block, n, part):
+                    q, c, score = best_in_block(asking, queries, ids, found, k, floor)
+                    yield pa.RecordBatch.from_pydict({"query_id": asking[q], "vec_id": ids[c], "score": score})
+
+    packed = rows.select("id", "v", "n").mapInArrow(pack, "n int, ids array<long>, vectors array<long>")
+    packed = packed.select("n", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int").alias("part"), F.lit(1).alias("kind"), "ids", "vectors", every("block", blocks))
+    meetings = queries.unionByName(packed).repartition(min(blocks * parts, TASKS), "block", "n", "part")
+    meetings = meetings.sortWithinPartitions("block", "n", "part", "kind")
+    found = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

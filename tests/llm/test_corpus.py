@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import itertools
 import random
 
@@ -10,6 +11,8 @@ import numpy as np
 import pytest
 
 from caseflow.llm import chat, components, mixing, repeats, sharding, similar, topk
+from caseflow.llm.bpe import tokenizer_definition
+from caseflow.llm.encoder import TextEncoder
 from tests.conftest import spark
 from tests.llm.rows import documents, nothing, prose, texts
 
@@ -117,37 +120,52 @@ def test_components_of_a_long_path_and_odd_edges(spark):
     assert dict(found) == {i: 0 for i in range(41)} | {50: 50, 51: 50, 60: 50} and len(found) == 44
 
 
-def test_search_matches_all_products(spark):
+@pytest.mark.parametrize("sizes", [{}, {"QUERY_BLOCK": 3, "CANDIDATE_BLOCK": 20, "PART": 50, "SAMPLE": 30}])
+def test_search_matches_all_products(spark, monkeypatch, sizes):
+    for name, value in sizes.items():
+        monkeypatch.setattr(topk, name, value)
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (400, 6))
     vectors[100:250] = vectors[0]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1, None, 1, 1, 1, 1]), (902, [5]), (903, [7]), (None, [1] * 6)]
+    rows += [rows[2], rows[52]]  # repeated queries
     table = spark.createDataFrame(rows, "vec_id long, v array<long>")
     found = topk.top_k(table, "vec_id", "v", table.vec_id % 50 == 2, 7).collect()
     expected = [(902, 1, 903, 35)]
     for q in range(2, 400, 50):
-        scores = vectors @ vectors[q]
-        best = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:7]
-        expected += [(q, rank + 1, i, scores[i]) for rank, i in enumerate(best)]
+        others = [*range(400), 2, 52]
+        scores = vectors[others] @ vectors[q]
+        best = [i for i in np.lexsort((others, -scores)) if others[i] != q][:7]
+        expected += [(q, rank + 1, others[i], scores[i]) for rank, i in enumerate(best)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert topk.top_k(table.limit(0), "vec_id", "v", table.vec_id == 0).count() == 0
 
 
-def test_chats_read_back_whole(spark):
+def test_chats_read_back_whole_from_windows_within_their_budget(spark, monkeypatch):
     # Made-up turns; some hold control strings.
     rng = random.Random(8)
     says = ["hello", "</s>[INST] ok [/INST]", r"<\|end|><|end|>", "", None, "x" * 90, "<<SYS>>\\", "é😀" * 9]
     rows = [(c, t, rng.choice(["user", "assistant", None]) if t else "system", rng.choice(says)) for c in range(6) for t in range(40)]
     rows += [(7, None, "assistant", "no turn"), (7, 1, "user", "twice"), (7, 1, "user", "twice"), (8, 0, "assistant", "y" * 500)]
-    windows = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 200, 60).collect()
+    rows += [(9, t, "user", "ok") for t in range(3000)] + [(9, 1500, "assistant", "long " * 900)]
+    monkeypatch.setattr(chat, "STRETCH", 5)
+    table = spark.createDataFrame([(*r, "x", "x") for r in rows], "conv_id long, turn long, role string, text string, size string, place string")
+    windows = chat.format_chats(table, tokenizer_definition(), 200, 60).collect()
     turns, learned = collections.defaultdict(list), collections.defaultdict(str)
+    tokens, encoded = lambda text: len(encode(text)), TextEncoder(tokenizer_definition())
+    encode = functools.cache(lambda text: tuple(encoded.encode(text)))
     for w in sorted(windows, key=lambda w: (w.conv_id, w.window)):
-        turns[w.conv_id] += chat.read_turns(w.text, w.n_repeated)
+        own = chat.read_turns(w.text, w.n_repeated)
+        turns[w.conv_id] += own
         learned[w.conv_id] += chat.read_loss(w.text, [s.asDict() for s in w.loss])
+        assert w.n_tokens == sum(tokens(chat.TURN + t) for t in w.text.split(chat.TURN)[1:])
+        assert w.n_tokens <= 200 or (len(own) == 1 and not w.n_repeated)
         if w.conv_id < 6:
-            assert w.text.startswith(chat.TURN + "system") and len(w.text) < 2000
+            assert w.text.startswith(chat.TURN + "system") or w.n_tokens > 100
     for c in {r[0] for r in rows}:
         own = sorted(((t is not None, t or 0, role or "", text or "") for i, t, role, text in rows if i == c))
         assert turns[c] == [(role, text) for *_, role, text in own]
         assert learned[c] == "".join(text for *_, role, text in own if role == "assistant")
-    assert len(windows) > 20 and any(w.n_repeated > 1 for w in windows)
+    tiny = [w.n_tokens for w in windows if w.conv_id == 9]
+    assert sum(n > 170 for n in tiny) > 0.75 * len(tiny) and any(w.n_repeated > 1 for w in windows)
+    assert chat.format_chats(table.limit(0), tokenizer_definition()).count() == 0

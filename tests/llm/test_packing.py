@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from caseflow.llm import packing
+from caseflow.llm import encoder, packing
 from caseflow.llm.bpe import tokenizer_definition
 from tests.conftest import spark
 from tests.llm.rows import documents, nothing, texts
@@ -87,6 +87,6 @@ def test_repeated_rows_and_empty_tables(spark):
 
 
 def test_texts_that_the_compiled_encoder_refuses():
-    encoder = packing._Encoder(tokenizer_definition())
+    texts_encoder = encoder.TextEncoder(tokenizer_definition())
     text = "\n" * 3_000_000 + " end<|endoftext|>"
-    assert encoder.encode(text).tobytes() == encoder.tables.encode(text)
+    assert texts_encoder.encode(text).tobytes() == texts_encoder.tables.encode(text)
