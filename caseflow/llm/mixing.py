@@ -54,10 +54,12 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: str, weights: Sequ
 
     ``size`` is a column of whole numbers. The rows' ``taken`` sum to their source's rounded target exactly;
     only the row at the cut is taken in part. The order depends on ``key`` and ``seed`` alone, so reruns
-    agree. Rows of size 0 are never taken. Null sources form one source. ``docs`` is read more than once and
+    agree. Rows of size 0 are never taken. Null sources form one source. Repeated rows are rows of their own, and columns
+    named like the new ones are replaced. ``docs`` is read more than once and
     should be stored or cheap to compute.
     """
     same, chance, bucket, before, rest = fresh("source", "chance", "bucket", "before", "rest")
+    docs = docs.drop("source_size", "target", "taken")
     budgets = source_budgets(docs, source, size, weights, share, most_repeats).withColumnRenamed(source, same)
     docs = docs.withColumn(chance, F.xxhash64(key, F.lit(seed)))
     docs = docs.withColumn(bucket, F.shiftrightunsigned(chance, 64 - (KEY_RANGES - 1).bit_length()))

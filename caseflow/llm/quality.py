@@ -20,8 +20,8 @@ SYMBOLS = r"[#*$%&|<>]"
 DIVIDERS = r"[|»•]"
 #: Up to three words that end without a mark (closing quotes and brackets aside).
 FRAGMENT = rf"""^\s*({_IN_WORD}+\s+){{0,2}}{_IN_WORD}*[^\s.!?:;,…。！？"'”’»)\]]\s*$"""
-#: At least one capital letter and no small one.
-SHOUTING = r"^[^\p{Ll}\p{Lu}]*\p{Lu}[^\p{Ll}]*$"
+#: At least one capital letter, and no small one or one of a script without capitals.
+SHOUTING = r"^[^\p{L}]*\p{Lu}[^\p{Ll}\p{Lo}]*$"
 #: Notices that pages repeat whatever their subject.
 BOILERPLATE = (r"(?i)all rights reserved|terms of (?:use|service)|privacy policy|(?:we|site) uses? cookies|accept (?:all )?cookies"
                r"|cookie (?:policy|settings|preferences)|enable (?:javascript|cookies)|lorem ipsum")

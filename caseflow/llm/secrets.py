@@ -13,16 +13,19 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Kinds of findings in the order in which equal starts are listed.
-KINDS = ("assign", "access", "hex", "forge", "registry", "private_key")
+KINDS = ("assign", "access", "hex", "forge", "registry", "chat", "cloud", "private_key")
 #: Words after which a value may be assigned, in small letters.
 ASSIGNED = ("password", "passwd", "secret", "token", "api_key", "apikey")
 #: Prefixes of tokens whose last six characters are a base-62 CRC-32 of the 30 before.
 CHECKED = {"ghp_": "forge", "gho_": "forge", "ghu_": "forge", "ghs_": "forge", "ghr_": "forge", "npm_": "registry"}
+#: Prefixes of tokens without a checksum, with their kinds and the rest of their form.
+SHAPED = {"github_pat_": ("forge", "[0-9A-Za-z]{22}_[0-9A-Za-z]{59}"), "AIza": ("cloud", "[0-9A-Za-z_-]{35}")} | {
+    f"xox{c}-": ("chat", "[0-9A-Za-z]+-[0-9A-Za-z-]{10,}") for c in "abeoprs"}
 DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 _ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -54,10 +57,11 @@ class SecretFinder:
         self.assign, self.access = re.compile(_ASSIGN), re.compile("AKIA[A-Z0-9]+")
         self.hex, self.checked = re.compile("[0-9a-f]{24,}"), re.compile("[0-9A-Za-z]{36}(?![0-9A-Za-z])")
         self.key_block = re.compile(_KEY_BLOCK)
+        self.shaped = {p.lower(): (kind, re.compile(f"{re.escape(p)}{form}(?![0-9A-Za-z])")) for p, (kind, form) in SHAPED.items()}
         self.words = ahocorasick.Automaton()
         for word in ASSIGNED:
             self.words.add_word(word, ("assign", len(word)))
-        for word in ("akia", "-----begin ", *CHECKED):
+        for word in ("akia", "-----begin ", *CHECKED, *self.shaped):
             self.words.add_word(word, (word, len(word)))
         self.words.make_automaton()
 
@@ -71,7 +75,8 @@ class SecretFinder:
         # Only ASCII letters change case, so places stay the same.
         for last, (word, size) in self.words.iter(text.encode().lower().decode()):
             at = last + 1 - size
-            kind = {"akia": "access", "-----begin ": "private_key"}.get(word) or CHECKED.get(word, word)
+            shape = self.shaped.get(word)
+            kind = shape[0] if shape else {"akia": "access", "-----begin ": "private_key"}.get(word) or CHECKED.get(word, word)
             if at < past[kind]:
                 continue
             if kind == "assign":
@@ -80,6 +85,8 @@ class SecretFinder:
             elif kind == "access":
                 match = self.access.match(text, at)
                 good = match and len(match[0]) >= 20
+            elif shape:
+                match = good = shape[1].match(text, at)
             elif kind == "private_key":
                 match = good = self.key_block.match(text, at)
             else:
@@ -110,13 +117,25 @@ def find_secrets(docs: DataFrame, text: str = "text", name: str = "secrets") ->
     return docs.mapInArrow(find, T.StructType([*docs.schema.fields, T.StructField(name, SPANS)]))
 
 
+def _looks_secret(kind: Column, found: Column) -> Column:
+    """Whether a finding is more than code or prose that names a secret, or the digest of a commit or file."""
+    value = F.regexp_extract(found, r"[:=]\s*[\"']?(.*)$", 1)
+    return (F.when(kind == "assign", value.rlike(r"[0-9]|^[^.]{20,}$"))
+            .when(kind == "hex", ~F.char_length(found).isin(40, 64)).otherwise(True))
+
+
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "<secret>") -> DataFrame:
-    """Replace the credentials in each text by ``mask``, overlapping ones together. Null texts stay null."""
+    """Replace the credentials in each text by ``mask``, overlapping ones together. Null texts stay null.
+
+    Of values assigned to words such as ``token``, only those with a digit, or 20 characters without a dot, are masked:
+    others are mostly code and prose. Hexadecimal runs of 40 or 64 characters are digests unless they are assigned.
+    """
     found = f"{text}_secrets"
     while found in docs.columns:
         found += "_"
     docs = find_secrets(docs, text, found)
     body = F.col(text)
+    docs = docs.withColumn(found, F.filter(found, lambda x: _looks_secret(x["kind"], F.substring(body, x["start"] + 1, x["end"] - x["start"]))))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def step(done, x):

@@ -49,7 +49,7 @@ def test_mix_meets_its_budgets(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "b", "b", "b", "b", "c", "é", None]), rng.randint(0, 90)) for i in range(600)] + [(601, "z", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
-    found = mixing.mix_sources(docs, "doc_id", "source", "size").collect()
+    found = mixing.mix_sources(docs.selectExpr("*", "'x' AS target", "0 AS source_size"), "doc_id", "source", "size").collect()
     sizes = collections.Counter()
     for _, source, size in rows:
         sizes[source] += size

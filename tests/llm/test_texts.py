@@ -87,6 +87,23 @@ def test_checksums_decide_and_masks_cover_overlaps(spark):
     assert [r.secrets for r in masked] == [1] * 4
 
 
+def test_masks_spare_code_prose_and_digests(spark):
+    commit = "3f786850e387550fdab836ed7e6dc881de23001b"
+    # Made-up credentials in their usual forms.
+    hidden = ["password=b7db7aa4a5", "token: " + commit, "0123456789abcdef0123456789abcdef", "github_pat_" + "a1" * 11 + "_" + "B2" * 29 + "c",
+              "xoxb-123456789012-abcdefABCDEF", "AIza" + "Sy-_9" * 7]
+    spared = ["token = tokenizer.decode(ids)", "see " + commit, "The secret: persistence.", "xoxb-short", "AIzaShort"]
+    texts = [f"a {x} b" for x in [*hidden, *spared]]
+    masked = secrets.mask_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["a <secret> b"] * len(hidden) + texts[len(hidden) :]
+
+
+def test_lines_in_scripts_without_capitals_are_no_shouting(spark):
+    lines = {"他在NBA打球。": False, "يلعب في NBA الآن.": False, "BUY NOW!": True, "BUY NOW, 100 % OFF!": True, "Buy now, it is good.": False}
+    found = spark.createDataFrame([(x,) for x in lines], "x string")
+    assert {r.x: r.fails for r in found.select("x", quality.line_fails(found.x).alias("fails")).collect()} == lines
+
+
 def test_whole_private_keys_are_found():
     # Made-up keys: random characters between the usual lines.
     rng, find = random.Random(11), secrets.SecretFinder()
