@@ -8,14 +8,16 @@ uses DATE values parsed from the ``yyyyMMdd`` day ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.columns import day_id, local_date, parse_day
 from caseflow.operators import regions
 from caseflow.operators.cases import IMPORTED_LABEL
 from caseflow.operators.scalars import with_scalars
-from caseflow.schemas import DELIVERY_KEY, TREND
+from caseflow.schemas import DELIVERY_KEY, HISTORY_MEASURES, TREND
 from caseflow.session import lineage_cut
 
 
@@ -278,6 +280,61 @@ def surge_alerts(history: DataFrame, baseline_days: int = 7, deviations: int = 3
     )
 
 
+def reproduction_number(history: DataFrame, days: int = 7, generation: int = 4) -> DataFrame:
+    """How many people one case infects, per province and day: new cases of ``days`` days over those ``generation`` days before.
+
+    A day has a row if all days that the two sums cover have one. ``r`` is NULL unless the earlier sum is positive.
+    """
+    spans = _days(history).withColumn("_n", F.unix_date("_day"))
+    order = Window.partitionBy("locationId").orderBy("_n")
+    reach = days + generation - 1
+    sums = spans.select(
+        "locationId", "dateId", "provinceShortName", F.count(F.lit(1)).over(order.rangeBetween(-reach, -1)).alias("_before"),
+        F.sum("confirmedIncr").over(order.rangeBetween(1 - days, 0)).alias("recent_cases"),
+        F.sum("confirmedIncr").over(order.rangeBetween(-reach, -generation)).alias("earlier_cases"))
+    r = F.when(F.col("earlier_cases") > 0, F.col("recent_cases").cast("double") / F.col("earlier_cases"))
+    return sums.where(F.col("_before") == reach).drop("_before").withColumn("r", r)
+
+
+def trend_as_published(feed: DataFrame, tz: str) -> DataFrame:
+    """The national trend as it stood at the end of every local date ``as_of`` on which messages arrived.
+
+    A crawl counts from its arrival on. Only changes are summed: when a province's day gets newer values, the
+    difference to those known before goes into the trend of that date and of all later ones.
+    """
+    arrived = local_date(F.col("timestamp"), tz)
+    dates = feed.select(arrived.alias("_date")).agg(F.sort_array(F.collect_set("_date")).alias("_dates"))  # a calendar's worth
+    provinces = regions.parse_region_messages(feed).where(F.col("reason").isNull() & F.col("statisticsData").isNotNull())
+    rows = regions.history_rows(provinces.withColumn("_arrived", arrived))
+    newest = rows.groupBy("locationId", "dateId", "_arrived").agg(F.max(F.struct("datetime", "offset", "partition", *TREND)).alias("_new"))
+    order = Window.partitionBy("locationId", "dateId").orderBy("_arrived")
+    known, before = (F.max("_new").over(order.rowsBetween(Window.unboundedPreceding, end)) for end in (0, -1))
+    changes = newest.select("dateId", "_arrived", known.alias("_known"), before.alias("_before")).groupBy("dateId", "_arrived").agg(
+        *(F.sum(F.col("_known")[m] - F.coalesce(F.col("_before")[m], F.lit(0))).alias(m) for m in TREND))
+    by_day = Window.partitionBy("dateId").orderBy("_arrived")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    trend = changes.select("dateId", "_arrived", F.lead("_arrived").over(by_day).alias("_until"), *(F.sum(m).over(so_far).alias(m) for m in TREND))
+    holds = F.filter("_dates", lambda d: (d >= F.col("_arrived")) & (F.col("_until").isNull() | (d < F.col("_until"))))
+    return with_scalars(trend, dates).select(F.explode(holds).alias("as_of"), "dateId", *TREND)
+
+
+def history_differences(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+    """Province days that only one of two newest histories has, or whose values differ.
+
+    ``problem`` is ``not_stored``, ``not_fetched`` or ``differs``; the crawl dates and confirmed cases of both sides follow.
+    """
+    keys = ["locationId", "dateId"]
+    side = lambda df, name: df.select(*(F.col(k).alias(f"{name}_{k}") for k in keys), F.struct("datetime", *HISTORY_MEASURES).alias(name))
+    both = side(fetched, "fetched").join(side(stored, "stored"), functools.reduce(
+        Column.__and__, (F.col(f"fetched_{k}").eqNullSafe(F.col(f"stored_{k}")) for k in keys)), "full")
+    problem = (F.when(F.col("stored").isNull(), "not_stored").when(F.col("fetched").isNull(), "not_fetched")
+               .when(F.col("fetched").dropFields("datetime") != F.col("stored").dropFields("datetime"), "differs"))
+    return both.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
+        *(F.coalesce(f"fetched_{k}", f"stored_{k}").alias(k) for k in keys), "problem",
+        F.col("fetched.datetime").alias("fetched_datetime"), F.col("stored.datetime").alias("stored_datetime"),
+        F.col("fetched.confirmedCount").alias("fetched_confirmed"), F.col("stored.confirmedCount").alias("stored_confirmed"))
+
+
 def city_new_cases(cities: DataFrame) -> DataFrame:
     """New confirmed cases per city since its previous crawl date; corrections can make them negative."""
     crawls = Window.partitionBy("provinceShortName", "cityName").orderBy("datetime")

@@ -111,6 +111,29 @@ def stock_alerts(ledger: DataFrame) -> DataFrame:
     return global_rank(short, "shortfall").select("name", "storage", "shortfall", "rank")
 
 
+def allocate_stock(ledger: DataFrame, provinces: DataFrame, blocks: int = 16) -> DataFrame:
+    """Share each item's stock among provinces in proportion to their ``active_cases``, in whole units.
+
+    Shares are rounded down; the units left go, one each, to the largest dropped fractions, ties to the smaller
+    ``locationId``. ``provinces`` has ``locationId``, ``provinceShortName`` and ``active_cases``; only positive ones
+    count, as for stock. Products have up to 38 digits, so shares are exact. Every province meets the items in ``blocks``.
+    """
+    whole = lambda column: column.cast("decimal(19,0)")
+    items = ledger.where("storage > 0").groupBy(F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("_block")).agg(
+        F.collect_list(F.struct("name", "storage")).alias("_items"))
+    active = provinces.where("active_cases > 0")
+    total = active.agg(whole(F.sum("active_cases")).alias("_total"))
+    active = with_scalars(active, total).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    pairs = active.join(items, "_block").select("*", F.inline("_items"))
+    share = whole(F.col("storage")) * whole(F.col("active_cases"))
+    pairs = pairs.withColumn("_share", share).selectExpr("* EXCEPT (_share)", "_share div _total AS _down", "_share % _total AS _dropped")
+    item = Window.partitionBy("name")
+    left = F.col("storage") - F.sum("_down").over(item)
+    place = F.row_number().over(item.orderBy(F.desc("_dropped"), "locationId"))
+    return pairs.select("name", "locationId", "provinceShortName", "active_cases",
+                        (F.col("_down") + F.when(place <= left, 1).otherwise(0)).cast("bigint").alias("units"))
+
+
 def daily_ledger(deltas_with_time: DataFrame, tz: str = LEDGER_TIME_ZONE) -> DataFrame:
     """Per item and local day: stock in, stock out and the running stock at day end.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import analytics, cases, forecast, ingest, monitoring, regions, reports, supplies
+from caseflow.operators.latest import latest_per_key
 from caseflow.schemas import RECORD_COLUMNS
 from caseflow.sources.tables import next_offset, read_input
 
@@ -350,6 +351,23 @@ def surge_alerts(spark: SparkSession, base: str) -> DataFrame:
     return analytics.surge_alerts(regions.latest_history_days(_region(spark, base)))
 
 
+def reproduction_number(spark: SparkSession, base: str) -> DataFrame:
+    """How many people one case infects, per province and day."""
+    return analytics.reproduction_number(regions.latest_history_days(_region(spark, base)))
+
+
+def trend_as_published(spark: SparkSession, base: str) -> DataFrame:
+    """The national trend as it stood at the end of each day, before later crawls revised it."""
+    return analytics.trend_as_published(_region(spark, base), ingest.CRAWL_TIME_ZONE)
+
+
+def allocate_relief_stock(spark: SparkSession, base: str) -> DataFrame:
+    """Each relief item's stock shared among the provinces by their active cases at their newest crawl."""
+    newest = latest_per_key(cases.province_snapshot(_region(spark, base)), ["locationId"], ["datetime"])
+    provinces = newest.withColumnRenamed("currentConfirmedCount", "active_cases")
+    return supplies.allocate_stock(supply_ledger(spark, base), provinces.select("locationId", "provinceShortName", "active_cases"))
+
+
 def city_new_cases(spark: SparkSession, base: str) -> DataFrame:
     """New confirmed cases per city between its crawl dates."""
     return analytics.city_new_cases(regions.latest_city_rows(_region(spark, base)))

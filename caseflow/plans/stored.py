@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.operators import ingest, reports
+from caseflow.operators import analytics, ingest, regions, reports
 from caseflow.plans.jobs import run_crawl
 from caseflow.schemas import DELIVERY_KEY, FEED_SCHEMA
 from caseflow.session import new_run_folder
@@ -45,6 +45,12 @@ def crawl_to_case_tables(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_case_tables(spark, root)
 
 
+def audit_fetched_histories(spark: SparkSession, base: str) -> DataFrame:
+    """Province days on which the history published from fetched pages and that of the stored region feed disagree."""
+    return analytics.history_differences(regions.latest_history_days(_published(spark, base)),
+                                         regions.latest_history_days(read_input(spark, base, "region_feed")))
+
+
 def _store(spark: SparkSession, base: str, feed: str, job: streams.Job) -> str:
     root, path = new_run_folder(spark), table_path(base, feed)
     # A stream takes a folder or a pattern. The pattern that matches just this name also fits a single file.

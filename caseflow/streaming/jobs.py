@@ -14,6 +14,7 @@ for each delivery; RocksDB, set in ``caseflow.session.RECOMMENDED_CONF``, holds
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,7 +27,8 @@ from caseflow.operators.cases import DEFAULT_SNAPSHOT_PROVINCE, IMPORTED_LABEL
 from caseflow.operators.monitoring import DEFAULT_GROUP
 from caseflow.operators.ranking import global_rank
 from caseflow.schemas import DELIVERY_KEY, LEDGER_COLUMNS, LEVELS, TREND
-from caseflow.session import new_run_folder
+from caseflow.session import lineage_cut, new_run_folder
+from caseflow.sources.tables import start_at
 from caseflow.streaming.merge import add_totals, upsert_newest
 from caseflow.streaming.positions import advance
 from caseflow.streaming.store import Store, read_table, together
@@ -232,6 +234,22 @@ def apply_batch(messages: DataFrame, job: Job, root: str, **options) -> None:
     store.clear()
 
 
+def resume_batch(messages: DataFrame, job: Job, root: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Run ``job`` on the messages at or after the positions that it stored; returns the rows that it read.
+
+    The stored tables are all that passes from one run to the next. The work folder is named after the positions, so a
+    run that was cut short while tables changed is finished first, and its messages count once.
+    """
+    spark = messages.sparkSession
+    positions = read_table(spark, root, "t_offset").where(F.col("groupid") == group)
+    name = hashlib.sha256(repr(sorted(map(repr, positions.collect()))).encode()).hexdigest()
+    rows = lineage_cut(job.rows(start_at(messages, positions, group)).dropDuplicates(DELIVERY_KEY))
+    store = Store(spark, root, f"{root}/_resumed/{name}")
+    job.apply(rows, store, group=group)
+    store.clear()
+    return rows
+
+
 def start_stream(messages: DataFrame, job: Job | Total, root: str, checkpoint: str, name: str,
                  trigger: dict | None = None, **options) -> StreamingQuery:
     """Keep the tables of ``job`` under ``root`` current from a stream of messages.
@@ -310,6 +328,16 @@ def preview_stream(df: DataFrame, mode: str = "append", table: str | None = None
     return writer.format("console").option("truncate", False).start()
 
 
+def record_totals(messages: DataFrame, total: Total, folder: str, checkpoint: str, batch: int) -> StreamingQuery:
+    """Process all that a feed holds now and add the whole result so far, numbered ``batch``, to the Parquet folder ``folder``."""
+    def show(result: DataFrame, _: int) -> None:
+        (total.finish(result).withColumn("batch", F.lit(batch)).write.partitionBy("batch").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(folder))
+
+    writer = total.result(messages).writeStream.outputMode("complete").foreachBatch(show)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def store_preview(messages: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Write all that a feed holds, each delivery once, as rows of text to the Parquet folder ``root``."""
     rows = messages.select(*DELIVERY_KEY, "key", "value").dropDuplicates(DELIVERY_KEY)
