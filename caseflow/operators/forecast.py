@@ -26,6 +26,10 @@ from caseflow.session import lineage_cut
 FORECAST_HORIZON = 7
 MEMORY_DAYS = 14
 
+# New cases turn faster than demand for relief items: with a memory of one week, past forecasts were closer to the
+# reported days than last week's values were; with two weeks they were not (see forecast_backtest).
+INCR_MEMORY_DAYS = 7
+
 
 def trend_forecast(daily: DataFrame, keys: list[str], measures: list[str], horizon: int = FORECAST_HORIZON,
                    memory: int = MEMORY_DAYS, floor: float | None = 0.0, ceiling: float | None = None,
@@ -68,7 +72,7 @@ def trend_forecast(daily: DataFrame, keys: list[str], measures: list[str], horiz
 
 
 def province_incr_forecast(filled_history: DataFrame, horizon: int = FORECAST_HORIZON,
-                           memory: int = MEMORY_DAYS) -> DataFrame:
+                           memory: int = INCR_MEMORY_DAYS) -> DataFrame:
     """Daily new confirmed cases forecast per province (never below 0).
 
     Takes the gap-filled daily history (one row per province and calendar day).
@@ -78,6 +82,28 @@ def province_incr_forecast(filled_history: DataFrame, horizon: int = FORECAST_HO
     return out.withColumnRenamed("confirmedIncr", "forecast_incr")
 
 
+def forecast_backtest(history: DataFrame, memory: int = INCR_MEMORY_DAYS, past_days: int = 28) -> DataFrame:
+    """What :func:`province_incr_forecast` would have said on past Sundays, beside what was then reported.
+
+    Every Sunday with reports on the ``past_days`` days up to it and on the seven days after it is an origin.
+    Each forecast is fitted anew on the days up to its origin. ``naive`` repeats the value of the same weekday in
+    the week before. ``history`` has one row per province and day; ids that are no calendar date are left out.
+    """
+    week = 7
+    day = parse_day(F.col("dateId"))
+    days = lineage_cut(history.where(day_id(day) == F.col("dateId")).select("locationId", day.alias("_day"), "confirmedIncr"))
+    near = Window.partitionBy("locationId").orderBy(F.unix_date("_day"))
+    origins = days.select(
+        "locationId", F.col("_day").alias("_origin"), F.count(F.lit(1)).over(near.rangeBetween(1 - past_days, week)).alias("_reported"),
+        F.collect_list("confirmedIncr").over(near.rangeBetween(1 - week, week)).alias("_weeks"),
+    ).where((F.dayofweek("_origin") == 1) & (F.col("_reported") == past_days + week))
+    known = days.join(origins.select("locationId", "_origin"), "locationId").where(F.col("_day") <= F.col("_origin"))
+    ahead = trend_forecast(known, ["locationId", "_origin"], ["confirmedIncr"], week, memory)
+    return ahead.join(origins, ["locationId", "_origin"]).select(
+        "locationId", day_id(F.col("_origin")).alias("origin"), "dateId", F.col("confirmedIncr").alias("forecast"),
+        F.get("_weeks", F.col("horizon") - 1).alias("naive"), F.get("_weeks", F.col("horizon") + week - 1).alias("actual"))
+
+
 def supply_demand_forecast(signed_with_time: DataFrame, tz: str = "Asia/Shanghai", horizon: int = FORECAST_HORIZON,
                            memory: int = MEMORY_DAYS) -> DataFrame:
     """Daily consumption and demand forecast per item, as the ledger books them (0 or negative).

@@ -166,6 +166,13 @@ def delivered_history(feed: DataFrame) -> DataFrame:
     return rows.select(*HISTORY_COLUMNS)
 
 
+def latest_history_sources(feed: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_history_days` with the topic they came from and ``_pos``, their place in the delivered history."""
+    parsed = _records(parse_region_messages(feed)).where(F.col("statisticsData").isNotNull())
+    rows = history_rows(parsed.select(*DELIVERY_KEY, "datetime", "locationId", "provinceShortName", "statisticsData"))
+    return latest_per_key(rows.select(*HISTORY_COLUMNS, "topic", "_pos"), ["locationId", "dateId"], ["datetime", "offset", "partition"])
+
+
 def latest_province_rows(feed: DataFrame, columns: list[str] = REGION_COLUMNS) -> DataFrame:
     """The newest province record per (datetime, locationId): greatest offset.
 
@@ -186,7 +193,7 @@ def latest_city_rows(feed: DataFrame) -> DataFrame:
                           ["offset", "partition"])
 
 
-def latest_records(feed: DataFrame) -> DataFrame:
+def latest_records(feed: DataFrame, columns: list[str] = RECORD_COLUMNS) -> DataFrame:
     """The newest province and city records of :func:`latest_province_rows` and :func:`latest_city_rows` in one pass.
 
     ``is_province`` tells them apart; histories are left out.
@@ -194,7 +201,7 @@ def latest_records(feed: DataFrame) -> DataFrame:
     recs = _records(parse_region_messages(feed)).withColumn("is_province", F.col("statisticsData").isNotNull())
     place = F.array(F.when(F.col("is_province"), F.col("locationId").cast("string")).otherwise(F.col("provinceShortName")),
                     F.when(~F.col("is_province"), F.col("cityName")))
-    rows = recs.select(*RECORD_COLUMNS, "is_province", place.alias("_place"))
+    rows = recs.select(*columns, "is_province", place.alias("_place"))
     return latest_per_key(rows, ["datetime", "is_province", "_place"], ["offset", "partition"]).drop("_place")
 
 

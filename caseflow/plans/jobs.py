@@ -400,6 +400,11 @@ def province_incr_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecast.province_incr_forecast(filled)
 
 
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Past forecasts of new cases per province beside a simple baseline and the reported values."""
+    return forecast.forecast_backtest(regions.latest_history_days(_region(spark, base)))
+
+
 def supply_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next seven days of consumption and demand per relief item from a trailing linear trend."""
     return forecast.supply_demand_forecast(_signed_with_time(spark, base))

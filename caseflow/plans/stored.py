@@ -6,11 +6,14 @@ at places of your own, call the steps used here with your paths.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.operators import analytics, ingest, regions, reports
+from caseflow.operators import analytics, compaction, ingest, regions, reports
+from caseflow.plans import jobs
 from caseflow.plans.jobs import run_crawl
 from caseflow.schemas import DELIVERY_KEY, FEED_SCHEMA
 from caseflow.session import new_run_folder
@@ -96,3 +99,29 @@ def balanced_feed_routing(spark: SparkSession, base: str, partitions: int = 10)
     ingest.write_feed(moved.drop("topic"), folder, ["old_offset", "old_partition"])
     stored = spark.read.schema(FEED_SCHEMA).parquet(folder)
     return stored.groupBy("key", "partition").agg(F.count(F.lit(1)).alias("deliveries")).select("key", "deliveries", "partition")
+
+
+CASE_TABLES = (jobs.national_summary, jobs.national_trend, jobs.imported_cases, jobs.province_snapshot, jobs.beijing_city_snapshot)
+
+
+def case_table_checksums(spark: SparkSession, base: str) -> dict[str, tuple]:
+    """Number of rows and sum of row hashes of each case table over the region feed in ``base``."""
+    sums = [table.agg(F.lit(job.__name__).alias("name"), F.count(F.lit(1)).alias("rows"),
+                      F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")).alias("hashes"))
+            for job in CASE_TABLES for table in [job(spark, base)]]
+    return {r["name"]: (r["rows"], r["hashes"]) for r in functools.reduce(DataFrame.unionByName, sums).collect()}
+
+
+def compact_region_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Store a compacted region feed that the case jobs can read, and return it.
+
+    Fails if any case table over the compacted feed differs from that over the whole one.
+    """
+    folder = new_run_folder(spark)
+    path = table_path(folder, "region_feed")
+    compaction.compact_region_feed(read_input(spark, base, "region_feed")).write.parquet(path)
+    before, after = case_table_checksums(spark, base), case_table_checksums(spark, folder)
+    changed = [name for name in before if before[name] != after[name]]
+    if changed:
+        raise ValueError(f"compaction changed {', '.join(changed)}")
+    return spark.read.parquet(path)

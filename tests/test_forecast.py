@@ -27,7 +27,7 @@ def test_incr_forecast_matches_numpy_fit(spark):
         span = (last_day - dt.datetime.strptime(min(days), "%Y%m%d").date()).days
         xs = np.arange(-span, 1, dtype=float)
         ys = np.array([days.get((last_day + dt.timedelta(days=int(x))).strftime("%Y%m%d"), 0) for x in xs], float)
-        slope, intercept = np.polyfit(xs, ys, 1, w=np.sqrt((13 / 14) ** -xs)) if span else (0.0, ys[0])
+        slope, intercept = np.polyfit(xs, ys, 1, w=np.sqrt((6 / 7) ** -xs)) if span else (0.0, ys[0])
         rows = sorted((r for r in got if r.locationId == loc), key=lambda r: r.horizon)
         assert [r.horizon for r in rows] == list(range(1, 8))
         for r in rows:
@@ -99,3 +99,24 @@ def test_growth_without_an_end_has_no_final_size():
     assert 0.1 < found.growth_rate < 0.11
     assert _fitted([5, 5, 5, 5]).growth_rate is None
     assert _fitted([0, 0, 7, 0]).growth_rate is None
+
+
+def test_backtest_uses_only_days_up_to_each_origin(spark):
+    start = dt.date(2022, 3, 1)  # a Tuesday
+    day = lambda i: (start + dt.timedelta(days=i)).strftime("%Y%m%d")
+    rows = [(1, day(i), 3 * i) for i in range(48)] + [(2, day(i), 5) for i in range(60) if i != 45] + [(1, "20220230", 900), (1, None, 900)]
+    schema = "locationId int, dateId string, confirmedIncr bigint"
+    found = {(r.locationId, r.origin, r.dateId): r for r in forecast.forecast_backtest(spark.createDataFrame(rows, schema)).collect()}
+    # The first Sunday with 28 days behind it is day 33 (3 April). Province 2 misses day 45, so day 40 is no origin there.
+    assert {k[:2] for k in found} == {(1, day(33)), (1, day(40)), (2, day(33))}
+    assert len(found) == 21
+    row = found[1, day(40), day(42)]
+    assert (row.actual, row.naive) == (126, 105) and math.isclose(row.forecast, 126)
+    changed = [(k, d, 1000 if d and d > day(33) else n) for k, d, n in rows]
+    for r in forecast.forecast_backtest(spark.createDataFrame(changed, schema)).where(f"origin = '{day(33)}'").collect():
+        assert math.isclose(r.forecast, found[r.locationId, r.origin, r.dateId].forecast) and r.actual == 1000
+
+
+def test_forecasts_beat_last_weeks_values(spark):
+    rows = jobs.forecast_backtest(spark, scale_dir("sf0.1")).toPandas()
+    assert (rows.forecast - rows.actual).abs().mean() <= (rows.naive - rows.actual).abs().mean()
