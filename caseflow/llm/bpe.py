@@ -25,8 +25,10 @@ from caseflow.llm.words import chunks, text_bytes
 
 #: How byte-level BPE divides a text into words before merging.
 WORD_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a worker remembers; at this number it starts over.
-CACHED_WORDS = 250_000
+#: Bytes of encoded words, and of judged token pairs, that a worker remembers; beyond them it starts over.
+CACHE_BYTES = 64 << 20
+#: What one remembered word or pair takes besides its content.
+ENTRY_BYTES = 240
 #: Texts are encoded and decoded in groups of about this many bytes, so that a batch of long ones stays small.
 GROUP_BYTES = 1 << 20
 
@@ -75,7 +77,8 @@ class BpeTables:
         self.offsets = np.cumsum([0, *map(len, ordered)])
         self.bytes = np.frombuffer(b"".join(ordered), np.uint8)
         self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[bytes, int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _longest_beginning(self, text: str) -> int:
         """The longest token that ``text`` begins with, or -1."""
@@ -97,6 +100,8 @@ class BpeTables:
                 undone, a = a, self.splits[a][1]
             else:
                 undone, b = b + 1, self.splits[b][0]
+        if len(self.apart) * ENTRY_BYTES >= CACHE_BYTES:
+            self.apart.clear()
         self.apart[left, right] = joined >= undone
         return joined >= undone
 
@@ -130,9 +135,14 @@ class BpeTables:
         return [self.ids[t] for t in tokens]
 
     def _remember(self, word: str) -> bytes:
-        if len(self.known) >= CACHED_WORDS:
+        found = np.array(self.encode_word(word.encode()), np.int32).tobytes()
+        size = ENTRY_BYTES + 4 * len(word) + len(found)
+        if self.known_bytes + size > CACHE_BYTES:
             self.known.clear()
-        found = self.known[word] = np.array(self.encode_word(word.encode()), np.int32).tobytes()
+            self.known_bytes = 0
+        if size <= CACHE_BYTES // 64:  # a very long word hardly comes again
+            self.known[word] = found
+            self.known_bytes += size
         return found
 
     def encode(self, text: str) -> bytes:

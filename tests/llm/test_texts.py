@@ -145,6 +145,16 @@ def test_tokens_equal_those_of_merging(spark, tokenizer):
     assert bpe.decode_ids(bpe.encode_texts(nothing(spark), definition), definition).count() == 0
 
 
+def test_remembered_words_stay_within_their_bytes(tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 40_000)
+    plain, tables, rng = Tokenizer.from_file(tokenizer), bpe.BpeTables(bpe.tokenizer_definition(tokenizer)), random.Random(7)
+    for size in [3, 9, 4000] * 60:
+        text = " ".join("".join(rng.choices("aeinrst", k=size)) for _ in range(5))
+        assert np.frombuffer(tables.encode(text), np.int32).tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert tables.known_bytes == sum(bpe.ENTRY_BYTES + 4 * len(w) + len(ids) for w, ids in tables.known.items()) <= 40_000
+        assert len(tables.apart) <= 40_000 / bpe.ENTRY_BYTES + 1
+
+
 def test_unfinished_characters_decode_like_the_plain_decoder(tokenizer):
     plain, tables, rng = Tokenizer.from_file(tokenizer), bpe.BpeTables(bpe.tokenizer_definition(tokenizer)), random.Random(6)
     for _ in range(500):
