@@ -42,7 +42,9 @@ def _longs(names: Sequence[str]) -> str:
 
 
 _BY_DATE = f"concat('on ', left(coalesce(datetime, ''), {DATE_PREFIX}))"
-_BY_OFFSET = "concat_ws(' ', `partition`, `offset` div 1000000, topic)"
+# By the length and first four binary digits of an offset: at most eight parts between a number and its double. So there are
+# few parts however far apart the offsets are, and a batch of newer messages changes few of them.
+_BY_OFFSET = "concat_ws(' ', 'bits', length(bin(`offset`)), left(bin(`offset`), 4))"
 _PLACE = f"{_longs(LEVELS)}, partition int, offset bigint"
 _CITIES = Table(f"datetime string, provinceShortName string, cityName string, locationId int, pid int, {_PLACE}", _BY_DATE)
 _REJECTS = Table("topic string, partition int, offset bigint, reason string", _BY_OFFSET)

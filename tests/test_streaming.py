@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseflow.operators import cases, supplies
 from caseflow.schemas import LEDGER_COLUMNS, TREND
@@ -104,6 +105,23 @@ def test_a_batch_leaves_other_dates_and_provinces_alone(spark):
     assert {r.datetime: r.confirmedCount for r in read_table(spark, root, "summary_info").collect()} == {"2022-06-01": 300, "2022-06-02": 104}
 
 
+def far_apart(messages):
+    """Offsets with wide gaps, as those made from arrival times have."""
+    return messages.withColumn("offset", (F.col("offset") + 1000) * 10**11)
+
+
+def check_few_files(spark, root, table, offsets):
+    assert sorted(r.offset for r in read_table(spark, root, table).collect()) == [o * 10**11 for o in offsets]
+    assert len(files(root, table)) <= 8
+
+
+def test_ledger_stores_many_rejects_in_few_files(spark):
+    # Made-up messages that no job can use.
+    root, bad = new_root(), far_apart(feed(spark, ["no object"] * 60, topic="supply_moves"))
+    stream(spark, root, S.supply_ledger, bad.where("offset < 1030 * 100000000000"), bad)
+    check_few_files(spark, root, "supply_rejects", range(1000, 1060))
+
+
 def test_snapshots_keep_the_newest_record_of_each_key(spark):
     root = new_root()
     old, new = feed(spark, REGION_MESSAGES[:5]), feed(spark, REGION_MESSAGES[:1] + REGION_MESSAGES[5:], start=5)
