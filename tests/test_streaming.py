@@ -122,6 +122,13 @@ def test_ledger_stores_many_rejects_in_few_files(spark):
     check_few_files(spark, root, "supply_rejects", range(1000, 1060))
 
 
+def test_resumed_runs_store_many_rejects_in_few_files(spark):
+    root, bad = new_root(), far_apart(feed(spark, ["no object"] * 60, topic="supply_moves"))  # made-up messages
+    read = [S.resume_batch(part, S.supply_ledger, root).count() for part in (bad.where("offset < 1030 * 100000000000"), bad, bad)]
+    assert read == [30, 30, 0]
+    check_few_files(spark, root, "supply_rejects", range(1000, 1060))
+
+
 def test_snapshots_keep_the_newest_record_of_each_key(spark):
     root = new_root()
     old, new = feed(spark, REGION_MESSAGES[:5]), feed(spark, REGION_MESSAGES[:1] + REGION_MESSAGES[5:], start=5)
