@@ -129,6 +129,15 @@ def test_resumed_runs_store_many_rejects_in_few_files(spark):
     check_few_files(spark, root, "supply_rejects", range(1000, 1060))
 
 
+def test_newer_rejects_leave_the_files_of_older_ones_alone(spark):
+    root, bad = new_root(), far_apart(feed(spark, ["no object"] * 1160, topic="supply_moves"))  # made-up messages
+    stream(spark, root, S.supply_ledger, bad.where("offset < 1060 * 100000000000"))
+    before = files(root, "supply_rejects")
+    stream(spark, root, S.supply_ledger, bad.where("offset >= 2100 * 100000000000"))
+    assert before < files(root, "supply_rejects")
+    check_few_files(spark, root, "supply_rejects", [*range(1000, 1060), *range(2100, 2160)])
+
+
 def test_snapshots_keep_the_newest_record_of_each_key(spark):
     root = new_root()
     old, new = feed(spark, REGION_MESSAGES[:5]), feed(spark, REGION_MESSAGES[:1] + REGION_MESSAGES[5:], start=5)
