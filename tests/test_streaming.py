@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.operators import cases, supplies
+from caseflow.plans import stored
 from caseflow.schemas import LEDGER_COLUMNS, TREND
 from caseflow.sources.tables import read_feed_stream, start_at
 from caseflow.streaming import jobs as S
@@ -138,6 +139,18 @@ def test_newer_rejects_leave_the_files_of_older_ones_alone(spark):
     check_few_files(spark, root, "supply_rejects", [*range(1000, 1060), *range(2100, 2160)])
 
 
+def test_dashboard_tables_take_few_files_for_many_rejects(spark, monkeypatch):
+    base, roots = new_root(), []
+    monkeypatch.setattr(stored, "new_run_folder", lambda _: roots.append(new_root()) or roots[-1])
+    for name, messages in (("region_feed", REGION_MESSAGES), ("supply_feed", SUPPLY_MESSAGES)):
+        # Followed by made-up messages that no job can use.
+        far_apart(feed(spark, messages + ["no object"] * 60, topic=name)).write.parquet(f"{base}/{name}.parquet")
+    figures = {(r.report, r.name, r.series): r.value for r in stored.dashboard_refresh(spark, base).collect()}
+    assert figures["summary", "2022-06-02", "confirmedCount"] == 105 and figures["supplies", "帐篷/顶", "库存"] == 360
+    check_few_files(spark, roots[0], "region_rejects", range(1000 + len(REGION_MESSAGES), 1060 + len(REGION_MESSAGES)))
+    check_few_files(spark, roots[1], "supply_rejects", range(999 + len(SUPPLY_MESSAGES), 1060 + len(SUPPLY_MESSAGES)))
+
+
 def test_snapshots_keep_the_newest_record_of_each_key(spark):
     root = new_root()
     old, new = feed(spark, REGION_MESSAGES[:5]), feed(spark, REGION_MESSAGES[:1] + REGION_MESSAGES[5:], start=5)
