@@ -151,6 +151,14 @@ def test_dashboard_tables_take_few_files_for_many_rejects(spark, monkeypatch):
     check_few_files(spark, roots[1], "supply_rejects", range(999 + len(SUPPLY_MESSAGES), 1060 + len(SUPPLY_MESSAGES)))
 
 
+def test_late_files_add_rejects_to_few_files(spark):
+    root, bad = new_root(), far_apart(feed(spark, SUPPLY_MESSAGES[:1] + ["no object"] * 60, topic="supply_moves"))  # made-up messages
+    early, late = bad.where("offset < 1030 * 100000000000"), bad.where("offset >= 1030 * 100000000000")
+    stream(spark, root, S.supply_ledger, late, early, late)
+    assert ledger(spark, root) == {"帐篷/顶": (360, 0, 0, 0, 0, 360)}
+    check_few_files(spark, root, "supply_rejects", range(1001, 1061))
+
+
 def test_snapshots_keep_the_newest_record_of_each_key(spark):
     root = new_root()
     old, new = feed(spark, REGION_MESSAGES[:5]), feed(spark, REGION_MESSAGES[:1] + REGION_MESSAGES[5:], start=5)
