@@ -159,6 +159,12 @@ def test_late_files_add_rejects_to_few_files(spark):
     check_few_files(spark, root, "supply_rejects", range(1001, 1061))
 
 
+def test_case_job_stores_many_rejects_in_few_files(spark):
+    root, bad = new_root(), far_apart(feed(spark, ["no object"] * 60))  # made-up messages
+    stream(spark, root, S.case_views, bad.where("offset < 1030 * 100000000000"), bad)
+    check_few_files(spark, root, "region_rejects", range(1000, 1060))
+
+
 def test_snapshots_keep_the_newest_record_of_each_key(spark):
     root = new_root()
     old, new = feed(spark, REGION_MESSAGES[:5]), feed(spark, REGION_MESSAGES[:1] + REGION_MESSAGES[5:], start=5)
