@@ -165,6 +165,13 @@ def test_case_job_stores_many_rejects_in_few_files(spark):
     check_few_files(spark, root, "region_rejects", range(1000, 1060))
 
 
+def test_case_views_among_many_rejects(spark):
+    root, mixed = new_root(), far_apart(feed(spark, ["no object"] * 60 + REGION_MESSAGES))  # made-up messages before real records
+    S.apply_batch(mixed, S.case_views, root)
+    assert {r.datetime: r.confirmedCount for r in read_table(spark, root, "summary_info").collect()} == {"2022-06-01": 300, "2022-06-02": 105}
+    check_few_files(spark, root, "region_rejects", range(1000, 1060))
+
+
 def test_snapshots_keep_the_newest_record_of_each_key(spark):
     root = new_root()
     old, new = feed(spark, REGION_MESSAGES[:5]), feed(spark, REGION_MESSAGES[:1] + REGION_MESSAGES[5:], start=5)
