@@ -1,9 +1,9 @@
 """Streaming jobs: feeds in, result tables out, safe to stop, restart and replay.
 
-A :class:`Job` first turns messages into rows, without state. Jobs that count deliveries then drop repeated ones by
-their delivery key, in Spark's state store. Each micro-batch of rows is merged into the stored tables
-(:mod:`caseflow.streaming.store`), the same way if it has to run again. The checkpoint tells Spark which batches are
-done, and a restarted query goes on after them.
+A :class:`Job` turns messages into rows, without state. Jobs that count deliveries first drop repeated ones by their
+delivery key, in Spark's state store. This deals the messages out, so all executors share in decoding them, however few
+files they come in. Each micro-batch of rows is merged into the stored tables (:mod:`caseflow.streaming.store`), the same
+way if it has to run again. The checkpoint tells Spark which batches are done, and a restarted query goes on after them.
 
 A :class:`Total` is a streaming aggregate: Spark keeps the sums, and every micro-batch gives the whole result so far.
 
@@ -222,10 +222,14 @@ crawl_sessions = Job(lambda messages: messages.select(*DELIVERY_KEY, "key", "tim
 
 # Running ----------------------------------------------------------------------
 
+def _rows(messages: DataFrame, job: Job) -> DataFrame:
+    """The rows of ``job``, each delivery once if it counts them."""
+    return job.rows(messages.dropDuplicates(DELIVERY_KEY) if job.once else messages)
+
+
 def apply_batch(messages: DataFrame, job: Job, root: str, **options) -> None:
     """Run ``job`` on a batch of messages outside a stream. Jobs that count deliveries count all that they are given."""
-    rows = job.rows(messages)
-    rows = (rows.dropDuplicates(DELIVERY_KEY) if job.once else rows).persist()
+    rows = _rows(messages, job).persist()
     store = Store(messages.sparkSession, root, new_run_folder(messages.sparkSession))
     try:
         job.apply(rows, store, **options)
@@ -243,7 +247,7 @@ def resume_batch(messages: DataFrame, job: Job, root: str, group: str = DEFAULT_
     spark = messages.sparkSession
     positions = read_table(spark, root, "t_offset").where(F.col("groupid") == group)
     name = hashlib.sha256(repr(sorted(map(repr, positions.collect()))).encode()).hexdigest()
-    rows = lineage_cut(job.rows(start_at(messages, positions, group)).dropDuplicates(DELIVERY_KEY))
+    rows = lineage_cut(job.rows(start_at(messages, positions, group).dropDuplicates(DELIVERY_KEY)))
     store = Store(spark, root, f"{root}/_resumed/{name}")
     job.apply(rows, store, group=group)
     store.clear()
@@ -282,8 +286,7 @@ def start_stream(messages: DataFrame, job: Job | Total, root: str, checkpoint: s
     if isinstance(job, Total):
         writer = job.result(messages).writeStream.outputMode("complete")
     else:
-        rows = job.rows(messages)
-        writer = (rows.dropDuplicates(DELIVERY_KEY) if job.once else rows).writeStream
+        writer = _rows(messages, job).writeStream
     writer = writer.foreachBatch(run).option("checkpointLocation", checkpoint).queryName(name)
     return (writer.trigger(**trigger) if trigger else writer).start()
 

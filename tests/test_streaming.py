@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import cases, supplies
 from caseflow.plans import stored
-from caseflow.schemas import LEDGER_COLUMNS, TREND
+from caseflow.schemas import DELIVERY_KEY, LEDGER_COLUMNS, TREND
 from caseflow.sources.tables import read_feed_stream, start_at
 from caseflow.streaming import jobs as S
 from caseflow.streaming.merge import upsert_newest
@@ -130,6 +130,14 @@ def test_resumed_runs_store_many_rejects_in_few_files(spark):
     check_few_files(spark, root, "supply_rejects", range(1000, 1060))
 
 
+def test_messages_of_one_file_are_decoded_by_many_tasks(spark):
+    tasks = set()
+    job = S.Job(lambda messages: messages.select(*DELIVERY_KEY, F.spark_partition_id().alias("task")),
+                lambda rows, store: tasks.update(r.task for r in rows.select("task").distinct().collect()), once=True)
+    stream(spark, new_root(), job, feed(spark, SUPPLY_MESSAGES[:1] * 60, topic="supply_moves"))
+    assert len(tasks) > 1
+
+
 def test_newer_rejects_leave_the_files_of_older_ones_alone(spark):
     root, bad = new_root(), far_apart(feed(spark, ["no object"] * 1160, topic="supply_moves"))  # made-up messages
     stream(spark, root, S.supply_ledger, bad.where("offset < 1060 * 100000000000"))
