@@ -19,7 +19,7 @@ from caseflow.schemas import DELIVERY_KEY, FEED_SCHEMA
 from caseflow.session import new_run_folder
 from caseflow.sources.tables import read_feed_stream, read_input, table_path
 from caseflow.streaming import jobs as streams
-from caseflow.streaming.store import newest_date, read_table
+from caseflow.streaming.store import newest_date, read_table, together
 
 _MESSAGES = T.StructType([*FEED_SCHEMA.fields, T.StructField("level", T.StringType())])
 
@@ -54,24 +54,28 @@ def audit_fetched_histories(spark: SparkSession, base: str) -> DataFrame:
                                          regions.latest_history_days(read_input(spark, base, "region_feed")))
 
 
-def _store(spark: SparkSession, base: str, feed: str, job: streams.Job) -> str:
-    root, path = new_run_folder(spark), table_path(base, feed)
+def _store(spark: SparkSession, base: str, feed: str, job: streams.Job, root: str) -> None:
+    path = table_path(base, feed)
     # A stream takes a folder or a pattern. The pattern that matches just this name also fits a single file.
     streams.run_to_end(read_feed_stream(spark, f"{path[:-1]}[{path[-1]}]"), job, root, feed)
-    return root
 
 
 def stored_summary_report(spark: SparkSession, base: str, date: str | None = None) -> DataFrame:
     """The national summary of one date (default: the newest), read from the table that the case job stored."""
-    root = _store(spark, base, "region_feed", streams.case_views)
+    root = new_run_folder(spark)
+    _store(spark, base, "region_feed", streams.case_views, root)
     date = newest_date(spark, root, "summary_info") if date is None else date
     return reports.summary_report(read_table(spark, root, "summary_info", date), date)
 
 
 def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Every figure of the dashboard for the newest date, read from the tables that both streaming jobs stored."""
-    case_root = _store(spark, base, "region_feed", streams.case_views)
-    ledger_root = _store(spark, base, "supply_feed", streams.supply_ledger)
+    """Every figure of the dashboard for the newest date, read from the tables that both streaming jobs stored.
+
+    The jobs share nothing and run at the same time, so one uses the executors while the other plans or writes small tables.
+    """
+    case_root, ledger_root = new_run_folder(spark), new_run_folder(spark)
+    together(lambda: _store(spark, base, "region_feed", streams.case_views, case_root),
+             lambda: _store(spark, base, "supply_feed", streams.supply_ledger, ledger_root))
     read = lambda name: read_table(spark, case_root, name)
     return reports.dashboard(read("summary_info"), read("province_confirmed_count"), read("nation_confirmedIncr"), read("abroad_import"),
                              read_table(spark, ledger_root, "supply_ledger"))

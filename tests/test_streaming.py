@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,6 +160,20 @@ def test_dashboard_tables_take_few_files_for_many_rejects(spark, monkeypatch):
     check_few_files(spark, roots[1], "supply_rejects", range(999 + len(SUPPLY_MESSAGES), 1060 + len(SUPPLY_MESSAGES)))
 
 
+def test_dashboard_jobs_run_at_the_same_time(spark, monkeypatch):
+    base, both, run = new_root(), threading.Barrier(2, timeout=60), S.run_to_end
+
+    def run_once_both_are_here(*args):
+        both.wait()
+        run(*args)
+
+    monkeypatch.setattr(S, "run_to_end", run_once_both_are_here)
+    for name, messages in (("region_feed", REGION_MESSAGES), ("supply_feed", SUPPLY_MESSAGES)):
+        feed(spark, messages, topic=name).write.parquet(f"{base}/{name}.parquet")
+    figures = {(r.report, r.name, r.series): r.value for r in stored.dashboard_refresh(spark, base).collect()}
+    assert figures["summary", "2022-06-02", "confirmedCount"] == 105 and figures["supplies", "帐篷/顶", "库存"] == 360
+
+
 def test_late_files_add_rejects_to_few_files(spark):
     root, bad = new_root(), far_apart(feed(spark, SUPPLY_MESSAGES[:1] + ["no object"] * 60, topic="supply_moves"))  # made-up messages
     early, late = bad.where("offset < 1030 * 100000000000"), bad.where("offset >= 1030 * 100000000000")
