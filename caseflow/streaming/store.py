@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.session import new_run_folder
 from caseflow.sources.tables import path_exists
@@ -46,7 +47,9 @@ class Store:
     def _load(self, name: str, path: str) -> DataFrame:
         schema = self.tables[name].schema
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema).withColumn("part", F.lit(""))
+            # Spark plans nothing for rows that can't exist, whereas rows made from a Python list take tasks with Python workers.
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in T.StructType.fromDDL(schema)]
+            return self.spark.range(1).where("false").select(*columns, F.lit("").alias("part"))
         return self.spark.read.schema(f"{schema}, part string").parquet(path)
 
     def read(self, name: str, touched: DataFrame | None = None) -> DataFrame:

@@ -93,3 +93,10 @@ def test_a_resumed_ledger_counts_once_after_a_crash(spark, monkeypatch, changed)
     want = supplies.supply_ledger(supplies.signed_movements(supplies.decode_supplies(moves)))
     assert spark_rows(read_table(spark, root, "supply_ledger")) == spark_rows(want)
     assert [r.offset for r in read_table(spark, root, "t_offset").collect()] == [7]
+
+
+def test_a_missing_table_takes_no_tasks(spark):
+    rows = Store(spark, tempfile.mkdtemp(), "").read("supply_hourly_movements")
+    assert rows.dtypes == [("name", "string"), ("window_start", "timestamp"), ("movements", "bigint"), ("net_storage", "bigint")]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan <empty>" in plan and "ExistingRDD" not in plan
